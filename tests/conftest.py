@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.markets import awkward_market, write_market
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -24,7 +27,46 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def sample():
+    """The data folder of a sample market of about 50 symbols."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample markets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def large_sample():
+    """The data folder of a sample market of about 500 symbols."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("awkward"), awkward_market())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def market(request):
+    """A realistic data folder, and then an awkward one."""
+    return request.getfixturevalue(request.param)
