@@ -1,23 +1,26 @@
 """Calendar periods of dates, and arithmetic on clock times that ignores the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barframe.settings import PERIODS, require_choice
+from barframe.settings import require_choice
 
 _SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 
 
-def period_unit(period: str, iso_weeks: bool = False) -> str:
-    """The calendar unit behind a period's name: ``week``, ``month`` or ``year``.
+def period_units(periods: str | Sequence[str], iso_weeks: bool = False) -> dict[str, str]:
+    """The calendar unit behind each kind of period: ``week``, ``month`` or ``year``.
 
     By default the ``weekly`` view of returns and averages is grouped by calendar month, so it
     equals the monthly one. ``iso_weeks`` asks for true Monday-to-Sunday weeks.
     """
-    require_choice("period", period, PERIODS)
-    if period == "yearly":
-        return "year"
-    return "week" if period == "weekly" and iso_weeks else "month"
+    units = {"weekly": "week" if iso_weeks else "month", "monthly": "month", "yearly": "year"}
+    periods = [periods] if isinstance(periods, str) else periods
+    for period in periods:
+        require_choice("period", period, units)
+    return {period: units[period] for period in periods}
 
 
 def period_label(day: Column | str, unit: str) -> Column:

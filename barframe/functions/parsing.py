@@ -15,13 +15,16 @@ _LEADING_DATE = r"\A *(?!0000)\d{4}-\d{2}-\d{2}"
 
 def finite(value: Column) -> Column:
     """The double itself, or null for NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, value)
+    # Modulo infinity keeps a finite number and makes any other NaN. A condition would compute the value twice.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
-def parse_measure(text: Column | str) -> Column:
+def parse_measure(column: str) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces."""
-    text = F.col(text) if isinstance(text, str) else text
-    return finite(F.when(F.rlike(text, F.lit(_DECIMAL_NUMBER)), text.try_cast("double")))
+    text = f"`{column}`"
+    # The cast's extra forms all start below "1" or end in a non-digit, so most values can skip the pattern.
+    is_ordinary = f"{text} >= '1' AND substr({text}, -1) BETWEEN '0' AND '9'"
+    return finite(F.expr(f"IF({is_ordinary} OR {text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)"))
 
 
 def parse_date(text: Column | str) -> Column:

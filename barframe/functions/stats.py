@@ -27,7 +27,7 @@ def pearson(column_a: str, column_b: str) -> Column:
     a = f"IF(`{column_b}` IS NULL, NULL, `{column_a}`)"
     b = f"IF(`{column_a}` IS NULL, NULL, `{column_b}`)"
     ratio = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-    return _within_unit(F.expr(f"IF(min({a}) < max({a}) AND min({b}) < max({b}), {ratio}, NULL)"))
+    return clamp(F.expr(f"IF(min({a}) < max({a}) AND min({b}) < max({b}), {ratio}, NULL)"), -1.0, 1.0)
 
 
 def pearson_over(column_a: str, column_b: str, frame: WindowSpec) -> Column:
@@ -39,10 +39,6 @@ def pearson_over(column_a: str, column_b: str, frame: WindowSpec) -> Column:
     return F.try_divide(F.covar_pop(column_a, column_b).over(frame), spread)
 
 
-def _within_unit(ratio: Column) -> Column:
-    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest value from ``low`` to ``high``. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from barframe.operators.intraday import intraday_to_daily, untimed_rows
 from barframe.operators.revisions import revision_history
+from barframe.plans.partitions import spread_if_narrow
 from barframe.sinks.outputs import JobOutputs
 from barframe.sources.downloads import latest_bars_with_counts, undated_rows
 from barframe.sources.extracts import extract_bars, rejected_extracts
@@ -12,7 +13,8 @@ from barframe.sources.extracts import extract_bars, rejected_extracts
 def load_extracts(extracts: DataFrame, output: str) -> DataFrame:
     """Write ``bars``, with a row per line of the CSV extracts, and ``rejected_extracts`` with their reasons."""
     outputs = JobOutputs(output, "load_extracts", [extracts])
-    return outputs.write_all(bars=extract_bars(extracts), rejected_extracts=rejected_extracts(extracts))["bars"]
+    bars = extract_bars(spread_if_narrow(extracts, "extract_id"))
+    return outputs.write_all(bars=bars, rejected_extracts=rejected_extracts(extracts))["bars"]
 
 
 def load_downloads(downloads: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping stored tables current as new downloads arrive. A run writes only the rows that it changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.operators.periods import monthly_candles
@@ -11,25 +11,17 @@ from barframe.sinks.keyed_table import KeyedTable
 from barframe.sinks.outputs import side_by_side
 from barframe.sources.downloads import LINE_KEY, latest_bars, newest_first, typed_rows, undated_rows
 
-
-def bar_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that :func:`upsert_downloads` keeps. ``change_kind`` tells what last happened to a bar."""
-    return KeyedTable(spark, f"{output}/bars", f"{DAILY_BARS}, change_kind string", BAR_KEY)
-
-
-def candle_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that :func:`refresh_monthly_candles` keeps."""
-    schema = f"symbol string, month_key string, candle_date date, {MEASURE_FIELDS}, refreshed boolean"
-    return KeyedTable(spark, f"{output}/monthly_candles", schema, ["symbol", "month_key"])
+_BAR_SCHEMA = f"{DAILY_BARS}, change_kind string"
+_CANDLE_SCHEMA = f"symbol string, month_key string, candle_date date, {MEASURE_FIELDS}, refreshed boolean"
 
 
 def upsert_downloads(bars: DataFrame, downloads: DataFrame, output: str) -> DataFrame:
-    """Merge downloads into the :func:`bar_table`, which starts as a copy of ``bars`` if it does not exist.
+    """Merge downloads into the keyed table ``bars``, which starts as a copy of the given bars.
 
     A downloaded bar replaces all five stored measures, even with nulls, and nothing is deleted.
-    Lines without a date go to the table ``undated_rows``.
+    ``change_kind`` tells what last happened to a bar. Lines without a date go to ``undated_rows``.
     """
-    table = bar_table(bars.sparkSession, output)
+    table = KeyedTable(bars.sparkSession, f"{output}/bars", _BAR_SCHEMA, BAR_KEY)
     set_aside = KeyedTable(bars.sparkSession, f"{output}/undated_rows", DOWNLOAD_ROWS, LINE_KEY)
 
     def merge() -> None:
@@ -42,12 +34,12 @@ def upsert_downloads(bars: DataFrame, downloads: DataFrame, output: str) -> Data
 
 
 def refresh_monthly_candles(bars: DataFrame, downloads: DataFrame, output: str) -> DataFrame:
-    """Recompute the months of the :func:`candle_table` that the downloads touch, and no others.
+    """Recompute the months of the keyed table ``monthly_candles`` that the downloads touch, and no others.
 
     ``bars`` are the stored bars, including any earlier downloads. If the table does not exist, it
     is first built from them alone. Downloaded bars take the place of stored ones.
     """
-    table = candle_table(bars.sparkSession, output)
+    table = KeyedTable(bars.sparkSession, f"{output}/monthly_candles", _CANDLE_SCHEMA, ["symbol", "month_key"])
     if not table.commits():
         table.replace(monthly_candles(bars).withColumn("refreshed", F.lit(False)))
     month = F.trunc("bar_date", "month")

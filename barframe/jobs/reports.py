@@ -13,7 +13,7 @@ from barframe.operators.indicators import chart_series
 from barframe.operators.periods import period_averages, period_returns, resample
 from barframe.operators.profiling import describe_bars, overview
 from barframe.operators.ranking import best_scored, mean_period_return, top_daily_returns
-from barframe.operators.selection import date_range, first_last_rows, with_symbols
+from barframe.operators.selection import date_range, first_last_rows
 from barframe.schemas import BAR_COLUMNS
 from barframe.settings import DEFAULT_SETTINGS, AnalysisSettings
 from barframe.sinks.outputs import JobOutputs
@@ -29,7 +29,7 @@ def overview_report(
     and ``overview`` its bar count, missing values and periodicity.
     """
     outputs = JobOutputs(output, "overview_report", [downloads, catalog], start=settings.start, end=settings.end)
-    bars = _write_bars(outputs, with_symbols(downloads, catalog), settings)
+    bars = outputs.write("bars", _listed(_bars_in_range(downloads, settings), catalog))
     return outputs.write_all(**_overview_tables(bars, catalog))["overview"]
 
 
@@ -40,7 +40,7 @@ def time_series_report(downloads: DataFrame, output: str, settings: AnalysisSett
     and the candles of the chosen timeframe, such as ``daily_candles``.
     """
     outputs = JobOutputs(output, "time_series_report", [downloads], **asdict(settings))
-    bars = _write_bars(outputs, downloads, settings)
+    bars = outputs.write("bars", _bars_in_range(downloads, settings))
     return outputs.write_all(**_time_series_tables(bars, settings))["series"]
 
 
@@ -54,7 +54,7 @@ def full_analysis(
     summary has a row per symbol with bars, and is read back from the other tables.
     """
     outputs = JobOutputs(output, "full_analysis", [downloads, catalog], **asdict(settings))
-    bars = _write_bars(outputs, with_symbols(downloads, catalog), settings)
+    bars = outputs.write("bars", _listed(_bars_in_range(downloads, settings), catalog))
     tables = _time_series_tables(bars, settings) | _overview_tables(bars, catalog)
     tables["weekly_candles"] = resample(bars, "weekly")
     tables["ranking"] = mean_period_return(bars, [settings.return_period, "monthly"], [settings.min_volume])
@@ -64,8 +64,13 @@ def full_analysis(
     return outputs.write_all(best_symbol=best_scored(scores, catalog), summary=_summary(written))["summary"]
 
 
-def _write_bars(outputs: JobOutputs, downloads: DataFrame, settings: AnalysisSettings) -> DataFrame:
-    return outputs.write("bars", date_range(latest_bars(downloads), settings.start, settings.end).select(*BAR_COLUMNS))
+def _bars_in_range(downloads: DataFrame, settings: AnalysisSettings) -> DataFrame:
+    return date_range(latest_bars(downloads), settings.start, settings.end).select(*BAR_COLUMNS)
+
+
+def _listed(bars: DataFrame, catalog: DataFrame) -> DataFrame:
+    # Spark would move a semi join down to the raw lines, where it has more to shuffle and a symbol can be hot.
+    return bars.join(catalog.select("symbol"), "symbol")
 
 
 def _overview_tables(bars: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:

@@ -9,11 +9,15 @@ import pyarrow.compute as pc
 
 
 class MarkovModel(NamedTuple):
-    """Per state: the chances of the next state, and each feature's mean and variance."""
+    """Per state: the chances of the next state, and each feature's mean and variance.
+
+    ``weights`` says how much of an independent observation each feature counts as.
+    """
 
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    weights: np.ndarray
 
 
 def expected_sums(batches: Iterator[pa.RecordBatch], model: MarkovModel) -> Iterator[pa.RecordBatch]:
@@ -23,49 +27,57 @@ def expected_sums(batches: Iterator[pa.RecordBatch], model: MarkovModel) -> Iter
     expected number of values, their sum and their sum of squares.
     """
     for batch in batches:
-        features, lengths = _unpack(batch["features"])
-        chances, moves, log_likelihood = _smooth(features, lengths, model)
-        values = np.nan_to_num(features)
-        moments = [chances.T @ terms for terms in (~np.isnan(features), values, values * values)]
-        sums = np.concatenate([[log_likelihood], moves.ravel(), np.ravel(moments)])
+        powers, lengths = _unpack(batch["features"])
+        chances, moves, log_likelihood = _smooth(powers, lengths, model)
+        sums = np.concatenate([[log_likelihood], moves.ravel(), *((power @ chances).T.ravel() for power in powers)])
         yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
 
 def state_chances(batches: Iterator[pa.RecordBatch], model: MarkovModel) -> Iterator[pa.RecordBatch]:
     """Replace each series' ``features`` by the ``chances`` of the second state, given the whole series."""
     for batch in batches:
-        features, lengths = _unpack(batch["features"])
-        chances = _smooth(features, lengths, model)[0][:, 1]
+        powers, lengths = _unpack(batch["features"])
+        chances = _smooth(powers, lengths, model)[0][:, 1]
         lists = pa.ListArray.from_arrays(np.insert(np.cumsum(lengths), 0, 0), chances)
         yield batch.drop_columns("features").append_column("chances", lists)
 
 
 def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    columns = [field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(lists).flatten()]
-    return np.column_stack(columns), np.asarray(pc.list_value_length(lists))
+    """Each feature of each bar to the powers 0, 1 and 2, all 0 where it is missing; and the series' lengths."""
+    values = np.stack([field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(lists).flatten()])
+    known = ~np.isnan(values)
+    values[~known] = 0.0
+    return np.stack([known, values, values * values]), np.asarray(pc.list_value_length(lists))
 
 
-def _smooth(features: np.ndarray, lengths: np.ndarray, model: MarkovModel) -> tuple[np.ndarray, np.ndarray, float]:
+def _smooth(powers: np.ndarray, lengths: np.ndarray, model: MarkovModel) -> tuple[np.ndarray, np.ndarray, float]:
     """Each bar's state chances, the expected moves and the log likelihood. Missing features say nothing."""
-    surprises = (features[:, None] - model.means) ** 2 / model.variances + np.log(model.variances)
-    log_evidence = -0.5 * np.nansum(surprises, axis=2)
-    peaks = log_evidence.max(axis=1, keepdims=True)
-    evidence = np.exp(log_evidence - peaks)
+    transitions, means, variances, weights = model
+    # A normal distribution's log density is linear in the powers of its value.
+    factors = (-0.5 * (means * means / variances + np.log(variances)), means / variances, -0.5 / variances)
+    log_evidence = sum((factor * weights) @ power for factor, power in zip(factors, powers))
+    peaks = log_evidence.max(axis=0)
 
-    # Step t handles the t-th bar of all series that are long enough; these come first in ``starts``.
+    # Lay the bars out step by step: all first bars, then all second bars, and so on, longest series first.
     starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths)]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps = [starts[:count] + step for step, count in enumerate(running)]
-
-    forward, backward, scales = np.empty_like(evidence), np.ones_like(evidence), np.empty_like(peaks)
-    for step, bars in enumerate(steps):
-        joint = evidence[bars] * (forward[bars - 1] @ model.transitions if step else 0.5)
-        scales[bars] = scale = joint.sum(axis=1, keepdims=True)
-        forward[bars] = joint / scale
-    evidence /= scales
-    moves = np.zeros((2, 2))
-    for bars in reversed(steps[1:]):
-        ahead = evidence[bars] * backward[bars]
-        backward[bars - 1] = ahead @ model.transitions.T
-        moves += forward[bars - 1].T @ ahead
-    return np.minimum(forward * backward, 1.0), moves * model.transitions, np.log(scales).sum() + peaks.sum()
+    counts = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    layout = np.concatenate([starts[:count] + step for step, count in enumerate(counts)])
+    evidence = np.split(np.exp(log_evidence - peaks).T[layout], np.cumsum(counts)[:-1])
+
+    forward, scales, expected = [], [], np.full((len(lengths), 2), 0.5)
+    for seen in evidence:
+        joint = seen * expected[: len(seen)]
+        scales.append(joint[:, :1] + joint[:, 1:])
+        forward.append(joint / scales[-1])
+        expected = forward[-1] @ transitions
+    moves, backward = np.zeros((2, 2)), np.ones((len(lengths), 2))
+    for step in range(len(counts) - 1, 0, -1):
+        count = counts[step]
+        ahead = evidence[step] * backward[:count] / scales[step]
+        moves += forward[step - 1][:count].T @ ahead
+        backward[:count] = ahead @ transitions.T
+        forward[step - 1][:count] *= backward[:count]
+
+    chances = np.empty((len(layout), 2))
+    chances[layout] = np.minimum(np.concatenate(forward), 1.0)
+    return chances, moves * transitions, np.log(np.concatenate(scales)).sum() + peaks.sum()

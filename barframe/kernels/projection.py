@@ -12,7 +12,7 @@ def gram_products(batches: Iterator[pa.RecordBatch], days: np.ndarray, vectors:
     """A partition's share of A·Aᵀ·vectors, where A has a row per day and a column per symbol."""
     total = np.zeros_like(vectors)
     for batch in batches:
-        series = PackedSeries(batch["points"])
+        series = PackedSeries(batch)
         places = np.searchsorted(days, series.slots)
         for column, vector in enumerate(vectors.T):
             per_symbol = series.totals(series.values * vector[places])
@@ -21,8 +21,8 @@ def gram_products(batches: Iterator[pa.RecordBatch], days: np.ndarray, vectors:
 
 
 def project(batches: Iterator[pa.RecordBatch], days: np.ndarray, vector: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each symbol with its number of points and their product with ``vector``."""
+    """Each symbol with its number of values and their product with ``vector``."""
     for batch in batches:
-        series = PackedSeries(batch["points"])
+        series = PackedSeries(batch)
         products = series.totals(series.values * vector[np.searchsorted(days, series.slots)])
-        yield pa.record_batch({"symbol": batch["symbol"], "n": series.lengths.astype(np.int64), "product": products})
+        yield pa.record_batch({"symbol": batch["symbol"], "n": series.lengths, "product": products})

@@ -15,7 +15,7 @@ def best_mix(members: pa.Table, days: int) -> pa.Table:
     the covariance of any other member with the mix follows.
     """
     members = members.sort_by("symbol")
-    series, n_dates = PackedSeries(members["points"]), members["n_dates"][0].as_py()
+    series, n_dates = PackedSeries(members), members["n_dates"][0].as_py()
     returns = np.zeros((series.count, days))
     returns[series.owners, series.slots] = series.values
     means = returns.sum(axis=1) / n_dates

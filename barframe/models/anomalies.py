@@ -25,6 +25,13 @@ FEATURES = tuple(_MIN_SPREADS)
 SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 7, 8, 10, 15, 20)
 _SPLIT_TOLERANCE = 0.05
 
+# Differences of log prices: one that rounding can explain, and one that counts as a leap.
+_ROUNDING = 0.01
+_LEAP = 0.3
+
+# A price of zero or less has no logarithm. It gets this one, so that it stands out.
+_NO_PRICE = -20
+
 # Normal bars lie within this many spreads on every feature; the pattern is learned from them.
 _NORMAL_LIMIT = 5
 
@@ -35,25 +42,19 @@ DEFAULT_THRESHOLD = 20.0
 
 
 def deviations(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each bar's features in robust standard deviations of its symbol, 0 where unknown, and its raw ``jump``."""
-    # A price of zero or less has no logarithm; it is taken as tiny, so that it stands out.
-    logs = {price: F.expr(f"IF({price} <= 0, -20, ln({price}))") for price in PRICES}
-    # A close outside its bar's range is not trusted, so that the bar after a bad print is not blamed.
-    trusted_close = F.expr("IF(close_price BETWEEN low_price - 0.01 AND high_price + 0.01, close_price, NULL)")
-    features = {
-        "gap": F.coalesce("open_price", "close_price") - F.last(trusted_close, ignorenulls=True).over(previous()),
-        "body": F.expr("close_price - coalesce(open_price, high_price, low_price)"),
-        "range": F.expr("high_price - low_price"),
-        "activity": F.expr("IF(volume < 0, 0, log1p(volume))"),
-    }
+    """Each bar's features in robust standard deviations of its symbol, 0 where unknown.
+
+    ``jump`` is the unscaled gap. ``is_implausible`` marks prices that contradict each other, or
+    that leap away and are back on the next bar.
+    """
     quartiles = {f"{name}_q": F.percentile(name, [0.25, 0.5, 0.75]).over(entire(by_date())) for name in FEATURES}
     scaled = (
         f"coalesce(({name} - {name}_q[1]) / greatest(({name}_q[2] - {name}_q[0]) / {_QUARTILE_WIDTH}, {least}), 0)"
         f" AS {name}"
         for name, least in _MIN_SPREADS.items()
     )
-    measured = adjust_prices(bars, actions).withColumns(logs).withColumns(features).withColumns(quartiles)
-    return measured.selectExpr(*BAR_KEY, "gap AS jump", *scaled)
+    measured = _features(adjust_prices(bars, actions)).withColumns(quartiles)
+    return measured.selectExpr(*BAR_KEY, "gap AS jump", "is_implausible", *scaled)
 
 
 def train(measured: DataFrame) -> np.ndarray:
@@ -72,9 +73,9 @@ def train(measured: DataFrame) -> np.ndarray:
 def score(covariance: np.ndarray, measured: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each bar's ``anomaly_score``, and a ``likely_cause`` for those above ``threshold``.
 
-    The cause is ``unrecorded_split`` for an otherwise normal bar that opens at a split's ratio to
-    the last close, ``bad_print`` for prices that do not fit each other, and else ``price_jump`` or
-    ``unusual_volume``, whichever stands out more.
+    The cause is ``bad_print`` for implausible prices, ``unrecorded_split`` for a bar that opens at a
+    split's ratio to the last close and stays there, and else ``price_jump`` or ``unusual_volume``,
+    whichever stands out more.
     """
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
     parts = (" + ".join(f"{weight!r}D * {name}" for weight, name in zip(row, FEATURES)) for row in whitening)
@@ -82,10 +83,35 @@ def score(covariance: np.ndarray, measured: DataFrame, threshold: float = DEFAUL
     like_split = " OR ".join(f"abs(abs(jump) - ln({ratio})) < {_SPLIT_TOLERANCE}" for ratio in SPLIT_RATIOS)
     cause = f"""CASE
         WHEN anomaly_score <= {threshold} THEN NULL
-        WHEN greatest(abs(body), abs(range)) > {threshold} / 2 THEN 'bad_print'
+        WHEN is_implausible THEN 'bad_print'
         WHEN {like_split} THEN 'unrecorded_split'
-        WHEN abs(gap) > abs(activity) THEN 'price_jump'
+        WHEN greatest(abs(gap), abs(body), abs(range)) > abs(activity) THEN 'price_jump'
         ELSE 'unusual_volume'
     END AS likely_cause"""
     scored = measured.withColumn("anomaly_score", F.expr(distance))
     return scored.selectExpr(*BAR_KEY, "anomaly_score", f"anomaly_score > {threshold} AS is_anomaly", cause)
+
+
+def _features(bars: DataFrame) -> DataFrame:
+    def in_range(price: str) -> str:
+        return f"{price} BETWEEN low_price - {_ROUNDING} AND high_price + {_ROUNDING}"
+
+    # Neither a close outside its range nor a leap that is undone may get the following bar blamed.
+    trusted_close = F.expr(f"IF(NOT ({in_range('close_price')}), NULL, close_price)")
+    gap = F.coalesce("open_price", "close_price") - F.last(trusted_close, ignorenulls=True).over(previous())
+    is_coherent = f"{in_range('open_price')} AND {in_range('close_price')} AND least({', '.join(PRICES)}) > {_NO_PRICE}"
+    return (
+        bars.withColumns({price: F.expr(f"IF({price} <= 0, {_NO_PRICE}, ln({price}))") for price in PRICES})
+        .withColumn("gap", gap)
+        .withColumn("next_gap", F.lead("gap").over(by_date()))
+        .withColumn("undone", F.expr(f"IF(abs(gap) > {_LEAP} AND abs(gap + next_gap) < abs(gap) / 4, gap, 0)"))
+        .withColumn("gap", F.col("gap") + F.lag("undone", default=0.0).over(by_date()))
+        .selectExpr(
+            *BAR_KEY,
+            "gap",
+            "close_price - coalesce(open_price, high_price, low_price) AS body",
+            "high_price - low_price AS range",
+            "IF(volume < 0, 0, log1p(volume)) AS activity",
+            f"undone <> 0 OR ({is_coherent}) IS FALSE AS is_implausible",
+        )
+    )

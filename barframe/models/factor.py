@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barframe.functions.stats import varies
 from barframe.kernels.projection import gram_products, project
 from barframe.operators.indicators import known_returns
-from barframe.plans.tiles import packed_points
+from barframe.plans.tiles import packed
 from barframe.sinks.scratch import materialize
 
 _VECTORS_PER_PASS = 4
@@ -33,7 +33,8 @@ def leading_factor(bars: DataFrame, min_returns: int = 60) -> DataFrame:
     loadings have length 1, and their sum is not negative.
     """
     series = materialize(_standardized(bars, min_returns), "standardized-returns")
-    daily = series.selectExpr("inline(points)").groupBy("slot").agg(F.sum("value"), F.sum(F.expr("value * value")))
+    points = series.selectExpr("inline(arrays_zip(slots, values)) AS (slot, value)")
+    daily = points.groupBy("slot").agg(F.sum("value"), F.sum(F.expr("value * value")))
     days, market, squares = map(np.asarray, daily.toArrow().sort_by("slot").columns)
     vector, share = market, 0.0
     if len(days):
@@ -45,18 +46,17 @@ def leading_factor(bars: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def _standardized(bars: DataFrame, min_returns: int) -> DataFrame:
-    scaled = "transform(points, point -> struct(point.slot AS slot, (point.value - mean) / spread AS value))"
     return (
         known_returns(bars)
         .groupBy("symbol")
         .agg(
-            packed_points(F.unix_date("bar_date"), "return_pct"),
+            *packed(F.unix_date("bar_date"), "return_pct"),
             F.avg("return_pct").alias("mean"),
             F.stddev_samp("return_pct").alias("spread"),
             varies("return_pct").alias("varies"),
         )
-        .where(f"varies AND size(points) >= {min_returns}")
-        .selectExpr("symbol", f"{scaled} AS points")
+        .where(f"varies AND size(values) >= {min_returns}")
+        .selectExpr("symbol", "slots", "transform(values, value -> (value - mean) / spread) AS values")
     )
 
 
@@ -87,5 +87,5 @@ def _leading_eigenpair(series: DataFrame, days: np.ndarray, guess: np.ndarray) -
 def _multiply(series: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     names = [f"v{column}" for column in range(vectors.shape[1])]
     schema = ", ".join(["day int", *(f"{name} double" for name in names)])
-    shares = series.select("points").mapInArrow(partial(gram_products, days=days, vectors=vectors), schema)
+    shares = series.drop("symbol").mapInArrow(partial(gram_products, days=days, vectors=vectors), schema)
     return np.column_stack(shares.groupBy("day").sum(*names).toArrow().sort_by("day").columns[1:])

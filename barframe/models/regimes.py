@@ -24,6 +24,9 @@ _FIRST_GUESS = MarkovModel(
     transitions=np.array([[0.97, 0.03], [0.05, 0.95]]),
     means=np.array([[-0.25] * len(FEATURES), [0.4] * len(FEATURES)]),
     variances=np.full((len(REGIMES), len(FEATURES)), 0.4),
+    # A bar's features share the noise of that one day, so together they count as one observation.
+    # Counted as three, they would teach the model big and small days instead of lasting regimes.
+    weights=np.array([0.7, 0.15, 0.15]),
 )
 
 # The first guess counts as this many bars, which keeps the model defined on little or no data.
@@ -54,7 +57,7 @@ def feature_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def train(series: DataFrame, max_passes: int = 30, tolerance: float = 1e-4) -> MarkovModel:
+def train(series: DataFrame, max_passes: int = 30, tolerance: float = 5e-4) -> MarkovModel:
     """Fit by expectation-maximisation, until a pass gains under ``tolerance`` in log likelihood per bar.
 
     Tasks run the forward-backward pass on their symbols, and Spark adds up two dozen sums.
@@ -71,7 +74,8 @@ def train(series: DataFrame, max_passes: int = 30, tolerance: float = 1e-4) -> M
             break
         reached = log_likelihood[0]
     calm_first = np.argsort(model.means[:, FEATURES.index("range")])
-    return MarkovModel(model.transitions[np.ix_(calm_first, calm_first)], *(part[calm_first] for part in model[1:]))
+    transitions = model.transitions[np.ix_(calm_first, calm_first)]
+    return MarkovModel(transitions, model.means[calm_first], model.variances[calm_first], model.weights)
 
 
 def label(model: MarkovModel, series: DataFrame) -> DataFrame:
@@ -99,4 +103,4 @@ def _most_likely(moves: np.ndarray, counts: np.ndarray, sums: np.ndarray, square
     means = (sums + _PRIOR_BARS * _FIRST_GUESS.means) / (counts + _PRIOR_BARS)
     mean_squares = (squares + _PRIOR_BARS * (_FIRST_GUESS.variances + _FIRST_GUESS.means**2)) / (counts + _PRIOR_BARS)
     variances = np.maximum(mean_squares - means**2, _MIN_VARIANCE)
-    return MarkovModel(moves / moves.sum(axis=1, keepdims=True), means, variances)
+    return MarkovModel(moves / moves.sum(axis=1, keepdims=True), means, variances, _FIRST_GUESS.weights)

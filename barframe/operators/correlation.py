@@ -1,12 +1,13 @@
 """Correlations between the measures of one series, and between the series of chosen pairs of symbols."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barframe.functions.stats import pearson, pearson_over, varies
+from barframe.functions.stats import clamp, pearson, pearson_over
+from barframe.plans.chunks import to_chunks, value_at, with_slots
 from barframe.plans.partitions import spread
 from barframe.plans.salting import salted_join
 from barframe.schemas import MEASURES
@@ -19,17 +20,30 @@ def column_corr(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame
     """The 5 by 5 correlation matrix of the measures, in 25 rows per value of ``keys``.
 
     Nulls are dropped pair by pair, and ``n_pairs`` counts the bars left. A correlation with a
-    constant measure is null, on the diagonal too. One aggregation computes one triangle.
+    constant measure is null, on the diagonal too.
+
+    Bars that lack the same measures count for the same pairs, so one set of moments serves them
+    all. That is several times cheaper than moments per pair. Each pair then merges the few sets
+    that have both of its measures.
     """
-    aggregates, cells = [], []
-    for name in MEASURES:
-        aggregates += [F.count(name).alias(f"n_{name}"), varies(name).alias(f"varies_{name}")]
-        cells.append(f"'{name}', '{name}', n_{name}, IF(varies_{name}, 1D, NULL)")
-    for index, (a, b) in enumerate(combinations(MEASURES, 2)):
-        aggregates += [F.expr(f"count({a}, {b}) AS n_{index}"), pearson(a, b).alias(f"r_{index}")]
-        cells += [f"'{a}', '{b}', n_{index}, r_{index}", f"'{b}', '{a}', n_{index}, r_{index}"]
-    matrix = f"stack({len(cells)}, {', '.join(cells)}) AS (measure_a, measure_b, n_pairs, correlation)"
-    return bars.groupBy(*keys).agg(*aggregates).selectExpr(*keys, matrix)
+    cell = [*keys, "measure_a", "measure_b"]
+    sets = Window.partitionBy(*cell)
+    offsets = {
+        f"offset_{side}": F.col(f"{side}.mean") - F.sum(F.expr(f"n * {side}.mean")).over(sets) / F.sum("n").over(sets)
+        for side in "ab"
+    }
+    a_varies, b_varies = (f"min(IF(n > 0, {side}.low, NULL)) < max(IF(n > 0, {side}.high, NULL))" for side in "ab")
+    a_spread, b_spread = (f"sqrt(sum(n * ({side}.variance + offset_{side} * offset_{side})))" for side in "ab")
+    ratio = f"try_divide(sum(n * (covariance + offset_a * offset_b)), {a_spread} * {b_spread})"
+    return (
+        _moments_per_set_of_nulls(bars, keys)
+        .withColumns(offsets)
+        .groupBy(cell)
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n_pairs"),
+            clamp(F.expr(f"IF({a_varies} AND {b_varies}, {ratio}, NULL)"), -1.0, 1.0).alias("correlation"),
+        )
+    )
 
 
 def align_pair(bars: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:
@@ -47,28 +61,34 @@ def pair_corr(bars: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:
     return aligned.agg(F.count("*").alias("shared_dates"), pearson("close_a", "close_b").alias("correlation"))
 
 
-def align_pairs(series: DataFrame, pairs: DataFrame, axis: str = "bar_date", value: str = "close_price") -> DataFrame:
-    """Each row of ``pairs`` with ``value_a`` and ``value_b``, at each point of ``axis`` that both symbols have.
+def align_pairs(bars: DataFrame, pairs: DataFrame, value: str = "close_price") -> DataFrame:
+    """Each row of ``pairs`` with ``value_a`` and ``value_b``, on each ``bar_date`` on which both symbols have a row."""
+    aligned = align_slots(bars, pairs, F.unix_date("bar_date"), value)
+    return aligned.selectExpr(*pairs.columns, "date_from_unix_date(slot) AS bar_date", "value_a", "value_b")
+
+
+def align_slots(series: DataFrame, pairs: DataFrame, slot: Column, value: str) -> DataFrame:
+    """Each row of ``pairs`` with ``value_a`` and ``value_b``, at each whole ``slot`` that both symbols have.
 
-    A popular first symbol is salted. A popular second symbol is spread by the axis in its join key.
+    A popular first symbol is salted. A popular second symbol is spread by the chunk in its join key.
     """
-    first = series.selectExpr("symbol AS symbol_a", axis, f"{value} AS value_a")
-    second = series.selectExpr("symbol AS symbol_b", axis, f"{value} AS value_b")
-    aligned = salted_join(pairs, first, ["symbol_a"]).join(second, ["symbol_b", axis])
-    return aligned.select(*pairs.columns, axis, "value_a", "value_b")
+    chunks = to_chunks(series, slot, value)
+    first, second = (chunks.toDF(f"symbol_{side}", "chunk", f"present_{side}", f"values_{side}") for side in "ab")
+    both = spread(salted_join(pairs, first, ["symbol_a"]).join(second, ["symbol_b", "chunk"]), *PAIR)
+    values = (value_at(f"present_{side}", f"values_{side}") + f" AS value_{side}" for side in "ab")
+    return with_slots(both, "present_a & present_b").selectExpr(*pairs.columns, "slot", *values)
 
 
-def correlate_aligned(aligned: DataFrame, pairs: DataFrame, count_name: str) -> DataFrame:
-    """Each of the distinct ``pairs`` with its number of ``aligned`` rows, possibly 0, and their correlation."""
-    found = aligned.groupBy(pairs.columns).agg(
-        F.count("*").alias(count_name), pearson("value_a", "value_b").alias("correlation")
-    )
-    return pairs.join(found, pairs.columns, "left").fillna({count_name: 0})
+def correlate_aligned(aligned: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
+    """The number of ``aligned`` rows and the correlation of their values, per value of ``keys`` that has any."""
+    correlation = pearson("value_a", "value_b").alias("correlation")
+    return aligned.groupBy(*keys).agg(F.count("*").alias(count_name), correlation)
 
 
 def pair_correlations(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     """:func:`pair_corr` for a table of distinct ``symbol_a`` and ``symbol_b``."""
-    return correlate_aligned(align_pairs(bars, pairs), pairs, "shared_dates")
+    found = correlate_aligned(align_pairs(bars, pairs), PAIR, "shared_dates")
+    return pairs.join(found, list(PAIR), "left").fillna({"shared_dates": 0})
 
 
 def rolling_pair_corr(bars: DataFrame, pairs: DataFrame, window_size: int = DEFAULT_WINDOW) -> DataFrame:
@@ -80,8 +100,25 @@ def rolling_pair_corr(bars: DataFrame, pairs: DataFrame, window_size: int = DEFA
     in_order = Window.partitionBy(*PAIR).orderBy("bar_date")
     correlation = pearson_over("value_a", "value_b", in_order.rowsBetween(-window_size, Window.currentRow))
     return (
-        spread(align_pairs(bars.where("close_price IS NOT NULL"), pairs), *PAIR)
+        align_pairs(bars.where("close_price IS NOT NULL"), pairs)
         .withColumns({"date_no": F.row_number().over(in_order), "correlation": correlation})
         .where(f"date_no > {window_size}")
         .select(*PAIR, "bar_date", "correlation")
     )
+
+
+def _moments_per_set_of_nulls(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per set of bars with the same nulls and pair of measures. ``n`` is null if the set lacks either."""
+    summaries = [
+        f"struct(avg({name}) AS mean, var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high) AS {name}"
+        for name in MEASURES
+    ]
+    pairs = list(product(MEASURES, repeat=2))
+    covariances = [f"var_pop({a})" if a == b else f"covar_pop({min(a, b)}, {max(a, b)})" for a, b in pairs]
+    cells = [f"'{a}', '{b}', {a}, {b}, covariances[{index}]" for index, (a, b) in enumerate(pairs)]
+    return (
+        bars.groupBy(*keys, *map(F.isnull, MEASURES))
+        .agg(*map(F.expr, ["count(*) AS n", *summaries, f"array({', '.join(covariances)}) AS covariances"]))
+        .selectExpr(*keys, "n", f"stack({len(cells)}, {', '.join(cells)}) AS (measure_a, measure_b, a, b, covariance)")
+        .withColumn("n", F.expr("IF(covariance IS NULL, NULL, n)"))
+    )

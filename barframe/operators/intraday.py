@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barframe.functions.dates import epoch_seconds
 from barframe.functions.prices import candle
 from barframe.functions.windows import running
-from barframe.operators.correlation import align_pairs, correlate_aligned
+from barframe.operators.correlation import PAIR, align_slots, correlate_aligned
 from barframe.plans.segments import Segments
 from barframe.plans.top import first_per_key
 from barframe.schemas import BAR_KEY, MEASURES, VENDOR_NAMES
@@ -31,16 +31,13 @@ def untimed_rows(feed: DataFrame) -> DataFrame:
     return feed.where("bar_ts IS NULL")
 
 
-def timed_bars(feed: DataFrame, *measures: str) -> DataFrame:
-    """Each message with a time once, with just the measures that the caller needs."""
-    return feed.where("bar_ts IS NOT NULL").select("symbol", *FEED_ORDER, *measures).distinct()
-
-
 def intraday_to_daily(feed: DataFrame) -> DataFrame:
     """A bar per symbol and UTC date, with total volume and the volume-weighted mean close, ``vwap``."""
     traded = "FILTER (WHERE close_price IS NOT NULL AND volume > 0)"
     return (
-        timed_bars(feed, *MEASURES)
+        feed.where("bar_ts IS NOT NULL")
+        .select("symbol", *FEED_ORDER, *MEASURES)
+        .distinct()
         .groupBy("symbol", F.to_date("bar_ts").alias("bar_date"))
         .agg(
             *candle(F.struct(*FEED_ORDER), volume="sum"),
@@ -84,7 +81,7 @@ def intraday_indicators(feed: DataFrame, window_size: int = DEFAULT_WINDOW) -> D
             "day_change": close - F.first(close).over(running(window("day"))),
         }
 
-    closes = timed_bars(feed, "close_price").withColumn("day", F.to_date("bar_ts"))
+    closes = _timed_closes(feed).withColumn("day", F.to_date("bar_ts"))
     # Leading the order with the day changes nothing, but lets both windows share one sort.
     return (
         Segments.of(closes, ["symbol"], ["day", *FEED_ORDER])
@@ -101,7 +98,8 @@ def intraday_pair_corr(feed: DataFrame, pairs: DataFrame, slot_minutes: int = 5)
         "slot", F.floor(epoch_seconds("bar_ts") / (60 * slot_minutes))
     )
     slot_closes = first_per_key(closes, ["symbol", "slot"], [F.desc(name) for name in FEED_ORDER])
-    return correlate_aligned(align_pairs(slot_closes, pairs, axis="slot"), pairs, "n_slots")
+    found = correlate_aligned(align_slots(slot_closes, pairs, F.col("slot"), "close_price"), PAIR, "n_slots")
+    return pairs.join(found, list(PAIR), "left").fillna({"n_slots": 0})
 
 
 def downsample_chart_series(feed: DataFrame, max_points: int = 2000) -> DataFrame:
@@ -113,7 +111,7 @@ def downsample_chart_series(feed: DataFrame, max_points: int = 2000) -> DataFram
     buckets = max_points // _POINTS_PER_BUCKET
     if buckets < 1:
         raise ValueError(f"max_points must be at least {_POINTS_PER_BUCKET}; got {max_points}")
-    closes = timed_bars(feed.where("close_price IS NOT NULL"), "close_price")
+    closes = _timed_closes(feed).where("close_price IS NOT NULL")
     numbered = Segments.of(closes, ["symbol"], FEED_ORDER).with_running_sum(F.lit(1), "bar_no", total="n_bars").rows()
     point = "struct(bar_ts, feed_id, close_price)"
     lowest, highest = (f"min_by({point}, struct({sign}close_price, bar_ts, feed_id))" for sign in ("", "-"))
@@ -131,11 +129,8 @@ def live_quotes(requests: DataFrame, feed: DataFrame) -> DataFrame:
     Newest means by the bar's own time, so a late older bar never replaces a newer one. Arrivals
     and requests form one timeline per symbol, which avoids pairing each request with each bar.
     """
-    arrivals = (
-        feed.where("bar_ts IS NOT NULL AND close_price IS NOT NULL")
-        .selectExpr("symbol", "received_at AS happened_at", *FEED_ORDER, "close_price")
-        .distinct()
-    )
+    closes = feed.where("bar_ts IS NOT NULL AND close_price IS NOT NULL")
+    arrivals = closes.selectExpr("symbol", "received_at AS happened_at", *FEED_ORDER, "close_price")
     questions = requests.selectExpr("symbol", "requested_at AS happened_at", "request_id")
     timeline = arrivals.unionByName(questions, allowMissingColumns=True)
     quote = F.expr("IF(feed_id IS NULL, NULL, struct(bar_ts, feed_id, close_price))")
@@ -147,3 +142,7 @@ def live_quotes(requests: DataFrame, feed: DataFrame) -> DataFrame:
         .where("request_id IS NOT NULL")
         .select("request_id", "quote.feed_id", "quote.bar_ts", "quote.close_price")
     )
+
+
+def _timed_closes(feed: DataFrame) -> DataFrame:
+    return feed.where("bar_ts IS NOT NULL").select("symbol", *FEED_ORDER, "close_price")

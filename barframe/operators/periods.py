@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barframe.functions.dates import period_label, period_unit
+from barframe.functions.dates import period_label, period_units
 from barframe.functions.prices import candle, mean_prices, percent_change, range_return
 from barframe.schemas import MEASURES
 from barframe.settings import PERIODS, TIMEFRAMES, require_choice
@@ -31,31 +31,27 @@ def resample(bars: DataFrame, timeframe: str, volume: str = "last", iso_weeks: b
     return bars.groupBy("symbol", *keys).agg(F.min("bar_date").alias("candle_date"), *candle("bar_date", volume))
 
 
+def with_period_starts(bars: DataFrame, units: dict[str, str]) -> DataFrame:
+    """A copy of each bar per distinct ``unit`` of :func:`period_units`, with its ``period_start`` in that unit."""
+    starts = (f"struct('{unit}' AS unit, trunc(bar_date, '{unit}') AS period_start)" for unit in {*units.values()})
+    return bars.selectExpr("*", f"inline(array({', '.join(sorted(starts))}))")
+
+
+def with_period_kinds(rows: DataFrame, units: dict[str, str]) -> DataFrame:
+    """A copy of each row per ``period_kind`` that means its ``unit``, so that such kinds are computed only once."""
+    kinds = ", ".join(f"IF(unit = '{unit}', '{kind}', NULL)" for kind, unit in units.items())
+    return rows.selectExpr("*", f"explode(array({kinds})) AS period_kind").where("period_kind IS NOT NULL")
+
+
 def aggregate_periods(
-    bars: DataFrame,
-    periods: str | Sequence[str],
-    aggregates: Sequence[Column],
-    iso_weeks: bool = False,
-    keys: Sequence[str] = ("symbol",),
+    bars: DataFrame, periods: str | Sequence[str], aggregates: Sequence[Column], iso_weeks: bool = False
 ) -> DataFrame:
-    """``aggregates`` per value of ``keys``, ``period_kind`` and ``period_key``, for one or more kinds.
-
-    Kinds that mean the same calendar unit (see :func:`period_unit`) are computed once.
-    """
-    periods = [periods] if isinstance(periods, str) else periods
-    units = {period: period_unit(period, iso_weeks) for period in periods}
-    starts = {f"_{unit}": F.trunc("bar_date", unit) for unit in units.values()}
-    groups = bars.withColumns(starts).groupingSets([[*keys, start] for start in starts], *keys, *starts)
-    totals = groups.agg(*aggregates)
-    views = [
-        F.struct(
-            F.lit(period).alias("period_kind"),
-            F.when(F.isnotnull(f"_{unit}"), period_label(f"_{unit}", unit)).alias("period_key"),
-        )
-        for period, unit in units.items()
-    ]
-    values = totals.columns[-len(aggregates) :]
-    return totals.select(*keys, F.inline(F.array(*views)), *values).where("period_key IS NOT NULL")
+    """``aggregates`` per symbol, ``period_kind`` and ``period_key``, for one or more kinds of period."""
+    units = period_units(periods, iso_weeks)
+    totals = with_period_starts(bars, units).groupBy("symbol", "unit", "period_start").agg(*aggregates)
+    labels = (F.when(F.expr(f"unit = '{unit}'"), period_label("period_start", unit)) for unit in units.values())
+    key = F.coalesce(*labels).alias("period_key")
+    return with_period_kinds(totals, units).select("symbol", "period_kind", key, *totals.columns[-len(aggregates) :])
 
 
 def period_returns(

@@ -12,7 +12,7 @@ from barframe.operators.indicators import known_returns
 from barframe.operators.watchlists import distinct_members
 from barframe.plans.partitions import spread
 from barframe.plans.salting import salted_join
-from barframe.plans.tiles import packed_points
+from barframe.plans.tiles import packed
 from barframe.plans.top import top_per_key
 from barframe.sinks.scratch import materialize
 
@@ -49,7 +49,7 @@ def minimum_variance_weights(
         .groupBy(_LIST)
         .agg(F.expr("count(*) AS n_members"), F.expr("bitmap_count(bitmap_or_agg(days)) AS n_dates"))
     )
-    returns = series.select("symbol", "points")
+    returns = series.select("symbol", "slots", "values")
     candidates = top_per_key(members, _LIST, ["variance", "symbol"], block_size).select(_MEMBER)
     settled = []
     while True:
@@ -79,12 +79,12 @@ def _latest_year(bars: DataFrame, min_returns: int) -> DataFrame:
         .where(f"age < {LOOKBACK_DAYS}")
         .groupBy("symbol")
         .agg(
-            packed_points(F.col("age"), "return_pct"),
+            *packed("age", "return_pct"),
             F.expr("bitmap_construct_agg(bigint(age)) AS days"),
             F.var_samp("return_pct").alias("variance"),
             varies("return_pct").alias("varies"),
         )
-        .where(f"varies AND size(points) >= {min_returns}")
+        .where(f"varies AND size(values) >= {min_returns}")
     )
 
 
@@ -97,10 +97,11 @@ def _optimize(candidates: DataFrame) -> DataFrame:
 
 def _entrants(entries: DataFrame, returns: DataFrame, mixes: DataFrame, count: int) -> DataFrame:
     """The members not yet held that would lower their list's variance the most, if any would."""
-    products = "aggregate(points, 0D, (total, point) -> total + point.value * deviations[point.slot])"
+    products = "zip_with(slots, values, (slot, value) -> value * deviations[slot])"
+    covariance = f"aggregate({products}, 0D, (total, product) -> total + product) / (n_dates - 1)"
     outsiders = entries.join(mixes, _LIST, "left_semi").join(_holdings(mixes), _MEMBER, "left_anti")
     with_mix = salted_join(outsiders, mixes.select("watchlist_id", "n_dates", "mix_variance", "deviations"), _LIST)
-    measured = salted_join(with_mix, returns, ["symbol"]).selectExpr("*", f"{products} / (n_dates - 1) AS covariance")
+    measured = salted_join(with_mix, returns, ["symbol"]).withColumn("covariance", F.expr(covariance))
     return top_per_key(measured.where(_CAN_IMPROVE), _LIST, ["covariance", "symbol"], count).select(_MEMBER)
 
 

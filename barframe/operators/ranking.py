@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barframe.functions.dates import period_label
+from barframe.functions.dates import period_label, period_units
 from barframe.functions.prices import bar_return, percent_label, range_return
 from barframe.operators.indicators import daily_return, known_returns
-from barframe.operators.periods import RETURN_METHODS, aggregate_periods
+from barframe.operators.periods import RETURN_METHODS, with_period_kinds, with_period_starts
 from barframe.operators.selection import volume_filter
+from barframe.plans.partitions import spread
 from barframe.plans.top import highest_score, top_per_key
 from barframe.settings import PERIODS, require_choice
 from barframe.sinks.scratch import materialize
@@ -69,29 +70,29 @@ def mean_period_return(
     """
     require_choice("method", method, RETURN_METHODS)
     ends = [F.expr(aggregate) for aggregate in (*_PERIOD_ENDS[method], "sum(n_bars) AS n_bars")]
-    minimums = "array({})".format(", ".join(f"{minimum:d}L" for minimum in sorted(set(min_volumes))))
-    graded = volume_filter(bars, min(min_volumes)).selectExpr(
-        "symbol",
-        "bar_date",
-        "bar_date AS last_date",
-        "open_price",
-        "close_price",
-        "1 AS n_bars",
-        f"size(filter({minimums}, minimum -> volume >= minimum)) AS reached",
+    units, minimums = period_units(periods, iso_weeks), sorted(set(min_volumes))
+    cases = (f"WHEN volume >= {minimum} THEN {count}" for count, minimum in reversed(list(enumerate(minimums, 1))))
+    graded = volume_filter(bars, minimums[0]).withColumns(
+        {"reached": F.expr(f"CASE {' '.join(cases)} END"), "last_date": F.col("bar_date"), "n_bars": F.lit(1)}
     )
-    return (
-        aggregate_periods(graded, periods, ends, iso_weeks, keys=("symbol", "reached"))
-        .repartition("symbol")
-        .withColumn("min_volume", F.expr(f"explode(slice({minimums}, 1, reached))"))
-        .groupBy("symbol", "period_kind", "min_volume", "period_key")
+    scores = (
+        with_period_starts(graded, units)
+        .groupBy("symbol", "unit", "period_start", "reached")
+        .agg(*ends)
+        .transform(spread, "symbol")
+        .withColumn("min_volume", F.explode(F.slice(F.lit(minimums).cast("array<bigint>"), 1, "reached")))
+        .groupBy("symbol", "unit", "period_start", "min_volume")
         .agg(*ends)
-        .groupBy("symbol", "period_kind", "min_volume")
+        .groupBy("symbol", "unit", "min_volume")
         .agg(
             F.sum("n_bars").alias("n_bars"),
             F.count(bar_return()).alias("n_periods"),
             F.avg(bar_return()).alias("mean_return_pct"),
         )
     )
+    return with_period_kinds(scores, units).select(
+        "symbol", "period_kind", "min_volume", "n_bars", "n_periods", "mean_return_pct"
+    )
 
 
 def best_scored(scores: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def best_symbol(
 
 
 def best_symbol_per_setting(
-    bars: DataFrame, catalog: DataFrame, requests: DataFrame, minimums_per_pass: int = 512
+    bars: DataFrame, catalog: DataFrame, requests: DataFrame, minimums_per_pass: int = 256
 ) -> DataFrame:
     """:func:`best_symbol` for each distinct valid ``return_period`` and ``min_volume`` of the requests.
 

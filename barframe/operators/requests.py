@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from barframe.functions.dates import period_label
 from barframe.functions.prices import candle, mean_prices, range_return
 from barframe.functions.windows import by_date
+from barframe.kernels import tile_results
 from barframe.operators.correlation import PAIR, align_pairs, column_corr, correlate_aligned
-from barframe.operators.watchlists import correlation_matrices, distinct_members
+from barframe.operators.watchlists import BLOCK_SIZE, close_histories, distinct_members
 from barframe.plans.salting import SALT, salted_join
+from barframe.plans.tiles import map_tiles, with_group_blocks
 from barframe.plans.top import highest_score
 from barframe.schemas import MEASURES
 from barframe.settings import MAX_WINDOW, MIN_WINDOW, PERIODS, TIMEFRAMES
+from barframe.sinks.scratch import materialize
 
 # Each problem that a request's own settings can have, in the order in which they are reported.
 SETTING_CHECKS = {
@@ -65,8 +68,7 @@ def validate_requests(requests: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 def requested_pairs(requests: DataFrame, *settings: str) -> DataFrame:
     """The distinct pairs of two different symbols that were asked for. A reversed pair is another pair."""
-    named = requests.selectExpr("pair_symbol_a AS symbol_a", "pair_symbol_b AS symbol_b", *settings)
-    return named.where("symbol_a <> symbol_b").distinct()
+    return _with_pairs(requests).select(*PAIR, *settings).distinct()
 
 
 def request_candles(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def request_best_entries(requests: DataFrame, watchlists: DataFrame, bars: DataF
     """
     question = ["symbol", *_RANGE, "min_volume", "by_year"]
     asked = _passing(requests, "bad_period").selectExpr("request_id", "watchlist_id", *_RANGE, "min_volume", _BY_YEAR)
-    entries = salted_join(asked, watchlists, ["watchlist_id"])
+    entries = materialize(salted_join(asked, watchlists, ["watchlist_id"]), "entries")
     scores = (
         _with_bars(entries.select(question).distinct(), _with_period_starts(bars))
         .where("volume >= min_volume")
@@ -138,10 +140,12 @@ def request_best_entries(requests: DataFrame, watchlists: DataFrame, bars: DataF
 
 def request_pair_correlations(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Shared dates and close correlation of each request's pair in its range, unless the two are one symbol."""
-    pairs = requested_pairs(requests, *_RANGE)
-    found = correlate_aligned(align_pairs(bars, pairs).where(_IN_RANGE), pairs, "shared_dates")
-    asked = requests.selectExpr("request_id", "pair_symbol_a AS symbol_a", "pair_symbol_b AS symbol_b", *_RANGE)
-    return asked.join(found, [*PAIR, *_RANGE]).selectExpr("request_id", "shared_dates", "correlation AS pair_corr")
+    question = [*PAIR, *_RANGE]
+    aligned = align_pairs(bars, requested_pairs(requests, *_RANGE)).where(_IN_RANGE)
+    found = correlate_aligned(aligned, question, "shared_dates")
+    return salted_join(_with_pairs(requests).select("request_id", *question), found, question, "left").selectExpr(
+        "request_id", "coalesce(shared_dates, 0) AS shared_dates", "correlation AS pair_corr"
+    )
 
 
 def request_comparisons(requests: DataFrame, watchlists: DataFrame, bars: DataFrame) -> DataFrame:
@@ -165,20 +169,34 @@ def requested_close_matrices(requests: DataFrame, watchlists: DataFrame, bars: D
     Series are aligned by their bars' positions within the range.
     """
     question = ["watchlist_id", *_RANGE]
-    members = salted_join(requests.select(question).distinct(), distinct_members(watchlists), ["watchlist_id"])
-    histories = bars.groupBy("symbol").agg(F.expr("sort_array(collect_list(struct(bar_date, close_price))) AS history"))
-    in_range = "filter(history, bar -> bar.bar_date >= start_date AND bar.bar_date < end_date)"
-    numbered = f"transform({in_range}, (bar, slot) -> struct(slot, bar.close_price AS value))"
-    series = salted_join(members.select("symbol", *_RANGE).distinct(), histories, ["symbol"]).selectExpr(
-        "symbol", *_RANGE, f"filter({numbered}, point -> point.value IS NOT NULL) AS points"
+    lists = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], BLOCK_SIZE)
+    members = materialize(salted_join(requests.select(question).distinct(), lists, ["watchlist_id"]), "members")
+    # With the number of bars up to each calendar day at hand, cutting out a range takes two lookups.
+    days_until_next = "coalesce(get(history, index + 1).day - bar.day, 1)"
+    histories = close_histories(bars).selectExpr(
+        "symbol",
+        "history.close_price AS values",
+        "history[0].day AS day_one",
+        f"flatten(transform(history, (bar, index) -> array_repeat(index + 1, {days_until_next}))) AS bars_by_day",
+    )
+    skipped, reached = (
+        f"coalesce(get(bars_by_day, least(unix_date({bound}) - day_one, size(bars_by_day)) - 1), 0)" for bound in _RANGE
+    )
+    in_range = salted_join(members, histories, ["symbol"], "left").selectExpr(
+        *members.columns, f"slice(values, {skipped} + 1, greatest({reached} - {skipped}, 0)) AS values"
     )
-    return correlation_matrices(members, question, series)
+    return map_tiles(in_range, question, tile_results.matrix, tile_results.MATRIX_SCHEMA)
 
 
 def _passing(requests: DataFrame, check: str) -> DataFrame:
     return requests.where(f"NOT ({SETTING_CHECKS[check]})")
 
 
+def _with_pairs(requests: DataFrame) -> DataFrame:
+    named = requests.withColumnsRenamed({"pair_symbol_a": "symbol_a", "pair_symbol_b": "symbol_b"})
+    return named.where("symbol_a <> symbol_b")
+
+
 def _with_bars(asked: DataFrame, bars: DataFrame) -> DataFrame:
     return salted_join(asked, bars, ["symbol"], keep_salt=True).where(_IN_RANGE)
 

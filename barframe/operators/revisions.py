@@ -35,7 +35,7 @@ def revision_history(downloads: DataFrame) -> DataFrame:
     # A line that starts a version serves once more, to end the version before it.
     ends = F.expr("explode(IF(starts AND version_no > 1, array(false, true), array(false)))")
     return (
-        Segments.of(typed_rows(downloads).distinct(), BAR_KEY, ARRIVAL_ORDER)
+        Segments.of(typed_rows(downloads), BAR_KEY, ARRIVAL_ORDER)
         .with_lookback(1, starts_version)
         .with_running_sum(F.expr("int(starts)"), "version_no", total="n_versions")
         .rows()

@@ -4,29 +4,28 @@ A watchlist is a user's own ordered list of names and symbols. Symbols match exa
 listed twice and need not have bars.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barframe.functions.windows import by_date
+from barframe.functions.windows import by_date, entire
 from barframe.kernels import tile_results
 from barframe.operators.peers import MIN_SHARED_DATES, packed_returns
+from barframe.plans.chunks import CHUNK_SLOTS, to_chunks, value_at
 from barframe.plans.graphs import best_spanning_forest
 from barframe.plans.partitions import spread
 from barframe.plans.salting import salted_join
-from barframe.plans.tiles import map_tiles, packed_points, with_group_blocks
+from barframe.plans.tiles import map_tiles, packed, with_group_blocks
 from barframe.plans.top import highest_score
 from barframe.settings import require_choice
 from barframe.sinks.scratch import materialize
 
+ALIGNMENTS = ("position", "date")
+
 # The number of symbols of one list that a task compares with as many others.
 BLOCK_SIZE = 512
 
-# The number of consecutive closes that travel in one row when series are laid side by side.
-_CLOSES_PER_CHUNK = 64
-
 
 def resolve_symbols(watchlists: DataFrame, catalog: DataFrame, bars: DataFrame) -> DataFrame:
     """Each entry with its name in the catalog, its number of bars and its latest bar's date and close."""
@@ -35,10 +34,9 @@ def resolve_symbols(watchlists: DataFrame, catalog: DataFrame, bars: DataFrame)
         F.max("bar_date").alias("last_date"),
         F.max_by("close_price", "bar_date").alias("last_close"),
     )
-    return (
-        watchlists.join(catalog.selectExpr("symbol", "display_name AS catalog_name"), "symbol", "left")
-        .join(stored, "symbol", "left")
-        .selectExpr(*watchlists.columns, "catalog_name", "coalesce(n_bars, 0) AS n_bars", "last_date", "last_close")
+    known = stored.join(catalog.selectExpr("symbol", "display_name AS catalog_name"), "symbol", "full")
+    return salted_join(watchlists, known, ["symbol"], "left").selectExpr(
+        *watchlists.columns, "catalog_name", "coalesce(n_bars, 0) AS n_bars", "last_date", "last_close"
     )
 
 
@@ -47,7 +45,7 @@ def best_entries(entries: DataFrame, scores: DataFrame) -> DataFrame:
 
     Ties go to the earlier entry.
     """
-    best = highest_score(entries.join(scores, "symbol"), ["watchlist_id"], "mean_return_pct", ["ordinal"])
+    best = highest_score(salted_join(entries, scores, ["symbol"]), ["watchlist_id"], "mean_return_pct", ["ordinal"])
     lists = entries.select("watchlist_id").distinct()
     return lists.join(best, "watchlist_id", "left").select("watchlist_id", "display_name", "symbol", "mean_return_pct")
 
@@ -59,33 +57,35 @@ def align_closes(bars: DataFrame, watchlists: DataFrame, align: str = "position"
     no part. By ``date`` there is a row per ``bar_date`` on which any entry has a bar.
     Series travel in chunks of consecutive closes, which are transposed only after the last shuffle.
     """
-    size = _CLOSES_PER_CHUNK
-    chunks = (
-        _with_slot(bars, align)
-        .groupBy("symbol", F.expr(f"int(floor(slot / {size})) AS chunk"))
-        .agg(F.expr(f"map_from_entries(collect_list(struct(pmod(slot, {size}), close_price))) AS by_place"))
-        .selectExpr(
-            "symbol",
-            "chunk",
-            "map_keys(by_place) AS places",
-            f"transform(sequence(0, {size - 1}), place -> try_element_at(by_place, place)) AS closes",
-        )
+    require_choice("align", align, ALIGNMENTS)
+    by_position = align == "position"
+    slots = bars.withColumn("slot", F.row_number().over(by_date()) if by_position else F.unix_date("bar_date"))
+    # A list fits one task here, since each row of the result must hold all of it.
+    in_list = Window.partitionBy("watchlist_id").orderBy("ordinal")
+    layout = {"entry_no": F.row_number().over(in_list), "n_entries": F.count("*").over(entire(in_list)).cast("int")}
+    entries = watchlists.select("watchlist_id", "ordinal", "symbol").withColumns(layout)
+    every_place = f"sequence(0, {CHUNK_SLOTS - 1})"
+    chunks = to_chunks(slots, F.col("slot"), "close_price").withColumn(
+        "values", F.expr(f"transform({every_place}, place -> {value_at('present', 'values')})")
     )
-    entries = watchlists.select("watchlist_id", "ordinal", "symbol")
-    layouts = entries.groupBy("watchlist_id").agg(F.expr("sort_array(collect_list(ordinal)) AS ordinals"))
+    # Entries without a close in a chunk have no row for it, so nulls fill the gaps between those found.
+    gap = "array_repeat(no_values, entry.entry_no - coalesce(get(found, index - 1).entry_no, 0) - 1)"
+    columns = f"flatten(transform(found, (entry, index) -> concat({gap}, array(entry.values))))"
+    padding = "array_repeat(no_values, n_entries - element_at(found, -1).entry_no)"
     tables = (
         spread(salted_join(entries, chunks, ["symbol"]), "watchlist_id", "chunk")
-        .groupBy("watchlist_id", "chunk")
+        .groupBy("watchlist_id", "chunk", "n_entries")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(ordinal, closes))) AS by_ordinal"),
-            F.expr("array_distinct(flatten(collect_list(places))) AS places"),
+            F.expr("sort_array(collect_list(struct(entry_no, values))) AS found"),
+            F.expr("bit_or(present) AS present"),
         )
-        .join(layouts, "watchlist_id")
-        .withColumn("columns", F.expr("transform(ordinals, ordinal -> try_element_at(by_ordinal, ordinal))"))
+        .withColumn("no_values", F.lit(None).cast("array<double>"))
+        .withColumn("columns", F.expr(f"concat({columns}, {padding})"))
     )
-    row = f"struct(chunk * {size} + place AS slot, transform(columns, closes -> closes[place]) AS closes)"
-    rows = tables.selectExpr("watchlist_id", f"inline(transform(places, place -> {row}))")
-    key = "slot AS bar_no" if align == "position" else "date_from_unix_date(slot) AS bar_date"
+    places = f"filter({every_place}, place -> getbit(present, place) = 1)"
+    row = "struct(chunk + place AS slot, transform(columns, values -> values[place]) AS closes)"
+    rows = tables.selectExpr("watchlist_id", f"inline(transform({places}, place -> {row}))")
+    key = "slot AS bar_no" if by_position else "date_from_unix_date(slot) AS bar_date"
     return rows.selectExpr("watchlist_id", key, "closes")
 
 
@@ -97,17 +97,21 @@ def symbol_corr(
     By ``position`` the n-th bars of two series are matched, whatever their dates. ``date`` is the
     right choice wherever the symbols' calendars differ.
     """
-    series = _with_slot(bars, align).groupBy("symbol").agg(packed_points(F.col("slot"), "close_price"))
-    return correlation_matrices(distinct_members(watchlists), ["watchlist_id"], series, block_size)
+    require_choice("align", align, ALIGNMENTS)
+    if align == "position":
+        series = close_histories(bars).selectExpr("symbol", "history.close_price AS values")
+    else:
+        closes = bars.where("close_price IS NOT NULL")
+        series = closes.groupBy("symbol").agg(*packed(F.unix_date("bar_date"), "close_price"))
+    members = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], block_size)
+    loaded = salted_join(members, series, ["symbol"], "left")
+    return map_tiles(loaded, ["watchlist_id"], tile_results.matrix, tile_results.MATRIX_SCHEMA)
 
 
-def correlation_matrices(
-    members: DataFrame, keys: Sequence[str], series: DataFrame, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """The matrix of each group of distinct ``members``, from packed ``series`` that join on their other columns."""
-    on = [name for name in series.columns if name != "points"]
-    loaded = salted_join(with_group_blocks(members, keys, block_size), series, on, "left")
-    return map_tiles(loaded, keys, tile_results.matrix, tile_results.MATRIX_SCHEMA)
+def close_histories(bars: DataFrame) -> DataFrame:
+    """One row per symbol with its ``history``: each bar's day number and close, null or not, in order."""
+    bar = "struct(unix_date(bar_date) AS day, close_price)"
+    return bars.groupBy("symbol").agg(F.expr(f"sort_array(collect_list({bar})) AS history"))
 
 
 def diversification(
@@ -166,8 +170,3 @@ def distinct_members(watchlists: DataFrame) -> DataFrame:
 def _with_returns(bars: DataFrame, watchlists: DataFrame, block_size: int) -> DataFrame:
     members = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], block_size)
     return salted_join(members, packed_returns(bars), ["symbol"])
-
-
-def _with_slot(bars: DataFrame, align: str) -> DataFrame:
-    require_choice("align", align, ("position", "date"))
-    return bars.withColumn("slot", F.row_number().over(by_date()) if align == "position" else F.unix_date("bar_date"))

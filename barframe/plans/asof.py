@@ -15,7 +15,7 @@ def previous_close(days: DataFrame, bars: DataFrame) -> DataFrame:
     """
     questions = days.select("symbol", "bar_date").distinct()
     closes = bars.select("symbol", "bar_date", "close_price").where("close_price IS NOT NULL")
-    timeline = closes.join(questions, "symbol", "left_semi").unionByName(questions, allowMissingColumns=True)
+    timeline = closes.unionByName(questions, allowMissingColumns=True)
     # A question has no close, so it sorts ahead of the bar of its own date and cannot see it.
     in_order = Window.partitionBy("symbol").orderBy("bar_date", F.asc_nulls_first("close_price"))
     return (

@@ -15,3 +15,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     that multiplies rows or computes a lot per row. It leaves an explicit count alone.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def spread_if_narrow(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """:func:`spread` a scan only if it has too few partitions to occupy the cluster."""
+    is_narrow = 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys) if is_narrow else rows

@@ -1,4 +1,4 @@
-"""Many-to-many joins in which one key is far more popular than the others."""
+"""Joins in which one key is far more popular than the others."""
 
 from collections.abc import Sequence
 
@@ -23,8 +23,9 @@ def salted_join(
 
     Think of requests joined to their symbol's bars. A million requests for one symbol are few
     bytes, so Spark's own skew handling leaves them in one task, which must then emit billions of
-    rows. Here the askers of such a key are dealt into groups of at least :data:`ASKERS_PER_SALT`
-    on average, and each group gets its own copy of the key's answers.
+    rows. Nor does Spark split a join whose other side has just been grouped by the same key. Here
+    the askers of a popular key are dealt into groups of at least :data:`ASKERS_PER_SALT` on
+    average, and each group gets its own copy of the key's answers.
 
     The result is partitioned by ``on`` and :data:`SALT`. With ``keep_salt``, a grouping or window
     whose keys include these runs in place, so the large joined table is never shuffled.

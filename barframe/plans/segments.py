@@ -44,19 +44,23 @@ class Segments:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """One series per value of ``keys``, which must not be null. ``order`` must not tie.
+        """One series per value of ``keys``, which must not be null. Rows that tie in ``order`` count once.
 
-        This counts a sample of the rows to find the long series. Only their rows are partitioned
-        by range and stored, so that every reader sees the same boundaries, also after a failure.
+        Such rows must be copies. This counts a sample of the rows to find the long series. Only
+        their rows are partitioned by range and stored, so that every reader sees the same
+        boundaries, also after a failure. Their copies are merged before they are shuffled.
         """
         keys, order = list(keys), list(order)
-        long_series = _long_series(rows, keys, order)
-        if long_series is None:
-            return cls(keys, order, rows, None)
-        partitions = shuffle_partitions(rows.sparkSession)
-        ranges = rows.join(long_series, keys, "left_semi").repartitionByRange(partitions, *keys, *order)
-        cut = materialize(ranges.withColumn(_SEGMENT, F.spark_partition_id()), "segments")
-        return cls(keys, order, rows.join(long_series, keys, "left_anti"), cut)
+        long_series, cut = _long_series(rows, keys), None
+        if long_series is not None:
+            long_rows = rows.join(long_series, keys, "left_semi").distinct()
+            ranges = long_rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+            cut = materialize(ranges.withColumn(_SEGMENT, F.spark_partition_id()), "segments")
+            rows = rows.join(long_series, keys, "left_anti")
+        # The other series drop their copies in the sort that they need anyway, which saves a shuffle.
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        is_copy = F.struct(*order).eqNullSafe(F.lag(F.struct(*order)).over(in_order))
+        return cls(keys, order, rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy"), cut)
 
     def rows(self) -> DataFrame:
         return self.whole if self.cut is None else self.whole.unionByName(self.cut.drop(_SEGMENT))
@@ -137,15 +141,15 @@ def _lend(rows: DataFrame, last_borrower: Column) -> DataFrame:
     )
 
 
-def _long_series(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
+def _long_series(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys of the series that would fill over half an average shuffle partition, if any."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     most = 2 * shuffle_partitions(spark)
     stride = max(1, min_rows // _SAMPLED_ROWS_AT_MINIMUM)
-    # Unlike sample(), a filter on a hash is pushed below a preceding removal of duplicates.
     counts = (
-        rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+        rows.select(keys)
+        .sample(1 / stride, seed=0)
         .groupingSets([keys, []], *keys)
         .agg(F.expr(f"count(*) * {stride} AS _rows"), F.expr("grouping_id() > 0 AS _is_total"))
         .where(f"_rows >= {min_rows}")

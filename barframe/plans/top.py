@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barframe.functions.windows import entire, running
+from barframe.plans.partitions import shuffle_partitions
 from barframe.settings import require_positive
 
 # Scores this close count as equal, so that a winner does not depend on the order of summation.
@@ -34,8 +36,18 @@ def highest_score(rows: DataFrame, keys: Sequence[str], score: str, tie_order: S
     """Each key's row with the highest ``score``, and in ``n_candidates`` how many rows had a score.
 
     Among scores within :data:`SCORE_TOLERANCE` of the highest, the first in ``tie_order`` wins.
+    A key's rows are first dealt into parts, and only the few that could still win leave a part.
     """
-    scored = rows.where(F.isnotnull(score))
-    peaks = scored.groupBy(*keys).agg(F.max(score).alias("_peak"), F.count("*").alias("n_candidates"))
-    tied = scored.join(peaks, list(keys)).where(f"_peak - `{score}` <= {SCORE_TOLERANCE} OR _peak = `{score}`")
-    return first_per_key(tied, keys, tie_order).drop("_peak")
+    place = F.struct(*tie_order)
+
+    def contenders(rows: DataFrame, window: WindowSpec, count: Column) -> DataFrame:
+        """The rows near the top score that no row with at least their score precedes in ``tie_order``."""
+        is_near = F.col(score) >= F.first(score).over(running(window)) - SCORE_TOLERANCE
+        marks = {"_contends": is_near & (place == F.min(place).over(running(window))), "n_candidates": count}
+        return rows.withColumns(marks).where("_contends").drop("_contends")
+
+    whole = Window.partitionBy(*keys).orderBy(F.desc(score), *tie_order)
+    part = whole.partitionBy(*keys, F.pmod(F.xxhash64(place), F.lit(shuffle_partitions(rows.sparkSession))))
+    part_size = F.when(F.row_number().over(part) == 1, F.count("*").over(entire(part)))
+    finalists = contenders(rows.where(F.isnotnull(score)), part, part_size)
+    return first_per_key(contenders(finalists, whole, F.sum("n_candidates").over(entire(whole))), keys, tie_order)

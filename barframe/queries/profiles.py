@@ -170,7 +170,7 @@ def download_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOWNLOAD_PROFILE_SQL = f"""
 SELECT symbol, field_name, count(DISTINCT download_id) AS n_downloads, count(*) AS n_rows,
-    CASE field_name WHEN 'date_text' THEN count({sql.date_of("text")}) ELSE count({sql.number_of("text")}) END AS n_valid,
+    if(field_name = 'date_text', count({sql.date_of("text")}), count({sql.number_of("text")})) AS n_valid,
     count(*) FILTER (coalesce(trim(text, ' '), '') = '') AS n_missing, n_rows - n_valid - n_missing AS n_malformed
 FROM (SELECT DISTINCT * FROM download_rows)
     UNPIVOT INCLUDE NULLS (text FOR field_name IN (date_text, open_text, high_text, low_text, close_text, volume_text))
@@ -186,7 +186,7 @@ def approx_download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 _EXPECTED_SESSIONS = """(
     SELECT symbol, session_date
     FROM symbol_catalog
-    JOIN (SELECT symbol, min(bar_date) AS oldest, max(bar_date) AS newest FROM daily_bars GROUP BY symbol) USING (symbol)
+    JOIN (SELECT symbol, min(bar_date) AS oldest, max(bar_date) AS newest FROM daily_bars GROUP BY ALL) USING (symbol)
     JOIN (SELECT DISTINCT * FROM trading_days) USING (exchange_code)
     WHERE session_date BETWEEN oldest AND newest
 )"""

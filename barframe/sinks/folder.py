@@ -1,5 +1,6 @@
 """A folder on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ class Folder:
     """Lists a folder and adds tables and small notes to it, each all at once or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(configuration)
+        self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -28,6 +29,17 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def claim(self, name: str, purpose: dict) -> None:
+        """Note what a new folder is for, or check that an existing one was claimed for just that."""
+        note = json.dumps(purpose, default=str, sort_keys=True)
+        if self.holds(name):
+            if (earlier := self.read_note(name)) != note:
+                raise ValueError(f"{self.path} is in use for something else, {earlier}; choose a new folder")
+        elif self.names():
+            raise ValueError(f"{self.path} is not empty; choose a new folder")
+        else:
+            self.add_note(name, note)
+
     def add_table(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as Parquet under ``name``, which appears only once the table is complete."""
         draft = self._draft_name(name)

@@ -1,6 +1,8 @@
 """A Parquet table that takes upserts at the cost of the changed rows, not of the whole table."""
 
+import json
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ from pyspark.sql.types import StructType
 from barframe.plans.top import first_per_key
 from barframe.sinks.folder import Folder
 
+# The number of upserts after which they are folded into a full commit, to keep reading cheap.
+COMPACT_AFTER = 64
+
+_DEFINITION = "_table.json"
 _FULL = "full"
 _CHANGES = "changes"
 
@@ -20,26 +26,31 @@ class KeyedTable:
     atomically and is never altered, so a stop in mid-write loses nothing. Streams number their
     commits by batch, which makes a replayed batch harmless. A table has one writer at a time.
 
-    The latest commit wins a key, unless ``precedence`` orders a key's rows, best first, by their
-    own columns; then the order of the commits does not matter. Every ``compact_after`` upserts are
-    folded into a full commit, which keeps reading cheap.
+    The latest commit wins a key, unless ``rank_by`` names columns of the rows themselves. Then the
+    least row by these wins, or the greatest if ``descending``, in whatever order they were written.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         keys: Sequence[str],
-        precedence: Sequence[Column | str] = (),
-        compact_after: int = 64,
+        rank_by: Sequence[str] = (),
+        descending: bool = False,
     ) -> None:
+        """Create the table, or take up an existing one with the same definition."""
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema).toNullable()
         self._keys = list(keys)
-        self._precedence = list(precedence)
-        self._compact_after = compact_after
+        self._ranking = [F.desc(name) if descending else F.asc(name) for name in rank_by]
+        self._folder.claim(_DEFINITION, {"schema": schema, "keys": keys, "rank_by": rank_by, "descending": descending})
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, for example to read it while another application keeps it current."""
+        return cls(spark, path, **json.loads(Folder(spark, path).read_note(_DEFINITION)))
 
     def commits(self) -> list[int]:
         """The numbers of the commits so far, in order."""
@@ -49,24 +60,22 @@ class KeyedTable:
         """Commit ``rows`` as the table's whole content."""
         self._folder.add_table(_name(self._next_commit(), _FULL), rows.select(self._schema.names))
 
-    def upsert(self, rows: DataFrame, commit: int | None = None, deleted: Column | None = None) -> DataFrame:
-        """Commit rows with distinct keys, unless that commit exists, and return them as stored.
+    def upsert(self, rows: DataFrame, commit: int | None = None, deleted: Column | None = None) -> None:
+        """Commit rows with distinct keys, unless the ``commit`` of that number exists.
 
         A row for which ``deleted`` holds takes its key out of the table.
         """
         commit = self._next_commit() if commit is None else commit
-        name = _name(commit, _CHANGES)
-        if not self._folder.holds(name):
-            marks = {"_commit": F.expr(f"{commit}L"), "_deleted": F.lit(False) if deleted is None else deleted}
-            self._folder.add_table(name, rows.withColumns(marks).select(*self._schema.names, *marks))
-        if len(self._needed()[1]) >= self._compact_after:
+        if not self._folder.holds(_name(commit, _CHANGES)):
+            marks = F.expr(f"{commit}L AS _commit"), (F.lit(False) if deleted is None else deleted).alias("_deleted")
+            self._folder.add_table(_name(commit, _CHANGES), rows.select(*self._schema.names, *marks))
+        if len(self._needed()[1]) >= COMPACT_AFTER:
             self.compact()
-        return self._without_deleted(self._read_changes([name]))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a given commit.
 
-        ``matching`` holds values of some key columns. Other rows are dropped ahead of any shuffle.
+        ``matching`` holds values of some key columns. Other rows are dropped before commits are combined.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -77,6 +86,10 @@ class KeyedTable:
         changed = wanted(self._read_changes(changes)) if changes else None
         return self._combine(stored, changed).select(self._schema.names)
 
+    def read_commit(self, commit: int) -> DataFrame:
+        """The rows that one upsert added or replaced."""
+        return self._without_deleted(self._read_changes([_name(commit, _CHANGES)]))
+
     def compact(self) -> None:
         """Fold the changes since the last full commit into a new one."""
         if self._needed()[1]:
@@ -88,18 +101,18 @@ class KeyedTable:
         return [self._folder.child(name) for name in self._folder.names() if base and name < base]
 
     def _combine(self, stored: DataFrame | None, changed: DataFrame | None) -> DataFrame:
-        if changed is None:
-            return self._spark.createDataFrame([], self._schema) if stored is None else stored
-        if stored is None:
-            return self._winners(changed)
+        if stored is None and changed is None:
+            return self._spark.range(0).to(self._schema)
+        if stored is None or changed is None:
+            return stored if changed is None else self._winners(changed)
         untouched = stored.join(changed, self._keys, "left_anti")
-        if self._precedence:
+        if self._ranking:
             challenged = stored.join(changed, self._keys, "left_semi")
             changed = changed.unionByName(challenged, allowMissingColumns=True)
         return untouched.unionByName(self._winners(changed))
 
     def _winners(self, changed: DataFrame) -> DataFrame:
-        return self._without_deleted(first_per_key(changed, self._keys, [*self._precedence, F.desc("_commit")]))
+        return self._without_deleted(first_per_key(changed, self._keys, [*self._ranking, F.desc("_commit")]))
 
     def _without_deleted(self, changed: DataFrame) -> DataFrame:
         return changed.where("_deleted IS NOT TRUE").select(self._schema.names)

@@ -24,8 +24,7 @@ class JobOutputs:
     def __init__(self, path: str, job: str, inputs: Sequence[DataFrame], **settings: object) -> None:
         self._spark = inputs[0].sparkSession
         self._folder = Folder(self._spark, path)
-        run = {"job": job, "settings": settings, "input_files": _digest_of_file_names(inputs)}
-        self._claim(json.dumps(run, default=str, sort_keys=True))
+        self._folder.claim(_RUN_NOTE, {"job": job, "settings": settings, "input_files": _digest_of_file_names(inputs)})
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the table unless it is already there, and return it as stored."""
@@ -43,16 +42,6 @@ class JobOutputs:
         if not self._folder.holds(name):
             self._folder.add_note(name, json.dumps(content, indent=2))
 
-    def _claim(self, run: str) -> None:
-        if self._folder.holds(_RUN_NOTE):
-            earlier = self._folder.read_note(_RUN_NOTE)
-            if earlier != run:
-                raise ValueError(f"{self._folder.path} belongs to another run, {earlier}; choose a new folder")
-        elif self._folder.names():
-            raise ValueError(f"{self._folder.path} is not empty; choose a new folder")
-        else:
-            self._folder.add_note(_RUN_NOTE, run)
-
 
 def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> list:
     """Run independent writes at the same time, so that one's last tasks do not leave the cluster idle."""

@@ -26,7 +26,8 @@ def undated_rows(downloads: DataFrame) -> DataFrame:
 
 def dated_rows(downloads: DataFrame) -> DataFrame:
     """The lines with a readable date, which is added as ``bar_date``. Measures are still text."""
-    return downloads.withColumn("bar_date", parse_date("date_text")).where("bar_date IS NOT NULL")
+    # Spark would copy a plain column's parsing into every filter on the date. It leaves a generator alone.
+    return downloads.withColumn("bar_date", F.explode(F.array(parse_date("date_text")))).where("bar_date IS NOT NULL")
 
 
 def typed_rows(downloads: DataFrame) -> DataFrame:

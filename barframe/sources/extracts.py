@@ -84,9 +84,8 @@ def extract_bars(extracts: DataFrame) -> DataFrame:
 
 def extract_ledger(extracts: DataFrame) -> DataFrame:
     """One row per extract on what it brings. It needs no grouping, so it runs on a stream without state."""
-    body = F.filter(
-        F.split("csv_text", _LINE_END), lambda line, index: (index >= F.greatest("header_lines", F.lit(1))) & (line != "")
-    )
+    lines = F.split("csv_text", _LINE_END)
+    body = F.filter(lines, lambda line, index: (index >= F.greatest("header_lines", F.lit(1))) & (line != ""))
     dates = F.transform(body, lambda line: parse_date(F.get(F.split(line, ","), "date_at")))
     files = _with_header(extracts).withColumn("date_at", _position("date"))
     return files.withColumn("dates", F.when(F.isnull("reason"), dates).otherwise(F.array())).selectExpr(

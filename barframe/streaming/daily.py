@@ -73,7 +73,7 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
         .groupBy("symbol", F.trunc("bar_date", "month").alias("month"))
         .agg(range_return().alias("return_pct"))
     )
-    months = job.table("monthly_returns", monthly.schema, ["symbol", "month"])
+    months = job.table("monthly_returns", monthly.schema.toDDL(), ["symbol", "month"])
     schema = "watchlist_id bigint, display_name string, symbol string, mean_return_pct double"
     winners = job.table("best_symbols", schema, ["watchlist_id"])
     if not winners.commits():
@@ -81,7 +81,8 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
         winners.replace(watchlists.selectExpr("watchlist_id", *undecided).distinct())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        affected = with_symbols(watchlists, store_batch(months, batch, batch_id))
+        store_batch(months, batch, batch_id)
+        affected = with_symbols(watchlists, months.read_commit(batch_id))
         entries = watchlists.join(affected, "watchlist_id", "left_semi")
         scores = months.read(matching=entries.select("symbol")).groupBy("symbol")
         # Commit 0 holds the undecided lists, so a batch's commit is its id plus one.

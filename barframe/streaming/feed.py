@@ -14,6 +14,7 @@ from barframe.functions.windows import entire, running
 from barframe.operators.intraday import FEED_ORDER
 from barframe.operators.profiling import describe_bars
 from barframe.plans.asof import previous_close
+from barframe.plans.salting import salted_join
 from barframe.plans.top import first_per_key
 from barframe.schemas import BAR_KEY, MEASURES
 from barframe.settings import require_positive
@@ -39,7 +40,7 @@ def candles(
         .select("symbol", to_clock("window.start").alias("window_start"), *MEASURES, "n_bars")
     )
     others = feed.where(~is_timely).withColumn("reason", F.expr("IF(bar_ts IS NULL, 'no time', 'late')"))
-    set_aside = job.table("set_aside", others.schema, ["feed_id"])
+    set_aside = job.table("set_aside", others.schema.toDDL(), ["feed_id"])
     job.on_each_batch("set_aside", others, lambda batch, batch_id: set_aside.upsert(batch.distinct(), batch_id))
     return job.upsert("candles", windows, _WINDOW_KEY)
 
@@ -100,11 +101,18 @@ def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct:
         "symbol string, bar_date date, direction string, feed_id bigint, bar_ts timestamp_ntz, "
         "prev_close double, change_pct double"
     )
-    table = job.table("alerts", schema, key, precedence=FEED_ORDER)
+    table = job.table("alerts", schema, key, rank_by=FEED_ORDER)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        # Of all closes before the batch's first day only the latest can matter, so history is not shuffled.
+        recent_closes = (
+            bars.where("close_price > 0")
+            .withColumn("eve", batch.selectExpr("date_sub(min(bar_date), 1)").scalar())
+            .groupBy("symbol", F.greatest("bar_date", "eve").alias("bar_date"))
+            .agg(F.max_by("close_price", "bar_date").alias("close_price"))
+        )
         moves = (
-            batch.join(previous_close(batch, bars.where("close_price > 0")), list(BAR_KEY))
+            salted_join(batch, previous_close(batch, recent_closes), BAR_KEY)
             .withColumn("change_pct", percent_change("prev_close", "close_price"))
             .where(f"abs(change_pct) >= {min_change_pct}")
             .withColumn("direction", F.expr("IF(change_pct > 0, 'up', 'down')"))

@@ -4,9 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from barframe.sinks.keyed_table import KeyedTable
 
@@ -53,10 +52,8 @@ class LiveJob:
         for query in self.queries:
             query.stop()
 
-    def table(
-        self, name: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[Column | str] = ()
-    ) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys, precedence)
+    def table(self, name: str, schema: str, keys: Sequence[str], **ranking: object) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys, **ranking)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add each row exactly once to the Parquet folder ``name``."""
@@ -64,7 +61,7 @@ class LiveJob:
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that change."""
-        table = self.table(name, rows.schema, keys)
+        table = self.table(name, rows.schema.toDDL(), keys)
         self.on_each_batch(name, rows, lambda batch, batch_id: store_batch(table, batch, batch_id))
         return table
 
@@ -78,12 +75,12 @@ class LiveJob:
             self.queries.append(writer.start())
 
 
-def store_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Commit the output of a stateful query under its batch id, and return it as stored."""
+def store_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Commit the output of a stateful query under its batch id."""
     if batch_id in table.commits():
         # Spark saves its own state only while a batch is computed, so a replayed one still must be.
         batch.write.format("noop").mode("append").save()
-    return table.upsert(batch, batch_id)
+    table.upsert(batch, batch_id)
 
 
 @contextmanager

@@ -8,6 +8,8 @@ from barframe.settings import require_positive
 from barframe.sinks.scratch import scratch_path
 from barframe.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
+_ROWS_WORTH_A_TASK = 50_000
+
 
 def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that are in a folder or land there later, oldest first, read with a declared schema."""
@@ -24,6 +26,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(rows.inputFiles()) < max(batches, 2):
         path = scratch_path(spark, f"replay-{name}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        batch_rows = math.ceil(rows.count() / batches)
+        batch_files = min(math.ceil((batch_rows + 1) / _ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
-    return watch_folder(spark, path, TABLE_SCHEMAS[name], max(1, len(rows.inputFiles()) // batches))
+    return watch_folder(spark, path, TABLE_SCHEMAS[name], max(1, round(len(rows.inputFiles()) / batches)))

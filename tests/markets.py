@@ -114,7 +114,7 @@ def awkward_market(seed: int = 0) -> dict[str, list[tuple]]:
 
 def _awkward_bars(rng: random.Random) -> list[tuple]:
     def price() -> float | None:
-        return rng.choice([None, 0.0, -2.0, 1000.0]) if rng.random() < 0.06 else rng.choice([8.0, 9.5, 10.0, 10.1, 12.0])
+        return rng.choice([None, 0.0, -2.0, 1000.0] if rng.random() < 0.06 else [8.0, 9.5, 10.0, 10.1, 12.0])
 
     def series(symbol: str, days: Iterable[date]) -> list[tuple]:
         volumes = [None, -1.0, 0.0, 1000.0, 1000.0, 5000.0, 100_000.0, 2_000_000.0]
@@ -129,7 +129,8 @@ def _awkward_bars(rng: random.Random) -> list[tuple]:
     for symbol in ("aaa", "AAA ", "^IDX", "Ａ", "\U0001d400"):
         bars += series(symbol, [day for day in every(1, 280, date(2023, 6, 20)) if rng.random() < 0.8])
     bars += series("WEEKLY", every(7, 70, date(2022, 12, 5))) + series("MONTHLY", every(30, 50, date(2019, 12, 31)))
-    bars += series("ONE", [date(2023, 12, 30)]) + series("OLD", [date(1969, 12, 30), date(1969, 12, 31), date(1970, 1, 2)])
+    bars += series("ONE", [date(2023, 12, 30)])
+    bars += series("OLD", [date(1969, 12, 30), date(1969, 12, 31), date(1970, 1, 2)])
     bars += [("FLAT", day, 0.1, 0.3, 0.1, 0.3, 7.0) for day in weekdays(150, "2023-08-01")]
     bars += [("BLANK", day, None, None, None, None, None) for day in weekdays(30, "2023-12-01")]
     # Constant exactly where it overlaps with FLAT and the short series, and far from its own mean there.
@@ -162,10 +163,11 @@ def _awkward_downloads(rng: random.Random) -> list[tuple]:
 
 def _awkward_extracts() -> list[tuple]:
     plain = "Date,Open,High,Low,Close,Volume"
+    untidy = " volume , CLOSE,Currency,low,high,open,Adj Close,date,Close,Currency"
     files = [
         (1, f"{plain}\n2024-01-02,1,2,0.5,1.5,100\n\n2024-01-02,1,2,0.5,1.5,100\n \n,,\n2024-02-30,x,NaN,1e2\n"),
         (2, "Date,Close,High,Low,Open,Volume\r\n,S,S,S,S,S\r\n2024-01-03 00:00:00+09:00,4,5,3,4.5,7\r\n\r\n"),
-        (1, " volume , CLOSE,Currency,low,high,open,Adj Close,date,Close,Currency\n1, 2 ,EUR,3,4,5,6,2024-01-04,8,USD,9"),
+        (1, f"{untidy}\n1, 2 ,EUR,3,4,5,6,2024-01-04,8,USD,9"),
         (0, f"{plain}\n2024-01-05,1,1,1,1,1\r"),
         (3, f"{plain}\nsecond\n"),
         (1, plain),
@@ -191,7 +193,8 @@ def _awkward_feed(rng: random.Random) -> list[tuple]:
         time = _feed_time(rng)
         delay = timedelta(seconds=rng.choice([0, 1, 1, 1, 600, 600.000001, 90_000, -5]))
         prices = [rng.choice([None, 0.0, 9.5, 9.7, 10.0, 10.0, 10.3, 12.0]) for _ in range(4)]
-        row = (number, symbol, None if rng.random() < 0.04 else time, time + delay, *prices, rng.choice([None, 0, 5, 70]))
+        stamp = None if rng.random() < 0.04 else time
+        row = (number, symbol, stamp, time + delay, *prices, rng.choice([None, 0, 5, 70]))
         rows += [row] * rng.choice([1, 1, 1, 2])
     rows.append((9000, "BLANK", None, datetime(2023, 10, 1), *[None] * 5))
     rng.shuffle(rows)
