@@ -198,7 +198,9 @@ def _with_pairs(requests: DataFrame) -> DataFrame:
 
 
 def _with_bars(asked: DataFrame, bars: DataFrame) -> DataFrame:
-    return salted_join(asked, bars, ["symbol"], keep_salt=True).where(_IN_RANGE)
+    """Each row of ``asked`` with its symbol's bars in its range. Bars older than every range are not read."""
+    wanted = bars.where(F.col("bar_date") >= asked.agg(F.min("start_date")).scalar())
+    return salted_join(asked, wanted, ["symbol"], keep_salt=True).where(_IN_RANGE)
 
 
 def _with_period_starts(bars: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Partitioning for steps whose work is far larger than their input."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from barframe.session import shuffle_partitions
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barframe.plans.partitions import shuffle_partitions, spread
+from barframe.plans.partitions import spread
+from barframe.session import shuffle_partitions
 
 SALT = "_salt"
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barframe.functions.windows import entire, running
-from barframe.plans.partitions import shuffle_partitions
 from barframe.plans.top import first_per_key, top_per_key
+from barframe.session import shuffle_partitions
 from barframe.sinks.scratch import materialize
 
 # A session setting: series shorter than this are never cut, since one task sorts them quickly.

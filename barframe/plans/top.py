@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barframe.functions.windows import entire, running
-from barframe.plans.partitions import shuffle_partitions
+from barframe.session import shuffle_partitions
 from barframe.settings import require_positive
 
 # Scores this close count as equal, so that a winner does not depend on the order of summation.

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barframe.session import PARTITIONS_SETTING, shuffle_partitions
 from barframe.sinks.keyed_table import KeyedTable
 
 # Used unless the session says otherwise. State can outgrow the heap, so it is kept on disk.
@@ -71,7 +72,8 @@ class LiveJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}").trigger(**self._trigger)
-        with _default_settings(self._spark, _STATE_SETTINGS):
+        partitions = {PARTITIONS_SETTING: str(shuffle_partitions(self._spark))}
+        with _default_settings(self._spark, _STATE_SETTINGS | partitions):
             self.queries.append(writer.start())
 
 
