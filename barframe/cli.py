@@ -26,6 +26,7 @@ JOBS = {
     "overview-report": (reports.overview_report, "download_rows", "symbol_catalog"),
     "time-series-report": (reports.time_series_report, "download_rows"),
     "correlation-report": (requests.correlation_report, "analysis_requests", "watchlists", "daily_bars"),
+    "answer-requests": (requests.answer_requests, "analysis_requests", "daily_bars"),
     "screen-requests": (requests.screen_requests, "analysis_requests", "watchlists"),
     "load-extracts": (ingest.load_extracts, "extract_files"),
     "load-downloads": (ingest.load_downloads, "download_rows"),

@@ -18,6 +18,24 @@ def screen_requests(requests: DataFrame, watchlists: DataFrame, output: str) ->
     return DataFrame.unionByName(*written.values()).select("request_id", "accepted", "problems", "same_pair")
 
 
+def answer_requests(requests: DataFrame, bars: DataFrame, output: str) -> DataFrame:
+    """Analyse the selected symbol of every request with valid settings, and return the ``overview``.
+
+    The other tables are ``statistics``, ``top_returns``, ``candles``, ``moving_averages`` and
+    ``period_returns``, all keyed by request.
+    """
+    accepted, refused = _split(requests, *answers.SETTING_CHECKS)
+    return JobOutputs(output, "answer_requests", [requests, bars]).write_all(
+        overview=answers.request_overview(accepted, bars),
+        statistics=answers.request_statistics(accepted, bars),
+        top_returns=answers.request_top_returns(accepted, bars),
+        candles=answers.request_candles(accepted, bars),
+        moving_averages=answers.request_moving_average(accepted, bars),
+        period_returns=answers.request_period_returns(accepted, bars),
+        refused_requests=refused,
+    )["overview"]
+
+
 def correlation_report(requests: DataFrame, watchlists: DataFrame, bars: DataFrame, output: str) -> DataFrame:
     """Compare symbols for every request with a usable date range, and return the ``report``.
 

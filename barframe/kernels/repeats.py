@@ -1,0 +1,12 @@
+"""Thinning repeated rows ahead of a shuffle."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def drop_nearby_repeats(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one row per value of ``key`` in each batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key], return_index=True)[1])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barframe.functions.stats import sample_stddev
@@ -23,8 +23,8 @@ def null_counts(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(*_null_counts(bars.columns))
 
 
-def describe_bars(bars: DataFrame) -> DataFrame:
-    """Counts, mean, sample standard deviation and extremes, in a row per symbol and measure.
+def describe_bars(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Counts, mean, sample standard deviation and extremes, in a row per value of ``keys`` and measure.
 
     All measures are aggregated side by side and unpivoted afterwards. This also runs on a stream.
     """
@@ -40,8 +40,8 @@ def describe_bars(bars: DataFrame) -> DataFrame:
             F.expr(f"max({measure}) AS max_value"),
         )
 
-    summaries = bars.groupBy("symbol").agg(F.array(*map(summary, MEASURES)).alias("summaries"))
-    return summaries.select("symbol", F.inline("summaries"))
+    summaries = bars.groupBy(*keys).agg(F.array(*map(summary, MEASURES)).alias("summaries"))
+    return summaries.select(*keys, F.inline("summaries"))
 
 
 def date_gaps(bars: DataFrame) -> DataFrame:
@@ -61,8 +61,13 @@ def periodicity(bars: DataFrame) -> DataFrame:
 
 def overview(bars: DataFrame, catalog: DataFrame) -> DataFrame:
     """Extent, missing values and periodicity of every catalog symbol, also of those without bars."""
-    profiles = bars.groupBy("symbol").agg(*_extent(), *_null_counts(MEASURES))
-    return _with_periodicity(catalog.select("symbol", "display_name").join(profiles, "symbol", "left").fillna(0))
+    return overview_of_groups(bars.groupBy("symbol"), catalog.select("symbol", "display_name"), "symbol")
+
+
+def overview_of_groups(series: GroupedData, wanted: DataFrame, key: str) -> DataFrame:
+    """Each row of ``wanted`` with the :func:`overview` of the group of bars that has its ``key``."""
+    profiles = series.agg(*_extent(), *_null_counts(MEASURES))
+    return _with_periodicity(wanted.join(profiles, key, "left").fillna(0))
 
 
 def _extent() -> list[Column]:

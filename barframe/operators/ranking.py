@@ -33,16 +33,16 @@ _PERIOD_ENDS = {
 }
 
 
-def top_daily_returns(bars: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """Each symbol's bars with the highest return. Nulls come last, and ties go to the earlier date."""
+def top_daily_returns(bars: DataFrame, count: int = TOP_COUNT, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The bars with the highest return per value of ``keys``. Nulls come last, and ties go to the earlier date."""
     label = percent_label("return_pct").alias("return_label")
-    best = highest_returns(daily_return(bars), count)
-    return best.select("symbol", "rank_no", "bar_date", "open_price", "close_price", "return_pct", label)
+    best = highest_returns(daily_return(bars), count, keys)
+    return best.select(*keys, "rank_no", "bar_date", "open_price", "close_price", "return_pct", label)
 
 
-def highest_returns(returns: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+def highest_returns(returns: DataFrame, count: int = TOP_COUNT, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The ranking of :func:`top_daily_returns` for rows that already have ``return_pct``."""
-    return top_per_key(returns, ["symbol"], [F.desc_nulls_last("return_pct"), "bar_date"], count)
+    return top_per_key(returns, keys, [F.desc_nulls_last("return_pct"), "bar_date"], count)
 
 
 def daily_top_movers(bars: DataFrame, count: int = TOP_COUNT) -> DataFrame:

@@ -14,6 +14,8 @@ from barframe.functions.prices import candle, mean_prices, range_return
 from barframe.functions.windows import by_date
 from barframe.kernels import tile_results
 from barframe.operators.correlation import PAIR, align_pairs, column_corr, correlate_aligned
+from barframe.operators.profiling import describe_bars, overview_of_groups
+from barframe.operators.ranking import top_daily_returns
 from barframe.operators.watchlists import BLOCK_SIZE, close_histories, distinct_members
 from barframe.plans.salting import SALT, salted_join
 from barframe.plans.tiles import map_tiles, with_group_blocks
@@ -34,6 +36,9 @@ SETTING_CHECKS = {
 _RANGE = ("start_date", "end_date")
 _IN_RANGE = "bar_date >= start_date AND bar_date < end_date"
 
+# A request's id would identify it alone. The other two keys tell Spark that its rows already lie together.
+_EACH_REQUEST = ("request_id", "symbol", SALT)
+
 # As everywhere, the weekly view of returns is grouped by calendar month.
 _BY_YEAR = "return_period = 'yearly' AS by_year"
 _PERIOD_START = "IF(by_year, year_start, month_start) AS period_start"
@@ -71,6 +76,22 @@ def requested_pairs(requests: DataFrame, *settings: str) -> DataFrame:
     return _with_pairs(requests).select(*PAIR, *settings).distinct()
 
 
+def request_overview(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request's bar count, missing values and periodicity in its range, also where that has no bars."""
+    series = _requested_bars(requests, bars).groupBy(*_EACH_REQUEST)
+    return overview_of_groups(series, requests.select("request_id"), "request_id").drop("symbol", SALT)
+
+
+def request_statistics(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The descriptive statistics of each request's bars."""
+    return describe_bars(_requested_bars(requests, bars), _EACH_REQUEST).drop("symbol", SALT)
+
+
+def request_top_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The five of each request's bars with the highest return."""
+    return top_daily_returns(_requested_bars(requests, bars), keys=_EACH_REQUEST).drop("symbol", SALT)
+
+
 def request_candles(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's candles, as :func:`barframe.operators.periods.resample` makes them from its range."""
     keyed = bars.selectExpr(
@@ -79,10 +100,9 @@ def request_candles(requests: DataFrame, bars: DataFrame) -> DataFrame:
         "year(bar_date) * 100 + month(bar_date) AS month_key",
     )
     key = "CASE timeframe WHEN 'weekly' THEN week_key WHEN 'monthly' THEN month_key ELSE unix_date(bar_date) END"
-    asked = _passing(requests, "bad_timeframe").select("request_id", "symbol", *_RANGE, "timeframe")
     return (
-        _with_bars(asked, keyed)
-        .groupBy("request_id", "symbol", SALT, F.expr(key))
+        _requested_bars(_passing(requests, "bad_timeframe"), keyed, "timeframe")
+        .groupBy(*_EACH_REQUEST, F.expr(key))
         .agg(F.min("bar_date").alias("candle_date"), *candle("bar_date"))
         .select("request_id", "candle_date", *MEASURES)
     )
@@ -95,23 +115,22 @@ def request_moving_average(requests: DataFrame, bars: DataFrame) -> DataFrame:
     that ``window_size`` bars always span the same distance lets one range frame serve all sizes.
     """
     closes = bars.select("symbol", "bar_date", "close_price", F.row_number().over(by_date()).alias("bar_no"))
-    asked = _passing(requests, "bad_window").select("request_id", "symbol", *_RANGE, "window_size")
+    series = _requested_bars(_passing(requests, "bad_window"), closes, "window_size")
     frame = (
-        Window.partitionBy("request_id", "symbol", SALT)
+        Window.partitionBy(*_EACH_REQUEST)
         .orderBy(F.expr(f"bar_no * {MAX_WINDOW}L DIV window_size"))
         .rangeBetween(-MAX_WINDOW, Window.currentRow)
     )
     average = F.avg("close_price").over(frame).alias("moving_avg")
-    return _with_bars(asked, closes).select("request_id", "bar_date", "close_price", average)
+    return series.select("request_id", "bar_date", "close_price", average)
 
 
 def request_period_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's range return and mean prices per period. A period uses only the bars in range."""
-    asked = _passing(requests, "bad_period").selectExpr("request_id", "symbol", *_RANGE, _BY_YEAR)
     year, month = (period_label("period_start", unit) for unit in ("year", "month"))
     return (
-        _with_bars(asked, _with_period_starts(bars))
-        .groupBy("request_id", "symbol", SALT, "by_year", F.expr(_PERIOD_START))
+        _requested_bars(_passing(requests, "bad_period"), _with_period_starts(bars), _BY_YEAR)
+        .groupBy(*_EACH_REQUEST, "by_year", F.expr(_PERIOD_START))
         .agg(range_return().alias("return_pct"), *mean_prices())
         .withColumn("period_key", F.when(F.col("by_year"), year).otherwise(month))
         .select("request_id", "period_key", "return_pct", "avg_open", "avg_close")
@@ -197,6 +216,10 @@ def _with_pairs(requests: DataFrame) -> DataFrame:
     return named.where("symbol_a <> symbol_b")
 
 
+def _requested_bars(requests: DataFrame, bars: DataFrame, *settings: str) -> DataFrame:
+    return _with_bars(requests.selectExpr("request_id", "symbol", *_RANGE, *settings), bars)
+
+
 def _with_bars(asked: DataFrame, bars: DataFrame) -> DataFrame:
     """Each row of ``asked`` with its symbol's bars in its range. Bars older than every range are not read."""
     wanted = bars.where(F.col("bar_date") >= asked.agg(F.min("start_date")).scalar())

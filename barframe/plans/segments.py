@@ -104,7 +104,7 @@ class Segments:
         if period is not None:
             lent = lent.unionByName(self._period_openers(period)).distinct()
         extended = self.cut.unionByName(lent.withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
-        computed = extended.withColumns(columns(partial(self._window, _SEGMENT)))
+        computed = _by_segment(extended).withColumns(columns(partial(self._window, _SEGMENT)))
         return replace(result, cut=computed.where("_borrowed IS NULL").drop("_borrowed"))
 
     def _window(self, *within: str) -> WindowSpec:
@@ -118,7 +118,7 @@ class Segments:
         """Reduce each segment to ``_own``, derive ``carried`` from that, and add it to the segment's rows."""
         segment = [*self.keys, _SEGMENT]
         summaries = self.cut.groupBy(*segment).agg(aggregate.alias("_own")).withColumns(carried).drop("_own")
-        return self.cut.join(F.broadcast(summaries), segment)
+        return _by_segment(self.cut).join(F.broadcast(summaries), segment)
 
     def _rows_just_before(self, count: int) -> DataFrame:
         newest_first = [F.desc(name) for name in self.order]
@@ -131,6 +131,11 @@ class Segments:
         return _lend(heads, F.when(F.row_number().over(stretch) == 1, F.max(_SEGMENT).over(entire(stretch))))
 
 
+def _by_segment(rows: DataFrame) -> DataFrame:
+    """A partition per range. Left to itself, Spark would merge ranges that compress well into one task again."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _SEGMENT)
+
+
 def _lend(rows: DataFrame, last_borrower: Column) -> DataFrame:
     """Copy each row into the segments after its own, up to ``last_borrower``."""
     return (

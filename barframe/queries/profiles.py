@@ -4,19 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barframe.operators import profiling, quality, selection, sessions, sketches, watchlists
 from barframe.queries import sql_parts as sql
-from barframe.schemas import VENDOR_NAMES
 from barframe.sources.tables import read_bars, read_table, read_tables
 
-NULL_MEASURES = ", ".join(f"count(bar_date) - count({name}) AS null_{short}" for name, short in VENDOR_NAMES.items())
-MEAN_GAP = "(max(bar_date) - min(bar_date)) / nullif(count(bar_date) - 1, 0)"
-PERIODICITY_LABEL = """CASE
-    WHEN mean_gap_days IS NULL THEN 'N/A'
-    WHEN mean_gap_days BETWEEN 0.9 AND 1.1 THEN 'daily'
-    WHEN mean_gap_days BETWEEN 6 AND 8 THEN 'weekly'
-    WHEN mean_gap_days BETWEEN 28 AND 31 THEN 'monthly'
-    ELSE round(mean_gap_days::VARCHAR::DECIMAL(38, 20), 1) || ' days (non standard)'
-END"""
-
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars in the default range, which excludes its end."""
@@ -107,7 +96,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NULL_COUNTS_SQL = f"""
-SELECT symbol, count(*) - count(symbol) AS null_symbol, count(*) - count(bar_date) AS null_bar_date, {NULL_MEASURES}
+SELECT symbol, count(*) - count(symbol) AS null_symbol, count(*) - count(bar_date) AS null_bar_date, {sql.NULL_MEASURES}
 FROM daily_bars GROUP BY symbol
 """
 
@@ -137,7 +126,8 @@ def periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERIODICITY_SQL = f"""
-SELECT symbol, avg(gap_days) AS mean_gap_days, {PERIODICITY_LABEL} AS periodicity FROM ({DATE_GAPS_SQL}) GROUP BY symbol
+SELECT symbol, avg(gap_days) AS mean_gap_days, {sql.PERIODICITY_LABEL} AS periodicity
+FROM ({DATE_GAPS_SQL}) GROUP BY symbol
 """
 
 

@@ -15,8 +15,7 @@ def top_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_DAILY_RETURNS_SQL = f"""
 SELECT symbol,
     row_number() OVER (PARTITION BY symbol ORDER BY return_pct DESC NULLS LAST, bar_date)::INTEGER AS rank_no,
-    bar_date, open_price, close_price, return_pct,
-    if(return_pct < 0, '-', '') || round(abs(return_pct)::VARCHAR::DECIMAL(38, 20), 2) || '%' AS return_label
+    bar_date, open_price, close_price, return_pct, {sql.RETURN_LABEL} AS return_label
 FROM (SELECT *, {sql.BAR_RETURN} AS return_pct FROM daily_bars) QUALIFY rank_no <= 5
 """
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barframe.jobs import reports, requests
 from barframe.queries import sql_parts as sql
-from barframe.queries.profiles import MEAN_GAP, NULL_MEASURES, PERIODICITY_LABEL
 from barframe.sinks.scratch import scratch_path
 from barframe.sources.tables import read_table, read_tables
 
@@ -19,7 +18,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERVIEW_REPORT_SQL = f"""
 SELECT symbol, display_name, count(bar_date) AS n_bars, min(bar_date) AS first_date, max(bar_date) AS last_date,
-    {NULL_MEASURES}, {MEAN_GAP} AS mean_gap_days, {PERIODICITY_LABEL} AS periodicity
+    {sql.NULL_MEASURES}, {sql.MEAN_GAP} AS mean_gap_days, {sql.PERIODICITY_LABEL} AS periodicity
 FROM symbol_catalog LEFT JOIN {_LOADED_BARS} USING (symbol)
 GROUP BY symbol, display_name
 """

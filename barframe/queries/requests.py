@@ -14,10 +14,10 @@ _REQUESTED_BARS = """(
 )"""
 
 
-def _answerable(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
-    """The requests with a usable range that pass ``check``. The others are written aside."""
+def _answerable(spark: SparkSession, data_dir: str, *checks: str) -> DataFrame:
+    """The requests with a usable range that pass any further ``checks``. The others are written aside."""
     asked = read_table(spark, data_dir, "analysis_requests")
-    return set_aside(asked, scratch_path(spark, "requests"), "bad_range", check)
+    return set_aside(asked, scratch_path(spark, "requests"), "bad_range", *checks)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,40 @@ SELECT request_id, problems = '' AS accepted, problems, pair_symbol_a = pair_sym
 """
 
 
+def request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's bar count, missing values and periodicity, at its own symbol and date range."""
+    return requests.request_overview(_answerable(spark, data_dir), read_bars(spark, data_dir))
+
+
+REQUEST_OVERVIEW_SQL = f"""
+SELECT request_id, count(bar_date) AS n_bars, min(bar_date) AS first_date, max(bar_date) AS last_date,
+    {sql.NULL_MEASURES}, {sql.MEAN_GAP} AS mean_gap_days, {sql.PERIODICITY_LABEL} AS periodicity
+FROM (FROM analysis_requests WHERE start_date < end_date) LEFT JOIN {_REQUESTED_BARS} USING (request_id)
+GROUP BY request_id
+"""
+
+
+def request_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's descriptive statistics of the five measures, at its own symbol and date range."""
+    return requests.request_statistics(_answerable(spark, data_dir), read_bars(spark, data_dir))
+
+
+REQUEST_STATISTICS_SQL = sql.description_of(_REQUESTED_BARS, "request_id")
+
+
+def request_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's five best daily returns, at its own symbol and date range."""
+    return requests.request_top_returns(_answerable(spark, data_dir), read_bars(spark, data_dir))
+
+
+REQUEST_TOP_RETURNS_SQL = f"""
+SELECT request_id,
+    row_number() OVER (PARTITION BY request_id ORDER BY return_pct DESC NULLS LAST, bar_date)::INTEGER AS rank_no,
+    bar_date, open_price, close_price, return_pct, {sql.RETURN_LABEL} AS return_label
+FROM (SELECT *, {sql.BAR_RETURN} AS return_pct FROM {_REQUESTED_BARS}) QUALIFY rank_no <= 5
+"""
+
+
 def request_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's candlestick series, at its own symbol, date range and timeframe."""
     return requests.request_candles(_answerable(spark, data_dir, "bad_timeframe"), read_bars(spark, data_dir))

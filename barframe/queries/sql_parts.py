@@ -18,6 +18,17 @@ KNOWN_PERIOD = "return_period IN ('weekly', 'monthly', 'yearly')"
 DAILY_CHANGE = f"close_price - lag(close_price) OVER ({BY_DATE})"
 MONTH_FIRST_CLOSE = f"first_value(close_price) OVER (PARTITION BY symbol, {MONTH} ORDER BY bar_date)"
 MOVING_AVG = f"avg(close_price) OVER ({BY_DATE} ROWS 20 PRECEDING)"
+RETURN_LABEL = "if(return_pct < 0, '-', '') || round(abs(return_pct)::VARCHAR::DECIMAL(38, 20), 2) || '%'"
+
+NULL_MEASURES = ", ".join(f"count(bar_date) - count({name}) AS null_{short}" for name, short in VENDOR_NAMES.items())
+MEAN_GAP = "(max(bar_date) - min(bar_date)) / nullif(count(bar_date) - 1, 0)"
+PERIODICITY_LABEL = """CASE
+    WHEN mean_gap_days IS NULL THEN 'N/A'
+    WHEN mean_gap_days BETWEEN 0.9 AND 1.1 THEN 'daily'
+    WHEN mean_gap_days BETWEEN 6 AND 8 THEN 'weekly'
+    WHEN mean_gap_days BETWEEN 28 AND 31 THEN 'monthly'
+    ELSE round(mean_gap_days::VARCHAR::DECIMAL(38, 20), 1) || ' days (non standard)'
+END"""
 
 
 def date_of(text: str) -> str:
@@ -40,12 +51,12 @@ def candle_of(order: str = "bar_date", volume: str = "last(volume ORDER BY bar_d
         last(close_price ORDER BY {order}) AS close_price, {volume} AS volume"""
 
 
-def description_of(table: str) -> str:
+def description_of(table: str, key: str = "symbol") -> str:
     return f"""
-        SELECT symbol, measure, count(value) AS n_values, count(*) - count(value) AS n_nulls, avg(value) AS mean_value,
+        SELECT {key}, measure, count(value) AS n_values, count(*) - count(value) AS n_nulls, avg(value) AS mean_value,
             stddev_samp(value) AS stddev_value, min(value) AS min_value, max(value) AS max_value
         FROM {table} UNPIVOT INCLUDE NULLS (value FOR measure IN ({MEASURE_LIST}))
-        GROUP BY symbol, measure"""
+        GROUP BY {key}, measure"""
 
 
 PARSED_LINES = f"""(

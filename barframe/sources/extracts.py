@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to all files, so the text is split here an
 looked up through its own file's header. The files use no quoting.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,9 @@ def _usable(extracts: DataFrame) -> DataFrame:
 
 def _with_header(extracts: DataFrame) -> DataFrame:
     """Add the first line's lower-case names as ``header``, and a ``reason`` if the file is unusable."""
-    names = F.split(F.lower(F.get(F.split("csv_text", _LINE_END, 2), 0)), ",")
+    first_line = F.get(F.split("csv_text", _LINE_END, 2), 0)
+    # The known names are ASCII, and lower() would cost every executor seconds to set up its Unicode tables.
+    names = F.split(F.translate(first_line, ascii_uppercase, ascii_lowercase), ",")
     missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     reason = F.when(F.expr("coalesce(csv_text, '') = ''"), "no text").when(
         F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))

@@ -5,12 +5,15 @@ needs one small entry of state per message. Where ``forget_after`` is offered, i
 by ignoring rows that lie further than that behind the newest bar time seen.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.dates import epoch_seconds, seconds_between, to_clock, to_instant
 from barframe.functions.prices import candle, percent_change
 from barframe.functions.windows import entire, running
+from barframe.kernels.repeats import drop_nearby_repeats
 from barframe.operators.intraday import FEED_ORDER
 from barframe.operators.profiling import describe_bars
 from barframe.plans.asof import previous_close
@@ -60,7 +63,7 @@ def moving_average(
 
 def running_profile(job: LiveJob, feed: DataFrame) -> KeyedTable:
     """Keep each symbol's descriptive statistics and missing-value counts over all of its messages."""
-    return job.upsert("profile", describe_bars(feed.dropDuplicates(["feed_id"])), ["symbol", "measure"])
+    return job.upsert("profile", describe_bars(_once_each(feed)), ["symbol", "measure"])
 
 
 def activity_sessions(job: LiveJob, feed: DataFrame, gap_minutes: int = 30) -> KeyedTable:
@@ -84,7 +87,7 @@ def activity_sessions(job: LiveJob, feed: DataFrame, gap_minutes: int = 30) -> K
             spans = stored.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             table.upsert(_session_changes(spans, gap_minutes), batch_id, deleted=F.col("is_superseded"))
 
-    messages = feed.where("bar_ts IS NOT NULL").select("feed_id", "symbol", "bar_ts").dropDuplicates(["feed_id"])
+    messages = _once_each(feed.where("bar_ts IS NOT NULL").select("symbol", *FEED_ORDER))
     job.on_each_batch("sessions", messages, update)
     return table
 
@@ -124,12 +127,14 @@ def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct:
     return table
 
 
-def _once_each(feed: DataFrame, forget_after: str | None) -> DataFrame:
+def _once_each(feed: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Each message once, with its time as the zoned ``instant`` that windows and watermarks work on."""
-    timed = feed.withColumn("instant", to_instant("bar_ts"))
-    if forget_after is not None:
-        timed = timed.withWatermark("instant", forget_after)
-    return timed.dropDuplicates(["feed_id", "instant"])
+    # On a stream, Spark drops nothing before the shuffle, so a flood of one message would hit one task.
+    thinned = feed.mapInArrow(partial(drop_nearby_repeats, key="feed_id"), feed.schema)
+    timed = thinned.withColumn("instant", to_instant("bar_ts"))
+    if forget_after is None:
+        return timed.dropDuplicates(["feed_id"])
+    return timed.withWatermark("instant", forget_after).dropDuplicates(["feed_id", "instant"])
 
 
 def _session_changes(spans: DataFrame, gap_minutes: int) -> DataFrame:

@@ -124,6 +124,16 @@ def test_requests_are_written_apart(spark, awkward, tmp_path):
     assert_same_rows(accepted.union(refused).select(asked.columns), asked)
 
 
+def test_every_request_is_answered_or_refused(spark, awkward, tmp_path):
+    asked, bars = read_tables(spark, awkward, "analysis_requests", "daily_bars")
+    answered = requests.answer_requests(asked, bars, tmp_path).select("request_id")
+    refused = stored(spark, tmp_path, "refused_requests").select("request_id")
+    assert_same_rows(answered.union(refused), asked.select("request_id"))
+    served = [set(pd.read_parquet(tmp_path / name).request_id) for name in tables_in(tmp_path) - {"refused_requests"}]
+    with_bars = set(pd.read_parquet(tmp_path / "overview").query("n_bars > 0").request_id)
+    assert served.count(with_bars) == 5
+
+
 def test_correlation_report_writes_the_matrices_of_usable_ranges(spark, awkward, tmp_path):
     asked, lists, bars = read_tables(spark, awkward, "analysis_requests", "watchlists", "daily_bars")
     requests.correlation_report(asked, lists, bars, tmp_path)

@@ -53,9 +53,9 @@ def test_joins_have_keys_and_broadcast_only_limited_rows(spark, sample, plan_of,
     assert all("TakeOrderedAndProject" in source for source in broadcast_sources)
 
 
-@pytest.mark.parametrize("name", ["request_candles", "request_moving_average", "request_period_returns"])
-def test_bars_joined_to_requests_are_never_shuffled(spark, sample, plan_of, name):
-    after_the_join, _ = plan_of(all_queries()[name](spark, sample)).split("SortMergeJoin")
+@pytest.mark.parametrize("answer", ["candles", "moving_average", "period_returns", "statistics", "top_returns"])
+def test_bars_joined_to_requests_are_never_shuffled(spark, sample, plan_of, answer):
+    after_the_join, _ = plan_of(all_queries()[f"request_{answer}"](spark, sample)).split("SortMergeJoin")
     assert "Exchange" not in after_the_join
 
 

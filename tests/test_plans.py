@@ -20,8 +20,9 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.markets import write_market
 
 
-def largest_share(rows, partition):
-    sizes = [size for _, size in rows.select(partition.alias("part")).groupBy("part").count().collect()]
+def largest_share(rows):
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -31,7 +32,7 @@ def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, how):
     answers = spark.range(1500).selectExpr("id % 150 AS key", "id AS answer")
     joined = salted_join(askers, answers, ["key"], how)
     assert_same_rows(joined, askers.join(answers, "key", how))
-    assert largest_share(joined, F.spark_partition_id()) < 0.3
+    assert largest_share(joined) < 0.3
 
 
 @pytest.mark.parametrize("size", [30, 3000], ids=["segments shorter than the lookback", "long segments"])
@@ -60,7 +61,7 @@ def test_segments_equal_one_window_per_series(spark, configure, size):
         "peak": F.max("value").over(running(plain())),
     }
     assert_same_rows(actual.rows(), rows.withColumns(expected))
-    assert largest_share(segments.cut, F.col("_segment")) < 0.25
+    assert largest_share(actual.cut.where("peak + so_far + recent IS NOT NULL")) < 0.25
 
 
 def test_segments_cut_a_series_that_is_long_only_by_its_copies(spark, configure):
