@@ -25,7 +25,8 @@ def load_downloads(downloads: DataFrame, output: str) -> DataFrame:
 
 def load_revisions(downloads: DataFrame, output: str) -> DataFrame:
     """Write ``bar_versions``: every version of every downloaded bar, with the time in which it was current."""
-    return JobOutputs(output, "load_revisions", [downloads]).write("bar_versions", revision_history(downloads))
+    outputs = JobOutputs(output, "load_revisions", [downloads])
+    return outputs.write("bar_versions", lambda: revision_history(downloads))
 
 
 def roll_up_feed(feed: DataFrame, output: str) -> DataFrame:

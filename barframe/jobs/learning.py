@@ -43,7 +43,7 @@ def predict_directions(bars: DataFrame, output: str, split: date = DEFAULT_SPLIT
 def infer_sectors(bars: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
     """Predict the sector of the catalog's unlabelled symbols, and of held-out ones as a test."""
     outputs = JobOutputs(output, "infer_sectors", [bars, catalog])
-    predictions = outputs.write("predictions", sectors.infer_sectors(bars, catalog))
+    predictions = outputs.write("predictions", lambda: sectors.infer_sectors(bars, catalog))
     return _report(outputs, predictions, sectors.evaluate(predictions))
 
 

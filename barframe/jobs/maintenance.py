@@ -1,4 +1,7 @@
-"""Keeping stored tables current as new downloads arrive. A run writes only the rows that it changes."""
+"""Keeping stored tables current as new downloads arrive.
+
+A run shuffles only the stored bars of the dates that were downloaded, and writes only the rows that it changes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from barframe.plans.top import first_per_key
 from barframe.schemas import BAR_KEY, DAILY_BARS, DOWNLOAD_ROWS, MEASURE_FIELDS
 from barframe.sinks.keyed_table import KeyedTable
 from barframe.sinks.outputs import side_by_side
-from barframe.sources.downloads import LINE_KEY, latest_bars, newest_first, typed_rows, undated_rows
+from barframe.sources.downloads import LINE_KEY, dated_rows, latest_bars, newest_first, typed_rows, undated_rows
 
 _BAR_SCHEMA = f"{DAILY_BARS}, change_kind string"
 _CANDLE_SCHEMA = f"symbol string, month_key string, candle_date date, {MEASURE_FIELDS}, refreshed boolean"
@@ -27,7 +30,8 @@ def upsert_downloads(bars: DataFrame, downloads: DataFrame, output: str) -> Data
     def merge() -> None:
         if not table.commits():
             table.replace(bars.withColumn("change_kind", F.lit("unchanged")))
-        table.upsert(changed_bars(latest_bars(downloads), table.read()))
+        stored = _on_dates_of(table.read(), dated_rows(downloads), "bar_date")
+        table.upsert(changed_bars(latest_bars(downloads), stored))
 
     side_by_side(bars.sparkSession, [merge, lambda: set_aside.upsert(undated_rows(downloads).distinct())])
     return table.read()
@@ -42,11 +46,15 @@ def refresh_monthly_candles(bars: DataFrame, downloads: DataFrame, output: str)
     table = KeyedTable(bars.sparkSession, f"{output}/monthly_candles", _CANDLE_SCHEMA, ["symbol", "month_key"])
     if not table.commits():
         table.replace(monthly_candles(bars).withColumn("refreshed", F.lit(False)))
-    month = F.trunc("bar_date", "month")
-    lines = typed_rows(downloads).withColumn("month", month)
+    stored, lines = (rows.withColumn("month", F.trunc("bar_date", "month")) for rows in (bars, typed_rows(downloads)))
     touched = lines.select("symbol", "month").distinct()
-    neighbours = bars.withColumn("month", month).join(touched, touched.columns, "left_semi")
+    neighbours = _on_dates_of(stored, lines, "month").join(touched, touched.columns, "left_semi")
     # A stored bar has no fetch time, so it comes after every downloaded line of its date.
     current = first_per_key(lines.unionByName(neighbours, allowMissingColumns=True), BAR_KEY, newest_first())
     table.upsert(monthly_candles(current).withColumn("refreshed", F.lit(True)))
     return table.read()
+
+
+def _on_dates_of(stored: DataFrame, lines: DataFrame, date_column: str) -> DataFrame:
+    """The stored rows of the dates that occur in ``lines``. The calendar bounds these, so they are broadcast."""
+    return stored.join(F.broadcast(lines.select(date_column).distinct()), date_column, "left_semi")

@@ -45,8 +45,8 @@ def correlation_report(requests: DataFrame, watchlists: DataFrame, bars: DataFra
     """
     accepted, refused = _split(requests, "bad_range")
     return JobOutputs(output, "correlation_report", [requests, watchlists, bars]).write_all(
-        report=answers.request_comparisons(accepted, watchlists, bars),
-        close_correlations=answers.requested_close_matrices(accepted, watchlists, bars),
+        report=lambda: answers.request_comparisons(accepted, watchlists, bars),
+        close_correlations=lambda: answers.requested_close_matrices(accepted, watchlists, bars),
         measure_correlations=answers.requested_measure_matrices(accepted, bars),
         refused_requests=refused,
     )["report"]

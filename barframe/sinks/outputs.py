@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barframe.sinks.folder import Folder
 
+# Rows, or a function that gives them. A function suits operators that start Spark jobs when called,
+# since it is not called for a finished table.
+Table = DataFrame | Callable[[], DataFrame]
+
 _RUN_NOTE = "_run.json"
 
 
@@ -26,15 +30,17 @@ class JobOutputs:
         self._folder = Folder(self._spark, path)
         self._folder.claim(_RUN_NOTE, {"job": job, "settings": settings, "input_files": _digest_of_file_names(inputs)})
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, table: Table) -> DataFrame:
         """Write the table unless it is already there, and return it as stored."""
-        if not self._folder.holds(name):
-            self._folder.add_table(name, rows)
+        if self._folder.holds(name):
+            return self._spark.read.parquet(self._folder.child(name))
+        rows = table() if callable(table) else table
+        self._folder.add_table(name, rows)
         return self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+    def write_all(self, **tables: Table) -> dict[str, DataFrame]:
         """:meth:`write` several tables that do not depend on each other."""
-        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        writes = [partial(self.write, name, table) for name, table in tables.items()]
         return dict(zip(tables, side_by_side(self._spark, writes)))
 
     def write_json(self, name: str, content: object) -> None:

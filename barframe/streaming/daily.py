@@ -11,7 +11,7 @@ from barframe.operators.watchlists import best_entries
 from barframe.schemas import BAR_KEY
 from barframe.settings import DEFAULT_WINDOW, require_positive
 from barframe.sinks.keyed_table import KeyedTable
-from barframe.streaming.job import LiveJob, store_batch
+from barframe.streaming.job import LiveJob, cached, store_batch
 
 # The most bars that can lie in one calendar month besides a given one.
 _OTHER_BARS_IN_MONTH = 30
@@ -83,10 +83,11 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
     def update(batch: DataFrame, batch_id: int) -> None:
         store_batch(months, batch, batch_id)
         affected = with_symbols(watchlists, months.read_commit(batch_id))
-        entries = watchlists.join(affected, "watchlist_id", "left_semi")
-        scores = months.read(matching=entries.select("symbol")).groupBy("symbol")
-        # Commit 0 holds the undecided lists, so a batch's commit is its id plus one.
-        winners.upsert(best_entries(entries, scores.agg(F.avg("return_pct").alias("mean_return_pct"))), batch_id + 1)
+        with cached(watchlists.join(affected, "watchlist_id", "left_semi")) as entries:
+            returns = months.read(matching=entries.select("symbol"))
+            scores = returns.groupBy("symbol").agg(F.avg("return_pct").alias("mean_return_pct"))
+            # Commit 0 holds the undecided lists, so a batch's commit is its id plus one.
+            winners.upsert(best_entries(entries, scores), batch_id + 1)
 
     job.on_each_batch("best_symbols", monthly, update)
     return winners

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Queries start one at a time, so that none sees the settings of another being taken back.
+_STARTING = Lock()
+
 
 class LiveJob:
     """Streaming queries that keep their tables and checkpoints under one folder.
@@ -73,7 +77,7 @@ class LiveJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}").trigger(**self._trigger)
         partitions = {PARTITIONS_SETTING: str(shuffle_partitions(self._spark))}
-        with _default_settings(self._spark, _STATE_SETTINGS | partitions):
+        with _STARTING, _default_settings(self._spark, _STATE_SETTINGS | partitions):
             self.queries.append(writer.start())
 
 
@@ -87,7 +91,7 @@ def store_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once, in full, for several uses."""
+    """Compute rows once, in full, for several uses within a batch."""
     try:
         rows.persist().count()
         yield rows

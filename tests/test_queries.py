@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barframe.plans.segments import MIN_ROWS_SETTING
@@ -9,9 +11,31 @@ from tests.comparison import assert_same_rows, run_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected queries, run a few at a time because a small query spends most of its time on one core."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_for(query)])
-def test_query_matches_its_sql(spark, market, name):
-    assert_same_rows(QUERIES[name](spark, market), run_sql(sql_for(QUERIES[name]), market))
+def test_query_matches_its_sql(request, outcomes, name, data):
+    assert_same_rows(outcomes[name, data].result(), run_sql(sql_for(QUERIES[name]), request.getfixturevalue(data)))
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(outcomes, name, data):
+    assert outcomes[name, data].result().num_rows == 0
 
 
 @pytest.mark.parametrize(
@@ -20,8 +44,3 @@ def test_query_matches_its_sql(spark, market, name):
 def test_query_matches_its_sql_when_long_series_are_cut(spark, configure, market, name):
     configure(MIN_ROWS_SETTING, 1)
     assert_same_rows(QUERIES[name](spark, market), run_sql(sql_for(QUERIES[name]), market))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
