@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barframe.functions.stats import varies
 from barframe.kernels.projection import gram_products, project
 from barframe.operators.indicators import known_returns
-from barframe.plans.tiles import packed
+from barframe.plans.tiles import packed, unpacked
 from barframe.sinks.scratch import materialize
 
 _VECTORS_PER_PASS = 4
@@ -33,8 +33,7 @@ def leading_factor(bars: DataFrame, min_returns: int = 60) -> DataFrame:
     loadings have length 1, and their sum is not negative.
     """
     series = materialize(_standardized(bars, min_returns), "standardized-returns")
-    points = series.selectExpr("inline(arrays_zip(slots, values)) AS (slot, value)")
-    daily = points.groupBy("slot").agg(F.sum("value"), F.sum(F.expr("value * value")))
+    daily = unpacked(series).groupBy("slot").agg(F.sum("value"), F.sum(F.expr("value * value")))
     days, market, squares = map(np.asarray, daily.toArrow().sort_by("slot").columns)
     vector, share = market, 0.0
     if len(days):

@@ -1,7 +1,8 @@
 """Answering many analysis requests at once, each with its own symbol, date range and settings.
 
 Most requests name the same few symbols. Every join to the bars is therefore salted, and the work
-on the joined rows, which far outnumber both inputs, is done where they are made.
+on the joined rows, which far outnumber both inputs, is done where they are made. That is why
+requests with equal settings are each computed anew: sharing one result would mean shuffling it.
 """
 
 from collections.abc import Sequence

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barframe.functions.parsing import finite, parse_date, parse_measure
 from barframe.operators.selection import date_range, with_symbols
 from barframe.schemas import BAR_COLUMNS, DAILY_BARS, MEASURES, VENDOR_NAMES
-from barframe.settings import DEFAULT_END, DEFAULT_START, require_choice, require_date_range
+from barframe.settings import DEFAULT_END, DEFAULT_START, require_choice, require_date_range, require_positive
 from barframe.sources.tables import require_columns
 
 # The options that make each file format keep bars exactly as they are.
@@ -35,6 +35,17 @@ def store_bars(bars: DataFrame, path: str, file_format: str = "parquet") -> None
     writer.save(path, file_format, **FILE_FORMATS[file_format])
 
 
+def store_bucketed(bars: DataFrame, table: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Save bars as a new catalog table that is bucketed by symbol, and return it.
+
+    This pays for the shuffle by symbol once. Per-symbol operators on the table then need none.
+    """
+    require_positive("buckets", buckets)
+    writer = bars.repartition(buckets, "symbol").write.bucketBy(buckets, "symbol").sortBy("symbol", "bar_date")
+    writer.saveAsTable(table, "parquet", **({"path": path} if path else {}))
+    return bars.sparkSession.table(table)
+
+
 def scan_bars(
     spark: SparkSession,
     path: str,

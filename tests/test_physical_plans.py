@@ -5,12 +5,15 @@ from datetime import date
 
 import pytest
 
+from barframe.operators.correlation import column_corr
 from barframe.operators.indicators import chart_series
+from barframe.operators.periods import period_returns
 from barframe.operators.selection import with_symbols
 from barframe.queries import all_queries
-from barframe.sources.bars import scan_bars, store_bars
+from barframe.sources.bars import scan_bars, store_bars, store_bucketed
 from barframe.sources.downloads import latest_bars
 from barframe.sources.tables import read_bars, read_table
+from tests.comparison import assert_same_rows
 
 ONE_SHUFFLE = """
     row_cap describe_bars periodicity date_gaps moving_averages_exact moving_average_crossovers rolling_volatility
@@ -75,3 +78,11 @@ def test_a_scan_skips_other_years_and_pushes_down_the_rest(spark, sample, plan_o
     plan = plan_of(scan_bars(spark, str(tmp_path / "bars"), "parquet", ["A", "B"], date(2021, 3, 1), date(2022, 3, 1)))
     assert re.search(r"PartitionFilters: .*>= 2021.*<= 2022", plan)
     assert "LessThan(bar_date,2022-03-01)" in plan and "In(symbol, [A,B])" in plan
+
+
+def test_a_bucketed_store_needs_no_shuffle(spark, sample, plan_of, tmp_path):
+    bars = read_bars(spark, sample)
+    bucketed = store_bucketed(bars, "bucketed_bars", 4, str(tmp_path / "bars"))
+    for operator in (chart_series, period_returns, column_corr):
+        assert "Exchange" not in plan_of(operator(bucketed))
+        assert_same_rows(operator(bucketed), operator(bars))
