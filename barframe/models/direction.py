@@ -72,6 +72,7 @@ def evaluate(predictions: DataFrame, training_cases: DataFrame) -> DataFrame:
     def log_loss(chance: str) -> str:
         return f"-avg(ln(greatest(IF(rose, {chance}, 1 - {chance}), 1e-15)))"
 
+    # There are two shares at most.
     return predictions.join(F.broadcast(shares), "last_rose", "left").selectExpr(
         "count(*) AS n_cases",
         f"{log_loss('rise_probability')} AS model_log_loss",

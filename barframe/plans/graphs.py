@@ -14,23 +14,24 @@ from barframe.sinks.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``; the labels are arbitrary.
 
-    Each step renames every node to the first among itself and its neighbours, in a new
-    pseudo-random order, and drops the edges that became loops. That shrinks the graph by a
-    constant factor whatever its shape, so even a long chain takes a logarithmic number of steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Neighbours are
-    reduced by an aggregate and never listed, so a hub is no burden.
+    Each step renames every node to the first among itself and its neighbours, and drops the edges
+    that became loops. Steps alternate between the order of the names, which collapses a tight group
+    at once, and a new pseudo-random order. The latter shrinks any graph by a constant factor, so
+    even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Neighbours are aggregated, never listed, so a hub is no burden.
     """
     renamings = []
-    edges = materialize(edges.select("a", "b").distinct(), "edges")
+    edges = materialize(edges.select("a", "b"), "edges")
     for step in itertools.count():
         ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        itself, neighbour = (f"struct(xxhash64({step}, {end}) AS turn, {end} AS name)" for end in ("node", "other"))
+        itself, neighbour = (
+            f"struct({step % 2} * xxhash64({step}, {end}) AS turn, {end} AS name)" for end in ("node", "other")
+        )
         renaming = ends.groupBy("node").agg(F.expr(f"least({itself}, min({neighbour})).name AS component"))
         renamings.append(materialize(renaming, "renaming"))
         edges = materialize(_contract(edges, renamings[-1]).distinct(), "edges")
         if edges.isEmpty():
-            break
-    return _compose(renamings)
+            return materialize(_compose(renamings), "components")
 
 
 def best_spanning_forest(edges: DataFrame, order: Sequence[Column | str]) -> DataFrame:

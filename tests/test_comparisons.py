@@ -116,6 +116,19 @@ def test_approximate_pairs_whose_histories_differ(spark, kind):
     assert_nearly_all_strong_pairs(similarity.approx_correlated_pairs(bars, bucket_size=16), returns)
 
 
+def test_approximate_pairs_of_a_crowd_and_its_fringe_come_once_each(spark):
+    rng = np.random.default_rng(0)
+    crowd, couple = rng.normal(size=(2, 150))
+    returns = {f"CROWD{number}": crowd + number**3 / 2e6 * rng.normal(size=150) for number in range(120)}
+    returns |= {f"COUPLE{number}": couple + 0.2 * rng.normal(size=150) for number in range(2)}
+    returns |= {f"OTHER{number}": rng.normal(size=150) for number in range(100)}
+    returns = pd.DataFrame(returns, weekdays(150))
+    bars = frame(spark, "daily_bars", bars_with_returns(returns))
+    found = similarity.approx_correlated_pairs(bars, bucket_size=32, include_thin=False)
+    assert_nearly_all_strong_pairs(found, returns)
+    assert found.where("symbol_a = 'COUPLE0'").count() == 1
+
+
 def assert_least_variance(covariance, weights, variance):
     """The variance is convex, so no mix lies below its tangent plane at the given one."""
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-12)
