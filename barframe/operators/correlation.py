@@ -15,6 +15,16 @@ from barframe.settings import DEFAULT_WINDOW, require_positive
 
 PAIR = ("symbol_a", "symbol_b")
 
+# Pearson's correlation from the moments of several sets of bars. An offset is a set's mean less the overall one.
+_POOLED_CORRELATION = """IF(
+    min(a.low) < max(a.high) AND min(b.low) < max(b.high),
+    try_divide(
+        sum(n * (covariance + offset_a * offset_b)),
+        sqrt(sum(n * (a.variance + offset_a * offset_a))) * sqrt(sum(n * (b.variance + offset_b * offset_b)))
+    ),
+    NULL
+)"""
+
 
 def column_corr(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The 5 by 5 correlation matrix of the measures, in 25 rows per value of ``keys``.
@@ -32,18 +42,9 @@ def column_corr(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame
         f"offset_{side}": F.col(f"{side}.mean") - F.sum(F.expr(f"n * {side}.mean")).over(sets) / F.sum("n").over(sets)
         for side in "ab"
     }
-    a_varies, b_varies = (f"min(IF(n > 0, {side}.low, NULL)) < max(IF(n > 0, {side}.high, NULL))" for side in "ab")
-    a_spread, b_spread = (f"sqrt(sum(n * ({side}.variance + offset_{side} * offset_{side})))" for side in "ab")
-    ratio = f"try_divide(sum(n * (covariance + offset_a * offset_b)), {a_spread} * {b_spread})"
-    return (
-        _moments_per_set_of_nulls(bars, keys)
-        .withColumns(offsets)
-        .groupBy(cell)
-        .agg(
-            F.expr("coalesce(sum(n), 0) AS n_pairs"),
-            clamp(F.expr(f"IF({a_varies} AND {b_varies}, {ratio}, NULL)"), -1.0, 1.0).alias("correlation"),
-        )
-    )
+    correlation = clamp(F.expr(_POOLED_CORRELATION), -1.0, 1.0).alias("correlation")
+    moments = _moments_per_set_of_nulls(bars, keys).withColumns(offsets)
+    return moments.groupBy(cell).agg(F.expr("coalesce(sum(n), 0) AS n_pairs"), correlation)
 
 
 def align_pair(bars: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:
@@ -61,20 +62,21 @@ def pair_corr(bars: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:
     return aligned.agg(F.count("*").alias("shared_dates"), pearson("close_a", "close_b").alias("correlation"))
 
 
-def align_pairs(bars: DataFrame, pairs: DataFrame, value: str = "close_price") -> DataFrame:
-    """Each row of ``pairs`` with ``value_a`` and ``value_b``, on each ``bar_date`` on which both symbols have a row."""
-    aligned = align_slots(bars, pairs, F.unix_date("bar_date"), value)
+def align_pairs(bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each row of ``pairs`` with the closes ``value_a`` and ``value_b``, on each date on which both have a bar."""
+    aligned = align_slots(bars, pairs, F.unix_date("bar_date"), "close_price")
     return aligned.selectExpr(*pairs.columns, "date_from_unix_date(slot) AS bar_date", "value_a", "value_b")
 
 
 def align_slots(series: DataFrame, pairs: DataFrame, slot: Column, value: str) -> DataFrame:
     """Each row of ``pairs`` with ``value_a`` and ``value_b``, at each whole ``slot`` that both symbols have.
 
-    A popular first symbol is salted. A popular second symbol is spread by the chunk in its join key.
+    Either symbol may be a popular one, so both joins are salted. The result is partitioned by pair.
     """
     chunks = to_chunks(series, slot, value)
     first, second = (chunks.toDF(f"symbol_{side}", "chunk", f"present_{side}", f"values_{side}") for side in "ab")
-    both = spread(salted_join(pairs, first, ["symbol_a"]).join(second, ["symbol_b", "chunk"]), *PAIR)
+    with_first = salted_join(pairs, first, ["symbol_a"])
+    both = spread(salted_join(with_first, second, ["symbol_b", "chunk"], demand=pairs.select("symbol_b")), *PAIR)
     values = (value_at(f"present_{side}", f"values_{side}") + f" AS value_{side}" for side in "ab")
     return with_slots(both, "present_a & present_b").selectExpr(*pairs.columns, "slot", *values)
 
@@ -108,7 +110,7 @@ def rolling_pair_corr(bars: DataFrame, pairs: DataFrame, window_size: int = DEFA
 
 
 def _moments_per_set_of_nulls(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per set of bars with the same nulls and pair of measures. ``n`` is null if the set lacks either."""
+    """The moments per set of bars with the same nulls and per pair of measures; null if the set lacks either."""
     summaries = [
         f"struct(avg({name}) AS mean, var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high) AS {name}"
         for name in MEASURES
@@ -120,5 +122,5 @@ def _moments_per_set_of_nulls(bars: DataFrame, keys: Sequence[str]) -> DataFrame
         bars.groupBy(*keys, *map(F.isnull, MEASURES))
         .agg(*map(F.expr, ["count(*) AS n", *summaries, f"array({', '.join(covariances)}) AS covariances"]))
         .selectExpr(*keys, "n", f"stack({len(cells)}, {', '.join(cells)}) AS (measure_a, measure_b, a, b, covariance)")
-        .withColumn("n", F.expr("IF(covariance IS NULL, NULL, n)"))
+        .withColumns({name: F.expr(f"IF(covariance IS NULL, NULL, {name})") for name in ("n", "a", "b")})
     )

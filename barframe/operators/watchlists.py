@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barframe.functions.windows import by_date, entire
 from barframe.kernels import tile_results
 from barframe.operators.peers import MIN_SHARED_DATES, packed_returns
-from barframe.plans.chunks import CHUNK_SLOTS, to_chunks, value_at
+from barframe.plans.chunks import ALL_PLACES, to_chunks, with_all_places
 from barframe.plans.graphs import best_spanning_forest
 from barframe.plans.partitions import spread
 from barframe.plans.salting import salted_join
@@ -64,27 +64,10 @@ def align_closes(bars: DataFrame, watchlists: DataFrame, align: str = "position"
     in_list = Window.partitionBy("watchlist_id").orderBy("ordinal")
     layout = {"entry_no": F.row_number().over(in_list), "n_entries": F.count("*").over(entire(in_list)).cast("int")}
     entries = watchlists.select("watchlist_id", "ordinal", "symbol").withColumns(layout)
-    every_place = f"sequence(0, {CHUNK_SLOTS - 1})"
-    chunks = to_chunks(slots, F.col("slot"), "close_price").withColumn(
-        "values", F.expr(f"transform({every_place}, place -> {value_at('present', 'values')})")
-    )
-    # Entries without a close in a chunk have no row for it, so nulls fill the gaps between those found.
-    gap = "array_repeat(no_values, entry.entry_no - coalesce(get(found, index - 1).entry_no, 0) - 1)"
-    columns = f"flatten(transform(found, (entry, index) -> concat({gap}, array(entry.values))))"
-    padding = "array_repeat(no_values, n_entries - element_at(found, -1).entry_no)"
-    tables = (
-        spread(salted_join(entries, chunks, ["symbol"]), "watchlist_id", "chunk")
-        .groupBy("watchlist_id", "chunk", "n_entries")
-        .agg(
-            F.expr("sort_array(collect_list(struct(entry_no, values))) AS found"),
-            F.expr("bit_or(present) AS present"),
-        )
-        .withColumn("no_values", F.lit(None).cast("array<double>"))
-        .withColumn("columns", F.expr(f"concat({columns}, {padding})"))
-    )
-    places = f"filter({every_place}, place -> getbit(present, place) = 1)"
+    chunks = salted_join(entries, with_all_places(to_chunks(slots, F.col("slot"), "close_price")), ["symbol"])
+    places = f"filter({ALL_PLACES}, place -> getbit(present, place) = 1)"
     row = "struct(chunk + place AS slot, transform(columns, values -> values[place]) AS closes)"
-    rows = tables.selectExpr("watchlist_id", f"inline(transform({places}, place -> {row}))")
+    rows = _side_by_side(chunks).selectExpr("watchlist_id", f"inline(transform({places}, place -> {row}))")
     key = "slot AS bar_no" if by_position else "date_from_unix_date(slot) AS bar_date"
     return rows.selectExpr("watchlist_id", key, "closes")
 
@@ -170,3 +153,21 @@ def distinct_members(watchlists: DataFrame) -> DataFrame:
 def _with_returns(bars: DataFrame, watchlists: DataFrame, block_size: int) -> DataFrame:
     members = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], block_size)
     return salted_join(members, packed_returns(bars), ["symbol"])
+
+
+def _side_by_side(chunks: DataFrame) -> DataFrame:
+    """Per list and chunk: ``columns``, with every entry's values in order, and the slots ``present`` in any."""
+    # An entry without bars in a chunk has no row for it, so nulls fill the gaps around those found.
+    gap = "array_repeat(no_values, entry.entry_no - coalesce(get(found, index - 1).entry_no, 0) - 1)"
+    columns = f"flatten(transform(found, (entry, index) -> concat({gap}, array(entry.values))))"
+    padding = "array_repeat(no_values, n_entries - element_at(found, -1).entry_no)"
+    return (
+        spread(chunks, "watchlist_id", "chunk")
+        .groupBy("watchlist_id", "chunk", "n_entries")
+        .agg(
+            F.expr("sort_array(collect_list(struct(entry_no, values))) AS found"),
+            F.expr("bit_or(present) AS present"),
+        )
+        .withColumn("no_values", F.lit(None).cast("array<double>"))
+        .withColumn("columns", F.expr(f"concat({columns}, {padding})"))
+    )

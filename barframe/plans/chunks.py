@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_SLOTS = 64
+ALL_PLACES = f"sequence(0, {CHUNK_SLOTS - 1})"
 
 
 def to_chunks(series: DataFrame, slot: Column, value: str) -> DataFrame:
@@ -26,10 +27,15 @@ def to_chunks(series: DataFrame, slot: Column, value: str) -> DataFrame:
 
 def with_slots(chunks: DataFrame, present: str) -> DataFrame:
     """A copy of each row per bit of the SQL expression ``present``, with that bit's ``place`` and ``slot``."""
-    places = chunks.withColumn("place", F.expr(f"explode(sequence(0, {CHUNK_SLOTS - 1}))"))
+    places = chunks.withColumn("place", F.expr(f"explode({ALL_PLACES})"))
     return places.where(f"getbit({present}, place) = 1").withColumn("slot", F.expr("chunk + place"))
 
 
+def with_all_places(chunks: DataFrame) -> DataFrame:
+    """Pad ``values`` with nulls to an element per slot, so that ``values[place]`` is that slot's value."""
+    return chunks.withColumn("values", F.expr(f"transform({ALL_PLACES}, place -> {value_at('present', 'values')})"))
+
+
 def value_at(present: str, values: str) -> str:
     """SQL for a chunk's value at ``place``, which is null if that slot is not present."""
     earlier = f"bit_count({present} & ~shiftleft(-1L, place))"

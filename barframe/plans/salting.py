@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.plans.partitions import spread
@@ -16,9 +16,17 @@ MAX_SALTED_KEYS = 4096
 
 ASKERS_PER_SALT = 16
 
+# More salts than this would copy a key's answers without spreading its askers any better.
+_SALTS_PER_PARTITION = 4
+
 
 def salted_join(
-    askers: DataFrame, answers: DataFrame, on: Sequence[str], how: str = "inner", keep_salt: bool = False
+    askers: DataFrame,
+    answers: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keep_salt: bool = False,
+    demand: DataFrame | None = None,
 ) -> DataFrame:
     """``askers.join(answers, on, how)`` for an inner or left join, with popular keys spread out.
 
@@ -30,18 +38,23 @@ def salted_join(
 
     The result is partitioned by ``on`` and :data:`SALT`. With ``keep_salt``, a grouping or window
     whose keys include these runs in place, so the large joined table is never shuffled.
+
+    Popularity is counted on the askers, or on ``demand``: a cheaper table with some of the key columns.
     """
-    on = list(on)
+    demand = askers.select(*on) if demand is None else demand
     popular = F.broadcast(
-        askers.groupBy(*on)
+        demand.groupBy(demand.columns)
         .agg(F.expr(f"count(*) DIV {ASKERS_PER_SALT} AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *on)
+        .orderBy(F.desc("_salts"), *demand.columns)
         .limit(MAX_SALTED_KEYS)
     )
-    salts = f"least(coalesce(_salts, 1), {4 * shuffle_partitions(askers.sparkSession)})"
-    dealt = askers.join(popular, on, "left").withColumn(SALT, F.pmod(F.xxhash64(*askers.columns), F.expr(salts)))
-    copied = answers.join(popular, on, "left").withColumn(SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
-    left, right = (spread(side.drop("_salts"), *on, SALT) for side in (dealt, copied))
-    joined = left.join(right.hint("merge"), [*on, SALT], how)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return spread(rows.join(popular, demand.columns, "left").withColumn(SALT, salt).drop("_salts"), *on, SALT)
+
+    salts = f"least(coalesce(_salts, 1), {_SALTS_PER_PARTITION * shuffle_partitions(askers.sparkSession)})"
+    dealt = salted(askers, F.pmod(F.xxhash64(*askers.columns), F.expr(salts)))
+    copied = salted(answers, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    joined = dealt.join(copied.hint("merge"), [*on, SALT], how)
     return joined if keep_salt else joined.drop(SALT)
