@@ -18,6 +18,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """An entry's absolute address, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.child(name))).toUri().toASCIIString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
