@@ -1,8 +1,10 @@
 """Building blocks for jobs in which one group may hold a large share of all rows."""
 
+import pickle
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.windows import running
@@ -29,6 +31,24 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, earlier)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, together with the code of its kernels.
+
+    A Python worker unpickles it once and keeps it from task to task, and with it whatever it has cached.
+    """
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Pickles as its content, but by the rules for a task's closure, under which kernels travel by value."""
+
+    def __init__(self, content: object) -> None:
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._content),)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], having: Column | None = None, how: str = "inner", **totals: Total
 ) -> DataFrame:

@@ -4,18 +4,30 @@ The data folder holds ``documents.parquet`` and ``embeddings.parquet``. Files th
 under ``spark.checkpoint.dir``, and tokenizers come from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barframe.llm.embedding_dedup import find_near_duplicates
+from barframe.llm.expressions import words
+from barframe.llm.jaccard import jaccard_join
 from barframe.llm.line_dedup import remove_repeated_runs
 from barframe.llm.mixing import mix_sources
 from barframe.llm.quality import BASE_COLUMNS, apply_quality_rules
+from barframe.llm.scoring import score_documents, train_window_model
+from barframe.llm.segmentation import decode_pieces, encode_pieces
 from barframe.llm.sharding import write_shards
+from barframe.llm.substrings import remove_repeated_substrings
+from barframe.llm.token_files import read_token_files, write_token_files
 from barframe.sinks.scratch import scratch_path
 from barframe.sources.tables import table_path
 
 MIX_SETTINGS = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
 N_SHARDS = 24
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 
 _ID_BYTES = 8
 
@@ -24,12 +36,42 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources, weighing 3, 1, 2 in turn, share 150% of the corpus."""
     mix = mix_sources(read_documents(spark, data_dir), **MIX_SETTINGS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of others with a cosine of 0.9 or more, and the group that such links put it in."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return find_near_duplicates(embeddings, threshold=0.9).select("vec_id", "n_links", "component_id", "kept")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.85 between four-word shingles."""
+    joined = jaccard_join(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    return joined.documents.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 20 or more that occur earlier, and a digest of the rest."""
+    shortened = remove_repeated_substrings(read_documents(spark, data_dir), min_words=20)
+    digest = F.sha2(F.array_join(words("text"), " "), 256)
+    return shortened.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the binary token stream, as read back from its files."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_documents(spark, data_dir), path, tokenizer_file(WORD_TOKENIZER), END_ID)
+    return read_token_files(spark, path, with_ids=False)
+
+
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in 24 shuffled shards of equal row counts, with a checksum of its stored text."""
     stored = write_shards(read_documents(spark, data_dir), scratch_path(spark, "shards"), N_SHARDS, is_stored=True)
@@ -51,6 +93,22 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *BASE_COLUMNS, "kept", "n_lines_removed")
 
 
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of each text, and whether the best decodes to that text again."""
+    model_file = tokenizer_file(PIECE_MODEL)
+    decoded = decode_pieces(encode_pieces(read_documents(spark, data_dir), model_file), model_file)
+    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
+    n_pieces = F.size("ids").cast("long")
+    return decoded.select("doc_id", n_pieces.alias("n_pieces"), "ids", "score", "alternatives", round_trip.alias("round_trip"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of three or more lines that occur earlier, and where these came from."""
     return remove_repeated_runs(read_documents(spark, data_dir)).select("doc_id", "text", "removed_lines", "copied_from")
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a masked model trained on the whole corpus."""
+    docs = read_documents(spark, data_dir)
+    scored = score_documents(docs, train_window_model(docs))
+    return scored.select("doc_id", "n_words", "log_likelihood", "pseudo_perplexity")
