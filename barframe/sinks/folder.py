@@ -2,10 +2,20 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class File(NamedTuple):
+    """A file's full path, its length in bytes and the time of its last change in milliseconds since 1970."""
+
+    path: str
+    length: int
+    modified: int
+
+
 class Folder:
     """Lists a folder and adds tables and small notes to it, each all at once or not at all."""
 
@@ -33,6 +43,19 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self, recursive: bool = False) -> Iterator[File]:
+        """The files that are not hidden, also the empty ones that Spark's readers pass over."""
+        folders = [self._hadoop_path(self.path)]
+        while folders:
+            for status in self._files.listStatus(folders.pop()):
+                path = status.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if status.isFile():
+                    yield File(path.toString(), status.getLen(), status.getModificationTime())
+                elif recursive:
+                    folders.append(path)
+
     def claim(self, name: str, purpose: dict) -> None:
         """Note what a new folder is for, or check that an existing one was claimed for just that."""
         note = json.dumps(purpose, default=str, sort_keys=True)
@@ -44,10 +67,10 @@ class Folder:
         else:
             self.add_note(name, note)
 
-    def add_table(self, name: str, rows: DataFrame) -> None:
+    def add_table(self, name: str, rows: DataFrame, partition_by: str | None = None, **options: object) -> None:
         """Write ``rows`` as Parquet under ``name``, which appears only once the table is complete."""
         draft = self._draft_name(name)
-        rows.write.parquet(self.child(draft))
+        rows.write.options(**options).parquet(self.child(draft), partitionBy=partition_by)
         self._publish(draft, name)
 
     def add_note(self, name: str, text: str) -> None:

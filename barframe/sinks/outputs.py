@@ -2,9 +2,11 @@
 
 import hashlib
 import json
+import posixpath
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +23,14 @@ _RUN_NOTE = "_run.json"
 class JobOutputs:
     """Writes a job's tables, skipping those that an earlier attempt has finished.
 
-    The folder remembers the job, its settings and the names of its input files. A run that differs
-    in any of them is refused, since it would mix its own tables with another run's.
+    The folder remembers the job, its settings, and the name, length and time of change of each input file.
+    A run that differs in any of them is refused, since it would return or mix in another run's tables.
     """
 
     def __init__(self, path: str, job: str, inputs: Sequence[DataFrame], **settings: object) -> None:
         self._spark = inputs[0].sparkSession
         self._folder = Folder(self._spark, path)
-        self._folder.claim(_RUN_NOTE, {"job": job, "settings": settings, "input_files": _digest_of_file_names(inputs)})
+        self._folder.claim(_RUN_NOTE, {"job": job, "settings": settings, "input_files": _digest_of_files(inputs)})
 
     def write(self, name: str, table: Table) -> DataFrame:
         """Write the table unless it is already there, and return it as stored."""
@@ -56,6 +58,13 @@ def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) ->
     return [write.result() for write in started]
 
 
-def _digest_of_file_names(inputs: Sequence[DataFrame]) -> str:
-    names = sorted(name for rows in inputs for name in rows.inputFiles())
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+def _digest_of_files(inputs: Sequence[DataFrame]) -> str:
+    """Each folder is listed once, which costs a remote store far less than a request for every file."""
+    wanted = {posixpath.split(unquote(name)) for rows in inputs for name in rows.inputFiles()}
+    files = [
+        file
+        for folder in {folder for folder, _ in wanted}
+        for file in Folder(inputs[0].sparkSession, folder).files()
+        if (folder, posixpath.basename(file.path)) in wanted
+    ]
+    return hashlib.sha256(json.dumps(sorted(files)).encode()).hexdigest()
