@@ -57,10 +57,11 @@ def feature_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def train(series: DataFrame, max_passes: int = 30, tolerance: float = 5e-4) -> MarkovModel:
+def train(series: DataFrame, max_passes: int = 300, tolerance: float = 5e-4) -> MarkovModel:
     """Fit by expectation-maximisation, until a pass gains under ``tolerance`` in log likelihood per bar.
 
-    Tasks run the forward-backward pass on their symbols, and Spark adds up two dozen sums.
+    Tasks run the forward-backward pass on their symbols, and Spark adds up two dozen sums. A fit that
+    has not settled after ``max_passes`` is an error.
     """
     model, reached = _FIRST_GUESS, -np.inf
     for _ in range(max_passes):
@@ -73,6 +74,8 @@ def train(series: DataFrame, max_passes: int = 30, tolerance: float = 5e-4) -> M
         if log_likelihood[0] - reached < tolerance * max(moves.sum(), 1):
             break
         reached = log_likelihood[0]
+    else:
+        raise ArithmeticError(f"the regimes did not settle in {max_passes} passes")
     calm_first = np.argsort(model.means[:, FEATURES.index("range")])
     transitions = model.transitions[np.ix_(calm_first, calm_first)]
     return MarkovModel(transitions, model.means[calm_first], model.variances[calm_first], model.weights)

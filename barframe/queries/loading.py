@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barframe.jobs import ingest, maintenance
 from barframe.queries import sql_parts as sql
 from barframe.schemas import VENDOR_NAMES
+from barframe.settings import DEFAULT_END, DEFAULT_START
 from barframe.sinks.scratch import scratch_path
 from barframe.sources import bars as bar_sources
 from barframe.sources.extracts import tagged_lines
@@ -59,7 +60,8 @@ def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched symbols' bars in the default range, scanned from a newly stored folder of all bars."""
     folder = scratch_path(spark, "bar-store")
     bar_sources.store_bars(read_bars(spark, data_dir), folder)
-    return bar_sources.scan_bars(spark, folder, symbols=read_table(spark, data_dir, "watchlists"))
+    watched = read_table(spark, data_dir, "watchlists")
+    return bar_sources.scan_bars(spark, folder, symbols=watched, start=DEFAULT_START, end=DEFAULT_END)
 
 
 SCAN_BARS_SQL = f"SELECT * FROM daily_bars WHERE {sql.IN_DEFAULT_RANGE} AND symbol IN (SELECT symbol FROM watchlists)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barframe.functions.parsing import finite, parse_date, parse_measure
 from barframe.operators.selection import date_range, with_symbols
 from barframe.schemas import BAR_COLUMNS, DAILY_BARS, MEASURES, VENDOR_NAMES
-from barframe.settings import DEFAULT_END, DEFAULT_START, require_choice, require_date_range, require_positive
+from barframe.settings import require_choice, require_date_range, require_positive
 from barframe.sources.tables import require_columns
 
 # The options that make each file format keep bars exactly as they are.
@@ -51,12 +51,12 @@ def scan_bars(
     path: str,
     file_format: str = "parquet",
     symbols: DataFrame | Iterable[str] | None = None,
-    start: date = DEFAULT_START,
-    end: date = DEFAULT_END,
+    start: date = date.min,
+    end: date = date.max,
 ) -> DataFrame:
     """The bars in a folder from ``start`` up to but excluding ``end``, for all or the given symbols.
 
-    The folder may be flat or come from :func:`store_bars`.
+    By default that is every bar. The folder may be flat or come from :func:`store_bars`.
     """
     require_choice("file_format", file_format, FILE_FORMATS)
     require_date_range(start, end)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barframe.functions.dates import to_clock
 from barframe.functions.parsing import parse_date, parse_measure
 from barframe.schemas import VENDOR_NAMES
+from barframe.sinks.folder import Folder
 
 REQUIRED_HEADERS = ("date", *VENDOR_NAMES.values())
 
@@ -21,15 +22,21 @@ _LINE_END = r"\r?\n"
 
 
 def read_extract_folder(
-    spark: SparkSession, path: str, symbol_pattern: str = r"([^/]+)\.csv$", header_lines: int | None = None
+    spark: SparkSession, path: str, symbol_pattern: str = r"(?i)([^/]+)\.csv$", header_lines: int | None = None
 ) -> DataFrame:
-    """The CSV files under a folder, in the layout of the ``extract_files`` table.
+    """The files under a folder that end in ``.csv`` in any case, empty ones too, as an ``extract_files`` table.
 
     The first group of ``symbol_pattern`` picks the symbol out of a file's path, and the id is a
     hash of that path. Unless ``header_lines`` is given, a header has two levels if its second line
-    repeats the symbol.
+    repeats the symbol. As everywhere in Spark, names that start with ``_`` or ``.`` mark unfinished files.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+    filled = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    listing = Folder(spark, path).files(recursive=True)
+    empty = spark.createDataFrame(
+        [file for file in listing if not file.length and file.path.lower().endswith(".csv")],
+        "path string, length long, modified long",
+    ).selectExpr("path", "timestamp_millis(modified) AS modificationTime", "length", "binary('') AS content")
+    files = filled.unionByName(empty).select(
         F.xxhash64("path").alias("extract_id"),
         F.regexp_extract("path", symbol_pattern, 1).alias("symbol"),
         to_clock("modificationTime").alias("fetched_at"),

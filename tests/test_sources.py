@@ -72,7 +72,7 @@ def test_downloads_without_a_required_column_are_refused(spark, tmp_path):
 def test_stored_bars_come_back_exactly(spark, awkward, tmp_path, file_format):
     bars, folder = read_bars(spark, awkward), str(tmp_path / "bars")
     store_bars(bars, folder, file_format)
-    assert_same_rows(scan_bars(spark, folder, file_format, start=date.min, end=date.max), bars, tolerance=0)
+    assert_same_rows(scan_bars(spark, folder, file_format), bars, tolerance=0)
     chosen = scan_bars(spark, folder, file_format, ["AAA ", "ONE"], date(2023, 12, 30), date(2024, 1, 3))
     wanted = bars.where("symbol IN ('AAA ', 'ONE') AND bar_date BETWEEN '2023-12-30' AND '2024-01-02'")
     assert_same_rows(chosen, wanted, tolerance=0)
@@ -92,7 +92,10 @@ def test_extracts_from_a_folder_of_csv_files(spark, tmp_path):
     files = {
         "AAA.csv": "\N{BYTE ORDER MARK}Date,Open,High,Low,Close,Volume\n2024-01-02,1,2,3,4,5\n",
         "nested/^IDX.EL.csv": "Date,Close,High,Low,Open,Volume\r\n,^IDX.EL,^IDX.EL\r\n2024-01-03,1,2,3,4,5\r\n",
+        "UP.CSV": "Date,Open,High,Low,Close,Volume\n2024-01-04,1,2,3,6,5\n",
         "ERROR.csv": "Try again later",
+        "nested/NO BYTES.Csv": "",
+        "empty.txt": "",
         "notes.txt": "Date,Open,High,Low,Close,Volume\n2024-01-02,1,2,3,4,5\n",
     }
     (tmp_path / "nested").mkdir()
@@ -100,5 +103,10 @@ def test_extracts_from_a_folder_of_csv_files(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     extracts = read_extract_folder(spark, str(tmp_path))
     bars = extract_bars(extracts).select("symbol", "line_no", "bar_date", "close_price").orderBy("symbol")
-    assert bars.collect() == [("AAA", 2, date(2024, 1, 2), 4.0), ("^IDX.EL", 3, date(2024, 1, 3), 1.0)]
-    assert [row.symbol for row in rejected_extracts(extracts).collect()] == ["ERROR"]
+    assert bars.collect() == [
+        ("AAA", 2, date(2024, 1, 2), 4.0),
+        ("UP", 2, date(2024, 1, 4), 6.0),
+        ("^IDX.EL", 3, date(2024, 1, 3), 1.0),
+    ]
+    reasons = dict(rejected_extracts(extracts).select("symbol", "reason").collect())
+    assert reasons == {"ERROR": "missing columns: date, open, high, low, close, volume", "NO BYTES": "no text"}
