@@ -3,6 +3,10 @@
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 MEASURES = (*PRICES, "volume")
 BAR_KEY = ("symbol", "bar_date")
+
+# How tables of daily rows that take upserts are divided in time.
+BAR_ERA = "year(bar_date)"
+
 BAR_COLUMNS = (*BAR_KEY, *MEASURES)
 
 # What vendors call each measure, in lower case.

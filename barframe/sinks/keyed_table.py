@@ -1,7 +1,8 @@
-"""A Parquet table that takes upserts at the cost of the changed rows, not of the whole table."""
+"""A Parquet table that takes upserts, and answers lookups, at the cost of what they touch."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +12,29 @@ from pyspark.sql.types import StructType
 from barframe.plans.top import first_per_key
 from barframe.sinks.folder import Folder
 
-# The number of upserts after which they are folded into a full commit, to keep reading cheap.
+# The number of upserts after which they are folded into their partitions, to keep reading cheap.
 COMPACT_AFTER = 64
 
+# The number of buckets that a new table gets.
+BUCKETS_SETTING = "spark.barframe.table.buckets"
+DEFAULT_BUCKETS = 16
+
 _DEFINITION = "_table.json"
-_FULL = "full"
-_CHANGES = "changes"
+_FULL, _CHANGES, _MERGED = "full", "changes", "merged"
+
+# Parquet keeps the extremes of every page, so a reader of sorted changes skips all but a few small pages.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
 
 
 class KeyedTable:
     """One row per key, stored as numbered commits that are combined on reading.
 
-    A commit is a folder holding either the full table or the rows that changed. It appears
-    atomically and is never altered, so a stop in mid-write loses nothing. Streams number their
-    commits by batch, which makes a replayed batch harmless. A table has one writer at a time.
+    A commit is a folder that appears atomically and is never altered, so a stop in mid-write loses nothing.
+    Streams number their commits by batch, which makes a replayed batch harmless. A table has one writer at a time.
+
+    The rows fall into partitions by a hash bucket of the first key and by ``era``, an integer SQL expression of
+    the keys such as ``year(bar_date)``. An upsert writes just its rows, sorted by bucket. From time to time these
+    changes are merged into new versions of the partitions that they touch, and the others stay as they are.
 
     The latest commit wins a key, unless ``rank_by`` names columns of the rows themselves. Then the
     least row by these wins, or the greatest if ``descending``, in whatever order they were written.
@@ -38,6 +48,7 @@ class KeyedTable:
         keys: Sequence[str],
         rank_by: Sequence[str] = (),
         descending: bool = False,
+        era: str = "0",
     ) -> None:
         """Create the table, or take up an existing one with the same definition."""
         self._spark = spark
@@ -45,12 +56,19 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema).toNullable()
         self._keys = list(keys)
         self._ranking = [F.desc(name) if descending else F.asc(name) for name in rank_by]
-        self._folder.claim(_DEFINITION, {"schema": schema, "keys": keys, "rank_by": rank_by, "descending": descending})
+        self._era = F.expr(era)
+        if self._folder.holds(_DEFINITION):
+            self._buckets = json.loads(self._folder.read_note(_DEFINITION))["buckets"]
+        else:
+            self._buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        definition = {"schema": schema, "keys": keys, "rank_by": rank_by, "descending": descending, "era": era}
+        self._folder.claim(_DEFINITION, {"table": definition, "buckets": self._buckets})
+        self._partitions_in = cache(lambda name: Folder(spark, self._folder.child(name)).names())
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An existing table, for example to read it while another application keeps it current."""
-        return cls(spark, path, **json.loads(Folder(spark, path).read_note(_DEFINITION)))
+        return cls(spark, path, **json.loads(Folder(spark, path).read_note(_DEFINITION))["table"])
 
     def commits(self) -> list[int]:
         """The numbers of the commits so far, in order."""
@@ -58,7 +76,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the table's whole content."""
-        self._folder.add_table(_name(self._next_commit(), _FULL), rows.select(self._schema.names))
+        self._add_partitions(_name(self._next_commit(), _FULL), rows.select(self._schema.names))
 
     def upsert(self, rows: DataFrame, commit: int | None = None, deleted: Column | None = None) -> None:
         """Commit rows with distinct keys, unless the ``commit`` of that number exists.
@@ -68,65 +86,103 @@ class KeyedTable:
         commit = self._next_commit() if commit is None else commit
         if not self._folder.holds(_name(commit, _CHANGES)):
             marks = F.expr(f"{commit}L AS _commit"), (F.lit(False) if deleted is None else deleted).alias("_deleted")
-            self._folder.add_table(_name(commit, _CHANGES), rows.select(*self._schema.names, *marks))
+            marked = rows.select(*self._schema.names, *marks, self._bucket().alias("_bucket"))
+            in_order = marked.sortWithinPartitions("_bucket", *self._keys[1:])
+            self._folder.add_table(_name(commit, _CHANGES), in_order, **_SMALL_PAGES)
         if len(self._needed()[1]) >= COMPACT_AFTER:
             self.compact()
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table now, or as it was before a given commit.
 
-        ``matching`` holds values of some key columns. Other rows are dropped before commits are combined.
+        ``matching`` holds values of the first key, and only their buckets are read. ``where`` is passed down to the
+        files, so it must hold for the current version of a row if it holds for any, as a condition on keys does.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        full, changes = self._needed(before)
-        stored = wanted(self._spark.read.schema(self._schema).parquet(self._folder.child(full))) if full else None
-        changed = wanted(self._read_changes(changes)) if changes else None
-        return self._combine(stored, changed).select(self._schema.names)
+            rows = rows if where is None else rows.where(where)
+            return rows if matching is None else rows.join(matching, self._keys[0], "left_semi")
+
+        partitions, changes = self._needed(before)
+        changed = self._scan(changes)
+        if matching is not None and (partitions or changes):
+            buckets = {bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()}
+            partitions = {number: name for number, name in partitions.items() if number % self._buckets in buckets}
+            changed = changed.where(F.col("_bucket").isin(buckets))
+        stored, changed = wanted(self._scan(partitions.values())), wanted(changed)
+        if not changes:
+            return self._live(stored)
+        return self._live(self._combine(stored, changed) if partitions else self._winners(changed))
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one upsert added or replaced."""
-        return self._without_deleted(self._read_changes([_name(commit, _CHANGES)]))
+        return self._live(self._scan([_name(commit, _CHANGES)]))
 
     def compact(self) -> None:
-        """Fold the changes since the last full commit into a new one."""
-        if self._needed()[1]:
-            self._folder.add_table(_name(self.commits()[-1], _FULL), self.read())
+        """Merge the pending changes into the partitions that they touch."""
+        partitions, changes = self._needed()
+        if changes:
+            changed = self._scan(changes)
+            touched = {number for (number,) in changed.select(self._partition()).distinct().collect()}
+            stored = self._scan([name for number, name in partitions.items() if number in touched])
+            # New deletions stay for one version, so that a partition which they empty still gets that version.
+            merged = self._combine(stored.where("_deleted IS NOT TRUE"), changed)
+            self._add_partitions(_name(self.commits()[-1], _MERGED), merged.select(*self._schema.names, "_deleted"))
 
     def superseded(self) -> list[str]:
         """The folders that neither a new read nor a replay of the last commit needs, for their owner to remove."""
-        base, _ = self._needed(before=self._next_commit() - 1)
-        return [self._folder.child(name) for name in self._folder.names() if base and name < base]
-
-    def _combine(self, stored: DataFrame | None, changed: DataFrame | None) -> DataFrame:
-        if stored is None and changed is None:
-            return self._spark.range(0).to(self._schema)
-        if stored is None or changed is None:
-            return stored if changed is None else self._winners(changed)
+        last = self._next_commit() - 1
+        needed = {_name(last, _CHANGES)}
+        for partitions, changes in (self._needed(), self._needed(before=last)):
+            needed.update(partitions.values(), changes)
+        held = []
+        for name in self._folder.names():
+            held += [name] if name.endswith(_CHANGES) else [f"{name}/{part}" for part in self._partitions_in(name)]
+        return [self._folder.child(name) for name in held if name not in needed]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(self._buckets))
+
+    def _partition(self) -> Column:
+        return self._era.cast("long") * self._buckets + self._bucket()
+
+    def _add_partitions(self, name: str, rows: DataFrame) -> None:
+        dealt = rows.withColumn("partition", self._partition()).hint("rebalance", "partition")
+        self._folder.add_table(name, dealt.sortWithinPartitions("partition", *self._keys[1:]), "partition")
+
+    def _combine(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = stored.join(changed, self._keys, "left_anti")
         if self._ranking:
-            challenged = stored.join(changed, self._keys, "left_semi")
-            changed = changed.unionByName(challenged, allowMissingColumns=True)
+            changed = changed.unionByName(stored.join(changed, self._keys, "left_semi"))
         return untouched.unionByName(self._winners(changed))
 
     def _winners(self, changed: DataFrame) -> DataFrame:
-        return self._without_deleted(first_per_key(changed, self._keys, [*self._ranking, F.desc("_commit")]))
-
-    def _without_deleted(self, changed: DataFrame) -> DataFrame:
-        return changed.where("_deleted IS NOT TRUE").select(self._schema.names)
-
-    def _read_changes(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_commit", "long").add("_deleted", "boolean")
-        return self._spark.read.schema(schema).parquet(*map(self._folder.child, names))
-
-    def _needed(self, before: int | None = None) -> tuple[str | None, list[str]]:
-        """The name of the latest full commit, if any, and the names of the commits after it."""
-        listing = [(number, kind) for number, kind in self._listing() if before is None or number < before]
-        base = max((number for number, kind in listing if kind == _FULL), default=-1)
-        later = [_name(number, kind) for number, kind in listing if number > base]
-        return (_name(base, _FULL) if base >= 0 else None), later
+        return first_per_key(changed, self._keys, [*self._ranking, F.desc("_commit")])
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_deleted IS NOT TRUE").select(self._schema.names)
+
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add("_commit", "long").add("_deleted", "boolean").add("_bucket", "long")
+        if not names:
+            return self._spark.range(0).limit(0).to(schema)
+        return self._spark.read.schema(schema).parquet(*map(self._folder.child, names), recursiveFileLookup=True)
+
+    def _needed(self, before: int | None = None) -> tuple[dict[int, str], list[str]]:
+        """The folder of the latest version of each partition, and the names of the changes since."""
+        partitions, changes = {}, []
+        for number, kind in self._listing():
+            name = _name(number, kind)
+            if before is not None and number >= before:
+                break
+            if kind == _CHANGES:
+                changes.append(name)
+            else:
+                written = {int(part.split("=")[1]): f"{name}/{part}" for part in self._partitions_in(name)}
+                partitions, changes = written if kind == _FULL else partitions | written, []
+        return partitions, changes
 
     def _listing(self) -> list[tuple[int, str]]:
         return [(int(number), kind) for number, kind in (name.split("-") for name in self._folder.names())]

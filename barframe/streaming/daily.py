@@ -8,7 +8,7 @@ from barframe.operators.indicators import close_indicators, daily_return
 from barframe.operators.ranking import TOP_COUNT, highest_returns
 from barframe.operators.selection import volume_filter, with_symbols
 from barframe.operators.watchlists import best_entries
-from barframe.schemas import BAR_KEY
+from barframe.schemas import BAR_ERA, BAR_KEY
 from barframe.settings import DEFAULT_WINDOW, require_positive
 from barframe.sinks.keyed_table import KeyedTable
 from barframe.streaming.job import LiveJob, cached, store_batch
@@ -16,6 +16,9 @@ from barframe.streaming.job import LiveJob, cached, store_batch
 # The most bars that can lie in one calendar month besides a given one.
 _OTHER_BARS_IN_MONTH = 30
 
+# Neighbouring bars are first looked for within this many calendar days for each, which suffices for weekly series.
+_DAYS_PER_BAR = 8
+
 
 def bar_indicators(job: LiveJob, bars: DataFrame, window_size: int = DEFAULT_WINDOW) -> KeyedTable:
     """Keep each bar's price changes and moving average, correcting later bars when an old one is back-filled.
@@ -25,22 +28,13 @@ def bar_indicators(job: LiveJob, bars: DataFrame, window_size: int = DEFAULT_WIN
     """
     require_positive("window_size", window_size)
     values = ", ".join(f"{name} double" for name in ("close_price", "daily_change", "month_change", "moving_avg"))
-    table = job.table("indicators", f"symbol string, bar_date date, {values}", BAR_KEY)
+    table = job.table("indicators", f"symbol string, bar_date date, {values}", BAR_KEY, era=BAR_ERA)
     reach = max(window_size, _OTHER_BARS_IN_MONTH)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.selectExpr(*BAR_KEY, "close_price", "0 AS days_outside")
-        spans = arrived.groupBy("symbol").agg(F.min("bar_date").alias("oldest"), F.max("bar_date").alias("newest"))
-        # All bars inside the span are at distance 0 and share rank 1, so they are all kept.
-        nearest_first = Window.partitionBy("symbol", F.sign("days_outside")).orderBy(F.abs("days_outside"))
-        neighbours = (
-            table.read(before=batch_id, matching=spans.select("symbol"))
-            .join(spans, "symbol")
-            .withColumn("days_outside", F.expr("datediff(bar_date, least(greatest(bar_date, oldest), newest))"))
-            .withColumn("nearness", F.rank().over(nearest_first))
-            .where(f"nearness <= {reach}")
-        )
-        reworked = close_indicators(neighbours.select(arrived.columns).unionByName(arrived), window_size)
+        neighbours = _stored_neighbours(table, batch_id, arrived, reach).select(arrived.columns)
+        reworked = close_indicators(neighbours.unionByName(arrived), window_size)
         table.upsert(reworked.where("days_outside >= 0"), batch_id)
 
     job.on_each_batch("indicators", bars, update)
@@ -66,7 +60,7 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
     """Keep each watchlist's entry with the highest mean monthly return, or nulls while none has one.
 
     Spark's state holds two prices per symbol and month. The months that change go to the table
-    ``monthly_returns``, and only the lists with such a symbol are decided again.
+    ``monthly_returns``. Only their symbols get new ``scores``, and only the lists with those are decided again.
     """
     monthly = (
         volume_filter(bars, min_volume)
@@ -74,6 +68,7 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
         .agg(range_return().alias("return_pct"))
     )
     months = job.table("monthly_returns", monthly.schema.toDDL(), ["symbol", "month"])
+    scores = job.table("scores", "symbol string, mean_return_pct double", ["symbol"])
     schema = "watchlist_id bigint, display_name string, symbol string, mean_return_pct double"
     winners = job.table("best_symbols", schema, ["watchlist_id"])
     if not winners.commits():
@@ -82,12 +77,35 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
 
     def update(batch: DataFrame, batch_id: int) -> None:
         store_batch(months, batch, batch_id)
-        affected = with_symbols(watchlists, months.read_commit(batch_id))
+        changed = months.read_commit(batch_id).select("symbol")
+        means = months.read(matching=changed).groupBy("symbol").agg(F.avg("return_pct").alias("mean_return_pct"))
+        scores.upsert(means, batch_id)
+        affected = with_symbols(watchlists, scores.read_commit(batch_id))
         with cached(watchlists.join(affected, "watchlist_id", "left_semi")) as entries:
-            returns = months.read(matching=entries.select("symbol"))
-            scores = returns.groupBy("symbol").agg(F.avg("return_pct").alias("mean_return_pct"))
             # Commit 0 holds the undecided lists, so a batch's commit is its id plus one.
-            winners.upsert(best_entries(entries, scores), batch_id + 1)
+            winners.upsert(best_entries(entries, scores.read(matching=entries.select("symbol"))), batch_id + 1)
 
     job.on_each_batch("best_symbols", monthly, update)
     return winners
+
+
+def _stored_neighbours(table: KeyedTable, batch_id: int, arrived: DataFrame, reach: int) -> DataFrame:
+    """The stored bars among each symbol's arrived ones and ``reach`` to either side, with their ``days_outside``.
+
+    Only the dates around the batch are read. Just the symbols with too few bars there are looked up beyond them.
+    """
+    spans = arrived.groupBy("symbol").agg(F.min("bar_date").alias("oldest"), F.max("bar_date").alias("newest"))
+    oldest, newest = (F.lit(day).cast("date") for day in arrived.agg(F.min("bar_date"), F.max("bar_date")).first())
+    day, margin = F.col("bar_date"), reach * _DAYS_PER_BAR
+    near = found = table.read(batch_id, spans, day.between(oldest - margin, newest + margin))
+    for side, beyond in (("bar_date < oldest", day < oldest - margin), ("bar_date > newest", day > newest + margin)):
+        served = near.join(spans, "symbol").where(side).groupBy("symbol").count().where(F.col("count") >= reach)
+        found = found.unionByName(table.read(batch_id, spans.join(served, "symbol", "left_anti"), beyond))
+    # All bars inside the span are at distance 0 and share rank 1, so they are all kept.
+    nearest_first = Window.partitionBy("symbol", F.sign("days_outside")).orderBy(F.abs("days_outside"))
+    return (
+        found.join(spans, "symbol")
+        .withColumn("days_outside", F.expr("datediff(bar_date, least(greatest(bar_date, oldest), newest))"))
+        .withColumn("nearness", F.rank().over(nearest_first))
+        .where(f"nearness <= {reach}")
+    )

@@ -1,35 +1,32 @@
 """Candles, averages, profiles, spells of activity and alerts over the live intraday feed.
 
 Repeated messages are dropped by their id. To be exact about a repeat however late it comes, that
-needs one small entry of state per message. Where ``forget_after`` is offered, it bounds the state
-by ignoring rows that lie further than that behind the newest bar time seen.
+needs one small entry of state per message.
 """
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.dates import epoch_seconds, seconds_between, to_clock, to_instant
 from barframe.functions.prices import candle, percent_change
-from barframe.functions.windows import entire, running
-from barframe.kernels.repeats import drop_nearby_repeats
+from barframe.functions.windows import by_date, entire, running
 from barframe.operators.intraday import FEED_ORDER
 from barframe.operators.profiling import describe_bars
-from barframe.plans.asof import previous_close
 from barframe.plans.salting import salted_join
 from barframe.plans.top import first_per_key
-from barframe.schemas import BAR_KEY, MEASURES
+from barframe.schemas import BAR_ERA, BAR_KEY, MEASURES
 from barframe.settings import require_positive
 from barframe.sinks.keyed_table import KeyedTable
+from barframe.sinks.scratch import materialize
 from barframe.streaming.job import LiveJob, cached
 
 _WINDOW_KEY = ["symbol", "window_start"]
+_WINDOW_ERA = "unix_date(date(window_start))"
 
 
-def candles(
-    job: LiveJob, feed: DataFrame, minutes: int = 5, max_delay_minutes: int = 10, forget_after: str | None = None
-) -> KeyedTable:
+def candles(job: LiveJob, feed: DataFrame, minutes: int = 5, max_delay_minutes: int = 10) -> KeyedTable:
     """Keep candles with total volume, the newest still growing.
 
     A row goes to the table ``set_aside`` instead if it has no time, or if it was first received
@@ -37,28 +34,26 @@ def candles(
     """
     is_timely = F.expr(f"(received_at <= bar_ts + INTERVAL {max_delay_minutes} MINUTES) IS TRUE")
     windows = (
-        _once_each(feed.where(is_timely), forget_after)
+        _once_each(feed.where(is_timely))
         .groupBy("symbol", F.window("instant", f"{minutes} minutes"))
         .agg(*candle(F.struct(*FEED_ORDER), volume="sum"), F.count("*").alias("n_bars"))
         .select("symbol", to_clock("window.start").alias("window_start"), *MEASURES, "n_bars")
     )
     others = feed.where(~is_timely).withColumn("reason", F.expr("IF(bar_ts IS NULL, 'no time', 'late')"))
-    set_aside = job.table("set_aside", others.schema.toDDL(), ["feed_id"])
+    set_aside = job.table("set_aside", others.schema.toDDL(), ["feed_id"], era="unix_date(date(received_at))")
     job.on_each_batch("set_aside", others, lambda batch, batch_id: set_aside.upsert(batch.distinct(), batch_id))
-    return job.upsert("candles", windows, _WINDOW_KEY)
+    return job.upsert("candles", windows, _WINDOW_KEY, era=_WINDOW_ERA)
 
 
-def moving_average(
-    job: LiveJob, feed: DataFrame, minutes: int = 20, every_minutes: int = 5, forget_after: str | None = None
-) -> KeyedTable:
+def moving_average(job: LiveJob, feed: DataFrame, minutes: int = 20, every_minutes: int = 5) -> KeyedTable:
     """Keep the mean close over windows of ``minutes`` that start ``every_minutes``, the newest still growing."""
     windows = (
-        _once_each(feed.where("bar_ts IS NOT NULL AND close_price IS NOT NULL"), forget_after)
+        _once_each(feed.where("bar_ts IS NOT NULL AND close_price IS NOT NULL"))
         .groupBy("symbol", F.window("instant", f"{minutes} minutes", f"{every_minutes} minutes"))
         .agg(F.count("*").alias("n_bars"), F.avg("close_price").alias("avg_close"))
         .select("symbol", to_clock("window.start").alias("window_start"), "n_bars", "avg_close")
     )
-    return job.upsert("moving_averages", windows, _WINDOW_KEY)
+    return job.upsert("moving_averages", windows, _WINDOW_KEY, era=_WINDOW_ERA)
 
 
 def running_profile(job: LiveJob, feed: DataFrame) -> KeyedTable:
@@ -74,7 +69,7 @@ def activity_sessions(job: LiveJob, feed: DataFrame, gap_minutes: int = 30) -> K
     """
     require_positive("gap_minutes", gap_minutes)
     schema = "symbol string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_bars bigint, mean_gap_seconds double"
-    table = job.table("sessions", schema, ["symbol", "first_ts"])
+    table = job.table("sessions", schema, ["symbol", "first_ts"], era="12 * year(first_ts) + month(first_ts)")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Bars in one slot as long as the gap always share a session. Merging them first leaves even
@@ -83,7 +78,9 @@ def activity_sessions(job: LiveJob, feed: DataFrame, gap_minutes: int = 30) -> K
             F.min("bar_ts").alias("first_ts"), F.max("bar_ts").alias("last_ts"), F.count("*").alias("n_bars")
         )
         with cached(slots) as arrived:
-            stored = table.read(before=batch_id, matching=arrived.select("symbol"))
+            # A session only ever grows, so one that ended before the batch's first bar did so in all its versions.
+            earliest = arrived.selectExpr(f"min(first_ts) - INTERVAL {gap_minutes} MINUTES").scalar()
+            stored = table.read(batch_id, arrived.select("symbol"), F.col("last_ts") >= earliest)
             spans = stored.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             table.upsert(_session_changes(spans, gap_minutes), batch_id, deleted=F.col("is_superseded"))
 
@@ -95,8 +92,8 @@ def activity_sessions(job: LiveJob, feed: DataFrame, gap_minutes: int = 30) -> K
 def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct: float = 3.0) -> KeyedTable:
     """Keep the first bar of each day that is ``min_change_pct`` up, and down, from the last stored close.
 
-    That close is the symbol's latest positive one in ``bars`` before the day. The table ranks a
-    day's alerts by bar time, so an earlier bar that arrives late takes the alert over.
+    That close is the symbol's latest positive one in ``bars`` before the day; they are read once, at the start.
+    The table ranks a day's alerts by bar time, so an earlier bar that arrives late takes the alert over.
     """
     require_positive("min_change_pct", min_change_pct)
     key = [*BAR_KEY, "direction"]
@@ -104,18 +101,15 @@ def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct:
         "symbol string, bar_date date, direction string, feed_id bigint, bar_ts timestamp_ntz, "
         "prev_close double, change_pct double"
     )
-    table = job.table("alerts", schema, key, rank_by=FEED_ORDER)
+    table = job.table("alerts", schema, key, rank_by=FEED_ORDER, era=BAR_ERA)
+    references = _reference_closes(bars)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # Of all closes before the batch's first day only the latest can matter, so history is not shuffled.
-        recent_closes = (
-            bars.where("close_price > 0")
-            .withColumn("eve", batch.selectExpr("date_sub(min(bar_date), 1)").scalar())
-            .groupBy("symbol", F.greatest("bar_date", "eve").alias("bar_date"))
-            .agg(F.max_by("close_price", "bar_date").alias("close_price"))
-        )
+        first_day = F.lit(batch.agg(F.min("bar_date")).first()[0]).cast("date")
+        in_force = references.where((F.col("until") >= first_day) & (F.col("until_year") >= F.year(first_day)))
+        days = batch.select(*BAR_KEY).distinct().join(in_force, "symbol").where("bar_date > since AND bar_date <= until")
         moves = (
-            salted_join(batch, previous_close(batch, recent_closes), BAR_KEY)
+            salted_join(batch.distinct(), days.select(*BAR_KEY, "prev_close"), BAR_KEY, demand=batch.select(*BAR_KEY))
             .withColumn("change_pct", percent_change("prev_close", "close_price"))
             .where(f"abs(change_pct) >= {min_change_pct}")
             .withColumn("direction", F.expr("IF(change_pct > 0, 'up', 'down')"))
@@ -127,14 +121,20 @@ def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct:
     return table
 
 
-def _once_each(feed: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Each message once, with its time as the zoned ``instant`` that windows and watermarks work on."""
-    # On a stream, Spark drops nothing before the shuffle, so a flood of one message would hit one task.
-    thinned = feed.mapInArrow(partial(drop_nearby_repeats, key="feed_id"), feed.schema)
-    timed = thinned.withColumn("instant", to_instant("bar_ts"))
-    if forget_after is None:
-        return timed.dropDuplicates(["feed_id"])
-    return timed.withWatermark("instant", forget_after).dropDuplicates(["feed_id", "instant"])
+def _once_each(feed: DataFrame) -> DataFrame:
+    """Each message once, with its time as the zoned ``instant`` that windows work on."""
+    return feed.dropDuplicates(["feed_id"]).withColumn("instant", to_instant("bar_ts"))
+
+
+def _reference_closes(bars: DataFrame) -> DataFrame:
+    """Each positive close as the ``prev_close`` of the days after ``since`` and up to ``until``.
+
+    The table has a folder for each year of ``until``, so a batch of recent messages opens little but the last closes.
+    """
+    until = F.coalesce(F.lead("bar_date").over(by_date()), F.lit(date.max))
+    spans = bars.where("close_price > 0").withColumn("until", until)
+    columns = ("symbol", "bar_date AS since", "until", "close_price AS prev_close", "year(until) AS until_year")
+    return materialize(spans.selectExpr(*columns), "reference-closes", ["until_year"])
 
 
 def _session_changes(spans: DataFrame, gap_minutes: int) -> DataFrame:

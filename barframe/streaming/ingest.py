@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from barframe.schemas import BAR_KEY
+from barframe.schemas import BAR_ERA, BAR_KEY
 from barframe.sinks.keyed_table import KeyedTable
 from barframe.sources.downloads import ARRIVAL_ORDER, latest_bars, typed_rows, undated_rows
 from barframe.sources.extracts import extract_bars, extract_ledger
@@ -21,7 +21,8 @@ def upsert_downloads(job: LiveJob, downloads: DataFrame) -> KeyedTable:
     The table ranks a bar's versions by when they were fetched, not by when they were written, so
     an older download that lands late never overwrites a newer bar.
     """
-    table = job.table("bars", typed_rows(downloads).schema.toDDL(), BAR_KEY, rank_by=ARRIVAL_ORDER, descending=True)
+    schema = typed_rows(downloads).schema.toDDL()
+    table = job.table("bars", schema, BAR_KEY, rank_by=ARRIVAL_ORDER, descending=True, era=BAR_ERA)
     job.on_each_batch("bars", downloads, lambda batch, batch_id: table.upsert(latest_bars(batch), batch_id))
     job.append("undated_rows", undated_rows(downloads))
     return table

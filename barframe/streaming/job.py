@@ -57,16 +57,16 @@ class LiveJob:
         for query in self.queries:
             query.stop()
 
-    def table(self, name: str, schema: str, keys: Sequence[str], **ranking: object) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys, **ranking)
+    def table(self, name: str, schema: str, keys: Sequence[str], **options: object) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys, **options)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add each row exactly once to the Parquet folder ``name``."""
         self._start(name, rows.writeStream.format("parquet").option("path", f"{self._folder}/{name}"))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], **options: object) -> KeyedTable:
         """Keep the table ``name`` equal to a streaming aggregate, writing only the groups that change."""
-        table = self.table(name, rows.schema.toDDL(), keys)
+        table = self.table(name, rows.schema.toDDL(), keys, **options)
         self.on_each_batch(name, rows, lambda batch, batch_id: store_batch(table, batch, batch_id))
         return table
 

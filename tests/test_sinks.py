@@ -5,11 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from barframe.sinks import keyed_table
 from barframe.sinks.keyed_table import KeyedTable
 from barframe.sinks.outputs import JobOutputs
 from barframe.sinks.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from tests.comparison import assert_same_rows
 
 SCHEMA = "key string, value int"
 
@@ -67,11 +69,28 @@ def test_compaction_leaves_older_commits_unneeded(spark, tmp_path, pairs, monkey
     assert table.superseded() == []
     table.upsert(pairs(c=3))
     needed = {Path(name).parent.name for name in table.read().inputFiles() + table.read(before=2).inputFiles()}
-    assert len(needed) == len(table.superseded()) == 2
-    assert needed.isdisjoint(Path(name).name for name in table.superseded())
+    assert len(table.superseded()) == 2 and needed.isdisjoint(Path(name).name for name in table.superseded())
     assert content(table) == {"a": 2, "b": 1, "c": 3}
 
 
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path, configure):
+    rows = spark.range(3000).selectExpr("string(id % 100) AS key", "int(id DIV 100) - 10 AS value")
+    configure(keyed_table.BUCKETS_SETTING, 4)
+    KeyedTable(spark, tmp_path, SCHEMA, ["key", "value"], era="floor(value / 10)").replace(rows)
+    configure(keyed_table.BUCKETS_SETTING, 5)
+    table = KeyedTable.open(spark, tmp_path)
+    files = set(table.read().inputFiles())
+    assert len(files) == 12 and len(table.read(matching=rows.where("key = '7'").select("key")).inputFiles()) == 3
+
+    table.upsert(rows.where("key = '7' AND value = -3"), deleted=F.lit(True))
+    table.compact()
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read(), rows.where("key <> '7' OR value <> -3"))
+    table.upsert(rows.where("value < 0"), deleted=F.lit(True))
+    table.compact()
+    assert_same_rows(KeyedTable.open(spark, tmp_path).read(), rows.where("value >= 0"))
+
+
 def test_outputs_finish_only_what_is_missing(tmp_path, pairs):
     with pytest.raises(PySparkException):
         JobOutputs(tmp_path, "job", [pairs()]).write_all(done=pairs(a=1), stopped=failing(pairs(a=1)))
@@ -101,3 +120,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(cluster, "test")
+
+
+def test_a_single_machine_needs_no_shared_folder_and_keeps_its_context_as_it_is():
+    machine = Mock()
+    machine.conf.get.return_value = machine.sparkContext.getCheckpointDir.return_value = None
+    machine.sparkContext.master = "local[2]"
+    assert Path(scratch_path(machine, "one")).parent == Path(scratch_path(machine, "two")).parent
+    machine.sparkContext.setCheckpointDir.assert_not_called()

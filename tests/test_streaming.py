@@ -1,7 +1,7 @@
 """Live tables reach the batch answer across restarts and replays, in any order of arrival."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +17,7 @@ from barframe.streaming.job import LiveJob
 from barframe.streaming.sources import replay_table, watch_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.markets import arrow_table, awkward_market, closes, write_market
+from tests.metrics import work_done
 
 LIVE_TABLES = {
     ingest.load_extracts: (streams.STREAM_LOAD_EXTRACTS_SQL, "extract_files"),
@@ -111,11 +112,31 @@ def test_a_late_bar_joins_two_sessions(spark, tmp_path):
     ]
 
 
-def test_forgetting_bounds_the_state_and_ignores_only_older_rows(spark, tmp_path):
-    landing = Landing(spark, tmp_path, "intraday_bars", feed.candles, forget_after="1 hour")
-    landing.land([message(1, "08:00"), message(2, "12:00")]).catch_up()
-    candles = landing.land([message(3, "08:01"), message(2, "12:00"), message(4, "11:30")]).catch_up().read()
-    assert sorted((row.window_start.hour, row.n_bars) for row in candles.collect()) == [(8, 1), (11, 1), (12, 1)]
+def long_histories():
+    return [bar for number in range(100) for bar in closes(f"S{number}", [10.0] * 2000, date(2018, 1, 1))]
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_one_new_bar_reads_a_small_part_of_the_indicators(spark, tmp_path, is_compacted):
+    landing = Landing(spark, tmp_path, "daily_bars", daily.bar_indicators)
+    table = landing.land(long_histories()).catch_up()
+    if is_compacted:
+        table.compact()
+    with work_done(spark) as work:
+        table = landing.land(closes("S7", [31.0], date(2023, 6, 24))).catch_up()
+    assert 0 < work["rows_read"] < 0.2 * 200_000
+    assert [row[2:] for row in table.read_commit(1).collect()] == [(31, 21, 21, 11)]
+
+
+def test_alerts_read_the_daily_bars_once_for_all_batches(spark, tmp_path):
+    bars = read_table(spark, write_market(tmp_path / "market", {"daily_bars": long_histories()}), "daily_bars")
+    landing = Landing(spark, tmp_path, "intraday_bars", feed.price_alerts, bars)
+    for number in range(3):
+        landing.land([(number, "S7", *message(number, f"1{2 - number}:00", 11.0)[2:])])
+    with work_done(spark) as work:
+        table = landing.catch_up()
+    assert 200_000 <= work["rows_read"] < 202_000
+    assert [(row.feed_id, row.prev_close) for row in table.read().collect()] == [(2, 10.0)]
 
 
 @pytest.mark.parametrize("files", [1, 6])
