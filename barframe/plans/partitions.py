@@ -18,3 +18,9 @@ def spread_if_narrow(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """:func:`spread` a scan only if it has too few partitions to occupy the cluster."""
     is_narrow = 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
     return spread(rows, *keys) if is_narrow else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

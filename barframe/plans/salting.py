@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barframe.plans.partitions import spread
+from barframe.plans.partitions import fits_broadcast, spread
 from barframe.session import shuffle_partitions
 
 SALT = "_salt"
@@ -37,7 +37,8 @@ def salted_join(
     average, and each group gets its own copy of the key's answers.
 
     The result is partitioned by ``on`` and :data:`SALT`. With ``keep_salt``, a grouping or window
-    whose keys include these runs in place, so the large joined table is never shuffled.
+    whose keys include these runs in place, so the large joined table is never shuffled. Nor are
+    askers within Spark's broadcast limit. The answers always are, so drop those of no interest first.
 
     Popularity is counted on the askers, or on ``demand``: a cheaper table with some of the key columns.
     """
@@ -51,10 +52,22 @@ def salted_join(
     )
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return spread(rows.join(popular, demand.columns, "left").withColumn(SALT, salt).drop("_salts"), *on, SALT)
+        return rows.join(popular, demand.columns, "left").withColumn(SALT, salt).drop("_salts")
 
     salts = f"least(coalesce(_salts, 1), {_SALTS_PER_PARTITION * shuffle_partitions(askers.sparkSession)})"
     dealt = salted(askers, F.pmod(F.xxhash64(*askers.columns), F.expr(salts)))
-    copied = salted(answers, F.expr(f"explode(sequence(0, {salts} - 1))"))
-    joined = dealt.join(copied.hint("merge"), [*on, SALT], how)
+    copied = spread(salted(answers, F.expr(f"explode(sequence(0, {salts} - 1))")), *on, SALT)
+    if how == "inner" and fits_broadcast(askers):
+        joined = F.broadcast(dealt).join(copied, [*on, SALT])
+    else:
+        # Spark's estimate of the answers leaves out their copies, so it must not be left to broadcast them.
+        joined = spread(dealt, *on, SALT).join(copied.hint("merge"), [*on, SALT], how)
     return joined if keep_salt else joined.drop(SALT)
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to ``rows`` a ``table`` with at most one row per key, without leaving a popular key to one task.
+
+    A table within Spark's broadcast limit goes to the rows where they lie. A larger one is joined with salts.
+    """
+    return rows.join(F.broadcast(table), list(on), how) if fits_broadcast(table) else salted_join(rows, table, on, how)
