@@ -26,7 +26,7 @@ JOBS = {
     "overview-report": (reports.overview_report, "download_rows", "symbol_catalog"),
     "time-series-report": (reports.time_series_report, "download_rows"),
     "correlation-report": (requests.correlation_report, "analysis_requests", "watchlists", "daily_bars"),
-    "answer-requests": (requests.answer_requests, "analysis_requests", "daily_bars"),
+    "answer-requests": (requests.answer_requests, "analysis_requests", "watchlists", "daily_bars"),
     "screen-requests": (requests.screen_requests, "analysis_requests", "watchlists"),
     "load-extracts": (ingest.load_extracts, "extract_files"),
     "load-downloads": (ingest.load_downloads, "download_rows"),
@@ -34,6 +34,7 @@ JOBS = {
     "roll-up-feed": (ingest.roll_up_feed, "intraday_bars"),
     "upsert-downloads": (maintenance.upsert_downloads, "daily_bars", "download_rows"),
     "refresh-monthly-candles": (maintenance.refresh_monthly_candles, "daily_bars", "download_rows"),
+    "find-stale": (maintenance.find_stale_requests, "daily_bars", "download_rows", "analysis_requests", "watchlists"),
     "forecast-ranges": (learning.forecast_ranges, "daily_bars"),
     "predict-directions": (learning.predict_directions, "daily_bars"),
     "infer-sectors": (learning.infer_sectors, "daily_bars", "symbol_catalog"),

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.operators.periods import monthly_candles
-from barframe.operators.revisions import changed_bars
+from barframe.operators.requests import stale_requests
+from barframe.operators.revisions import changed_bars, on_dates_of
 from barframe.plans.top import first_per_key
-from barframe.schemas import BAR_KEY, DAILY_BARS, DOWNLOAD_ROWS, MEASURE_FIELDS
+from barframe.schemas import BAR_ERA, BAR_KEY, DAILY_BARS, DOWNLOAD_ROWS, MEASURE_FIELDS
 from barframe.sinks.keyed_table import KeyedTable
-from barframe.sinks.outputs import side_by_side
+from barframe.sinks.outputs import JobOutputs, side_by_side
 from barframe.sources.downloads import LINE_KEY, dated_rows, latest_bars, newest_first, typed_rows, undated_rows
 
 _BAR_SCHEMA = f"{DAILY_BARS}, change_kind string"
@@ -24,13 +25,13 @@ def upsert_downloads(bars: DataFrame, downloads: DataFrame, output: str) -> Data
     A downloaded bar replaces all five stored measures, even with nulls, and nothing is deleted.
     ``change_kind`` tells what last happened to a bar. Lines without a date go to ``undated_rows``.
     """
-    table = KeyedTable(bars.sparkSession, f"{output}/bars", _BAR_SCHEMA, BAR_KEY)
+    table = KeyedTable(bars.sparkSession, f"{output}/bars", _BAR_SCHEMA, BAR_KEY, era=BAR_ERA)
     set_aside = KeyedTable(bars.sparkSession, f"{output}/undated_rows", DOWNLOAD_ROWS, LINE_KEY)
 
     def merge() -> None:
         if not table.commits():
             table.replace(bars.withColumn("change_kind", F.lit("unchanged")))
-        stored = _on_dates_of(table.read(), dated_rows(downloads), "bar_date")
+        stored = on_dates_of(table.read(), dated_rows(downloads), "bar_date")
         table.upsert(changed_bars(latest_bars(downloads), stored))
 
     side_by_side(bars.sparkSession, [merge, lambda: set_aside.upsert(undated_rows(downloads).distinct())])
@@ -48,13 +49,22 @@ def refresh_monthly_candles(bars: DataFrame, downloads: DataFrame, output: str)
         table.replace(monthly_candles(bars).withColumn("refreshed", F.lit(False)))
     stored, lines = (rows.withColumn("month", F.trunc("bar_date", "month")) for rows in (bars, typed_rows(downloads)))
     touched = lines.select("symbol", "month").distinct()
-    neighbours = _on_dates_of(stored, lines, "month").join(touched, touched.columns, "left_semi")
+    neighbours = on_dates_of(stored, lines, "month").join(touched, touched.columns, "left_semi")
     # A stored bar has no fetch time, so it comes after every downloaded line of its date.
     current = first_per_key(lines.unionByName(neighbours, allowMissingColumns=True), BAR_KEY, newest_first())
     table.upsert(monthly_candles(current).withColumn("refreshed", F.lit(True)))
     return table.read()
 
 
-def _on_dates_of(stored: DataFrame, lines: DataFrame, date_column: str) -> DataFrame:
-    """The stored rows of the dates that occur in ``lines``. The calendar bounds these, so they are broadcast."""
-    return stored.join(F.broadcast(lines.select(date_column).distinct()), date_column, "left_semi")
+def find_stale_requests(
+    bars: DataFrame, downloads: DataFrame, requests: DataFrame, watchlists: DataFrame, output: str
+) -> DataFrame:
+    """Find the requests whose pages the downloads put out of date, and return these ``stale_requests``.
+
+    ``changed_bars`` has the downloaded bars that the store lacks or holds with other measures. Run this before
+    the downloads are merged into ``bars``.
+    """
+    outputs = JobOutputs(output, "find_stale_requests", [bars, downloads, requests, watchlists])
+    stored = on_dates_of(bars, dated_rows(downloads), "bar_date")
+    changed = outputs.write("changed_bars", changed_bars(latest_bars(downloads), stored))
+    return outputs.write("stale_requests", lambda: stale_requests(requests, watchlists, changed.select(*BAR_KEY)))

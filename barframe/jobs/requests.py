@@ -3,37 +3,51 @@
 Each job writes those to ``refused_requests``, with their ``problems``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barframe.functions.prices import mean_prices, range_return
 from barframe.operators import requests as answers
+from barframe.operators.selection import within_ranges
 from barframe.sinks.outputs import JobOutputs
 
 
 def screen_requests(requests: DataFrame, watchlists: DataFrame, output: str) -> DataFrame:
     """Write ``accepted_requests`` and ``refused_requests`` apart, and return every request's verdict."""
-    checked = answers.validate_requests(requests, watchlists)
-    written = JobOutputs(output, "screen_requests", [requests, watchlists]).write_all(
-        accepted_requests=checked.where("accepted"), refused_requests=checked.where("NOT accepted")
-    )
+    written = _write_screened(JobOutputs(output, "screen_requests", [requests, watchlists]), requests, watchlists)
     return DataFrame.unionByName(*written.values()).select("request_id", "accepted", "problems", "same_pair")
 
 
-def answer_requests(requests: DataFrame, bars: DataFrame, output: str) -> DataFrame:
-    """Analyse the selected symbol of every request with valid settings, and return the ``overview``.
+def answer_requests(requests: DataFrame, watchlists: DataFrame, bars: DataFrame, output: str) -> DataFrame:
+    """Check every request, write the whole page of each accepted one, and return a ``summary`` of the pages.
 
-    The other tables are ``statistics``, ``top_returns``, ``candles``, ``moving_averages`` and
-    ``period_returns``, all keyed by request.
+    The store is read once, into the table ``bars`` of those that any page needs. These tables are keyed by request:
+
+    - the overview: ``overview``, ``previews`` and ``statistics``;
+    - the time series: ``chart_series``, ``moving_averages``, ``top_returns``, ``candles``, and ``periods`` with
+      the return and the mean prices of every week, month and year;
+    - the comparisons: ``best_symbols``, ``pair_correlations``, ``measure_correlations`` and ``close_correlations``.
     """
-    accepted, refused = _split(requests, *answers.SETTING_CHECKS)
-    return JobOutputs(output, "answer_requests", [requests, bars]).write_all(
-        overview=answers.request_overview(accepted, bars),
-        statistics=answers.request_statistics(accepted, bars),
-        top_returns=answers.request_top_returns(accepted, bars),
-        candles=answers.request_candles(accepted, bars),
-        moving_averages=answers.request_moving_average(accepted, bars),
-        period_returns=answers.request_period_returns(accepted, bars),
-        refused_requests=refused,
-    )["overview"]
+    outputs = JobOutputs(output, "answer_requests", [requests, watchlists, bars])
+    accepted = _write_screened(outputs, requests, watchlists)["accepted_requests"]
+    needed = outputs.write("bars", within_ranges(bars, answers.series_read(accepted, watchlists)).repartition("symbol"))
+    pages = outputs.write_all(
+        overview=partial(answers.request_overview, accepted, needed),
+        previews=partial(answers.request_previews, accepted, needed),
+        statistics=partial(answers.request_statistics, accepted, needed),
+        chart_series=partial(answers.request_chart_series, accepted, needed),
+        moving_averages=partial(answers.request_moving_average, accepted, needed),
+        top_returns=partial(answers.request_top_returns, accepted, needed),
+        candles=partial(answers.request_candles, accepted, needed),
+        periods=partial(answers.request_periods, accepted, needed, [range_return().alias("return_pct"), *mean_prices()]),
+        best_symbols=partial(answers.request_best_entries, accepted, watchlists, needed),
+        pair_correlations=partial(answers.request_pair_correlations, accepted, needed),
+        measure_correlations=partial(answers.request_measure_matrices, accepted, needed),
+        close_correlations=partial(answers.request_close_matrices, accepted, watchlists, needed),
+    )
+    return outputs.write("summary", _summary(accepted, pages))
 
 
 def correlation_report(requests: DataFrame, watchlists: DataFrame, bars: DataFrame, output: str) -> DataFrame:
@@ -59,6 +73,28 @@ def set_aside(requests: DataFrame, output: str, *checks: str) -> DataFrame:
     return accepted
 
 
+def _write_screened(outputs: JobOutputs, requests: DataFrame, watchlists: DataFrame) -> dict[str, DataFrame]:
+    checked = answers.validate_requests(requests, watchlists)
+    return outputs.write_all(accepted_requests=checked.where("accepted"), refused_requests=checked.where("NOT accepted"))
+
+
+def _summary(accepted: DataFrame, pages: dict[str, DataFrame]) -> DataFrame:
+    def total(rows: DataFrame, aggregate: str) -> DataFrame:
+        return rows.groupBy("request_id").agg(F.expr(aggregate))
+
+    own_period = accepted.selectExpr("request_id", "return_period AS period_kind")
+    summary = pages["overview"].select("request_id", "n_bars")
+    for part in (
+        total(pages["candles"], "count(*) AS n_candles"),
+        total(pages["top_returns"], "max(return_pct) AS top_return_pct"),
+        total(pages["chart_series"], "max_by(month_change, bar_date) AS last_month_change"),
+        total(pages["moving_averages"], "max_by(moving_avg, bar_date) AS last_moving_avg"),
+        total(pages["periods"].join(own_period, own_period.columns), "max(return_pct) AS top_period_return"),
+    ):
+        summary = summary.join(part, "request_id", "left")
+    return summary.fillna(0, ["n_candles"])
+
+
 def _split(requests: DataFrame, *checks: str) -> tuple[DataFrame, DataFrame]:
     checked = answers.with_problems(requests, checks)
     return checked.where("problems = ''").drop("problems"), checked.where("problems <> ''")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.stats import clamp, pearson, pearson_over
+from barframe.operators.selection import with_symbols
 from barframe.plans.chunks import to_chunks, value_at, with_slots
 from barframe.plans.partitions import spread
 from barframe.plans.salting import salted_join
@@ -71,9 +72,10 @@ def align_pairs(bars: DataFrame, pairs: DataFrame) -> DataFrame:
 def align_slots(series: DataFrame, pairs: DataFrame, slot: Column, value: str) -> DataFrame:
     """Each row of ``pairs`` with ``value_a`` and ``value_b``, at each whole ``slot`` that both symbols have.
 
-    Either symbol may be a popular one, so both joins are salted. The result is partitioned by pair.
+    Only the symbols that occur in a pair are packed. Either of the two may be a popular one, so both joins
+    are salted. The result is partitioned by pair.
     """
-    chunks = to_chunks(series, slot, value)
+    chunks = to_chunks(with_symbols(series, pairs.select(F.explode(F.array(*PAIR)).alias("symbol"))), slot, value)
     first, second = (chunks.toDF(f"symbol_{side}", "chunk", f"present_{side}", f"values_{side}") for side in "ab")
     with_first = salted_join(pairs, first, ["symbol_a"])
     both = spread(salted_join(with_first, second, ["symbol_b", "chunk"], demand=pairs.select("symbol_b")), *PAIR)

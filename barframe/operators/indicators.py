@@ -1,8 +1,10 @@
 """Values for each bar, derived from it and from the symbol's earlier bars.
 
-However many of these are chained, they share one shuffle by symbol.
+However many of these are chained, they share one shuffle by symbol. Where ``within`` is offered, it names
+columns that tell several series of one symbol apart.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,15 +36,15 @@ def high_low_range(bars: DataFrame) -> DataFrame:
     return bars.withColumn("price_range", price_range())
 
 
-def daily_change(bars: DataFrame) -> DataFrame:
+def daily_change(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the previous bar's close and the change since, in price units. Null closes are not skipped."""
-    lagged = bars.withColumn("prev_close", F.lag("close_price").over(by_date()))
+    lagged = bars.withColumn("prev_close", F.lag("close_price").over(by_date(*within)))
     return lagged.withColumn("daily_change", F.expr("close_price - prev_close"))
 
 
-def month_to_date_change(bars: DataFrame) -> DataFrame:
+def month_to_date_change(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the close of the calendar month's first bar and the change since. Null closes are not skipped."""
-    first_close = F.first("close_price").over(running(by_date(F.trunc("bar_date", "month"))))
+    first_close = F.first("close_price").over(running(by_date(*within, F.trunc("bar_date", "month"))))
     opened = bars.withColumn("month_first_close", first_close)
     return opened.withColumn("month_change", F.expr("close_price - month_first_close"))
 

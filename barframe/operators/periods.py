@@ -44,14 +44,18 @@ def with_period_kinds(rows: DataFrame, units: dict[str, str]) -> DataFrame:
 
 
 def aggregate_periods(
-    bars: DataFrame, periods: str | Sequence[str], aggregates: Sequence[Column], iso_weeks: bool = False
+    bars: DataFrame,
+    periods: str | Sequence[str],
+    aggregates: Sequence[Column],
+    iso_weeks: bool = False,
+    keys: Sequence[str] = ("symbol",),
 ) -> DataFrame:
-    """``aggregates`` per symbol, ``period_kind`` and ``period_key``, for one or more kinds of period."""
+    """``aggregates`` per value of ``keys``, ``period_kind`` and ``period_key``, for one or more kinds of period."""
     units = period_units(periods, iso_weeks)
-    totals = with_period_starts(bars, units).groupBy("symbol", "unit", "period_start").agg(*aggregates)
+    totals = with_period_starts(bars, units).groupBy(*keys, "unit", "period_start").agg(*aggregates)
     labels = (F.when(F.expr(f"unit = '{unit}'"), period_label("period_start", unit)) for unit in units.values())
     key = F.coalesce(*labels).alias("period_key")
-    return with_period_kinds(totals, units).select("symbol", "period_kind", key, *totals.columns[-len(aggregates) :])
+    return with_period_kinds(totals, units).select(*keys, "period_kind", key, *totals.columns[-len(aggregates) :])
 
 
 def period_returns(

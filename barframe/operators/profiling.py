@@ -61,13 +61,13 @@ def periodicity(bars: DataFrame) -> DataFrame:
 
 def overview(bars: DataFrame, catalog: DataFrame) -> DataFrame:
     """Extent, missing values and periodicity of every catalog symbol, also of those without bars."""
-    return overview_of_groups(bars.groupBy("symbol"), catalog.select("symbol", "display_name"), "symbol")
+    return overview_of_groups(bars.groupBy("symbol"), catalog.select("symbol", "display_name"), ["symbol"])
 
 
-def overview_of_groups(series: GroupedData, wanted: DataFrame, key: str) -> DataFrame:
-    """Each row of ``wanted`` with the :func:`overview` of the group of bars that has its ``key``."""
+def overview_of_groups(series: GroupedData, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of ``wanted`` with the :func:`overview` of the group of bars that has its ``keys``."""
     profiles = series.agg(*_extent(), *_null_counts(MEASURES))
-    return _with_periodicity(wanted.join(profiles, key, "left").fillna(0))
+    return _with_periodicity(wanted.join(profiles, list(keys), "left").fillna(0))
 
 
 def _extent() -> list[Column]:

@@ -1,18 +1,19 @@
 """The best bars and the best symbols by return."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.dates import period_label, period_units
 from barframe.functions.prices import bar_return, percent_label, range_return
+from barframe.functions.windows import running
 from barframe.operators.indicators import daily_return, known_returns
 from barframe.operators.periods import RETURN_METHODS, with_period_kinds, with_period_starts
 from barframe.operators.selection import volume_filter
 from barframe.plans.partitions import spread
 from barframe.plans.top import highest_score, top_per_key
+from barframe.session import shuffle_partitions
 from barframe.settings import PERIODS, require_choice
 from barframe.sinks.scratch import materialize
 
@@ -118,26 +119,33 @@ def best_symbol(
     return best_scored(mean_period_return(bars, period, [min_volume], method, iso_weeks), catalog)
 
 
-def best_symbol_per_setting(
-    bars: DataFrame, catalog: DataFrame, requests: DataFrame, minimums_per_pass: int = 256
-) -> DataFrame:
+def best_symbol_per_setting(bars: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """:func:`best_symbol` for each distinct valid ``return_period`` and ``min_volume`` of the requests.
 
-    The minimum volumes become part of the plan, so they are fetched in pages of bounded size. One
-    pass over the bars serves a page, and there is rarely more than one.
+    The bars are read once, however many minimums there are. A period's return is a step function of the
+    minimum, and each of its few steps is joined to the minimums that fall on it.
     """
-    setting = ["return_period", "min_volume"]
+    setting, units = ["return_period", "min_volume"], period_units(PERIODS)
     settings = requests.where(f"return_period IN {PERIODS} AND min_volume >= 0").select(setting).distinct()
-    pending = settings.select("min_volume").distinct().orderBy("min_volume")
-    pages = []
-    while True:
-        minimums = [row.min_volume for row in pending.take(minimums_per_pass + 1)]
-        winners = _winners(mean_period_return(bars, PERIODS, minimums[:minimums_per_pass] or [0]), catalog)
-        if len(minimums) <= minimums_per_pass:
-            break
-        pages.append(materialize(winners, "winners"))
-        pending = pending.where(F.col("min_volume") >= minimums[-1])
-    winners = reduce(DataFrame.unionByName, pages, winners).withColumnRenamed("period_kind", "return_period")
+    # There are few magnitudes, so lanes by symbol keep the join spread even if the minimums are too many to broadcast.
+    lanes = shuffle_partitions(bars.sparkSession)
+    minimums = (
+        settings.selectExpr("return_period AS unit", "min_volume")
+        .replace(units, subset=["unit"])
+        .distinct()
+        .withColumn("magnitude", _magnitude("min_volume"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    )
+    scores = (
+        _return_steps(bars, units)
+        .withColumn("magnitude", F.explode(F.sequence(_magnitude("above"), _magnitude("up_to"))))
+        .withColumn("lane", F.pmod(F.hash("symbol"), F.lit(lanes)))
+        .join(minimums, ["unit", "magnitude", "lane"])
+        .where("min_volume > above AND min_volume <= up_to")
+        .groupBy("symbol", "unit", "min_volume")
+        .agg(F.avg("return_pct").alias("mean_return_pct"))
+    )
+    winners = _winners(with_period_kinds(scores, units), catalog).withColumnRenamed("period_kind", "return_period")
     return settings.join(winners, setting, "left").selectExpr(
         *setting, "coalesce(n_candidates, 0) AS n_candidates", "symbol", "display_name", "mean_return_pct"
     )
@@ -179,3 +187,27 @@ def monthly_leaders(bars: DataFrame, catalog: DataFrame, count: int = TOP_COUNT)
 def _winners(scores: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = scores.join(catalog.select("symbol", "display_name", "ordinal"), "symbol")
     return highest_score(listed, ["period_kind", "min_volume"], "mean_return_pct", _CATALOG_ORDER)
+
+
+def _return_steps(bars: DataFrame, units: dict[str, str]) -> DataFrame:
+    """Each period's range return for the minimum volumes ``above`` one value and ``up_to`` another.
+
+    Lowering the minimum admits the bars by falling volume, and the return changes only at a new extreme.
+    """
+    by_volume = Window.partitionBy("symbol", "unit", "period_start").orderBy(F.desc("volume"), "bar_date")
+    lowest_open = F.min("open_price").over(running(by_volume)).alias("open_price")
+    highest_close = F.max("close_price").over(running(by_volume)).alias("close_price")
+    return (
+        with_period_starts(spread(volume_filter(bars), "symbol"), units)
+        .withColumn("extremes", F.struct(lowest_open, highest_close))
+        .withColumn("is_step", ~F.col("extremes").eqNullSafe(F.lag("extremes").over(by_volume)))
+        .where("is_step")
+        .withColumn("above", F.lead("volume", default=-1.0).over(by_volume))
+        .selectExpr("symbol", "unit", "above", "volume AS up_to", "extremes.*")
+        .transform(daily_return)
+        .where("above < up_to AND return_pct IS NOT NULL")
+    )
+
+
+def _magnitude(volume: str) -> Column:
+    return F.expr(f"int(log2(least(greatest(double({volume}), 1), 1e19)))")

@@ -1,25 +1,27 @@
 """Answering many analysis requests at once, each with its own symbol, date range and settings.
 
-Most requests name the same few symbols. Every join to the bars is therefore salted, and the work
-on the joined rows, which far outnumber both inputs, is done where they are made. That is why
-requests with equal settings are each computed anew: sharing one result would mean shuffling it.
+The bars are first cut down to the symbols and dates that any request reads. Most requests name the same few symbols,
+so the join to them is salted, and the work on the joined rows, which far outnumber both inputs, is done where they
+are made. A summary is computed once for all requests that share a symbol and a range. A series with a row per bar is
+computed for each request, since sharing it would mean shuffling it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.dates import period_label
 from barframe.functions.prices import candle, mean_prices, range_return
 from barframe.functions.windows import by_date
-from barframe.kernels import tile_results
 from barframe.operators.correlation import PAIR, align_pairs, column_corr, correlate_aligned
+from barframe.operators.indicators import daily_change, daily_return, high_low_range, month_to_date_change
+from barframe.operators.periods import aggregate_periods
 from barframe.operators.profiling import describe_bars, overview_of_groups
 from barframe.operators.ranking import top_daily_returns
-from barframe.operators.watchlists import BLOCK_SIZE, close_histories, distinct_members
-from barframe.plans.salting import SALT, salted_join
-from barframe.plans.tiles import map_tiles, with_group_blocks
+from barframe.operators.selection import first_last_rows, with_symbols, within_ranges
+from barframe.operators.watchlists import RANGE, close_matrices_in_ranges
+from barframe.plans.salting import SALT, lookup_join, salted_join
 from barframe.plans.top import highest_score
 from barframe.schemas import MEASURES
 from barframe.settings import MAX_WINDOW, MIN_WINDOW, PERIODS, TIMEFRAMES
@@ -34,11 +36,14 @@ SETTING_CHECKS = {
     "bad_window": f"window_size NOT BETWEEN {MIN_WINDOW} AND {MAX_WINDOW}",
 }
 
-_RANGE = ("start_date", "end_date")
 _IN_RANGE = "bar_date >= start_date AND bar_date < end_date"
 
-# A request's id would identify it alone. The other two keys tell Spark that its rows already lie together.
+# A series is one symbol's bars in one range.
+_SERIES = ("symbol", *RANGE)
+
+# Symbol and salt identify nothing more here. They tell Spark that the rows of a group already lie together.
 _EACH_REQUEST = ("request_id", "symbol", SALT)
+_EACH_SERIES = (*_SERIES, SALT)
 
 # As everywhere, the weekly view of returns is grouped by calendar month.
 _BY_YEAR = "return_period = 'yearly' AS by_year"
@@ -57,9 +62,11 @@ def validate_requests(requests: DataFrame, watchlists: DataFrame) -> DataFrame:
     Besides the :data:`SETTING_CHECKS`, ``unknown_symbol`` means that one of the request's three
     symbols is not on its watchlist.
     """
+    members = watchlists.selectExpr("watchlist_id", "symbol", "true AS is_listed").distinct()
+    named = _named_symbols(requests).select("request_id", "watchlist_id", "symbol")
     strangers = (
-        requests.withColumn("symbol", F.explode(F.array("symbol", "pair_symbol_a", "pair_symbol_b")))
-        .join(watchlists, ["watchlist_id", "symbol"], "left_anti")
+        lookup_join(named, members, ["watchlist_id", "symbol"], "left")
+        .where("is_listed IS NULL")
         .selectExpr("request_id", "'unknown_symbol' AS stranger")
         .distinct()
     )
@@ -77,20 +84,76 @@ def requested_pairs(requests: DataFrame, *settings: str) -> DataFrame:
     return _with_pairs(requests).select(*PAIR, *settings).distinct()
 
 
+def series_read(requests: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each symbol that a request's page reads, once, with the request's range and whether it ``is_selected``."""
+    asked = requests.withColumn("selected", F.col("symbol"))
+    listed = salted_join(asked.select("request_id", "watchlist_id", "selected", *RANGE), watchlists, ["watchlist_id"])
+    columns = ("request_id", *_SERIES, "symbol = selected AS is_selected")
+    return _named_symbols(asked).selectExpr(*columns).union(listed.selectExpr(*columns)).distinct()
+
+
+def stale_requests(requests: DataFrame, watchlists: DataFrame, changed: DataFrame) -> DataFrame:
+    """The requests that read any of the ``changed`` bars, with their number, symbols and first and last dates."""
+    reads = with_symbols(series_read(requests, with_symbols(watchlists, changed)), changed)
+    reads = materialize(reads, "series-read")
+    changes = (
+        _with_bars(reads.select(*_SERIES).distinct(), changed)
+        .groupBy(*_EACH_SERIES)
+        .agg(F.count("*").alias("n_bars"), F.min("bar_date").alias("first"), F.max("bar_date").alias("last"))
+    )
+    return (
+        salted_join(reads, changes.drop(SALT), _SERIES)
+        .groupBy("request_id")
+        .agg(
+            F.sum("n_bars").alias("n_changed"),
+            F.count("*").alias("n_symbols"),
+            F.expr("sum(IF(is_selected, n_bars, 0)) AS n_selected"),
+            F.min("first").alias("first_changed"),
+            F.max("last").alias("last_changed"),
+        )
+    )
+
+
 def request_overview(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's bar count, missing values and periodicity in its range, also where that has no bars."""
-    series = _requested_bars(requests, bars).groupBy(*_EACH_REQUEST)
-    return overview_of_groups(series, requests.select("request_id"), "request_id").drop("symbol", SALT)
+    series = _series_bars(requests, bars).groupBy(*_EACH_SERIES)
+    return _handed_out(requests, overview_of_groups(series, requests.select(*_SERIES).distinct(), _SERIES))
+
+
+def request_previews(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The first and the last bars of each request's range."""
+    return _handed_out(requests, first_last_rows(_series_bars(requests, bars), keys=_EACH_SERIES))
 
 
 def request_statistics(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """The descriptive statistics of each request's bars."""
-    return describe_bars(_requested_bars(requests, bars), _EACH_REQUEST).drop("symbol", SALT)
+    """The descriptive statistics of each request's bars. Without bars the counts are 0 and the rest is null."""
+    found = describe_bars(_series_bars(requests, bars), _EACH_SERIES)
+    wanted = requests.select(*_SERIES).distinct().withColumn("measure", F.explode(F.lit(list(MEASURES))))
+    return _handed_out(requests, wanted.join(found, wanted.columns, "left").fillna(0, ["n_values", "n_nulls"]))
 
 
 def request_top_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The five of each request's bars with the highest return."""
-    return top_daily_returns(_requested_bars(requests, bars), keys=_EACH_REQUEST).drop("symbol", SALT)
+    return _handed_out(requests, top_daily_returns(_series_bars(requests, bars), keys=_EACH_SERIES))
+
+
+def request_periods(requests: DataFrame, bars: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """``aggregates`` for each request, ``period_kind`` and ``period_key``. A period uses only the bars in range."""
+    return _handed_out(requests, aggregate_periods(_series_bars(requests, bars), PERIODS, aggregates, keys=_EACH_SERIES))
+
+
+def request_measure_matrices(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The correlations between the measures of each request's bars."""
+    return _handed_out(requests, requested_measure_matrices(requests, bars))
+
+
+def request_chart_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request's changes, returns, high-low ranges and volumes. The changes know of no bar before the range."""
+    series = _requested_bars(requests, high_low_range(daily_return(bars)))
+    changes = month_to_date_change(daily_change(series, ["request_id", SALT]), ["request_id", SALT])
+    return changes.select(
+        "request_id", "bar_date", "close_price", "volume", "daily_change", "month_change", "return_pct", "price_range"
+    )
 
 
 def request_candles(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -115,15 +178,15 @@ def request_moving_average(requests: DataFrame, bars: DataFrame) -> DataFrame:
     A row frame must have a fixed size, but each request has its own. Stretching the bar numbers so
     that ``window_size`` bars always span the same distance lets one range frame serve all sizes.
     """
-    closes = bars.select("symbol", "bar_date", "close_price", F.row_number().over(by_date()).alias("bar_no"))
-    series = _requested_bars(_passing(requests, "bad_window"), closes, "window_size")
+    asked = _passing(requests, "bad_window").select("request_id", *_SERIES, "window_size")
+    closes = within_ranges(bars, asked).withColumn("bar_no", F.row_number().over(by_date()))
     frame = (
         Window.partitionBy(*_EACH_REQUEST)
         .orderBy(F.expr(f"bar_no * {MAX_WINDOW}L DIV window_size"))
         .rangeBetween(-MAX_WINDOW, Window.currentRow)
     )
     average = F.avg("close_price").over(frame).alias("moving_avg")
-    return series.select("request_id", "bar_date", "close_price", average)
+    return _join_in_range(asked, closes).select("request_id", "bar_date", "close_price", average)
 
 
 def request_period_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -141,11 +204,12 @@ def request_period_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
 def request_best_entries(requests: DataFrame, watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     """The entry of each request's watchlist with the highest mean period return, where any has one.
 
-    Each distinct combination of symbol, range, period and minimum volume is scored once.
+    Each distinct combination of list and settings is decided once, and each of symbol and settings scored once.
     """
-    question = ["symbol", *_RANGE, "min_volume", "by_year"]
-    asked = _passing(requests, "bad_period").selectExpr("request_id", "watchlist_id", *_RANGE, "min_volume", _BY_YEAR)
-    entries = materialize(salted_join(asked, watchlists, ["watchlist_id"]), "entries")
+    settings = [*RANGE, "min_volume", "by_year"]
+    contest, question = ["watchlist_id", *settings], ["symbol", *settings]
+    asked = _passing(requests, "bad_period").selectExpr("request_id", "watchlist_id", *RANGE, "min_volume", _BY_YEAR)
+    entries = materialize(salted_join(asked.select(contest).distinct(), watchlists, ["watchlist_id"]), "entries")
     scores = (
         _with_bars(entries.select(question).distinct(), _with_period_starts(bars))
         .where("volume >= min_volume")
@@ -154,15 +218,17 @@ def request_best_entries(requests: DataFrame, watchlists: DataFrame, bars: DataF
         .groupBy(*question, SALT)
         .agg(F.avg("return_pct").alias("best_return"))
     )
-    best = highest_score(entries.join(scores, question), ["request_id"], "best_return", ["ordinal"])
-    return best.selectExpr("request_id", "display_name AS best_name", "symbol AS best_symbol", "best_return")
+    best = highest_score(salted_join(entries, scores.drop(SALT), question), contest, "best_return", ["ordinal"])
+    named = best.selectExpr(*contest, "display_name AS best_name", "symbol AS best_symbol", "best_return")
+    return salted_join(asked, named, contest).drop(*contest)
 
 
 def request_pair_correlations(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Shared dates and close correlation of each request's pair in its range, unless the two are one symbol."""
-    question = [*PAIR, *_RANGE]
-    aligned = align_pairs(bars, requested_pairs(requests, *_RANGE)).where(_IN_RANGE)
-    found = correlate_aligned(aligned, question, "shared_dates")
+    question = [*PAIR, *RANGE]
+    pairs = materialize(requested_pairs(requests, *RANGE), "pairs")
+    needed = within_ranges(bars, pairs.withColumn("symbol", F.explode(F.array(*PAIR))))
+    found = correlate_aligned(align_pairs(needed, pairs).where(_IN_RANGE), question, "shared_dates")
     return salted_join(_with_pairs(requests).select("request_id", *question), found, question, "left").selectExpr(
         "request_id", "coalesce(shared_dates, 0) AS shared_dates", "correlation AS pair_corr"
     )
@@ -179,52 +245,53 @@ def request_comparisons(requests: DataFrame, watchlists: DataFrame, bars: DataFr
 
 def requested_measure_matrices(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The correlations between the measures, once per distinct symbol and range of the requests."""
-    question = ["symbol", *_RANGE]
-    return column_corr(_with_bars(requests.select(question).distinct(), bars), [*question, SALT]).drop(SALT)
+    return column_corr(_series_bars(requests, bars), _EACH_SERIES).drop(SALT)
 
 
 def requested_close_matrices(requests: DataFrame, watchlists: DataFrame, bars: DataFrame) -> DataFrame:
-    """The close correlation matrix, once per distinct watchlist and range of the requests.
+    """The labelled close correlation matrix, once per distinct watchlist and range of the requests."""
+    return close_matrices_in_ranges(requests.select("watchlist_id", *RANGE).distinct(), watchlists, bars)
 
-    Series are aligned by their bars' positions within the range.
-    """
-    question = ["watchlist_id", *_RANGE]
-    lists = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], BLOCK_SIZE)
-    members = materialize(salted_join(requests.select(question).distinct(), lists, ["watchlist_id"]), "members")
-    # With the number of bars up to each calendar day at hand, cutting out a range takes two lookups.
-    days_until_next = "coalesce(get(history, index + 1).day - bar.day, 1)"
-    histories = close_histories(bars).selectExpr(
-        "symbol",
-        "history.close_price AS values",
-        "history[0].day AS day_one",
-        f"flatten(transform(history, (bar, index) -> array_repeat(index + 1, {days_until_next}))) AS bars_by_day",
-    )
-    skipped, reached = (
-        f"coalesce(get(bars_by_day, least(unix_date({bound}) - day_one, size(bars_by_day)) - 1), 0)" for bound in _RANGE
-    )
-    in_range = salted_join(members, histories, ["symbol"], "left").selectExpr(
-        *members.columns, f"slice(values, {skipped} + 1, greatest({reached} - {skipped}, 0)) AS values"
-    )
-    return map_tiles(in_range, question, tile_results.matrix, tile_results.MATRIX_SCHEMA)
+
+def request_close_matrices(requests: DataFrame, watchlists: DataFrame, bars: DataFrame) -> DataFrame:
+    """The labelled close correlation matrix of each request's watchlist in its range."""
+    asked = requests.select("request_id", "watchlist_id", *RANGE)
+    return close_matrices_in_ranges(asked, watchlists, bars).drop("watchlist_id", *RANGE)
 
 
 def _passing(requests: DataFrame, check: str) -> DataFrame:
     return requests.where(f"NOT ({SETTING_CHECKS[check]})")
 
 
+def _named_symbols(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("symbol", F.explode(F.array("symbol", "pair_symbol_a", "pair_symbol_b")))
+
+
 def _with_pairs(requests: DataFrame) -> DataFrame:
     named = requests.withColumnsRenamed({"pair_symbol_a": "symbol_a", "pair_symbol_b": "symbol_b"})
     return named.where("symbol_a <> symbol_b")
 
 
 def _requested_bars(requests: DataFrame, bars: DataFrame, *settings: str) -> DataFrame:
-    return _with_bars(requests.selectExpr("request_id", "symbol", *_RANGE, *settings), bars)
+    return _with_bars(requests.selectExpr("request_id", *_SERIES, *settings), bars)
+
+
+def _series_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    return _join_in_range(requests.select(*_SERIES).distinct(), within_ranges(bars, requests))
+
+
+def _handed_out(requests: DataFrame, per_series: DataFrame) -> DataFrame:
+    """Give each request the rows of its series."""
+    return salted_join(requests.select("request_id", *_SERIES), per_series.drop(SALT), _SERIES).drop(*_SERIES)
 
 
 def _with_bars(asked: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each row of ``asked`` with its symbol's bars in its range. Bars older than every range are not read."""
-    wanted = bars.where(F.col("bar_date") >= asked.agg(F.min("start_date")).scalar())
-    return salted_join(asked, wanted, ["symbol"], keep_salt=True).where(_IN_RANGE)
+    """Each row of ``asked`` with its symbol's bars in its range."""
+    return _join_in_range(asked, within_ranges(bars, asked))
+
+
+def _join_in_range(asked: DataFrame, bars: DataFrame) -> DataFrame:
+    return salted_join(asked, bars, ["symbol"], keep_salt=True).where(_IN_RANGE)
 
 
 def _with_period_starts(bars: DataFrame) -> DataFrame:

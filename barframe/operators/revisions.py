@@ -20,6 +20,11 @@ def changed_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def on_dates_of(stored: DataFrame, lines: DataFrame, date_column: str) -> DataFrame:
+    """The stored rows of the dates that occur in ``lines``. The calendar bounds these, so they are broadcast."""
+    return stored.join(F.broadcast(lines.select(date_column).distinct()), date_column, "left_semi")
+
+
 def revision_history(downloads: DataFrame) -> DataFrame:
     """Every version of every downloaded bar, with the time from which and until which it was current.
 

@@ -1,6 +1,6 @@
 """Choosing bars by date, volume, symbol or position."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,10 +28,23 @@ def volume_filter(bars: DataFrame, min_volume: float = 0) -> DataFrame:
 def with_symbols(bars: DataFrame, symbols: DataFrame | Iterable[str]) -> DataFrame:
     """The bars of some symbols, given by name or as a table of any size with a ``symbol`` column."""
     if isinstance(symbols, DataFrame):
-        return bars.join(symbols.select("symbol"), "symbol", "left_semi")
+        return bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     return bars.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
 
 
+def within_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bars of the symbols in ``ranges``, from each one's earliest ``start_date`` up to its latest ``end_date``.
+
+    The overall bounds reach the scan. Where the symbols are few, the other bars are dropped before any shuffle.
+    """
+    bounds = F.min("start_date").alias("first_day"), F.max("end_date").alias("end_day")
+    first_day, end_day = (ranges.agg(bound).scalar() for bound in bounds)
+    envelopes = ranges.groupBy(F.col("symbol").alias("wanted")).agg(*bounds)
+    is_wanted = F.expr("symbol = wanted AND bar_date >= first_day AND bar_date < end_day")
+    scanned = bars.where((F.col("bar_date") >= first_day) & (F.col("bar_date") < end_day))
+    return scanned.join(envelopes, is_wanted, "left_semi")
+
+
 def select_series(bars: DataFrame, *columns: str) -> DataFrame:
     """Just what a chart needs: symbol, date and the given columns."""
     return bars.select(*BAR_KEY, *columns)
@@ -47,11 +60,13 @@ def last_rows(bars: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return top_per_key(bars, ["symbol"], [F.desc("bar_date")], count, "row_no")
 
 
-def first_last_rows(bars: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """A preview of both ends of each series. A bar of a short series may be on both sides."""
-    first = first_rows(bars, count).withColumn("side", F.lit("first"))
-    last = last_rows(bars, count).withColumn("side", F.lit("last"))
-    return first.unionByName(last).select("symbol", "side", "row_no", "bar_date", *MEASURES)
+def first_last_rows(bars: DataFrame, count: int = PREVIEW_ROWS, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """A preview of both ends of the series of each value of ``keys``. A bar of a short one may be on both sides."""
+    first, last = (
+        top_per_key(bars, keys, [order], count, "row_no").withColumn("side", F.lit(side))
+        for side, order in (("first", F.asc("bar_date")), ("last", F.desc("bar_date")))
+    )
+    return first.unionByName(last).select(*keys, "side", "row_no", "bar_date", *MEASURES)
 
 
 def row_cap(bars: DataFrame, max_rows: int = 2000) -> DataFrame:

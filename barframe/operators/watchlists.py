@@ -1,10 +1,12 @@
 """Comparisons between the symbols of each watchlist.
 
 A watchlist is a user's own ordered list of names and symbols. Symbols match exactly, may be
-listed twice and need not have bars.
+listed twice and need not have bars. Many users keep the same symbols, so correlations are computed once
+for each distinct set of them, and then handed to all lists with that set.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,21 +14,31 @@ from pyspark.sql import functions as F
 from barframe.functions.windows import by_date, entire
 from barframe.kernels import tile_results
 from barframe.operators.peers import MIN_SHARED_DATES, packed_returns
+from barframe.operators.selection import with_symbols, within_ranges
 from barframe.plans.chunks import ALL_PLACES, to_chunks, with_all_places
 from barframe.plans.graphs import best_spanning_forest
 from barframe.plans.partitions import spread
-from barframe.plans.salting import salted_join
-from barframe.plans.tiles import map_tiles, packed, with_group_blocks
+from barframe.plans.salting import lookup_join, salted_join
+from barframe.plans.tiles import map_tiles, packed, with_blocks
 from barframe.plans.top import highest_score
 from barframe.settings import require_choice
 from barframe.sinks.scratch import materialize
 
 ALIGNMENTS = ("position", "date")
 
+RANGE = ("start_date", "end_date")
+
 # The number of symbols of one list that a task compares with as many others.
 BLOCK_SIZE = 512
 
 
+class _MemberSets(NamedTuple):
+    """The ``set_id`` of each list, and the symbols of each set, dealt into blocks."""
+
+    lists: DataFrame
+    members: DataFrame
+
+
 def resolve_symbols(watchlists: DataFrame, catalog: DataFrame, bars: DataFrame) -> DataFrame:
     """Each entry with its name in the catalog, its number of bars and its latest bar's date and close."""
     stored = bars.groupBy("symbol").agg(
@@ -59,7 +71,8 @@ def align_closes(bars: DataFrame, watchlists: DataFrame, align: str = "position"
     """
     require_choice("align", align, ALIGNMENTS)
     by_position = align == "position"
-    slots = bars.withColumn("slot", F.row_number().over(by_date()) if by_position else F.unix_date("bar_date"))
+    slot = F.row_number().over(by_date()) if by_position else F.unix_date("bar_date")
+    slots = with_symbols(bars, watchlists).withColumn("slot", slot)
     # A list fits one task here, since each row of the result must hold all of it.
     in_list = Window.partitionBy("watchlist_id").orderBy("ordinal")
     layout = {"entry_no": F.row_number().over(in_list), "n_entries": F.count("*").over(entire(in_list)).cast("int")}
@@ -81,14 +94,48 @@ def symbol_corr(
     right choice wherever the symbols' calendars differ.
     """
     require_choice("align", align, ALIGNMENTS)
+    listed = with_symbols(bars, watchlists)
     if align == "position":
-        series = close_histories(bars).selectExpr("symbol", "history.close_price AS values")
+        series = close_histories(listed).selectExpr("symbol", "history.close_price AS values")
     else:
-        closes = bars.where("close_price IS NOT NULL")
+        closes = listed.where("close_price IS NOT NULL")
         series = closes.groupBy("symbol").agg(*packed(F.unix_date("bar_date"), "close_price"))
-    members = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], block_size)
-    loaded = salted_join(members, series, ["symbol"], "left")
-    return map_tiles(loaded, ["watchlist_id"], tile_results.matrix, tile_results.MATRIX_SCHEMA)
+    sets = _member_sets(watchlists, block_size)
+    loaded = salted_join(sets.members, series, ["symbol"], "left")
+    return _for_each_list(sets, map_tiles(loaded, ["set_id"], tile_results.matrix, tile_results.MATRIX_SCHEMA))
+
+
+def close_matrices_in_ranges(asked: DataFrame, watchlists: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each row of ``asked``, the close correlation matrix of its ``watchlist_id`` in its :data:`RANGE`.
+
+    Series are aligned by their bars' positions within the range. Both symbols of a cell carry the ``ordinal``
+    and the ``name`` of their first entry, by which the matrix is laid out and labelled.
+    """
+    question = ["set_id", *RANGE]
+    sets = _member_sets(watchlists.join(asked.select("watchlist_id").distinct(), "watchlist_id", "left_semi"))
+    with_sets = materialize(lookup_join(asked, sets.lists.drop("n_symbols"), ["watchlist_id"]), "asked-sets")
+    members = materialize(salted_join(with_sets.select(question).distinct(), sets.members, ["set_id"]), "members")
+    # With the number of bars up to each calendar day at hand, cutting out a range takes two lookups.
+    days_until_next = "coalesce(get(history, index + 1).day - bar.day, 1)"
+    histories = close_histories(within_ranges(bars, members)).selectExpr(
+        "symbol",
+        "history.close_price AS values",
+        "history[0].day AS day_one",
+        f"flatten(transform(history, (bar, index) -> array_repeat(index + 1, {days_until_next}))) AS bars_by_day",
+    )
+    skipped, reached = (
+        f"coalesce(get(bars_by_day, least(unix_date({bound}) - day_one, size(bars_by_day)) - 1), 0)" for bound in RANGE
+    )
+    in_range = salted_join(members, histories, ["symbol"], "left").selectExpr(
+        *members.columns, f"slice(values, {skipped} + 1, greatest({reached} - {skipped}, 0)) AS values"
+    )
+    matrices = map_tiles(in_range, question, tile_results.matrix, tile_results.MATRIX_SCHEMA)
+    cells = salted_join(with_sets, matrices, question)
+    labels = watchlists.groupBy("watchlist_id", "symbol").agg(F.min("ordinal"), F.min_by("display_name", "ordinal"))
+    sides = [[f"{name}_{side}" for name in ("symbol", "ordinal", "name")] for side in "ab"]
+    for side in sides:
+        cells = cells.join(labels.toDF("watchlist_id", *side), ["watchlist_id", side[0]])
+    return cells.select(*asked.columns, *sides[0], *sides[1], "n_pairs", "correlation")
 
 
 def close_histories(bars: DataFrame) -> DataFrame:
@@ -105,18 +152,18 @@ def diversification(
     A pair counts if it shares ``min_dates`` dates with returns and neither side is constant there.
     """
     kernel = partial(tile_results.pair_summary, min_shared=min_dates)
-    members = _with_returns(bars, watchlists, block_size)
+    sets = _member_sets(watchlists, block_size)
+    members = salted_join(sets.members, packed_returns(with_symbols(bars, watchlists)), ["symbol"])
     summaries = (
-        map_tiles(members, ["watchlist_id"], kernel, tile_results.SUMMARY_SCHEMA)
-        .groupBy("watchlist_id")
+        map_tiles(members, ["set_id"], kernel, tile_results.SUMMARY_SCHEMA)
+        .groupBy("set_id")
         .agg(
             F.expr("sum(n_pairs) AS n_pairs"),
             F.expr("sum(total) AS total"),
             F.expr("min(struct(strength, symbol_a, symbol_b, correlation)) AS weakest"),
         )
     )
-    sizes = distinct_members(watchlists).groupBy("watchlist_id").agg(F.count("*").alias("n_symbols"))
-    return sizes.join(summaries, "watchlist_id", "left").selectExpr(
+    return salted_join(sets.lists, summaries, ["set_id"], "left").selectExpr(
         "watchlist_id",
         "n_symbols",
         "coalesce(n_pairs, 0) AS n_pairs",
@@ -136,13 +183,15 @@ def spanning_tree(
     of a longer list are merged by joins, so that no task ever holds that list.
     """
     kernel = partial(tile_results.strongest_forest, min_shared=min_dates)
-    members = _with_returns(bars, watchlists, block_size)
-    edges = materialize(map_tiles(members, ["watchlist_id", "_blocks"], kernel, tile_results.FOREST_SCHEMA), "edges")
+    sets = _member_sets(watchlists, block_size)
+    members = salted_join(sets.members, packed_returns(with_symbols(bars, watchlists)), ["symbol"])
+    edges = materialize(map_tiles(members, ["set_id", "_blocks"], kernel, tile_results.FOREST_SCHEMA), "edges")
     unsettled = edges.where("_blocks > 1").selectExpr(
-        "*", "struct(watchlist_id, symbol_a AS symbol) AS a", "struct(watchlist_id, symbol_b AS symbol) AS b"
+        "*", "struct(set_id, symbol_a AS symbol) AS a", "struct(set_id, symbol_b AS symbol) AS b"
     )
     merged = best_spanning_forest(unsettled, [F.desc("strength"), "symbol_a", "symbol_b"])
-    return edges.where("_blocks = 1").unionByName(merged).select("watchlist_id", "symbol_a", "symbol_b", "correlation")
+    forests = edges.where("_blocks = 1").unionByName(merged)
+    return _for_each_list(sets, forests.select("set_id", "symbol_a", "symbol_b", "correlation"))
 
 
 def distinct_members(watchlists: DataFrame) -> DataFrame:
@@ -150,9 +199,19 @@ def distinct_members(watchlists: DataFrame) -> DataFrame:
     return watchlists.select("watchlist_id", "symbol").distinct()
 
 
-def _with_returns(bars: DataFrame, watchlists: DataFrame, block_size: int) -> DataFrame:
-    members = with_group_blocks(distinct_members(watchlists), ["watchlist_id"], block_size)
-    return salted_join(members, packed_returns(bars), ["symbol"])
+def _member_sets(watchlists: DataFrame, block_size: int = BLOCK_SIZE) -> _MemberSets:
+    """A set is known by 128 bits that combine the hashes of its symbols in any order, so no list is gathered."""
+    members = distinct_members(watchlists)
+    lists = members.groupBy("watchlist_id").agg(
+        F.expr("concat_ws('-', hex(bit_xor(xxhash64(0, symbol))), hex(bit_xor(xxhash64(1, symbol)))) AS set_id"),
+        F.count("*").alias("n_symbols"),
+    )
+    of_sets = members.join(lists, "watchlist_id").drop("watchlist_id").distinct()
+    return _MemberSets(lists, with_blocks(of_sets, F.expr(f"ceil(n_symbols / {block_size})")).drop("n_symbols"))
+
+
+def _for_each_list(sets: _MemberSets, per_set: DataFrame) -> DataFrame:
+    return salted_join(sets.lists.drop("n_symbols"), per_set, ["set_id"]).drop("set_id")
 
 
 def _side_by_side(chunks: DataFrame) -> DataFrame:

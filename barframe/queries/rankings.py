@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.operators import ranking
+from barframe.operators import backtest, ranking
 from barframe.queries import sql_parts as sql
 from barframe.sources.tables import read_bars, read_tables
 
@@ -102,3 +102,41 @@ SELECT strftime(r.month, '%Y-%m') AS month_key, r.rank_no, r.symbol, r.display_n
 FROM ranked r LEFT JOIN ranked earlier ON earlier.symbol = r.symbol AND earlier.month = r.month - INTERVAL 1 MONTH
 WHERE r.rank_no <= 5
 """
+
+
+def backtest_best_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, what holding each watchlist's best symbol so far earned against holding all of it equally."""
+    return backtest.backtest_best_symbol(*read_tables(spark, data_dir, "daily_bars", "watchlists", "corporate_actions"))
+
+
+BACKTEST_BEST_SYMBOL_SQL = f"""
+WITH bars AS (
+    SELECT *, date_trunc('month', bar_date) AS month FROM daily_bars
+), scores AS (
+    SELECT symbol, month, {sql.RANGE_RETURN} AS score FROM bars WHERE volume >= 0 GROUP BY ALL
+), records AS (
+    SELECT symbol, s.month + INTERVAL 1 MONTH AS month, avg(score) OVER (PARTITION BY symbol ORDER BY s.month) AS record
+    FROM scores s WHERE score IS NOT NULL
+), holdings AS (
+    SELECT symbol, month, min(bar_date) AS bought, max(bar_date) AS sold,
+        last(close_price ORDER BY bar_date) / first(open_price ORDER BY bar_date) AS price_factor
+    FROM bars WHERE open_price > 0 AND close_price > 0 GROUP BY ALL
+), factors AS (
+    SELECT h.symbol, month, price_factor * coalesce(product(amount), 1) AS factor
+    FROM holdings h LEFT JOIN (SELECT DISTINCT * FROM corporate_actions WHERE action_kind = 'split' AND amount > 0) a
+        ON a.symbol = h.symbol AND ex_date > bought AND ex_date <= sold
+    GROUP BY h.symbol, month, price_factor
+), candidates AS (
+    SELECT watchlist_id, month, symbol, ordinal, coalesce(factor, 1) AS earned,
+        record >= max(record) OVER (PARTITION BY watchlist_id, month) - 1e-9 AS is_best
+    FROM (SELECT watchlist_id, symbol, min(ordinal) AS ordinal FROM watchlists GROUP BY ALL)
+    JOIN records USING (symbol) LEFT JOIN factors USING (symbol, month)
+    WHERE month <= (SELECT max(month) FROM bars)
+), months AS (
+    SELECT watchlist_id, strftime(month, '%Y-%m') AS month_key, first(symbol ORDER BY is_best DESC, ordinal) AS symbol,
+        first(earned ORDER BY is_best DESC, ordinal) AS pick_factor, avg(earned) AS list_factor
+    FROM candidates GROUP BY watchlist_id, month
+)
+SELECT *, product(pick_factor) OVER so_far AS pick_growth, product(list_factor) OVER so_far AS list_growth
+FROM months WINDOW so_far AS (PARTITION BY watchlist_id ORDER BY month_key)
+"""

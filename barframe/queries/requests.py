@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.jobs.requests import screen_requests, set_aside
+from barframe.functions.prices import mean_prices
+from barframe.jobs import maintenance
+from barframe.jobs import requests as jobs
 from barframe.operators import requests
 from barframe.operators.intraday import live_quotes
 from barframe.queries import sql_parts as sql
+from barframe.schemas import MEASURES
 from barframe.sinks.scratch import scratch_path
 from barframe.sources.tables import read_bars, read_table, read_tables
 
@@ -17,13 +20,13 @@ _REQUESTED_BARS = """(
 def _answerable(spark: SparkSession, data_dir: str, *checks: str) -> DataFrame:
     """The requests with a usable range that pass any further ``checks``. The others are written aside."""
     asked = read_table(spark, data_dir, "analysis_requests")
-    return set_aside(asked, scratch_path(spark, "requests"), "bad_range", *checks)
+    return jobs.set_aside(asked, scratch_path(spark, "requests"), "bad_range", *checks)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is accepted, and if not, why."""
     tables = read_tables(spark, data_dir, "analysis_requests", "watchlists")
-    return screen_requests(*tables, scratch_path(spark, "requests"))
+    return jobs.screen_requests(*tables, scratch_path(spark, "requests"))
 
 
 VALIDATE_REQUESTS_SQL = f"""
@@ -62,7 +65,11 @@ def request_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_statistics(_answerable(spark, data_dir), read_bars(spark, data_dir))
 
 
-REQUEST_STATISTICS_SQL = sql.description_of(_REQUESTED_BARS, "request_id")
+REQUEST_STATISTICS_SQL = f"""
+SELECT * REPLACE (coalesce(n_values, 0) AS n_values, coalesce(n_nulls, 0) AS n_nulls)
+FROM (SELECT request_id, unnest({list(MEASURES)}) AS measure FROM analysis_requests WHERE start_date < end_date)
+LEFT JOIN ({sql.description_of(_REQUESTED_BARS, "request_id")}) USING (request_id, measure)
+"""
 
 
 def request_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +85,20 @@ FROM (SELECT *, {sql.BAR_RETURN} AS return_pct FROM {_REQUESTED_BARS}) QUALIFY r
 """
 
 
+def request_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's price changes, returns, high-low ranges and volumes, at its own symbol and date range."""
+    return requests.request_chart_series(_answerable(spark, data_dir), read_bars(spark, data_dir))
+
+
+REQUEST_CHART_SERIES_SQL = f"""
+SELECT request_id, bar_date, close_price, volume,
+    close_price - lag(close_price) OVER (PARTITION BY request_id ORDER BY bar_date) AS daily_change,
+    close_price - first_value(close_price) OVER (PARTITION BY request_id, {sql.MONTH} ORDER BY bar_date) AS month_change,
+    {sql.BAR_RETURN} AS return_pct, high_price - low_price AS price_range
+FROM {_REQUESTED_BARS}
+"""
+
+
 def request_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's candlestick series, at its own symbol, date range and timeframe."""
     return requests.request_candles(_answerable(spark, data_dir, "bad_timeframe"), read_bars(spark, data_dir))
@@ -115,6 +136,70 @@ FROM {_REQUESTED_BARS} WHERE {sql.KNOWN_PERIOD} GROUP BY request_id, period_key
 """
 
 
+def request_period_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's weekly, monthly and yearly mean open and mean close, at its own symbol and date range."""
+    return requests.request_periods(_answerable(spark, data_dir), read_bars(spark, data_dir), mean_prices())
+
+
+REQUEST_PERIOD_AVERAGES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT request_id, '{kind}' AS period_kind, {key} AS period_key,
+        avg(open_price) AS avg_open, avg(close_price) AS avg_close
+    FROM {_REQUESTED_BARS} GROUP BY request_id, period_key
+    """
+    for kind, key in (("weekly", sql.MONTH), ("monthly", sql.MONTH), ("yearly", sql.YEAR))
+)
+
+
+def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One restartable run that checks every request and writes its whole page, summarised per accepted request."""
+    tables = read_tables(spark, data_dir, "analysis_requests", "watchlists", "daily_bars")
+    return jobs.answer_requests(*tables, scratch_path(spark, "pages"))
+
+
+ANSWER_REQUESTS_SQL = f"""
+SELECT request_id, n_bars, coalesce(n, 0) AS n_candles, top_return_pct, last_month_change, last_moving_avg,
+    top_period_return
+FROM (SELECT request_id FROM ({VALIDATE_REQUESTS_SQL}) WHERE accepted)
+JOIN ({REQUEST_OVERVIEW_SQL}) USING (request_id)
+LEFT JOIN (SELECT request_id, count(*) AS n FROM ({REQUEST_CANDLES_SQL}) GROUP BY ALL) USING (request_id)
+LEFT JOIN (
+    SELECT request_id, max(return_pct) AS top_return_pct, last(month_change ORDER BY bar_date) AS last_month_change
+    FROM ({REQUEST_CHART_SERIES_SQL}) GROUP BY ALL
+) USING (request_id)
+LEFT JOIN (
+    SELECT request_id, last(moving_avg ORDER BY bar_date) AS last_moving_avg
+    FROM ({REQUEST_MOVING_AVERAGE_SQL}) GROUP BY ALL
+) USING (request_id)
+LEFT JOIN (
+    SELECT request_id, max(return_pct) AS top_period_return FROM ({REQUEST_PERIOD_RETURNS_SQL}) GROUP BY ALL
+) USING (request_id)
+"""
+
+
+def find_stale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose pages new downloads have put out of date, so that only those need making again."""
+    tables = read_tables(spark, data_dir, "daily_bars", "download_rows", "analysis_requests", "watchlists")
+    return maintenance.find_stale_requests(*tables, scratch_path(spark, "stale-requests"))
+
+
+FIND_STALE_REQUESTS_SQL = f"""
+WITH changed AS (
+    SELECT symbol, bar_date, {sql.MEASURE_LIST} FROM {sql.DOWNLOADED_BARS}
+    EXCEPT SELECT symbol, bar_date, {sql.MEASURE_LIST} FROM daily_bars
+), reads AS (
+    SELECT request_id, unnest([symbol, pair_symbol_a, pair_symbol_b]) AS symbol_read FROM analysis_requests
+    UNION SELECT request_id, w.symbol FROM analysis_requests JOIN watchlists w USING (watchlist_id)
+)
+SELECT request_id, count(*) AS n_changed, count(DISTINCT symbol_read) AS n_symbols,
+    count(*) FILTER (symbol_read = r.symbol) AS n_selected,
+    min(bar_date) AS first_changed, max(bar_date) AS last_changed
+FROM analysis_requests r JOIN reads USING (request_id)
+JOIN changed c ON c.symbol = symbol_read AND bar_date >= start_date AND bar_date < end_date
+GROUP BY request_id
+"""
+
+
 def request_live_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the newest intraday close of its symbol that had arrived when it was made."""
     return live_quotes(*read_tables(spark, data_dir, "analysis_requests", "intraday_bars"))

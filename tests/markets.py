@@ -75,6 +75,21 @@ def closes(symbol: str, values: Iterable[float | None], start: date = date(2024,
     return [(symbol, start + timedelta(step * index), 10, 12, 8, close, 100) for index, close in enumerate(values)]
 
 
+def request(request_id: int, symbol: str = "AAA", **settings: object) -> tuple:
+    """An analysis request with the default settings, but for the given ones."""
+    defaults = {
+        "start_date": "2020-01-01",
+        "end_date": "2023-12-31",
+        "min_volume": 0,
+        "timeframe": "daily",
+        "return_period": "weekly",
+        "window_size": 20,
+        "pair_symbol_a": "AAA",
+        "pair_symbol_b": "BBB",
+    }
+    return request_id, *({"requested_at": "2024-03-18", "watchlist_id": 1, "symbol": symbol} | defaults | settings).values()
+
+
 def weekdays(count: int, start: str = "2023-01-02") -> list[date]:
     return list(pd.bdate_range(start, periods=count).date)
 

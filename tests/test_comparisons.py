@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 from barframe.kernels import pairwise
 from barframe.kernels.packed import PackedSeries
 from barframe.kernels.simplex import minimize_variance
-from barframe.operators import peers, portfolio, ranking, similarity, watchlists
+from barframe.operators import peers, portfolio, similarity, watchlists
 from barframe.queries import correlations, rankings
+from barframe.settings import PERIODS
 from barframe.sources.tables import read_bars, read_tables
 from tests.brute_force import correlated_pairs, kruskal
 from tests.comparison import assert_same_rows, run_sql
-from tests.markets import bars_with_returns, frame, read_pandas, return_matrix, weekdays
+from tests.markets import bars_with_returns, closes, frame, read_pandas, request, return_matrix, weekdays, write_market
+from tests.metrics import work_done
 
 SERIES = st.dictionaries(st.integers(-3, 8), st.sampled_from([0.0, 0.1, 0.3, -2.0, 1e6, 1e6 + 0.01]))
 
@@ -52,10 +54,38 @@ def test_small_blocks_change_no_result(spark, awkward):
         assert_same_rows(result, run_sql(statement, awkward))
 
 
-def test_small_pages_of_minimum_volumes_change_no_winner(spark, awkward):
-    tables = read_tables(spark, awkward, "daily_bars", "symbol_catalog", "analysis_requests")
-    winners = ranking.best_symbol_per_setting(*tables, minimums_per_pass=2)
-    assert_same_rows(winners, run_sql(rankings.BEST_SYMBOL_SQL, awkward))
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_thousand_minimum_volumes_take_one_scan_of_the_bars(spark, configure, tmp_path, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rng = np.random.default_rng(0)
+    bars = [
+        (symbol, day, rng.uniform(8, 12), 13, 7, rng.uniform(8, 12), rng.integers(2000) / 2)
+        for symbol in ("A", "B", "C")
+        for day in weekdays(300)
+    ]
+    # This symbol beats A by less than the tolerance, and so loses to it.
+    bars += [("NEARLY", day, *prices, close + 2e-11, volume) for _, day, *prices, close, volume in bars[:300]]
+    catalog = [(symbol, symbol, place, None, None) for place, symbol in enumerate(["A", "B", "C", "NEARLY"])]
+    asked = [request(volume, min_volume=volume, return_period=PERIODS[volume % 3]) for volume in range(1001)]
+    market = write_market(tmp_path, {"daily_bars": bars, "symbol_catalog": catalog, "analysis_requests": asked})
+    with work_done(spark) as work:
+        winners = rankings.best_symbol(spark, market)
+    assert not work and winners._jdf.queryExecution().executedPlan().toString().count("struct<symbol:string,bar_date") == 1
+    assert_same_rows(winners, run_sql(rankings.BEST_SYMBOL_SQL, market))
+    assert {row.symbol for row in winners.collect()} == {"A", "B", "C", None}
+
+
+def test_equal_lists_share_one_copy_of_their_histories(spark, tmp_path):
+    rng, symbols = np.random.default_rng(0), ["A", "B", "C", "D"]
+    bars = [bar for symbol in [*symbols, "UNLISTED"] for bar in closes(symbol, rng.uniform(8, 12, 2000))]
+    lists = [(number, place, "Name", symbols[(number + place) % 4]) for number in range(10_000) for place in range(4)]
+    market = write_market(tmp_path, {"daily_bars": bars, "watchlists": lists})
+    for operator, n_rows in ((watchlists.symbol_corr, 16), (watchlists.diversification, 1), (watchlists.spanning_tree, 3)):
+        with work_done(spark) as work:
+            result = operator(*bars_and_lists(spark, market)).toPandas()
+        assert len(result) == 10_000 * len(result.drop(columns="watchlist_id").drop_duplicates()) == 10_000 * n_rows
+        # A copy of the histories for every list would be 640 MB.
+        assert work["bytes_shuffled"] < 3_000_000
 
 
 @pytest.mark.parametrize("block_size", [watchlists.BLOCK_SIZE, 5])
@@ -86,9 +116,9 @@ def assert_nearly_all_strong_pairs(found, returns):
         assert row[2:] == pytest.approx(expected[row[:2]])
 
 
-@pytest.mark.parametrize("bucket_size", [256, 16])
-def test_approximate_pairs_in_a_realistic_market(spark, large_sample, bucket_size):
-    found = similarity.approx_correlated_pairs(read_bars(spark, large_sample), bucket_size=bucket_size)
+@pytest.mark.parametrize("band_bits", [None, 10])
+def test_approximate_pairs_in_a_realistic_market(spark, large_sample, band_bits):
+    found = similarity.approx_correlated_pairs(read_bars(spark, large_sample), band_bits=band_bits)
     assert_nearly_all_strong_pairs(found, return_matrix(read_pandas(large_sample)))
 
 
@@ -97,26 +127,46 @@ def test_approximate_pairs_in_an_awkward_market(spark, awkward):
     assert_nearly_all_strong_pairs(found, return_matrix(read_pandas(awkward)))
 
 
-@pytest.mark.parametrize("kind", ["brief overlap", "other weekend", "every day", "weekly"])
-def test_approximate_pairs_whose_histories_differ(spark, kind):
-    rng, days = np.random.default_rng(0), pd.date_range("2022-01-03", periods=500)
-    returns = {}
+def differing_histories(kind, number, rng):
+    """Two made-up series with a correlation near 0.82, on dates that differ in the given way."""
+    days = pd.date_range("2016-01-04", periods={"holes": 190, "two weekdays": 1000, "monthly": 2100}.get(kind, 500))
+    shared, weekday = rng.normal(size=len(days)), days.weekday
+    first, second = (pd.Series(shared + 0.47 * rng.normal(size=len(days)), days) for _ in range(2))
+    first, other_weekend = first[weekday < 5], second[~weekday.isin([4, 5])]
+    return {
+        "brief overlap": (first[: 160 + number], second[weekday < 5][100 + number :]),
+        "other weekend": (first, other_weekend),
+        "holes": (first.sample(frac=0.8, random_state=rng), other_weekend.sample(frac=0.8, random_state=rng)),
+        "two weekdays": (first, second[weekday >= 3]),
+        "every day": (first, second),
+        "weekly": (first, second[weekday == number % 5]),
+        "irregular": (first, second[weekday < 5].sample(65, random_state=rng)),
+        "monthly": (first, second[weekday < 5][::22]),
+    }[kind]
+
+
+@pytest.mark.parametrize("band_bits", [None, 10])
+@pytest.mark.parametrize(
+    "kind", ["brief overlap", "other weekend", "holes", "two weekdays", "every day", "weekly", "irregular", "monthly"]
+)
+def test_approximate_pairs_whose_histories_differ(spark, kind, band_bits):
+    rng, returns = np.random.default_rng(0), {}
     for number in range(60):
-        shared = rng.normal(size=len(days))
-        first, second = (pd.Series(shared + 0.47 * rng.normal(size=len(days)), days) for _ in range(2))
-        first = first[days.weekday < 5]
-        returns[f"A{number}"], returns[f"B{number}"] = {
-            "brief overlap": (first[: 160 + number], second[days.weekday < 5][100 + number :]),
-            "other weekend": (first, second[~days.weekday.isin([4, 5])]),
-            "every day": (first, second),
-            "weekly": (first, second[days.weekday == number % 5]),
-        }[kind]
+        returns[f"A{number}"], returns[f"B{number}"] = differing_histories(kind, number, rng)
     returns = pd.DataFrame(returns).rename(index=pd.Timestamp.date)
     bars = frame(spark, "daily_bars", bars_with_returns(returns))
-    assert_nearly_all_strong_pairs(similarity.approx_correlated_pairs(bars, bucket_size=16), returns)
+    assert_nearly_all_strong_pairs(similarity.approx_correlated_pairs(bars, band_bits=band_bits), returns)
+
+
+def test_no_series_is_compared_with_a_large_share_of_the_market(spark, large_sample):
+    series = peers.packed_returns(read_bars(spark, large_sample)).where("size(values) >= 60")
+    pairs = similarity.candidate_pairs(series, peers.STRONG_CORRELATION, band_bits=10).toPandas()
+    n_series = series.count()
+    assert len(pairs) < 0.1 * n_series**2 / 2 and pairs.stack().value_counts().max() < 0.5 * n_series
 
 
-def test_approximate_pairs_of_a_crowd_and_its_fringe_come_once_each(spark):
+def test_approximate_pairs_of_a_crowd_and_its_fringe_come_once_each(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SIZE", 32)
     rng = np.random.default_rng(0)
     crowd, couple = rng.normal(size=(2, 150))
     returns = {f"CROWD{number}": crowd + number**3 / 2e6 * rng.normal(size=150) for number in range(120)}
@@ -124,7 +174,7 @@ def test_approximate_pairs_of_a_crowd_and_its_fringe_come_once_each(spark):
     returns |= {f"OTHER{number}": rng.normal(size=150) for number in range(100)}
     returns = pd.DataFrame(returns, weekdays(150))
     bars = frame(spark, "daily_bars", bars_with_returns(returns))
-    found = similarity.approx_correlated_pairs(bars, bucket_size=32, include_thin=False)
+    found = similarity.approx_correlated_pairs(bars)
     assert_nearly_all_strong_pairs(found, returns)
     assert found.where("symbol_a = 'COUPLE0'").count() == 1
 

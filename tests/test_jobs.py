@@ -9,12 +9,14 @@ from barframe.cli import main
 from barframe.jobs import ingest, maintenance, reports, requests
 from barframe.operators import correlation, indicators, periods, profiling, ranking, selection
 from barframe.queries import correlations, loading
-from barframe.queries.reports import FULL_ANALYSIS_RUN_SQL
+from barframe.queries import requests as pages
+from barframe.queries.reports import CORRELATION_REPORT_SQL, FULL_ANALYSIS_RUN_SQL
 from barframe.settings import AnalysisSettings
 from barframe.sinks.folder import Folder
 from barframe.sinks.keyed_table import KeyedTable
 from barframe.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.markets import write_market
 
 
 def stored(spark, folder, name):
@@ -77,6 +79,21 @@ def test_full_analysis_resumes_without_touching_finished_tables(spark, awkward,
     assert {name: sorted((tmp_path / name).iterdir()) for name in finished} == finished
 
 
+@pytest.mark.parametrize("closes", [["2"], ["1", "1"]], ids=["same length", "longer"])
+def test_a_job_refuses_an_input_that_was_replaced_under_its_name(spark, tmp_path, closes):
+    def land(texts):
+        lines = [(1, day, "A", "2024-03-01", f"2024-01-0{day}", *"111", text, "1") for day, text in enumerate(texts, 1)]
+        return write_market(tmp_path / "landed 100%", {"download_rows": lines})
+
+    def load(market):
+        return ingest.load_downloads(read_table(spark, market, "download_rows"), tmp_path / "output")
+
+    market = land(["1"])
+    assert load(market).inputFiles() == load(market).inputFiles()
+    with pytest.raises(ValueError, match="in use"):
+        load(land(closes))
+
+
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
@@ -124,14 +141,41 @@ def test_requests_are_written_apart(spark, awkward, tmp_path):
     assert_same_rows(accepted.union(refused).select(asked.columns), asked)
 
 
-def test_every_request_is_answered_or_refused(spark, awkward, tmp_path):
-    asked, bars = read_tables(spark, awkward, "analysis_requests", "daily_bars")
-    answered = requests.answer_requests(asked, bars, tmp_path).select("request_id")
+def test_every_request_gets_its_whole_page_or_is_refused_across_a_stop(spark, awkward, tmp_path, monkeypatch):
+    inputs = read_tables(spark, awkward, "analysis_requests", "watchlists", "daily_bars")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the machine is gone"):
+        stop_at(patch, "candles")
+        requests.answer_requests(*inputs, tmp_path)
+    finished = {name: sorted((tmp_path / name).iterdir()) for name in tables_in(tmp_path)}
+    summary = requests.answer_requests(*inputs, tmp_path)
+    assert {name: sorted((tmp_path / name).iterdir()) for name in finished} == finished
     refused = stored(spark, tmp_path, "refused_requests").select("request_id")
-    assert_same_rows(answered.union(refused), asked.select("request_id"))
-    served = [set(pd.read_parquet(tmp_path / name).request_id) for name in tables_in(tmp_path) - {"refused_requests"}]
-    with_bars = set(pd.read_parquet(tmp_path / "overview").query("n_bars > 0").request_id)
-    assert served.count(with_bars) == 5
+    assert_same_rows(summary.select("request_id").union(refused), inputs[0].select("request_id"))
+
+    own_bars = stored(spark, tmp_path, "accepted_requests").join(inputs[2], "symbol")
+    own_bars = own_bars.where("bar_date >= start_date AND bar_date < end_date")
+    assert_same_rows(stored(spark, tmp_path, "previews"), selection.first_last_rows(own_bars, keys=["request_id"]))
+    assert_same_rows(stored(spark, tmp_path, "measure_correlations"), correlation.column_corr(own_bars, ["request_id"]))
+    matrices = f"""
+        SELECT request_id, m.* EXCLUDE (watchlist_id, start_date, end_date)
+        FROM analysis_requests JOIN ({correlations.SYMBOL_CORR_SQL}) m USING (watchlist_id, start_date, end_date)
+    """
+    report = f"FROM ({CORRELATION_REPORT_SQL})"
+    for name, statement in {
+        "overview": pages.REQUEST_OVERVIEW_SQL,
+        "statistics": pages.REQUEST_STATISTICS_SQL,
+        "chart_series": pages.REQUEST_CHART_SERIES_SQL,
+        "moving_averages": pages.REQUEST_MOVING_AVERAGE_SQL,
+        "top_returns": pages.REQUEST_TOP_RETURNS_SQL,
+        "candles": pages.REQUEST_CANDLES_SQL,
+        "periods": pages.REQUEST_PERIOD_AVERAGES_SQL,
+        "best_symbols": f"SELECT request_id, best_name, best_symbol, best_return {report} WHERE best_name IS NOT NULL",
+        "pair_correlations": f"SELECT request_id, shared_dates, pair_corr {report} WHERE shared_dates IS NOT NULL",
+        "close_correlations": matrices,
+    }.items():
+        accepted = f"(FROM ({pages.VALIDATE_REQUESTS_SQL}) WHERE accepted)"
+        expected = run_sql(f"FROM ({statement}) SEMI JOIN {accepted} USING (request_id)", awkward)
+        assert_same_rows(stored(spark, tmp_path, name).select(expected.column_names), expected)
 
 
 def test_correlation_report_writes_the_matrices_of_usable_ranges(spark, awkward, tmp_path):
@@ -139,7 +183,7 @@ def test_correlation_report_writes_the_matrices_of_usable_ranges(spark, awkward,
     requests.correlation_report(asked, lists, bars, tmp_path)
     refused = stored(spark, tmp_path, "refused_requests")
     assert_same_rows(refused.drop("problems"), asked.where("start_date >= end_date"))
-    close_matrices = run_sql(f"FROM ({correlations.SYMBOL_CORR_SQL}) WHERE start_date < end_date", awkward)
+    close_matrices = run_sql(correlations.SYMBOL_CORR_SQL, awkward)
     assert_same_rows(stored(spark, tmp_path, "close_correlations"), close_matrices)
     question = ["symbol", "start_date", "end_date"]
     histories = asked.select(question).distinct().join(bars, "symbol")

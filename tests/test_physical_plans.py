@@ -8,12 +8,20 @@ import pytest
 from barframe.operators.correlation import column_corr
 from barframe.operators.indicators import chart_series
 from barframe.operators.periods import period_returns
+from barframe.operators.requests import (
+    request_candles,
+    request_moving_average,
+    request_overview,
+    request_pair_correlations,
+)
 from barframe.operators.selection import with_symbols
 from barframe.queries import all_queries
 from barframe.sources.bars import scan_bars, store_bars, store_bucketed
 from barframe.sources.downloads import latest_bars
-from barframe.sources.tables import read_bars, read_table
+from barframe.sources.tables import read_bars, read_table, read_tables
 from tests.comparison import assert_same_rows
+from tests.markets import closes, request, write_market
+from tests.metrics import work_done
 
 ONE_SHUFFLE = """
     row_cap describe_bars periodicity date_gaps moving_averages_exact moving_average_crossovers rolling_volatility
@@ -26,6 +34,7 @@ JOINING = """
     resolve_symbols best_symbol align_pair rolling_pair_corr align_closes symbol_corr symbol_corr_by_date
     watchlist_diversification top_correlated_peers request_candles request_moving_average request_period_returns
     intraday_pair_corr missing_sessions fill_missing_sessions adjust_prices market_breadth sector_return_totals
+    request_chart_series request_period_averages backtest_best_symbol
 """.split()
 
 
@@ -56,12 +65,34 @@ def test_joins_have_keys_and_broadcast_only_limited_rows(spark, sample, plan_of,
     assert all("TakeOrderedAndProject" in source for source in broadcast_sources)
 
 
-@pytest.mark.parametrize("answer", ["candles", "moving_average", "period_returns", "statistics", "top_returns"])
+@pytest.mark.parametrize("answer", ["candles", "moving_average", "period_returns", "chart_series"])
 def test_bars_joined_to_requests_are_never_shuffled(spark, sample, plan_of, answer):
-    after_the_join, _ = plan_of(all_queries()[f"request_{answer}"](spark, sample)).split("SortMergeJoin")
+    after_the_join, _ = plan_of(all_queries()[f"request_{answer}"](spark, sample)).split("SortMergeJoin", 1)
     assert "Exchange" not in after_the_join
 
 
+@pytest.mark.parametrize(("answer", "reduction"), [("statistics", "partial_count"), ("top_returns", "WindowGroupLimit")])
+def test_bars_joined_to_distinct_ranges_are_reduced_where_they_are_made(spark, sample, plan_of, answer, reduction):
+    plan = plan_of(all_queries()[f"request_{answer}"](spark, sample))
+    after_the_join = re.split(r"SortMergeJoin.*Inner.*bar_date", plan)[0]
+    assert reduction in after_the_join.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("answer", [request_candles, request_moving_average, request_overview, request_pair_correlations])
+def test_one_request_shuffles_only_its_own_bars(spark, tmp_path, answer):
+    bars = [bar for symbol in ["AAA", "BBB", *map(str, range(50))] for bar in closes(symbol, range(900), date(2021, 1, 1))]
+    asked = [request(1, start_date="2022-01-01", end_date="2022-04-11")]
+    market = write_market(tmp_path, {"daily_bars": bars, "analysis_requests": asked})
+    with work_done(spark) as work:
+        assert answer(*read_tables(spark, market, "analysis_requests", "daily_bars")).collect()
+    assert 0 < work["rows_shuffled"] < 2.5 * 100
+
+
+def test_both_date_bounds_of_the_requests_reach_the_scan(spark, sample, plan_of):
+    plan = plan_of(request_moving_average(*read_tables(spark, sample, "analysis_requests", "daily_bars")))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bar_date,.*LessThan\(bar_date,", plan)
+
+
 def test_old_download_lines_are_dropped_before_the_shuffle(spark, sample, plan_of):
     _, before_the_shuffle = plan_of(latest_bars(read_table(spark, sample, "download_rows"))).split("Exchange")
     assert "WindowGroupLimit" in before_the_shuffle

@@ -10,7 +10,7 @@ from barframe.functions.windows import entire, running
 from barframe.operators.revisions import revision_history
 from barframe.plans.graphs import best_spanning_forest, connected_components
 from barframe.plans.median import exact_median
-from barframe.plans.salting import salted_join
+from barframe.plans.salting import lookup_join, salted_join
 from barframe.plans.segments import MIN_ROWS_SETTING, Segments
 from barframe.plans.top import highest_score
 from barframe.queries.loading import BAR_REVISION_HISTORY_SQL
@@ -26,11 +26,14 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, how):
-    askers = spark.range(3000).selectExpr("IF(id % 3 > 0, 0, id % 200) AS key", "id AS asker")
-    answers = spark.range(1500).selectExpr("id % 150 AS key", "id AS answer")
-    joined = salted_join(askers, answers, ["key"], how)
+@pytest.mark.parametrize(("join", "n_answers"), [(salted_join, 1500), (lookup_join, 150)])
+def test_joins_equal_a_plain_one_and_spread_the_hot_key(spark, configure, join, n_answers, how, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    askers = spark.range(3000, numPartitions=8).selectExpr("IF(id % 3 > 0, 0, id % 200) AS key", "id AS asker")
+    answers = spark.range(n_answers).selectExpr("id % 150 AS key", "id AS answer")
+    joined = join(askers, answers, ["key"], how)
     assert_same_rows(joined, askers.join(answers, "key", how))
     assert largest_share(joined) < 0.3
 
