@@ -10,6 +10,7 @@ component. Together these keep a group of many near copies at a few comparisons
 """
 
 import itertools
+import math
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -23,12 +24,15 @@ from barframe.llm.corpus import Corpus
 from barframe.llm.expressions import let, positions
 from barframe.llm.kernels.shingles import RANK_HASH_BITS, SETS_SCHEMA, distinct_shingles, ranked_sets
 from barframe.llm.plans import settle, with_group_totals
-from barframe.plans.salting import salted_join
+from barframe.plans.salting import lookup_join, salted_join
 from barframe.settings import require_positive
 
 # With no more open pairs than this for each posting, comparing them all costs less than another round of leaders.
 _PAIRS_PER_POSTING = 8
 
+# Set sizes that differ by this factor are in different size classes.
+_SIZE_STEP = 1.01
+
 
 class SimilarityJoin(NamedTuple):
     """``documents`` has every input row with ``n_shingles``, ``component_id`` and ``kept``.
@@ -58,12 +62,12 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     corpus = Corpus(docs, id="doc_id", text="text")
     cut, conclude = partial(distinct_shingles, width=shingle_words), partial(ranked_sets, threshold=least)
     sets = settle(take_census(corpus.keyed, cut, conclude, SETS_SCHEMA), "shingle-sets")
-    links, groups = _connect(sets.where(F.isnotnull("shared")), least, fragment_bits)
+    links, groups = _connect(sets, least, fragment_bits)
 
     sized = corpus.keyed.join(sets.select("key", "n_shingles"), "key")
     named = with_component_ids(sized, groups)
     for end in ("a", "b"):
-        links = salted_join(links, corpus.keyed.selectExpr(f"key AS {end}", f"id AS doc_id_{end}"), [end])
+        links = lookup_join(links, corpus.keyed.selectExpr(f"key AS {end}", f"id AS doc_id_{end}"), [end])
     return SimilarityJoin(
         documents=corpus.restore(named, "n_shingles", "component_id", "kept"),
         links=links.select("doc_id_a", "doc_id_b", "jaccard"),
@@ -77,16 +81,12 @@ def _connect(sets: DataFrame, least: Fraction, fragment_bits: int) -> tuple[Data
     compared with one leader among them. When that no longer halves the pairs that are still open, all of
     those are compared, so no link between two components can remain unseen.
     """
-    prefixes = _prefixes(sets, least)
-    links = prefixes.where("key <> twin").selectExpr("key AS a", "twin AS b", "1D AS jaccard")
-    postings = (
-        prefixes.where("key = twin")
-        .select("key", "n_shingles", "n_shared", F.posexplode("prefix").alias("at", "shingle"))
-        .selectExpr("shingle", "key", "key AS group", "n_shingles", "n_shared - at AS n_left", "false AS in_largest")
-    )
+    links = sets.where("key <> twin").selectExpr("key AS a", "twin AS b", "1D AS jaccard")
+    linkable = sets.where(F.isnotnull("shared"))
+    postings = _prefix_postings(linkable, least)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return settle(_linked(settle(pairs, "pairs"), sets, least, fragment_bits), "links")
+        return settle(_linked(settle(pairs, "pairs"), linkable, least, fragment_bits), "links")
 
     n_pairs_before = None
     for step in itertools.count():
@@ -95,36 +95,30 @@ def _connect(sets: DataFrame, least: Fraction, fragment_bits: int) -> tuple[Data
         links = links.unionByName(verified(_pairs_with_leaders(postings, turn, least)))
         groups = label_groups(links)
         postings = _open_postings(postings, groups)
-        n_postings, n_pairs = postings.agg(F.count("*"), F.sum(F.when(~F.col("in_largest"), F.col("n_holders")))).first()
-        if not n_postings:
+        probes = _probes(postings, least)
+        n_postings, n_pairs = postings.count(), probes.agg(F.sum("n_holders")).first()[0]
+        if not n_pairs:
             return links, groups
         if n_pairs <= _PAIRS_PER_POSTING * n_postings or (n_pairs_before and 2 * n_pairs > n_pairs_before):
             break
         n_pairs_before = n_pairs
 
-    last_links = verified(_open_pairs(postings, least))
+    last_links = verified(_open_pairs(postings, probes, least))
     if last_links.isEmpty():
         return links, groups
     links = links.unionByName(last_links)
     return links, label_groups(links)
 
 
-def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set's ``prefix``, of which any partner must hold a shingle, and its ``twin``: the first equal set."""
-    n_shared = F.size("shared")
-    least_overlap = F.expr(f"(n_shingles * {least.numerator} + {least.denominator - 1}) DIV {least.denominator}")
-    # A set with a shingle of its own equals no other.
-    owner = F.when(n_shared < F.col("n_shingles"), F.col("key"))
-    described = sets.select(
-        "key",
-        "n_shingles",
-        n_shared.alias("n_shared"),
-        F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int")).alias("prefix"),
-        F.xxhash64(owner, "shared").alias("digest"),
-        F.xxhash64(F.lit(1), owner, "shared").alias("second_digest"),
+def _prefix_postings(sets: DataFrame, least: Fraction) -> DataFrame:
+    """A row for each of a set's first shingles, one of which any partner must hold, with the ``n_left`` from it on."""
+    least_overlap = f"int((n_shingles * {least.numerator} + {least.denominator - 1}) DIV {least.denominator})"
+    prefix = f"slice(shared, 1, size(shared) - {least_overlap} + 1)"
+    return (
+        sets.selectExpr("key", "n_shingles", "size(shared) AS n_shared", f"{prefix} AS prefix")
+        .selectExpr("*", "posexplode(prefix) AS (at, shingle)")
+        .selectExpr("shingle", "key", "key AS group", "n_shingles", "n_shared - at AS n_left", "false AS in_largest")
     )
-    twinned = with_group_totals(described, ["digest", "second_digest"], twin=(F.min, F.col("key")))
-    return settle(twinned.drop("digest", "second_digest"), "prefixes")
 
 
 def _pairs_with_leaders(postings: DataFrame, turn: Column, least: Fraction) -> DataFrame:
@@ -135,26 +129,45 @@ def _pairs_with_leaders(postings: DataFrame, turn: Column, least: Fraction) -> D
 
 
 def _open_postings(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings of the shingles whose ``n_holders`` lie in several groups, marked if they are ``in_largest``."""
+    """The postings of the shingles whose holders lie in several groups, marked if they are ``in_largest``."""
     regrouped = postings.select("shingle", "key", "n_shingles", "n_left").join(groups, "key", "left")
-    regrouped = regrouped.withColumn("group", F.coalesce("group", "key"))
+    regrouped = regrouped.withColumns({"group": F.coalesce("group", "key"), "size_class": _size_class("n_shingles")})
     contested = (
         regrouped.groupBy("shingle", "group")
         .count()
         .groupBy("shingle")
-        .agg(F.sum("count").alias("n_holders"), F.max("count").alias("most"), F.max_by("group", "count").alias("largest"))
-        .where("most < n_holders")
+        .agg(F.count("*").alias("n_groups"), F.max_by("group", "count").alias("largest"))
+        .where("n_groups > 1")
     )
-    marked = salted_join(regrouped, settle(contested, "contested"), ["shingle"], demand=postings.select("shingle"))
-    return settle(marked.withColumn("in_largest", F.expr("group = largest")).drop("most", "largest"), "postings")
+    marked = lookup_join(regrouped, settle(contested.drop("n_groups"), "contested"), ["shingle"])
+    return settle(marked.withColumn("in_largest", F.expr("group = largest")).drop("largest"), "postings")
+
 
+def _probes(postings: DataFrame, least: Fraction) -> DataFrame:
+    """Each posting outside the largest group as ``other``, for each size class whose ``n_holders`` it could link with.
 
-def _open_pairs(postings: DataFrame, least: Fraction) -> DataFrame:
-    """Every pair of a shingle's holders from different groups. At least one of the two is outside the largest."""
-    others = postings.where("NOT in_largest").select(
-        "shingle", F.struct("key", "group", "n_shingles", "n_left").alias("other")
+    The more a set has before a shingle, the smaller a partner must be. A copy that is edited too much to link with
+    its original thus never meets the other copies.
+    """
+    largest_partner = F.col("n_left") * float(1 + 1 / least) - F.col("n_shingles")
+    lowest, highest = _size_class(F.col("n_shingles") * float(least) - 1e-6), _size_class(largest_partner + 1e-6)
+    probing = postings.where("NOT in_largest").select(
+        "shingle",
+        F.explode(F.sequence(lowest, highest)).alias("size_class"),
+        F.struct("key", "group", "n_shingles", "n_left").alias("other"),
     )
-    return _promising(salted_join(postings, others, ["shingle"]).where("in_largest OR key < other.key"), least)
+    classes = postings.groupBy("shingle", "size_class").agg(F.count("*").alias("n_holders"))
+    return settle(lookup_join(probing, classes, ["shingle", "size_class"]), "probes")
+
+
+def _open_pairs(postings: DataFrame, probes: DataFrame, least: Fraction) -> DataFrame:
+    """Every promising pair of a shingle's holders from different groups. One at least is outside the largest."""
+    met = salted_join(postings, probes.drop("n_holders"), ["shingle", "size_class"])
+    return _promising(met.where("in_largest OR key < other.key"), least)
+
+
+def _size_class(size: Column | str) -> Column:
+    return F.floor(F.log(size) / math.log(_SIZE_STEP))
 
 
 def _promising(met: DataFrame, least: Fraction) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Sets of word shingles, and their place in the global order."""
+"""Sets of word shingles, and their place in the global order.
+
+After its shingles each set enters the census once more, as a whole, which tells it how many equal sets there are and
+which of them is first.
+"""
 
 from fractions import Fraction
 
@@ -13,29 +17,43 @@ from barframe.llm.kernels.words import Words, scramble, window_hashes
 # A shingle's rank has its frequency class, the binary logarithm of its count, above this many bits of a hash.
 RANK_HASH_BITS = 57
 
-SETS_SCHEMA = "key long, n_shingles long, shared array<long>"
+SETS_SCHEMA = "key long, n_shingles long, twin long, shared array<long>"
 
 
 def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, and how many there are for each text."""
+    """For each text with words, the hashes of its distinct shingles and then of their set; and how many that makes."""
     hashes, sizes = window_hashes(Words(texts, fold_case=True), width, short_as_one=True)
     document = ragged.owners(sizes)
     firsts = ragged.first_places(pd.factorize(hashes + document.view(np.uint64))[0])
-    return hashes[firsts], np.bincount(document[firsts], minlength=len(sizes))
+    hashes, sizes = hashes[firsts], np.bincount(document[firsts], minlength=len(sizes))
+    offsets, filled = ragged.offsets_of(sizes), sizes > 0
+    of_sets = scramble(np.add.reduceat(hashes, offsets[:-1][filled]))
+    return np.insert(hashes, offsets[1:][filled], of_sets), sizes + filled
 
 
 def ranked_sets(repeats: Repeats, threshold: Fraction) -> pa.Table:
-    """Each document's set size, and the rising ranks of the shingles that it shares with any other.
+    """Each document's set size, its ``twin``: the first document with an equal set, and what it shares with others.
 
-    ``shared`` is null for a document that shares too little to reach ``threshold`` even if one partner had it all.
+    ``shared`` has the rising ranks of the shingles that some different set holds too. It is null for later twins,
+    and for a set that shares too little to reach ``threshold`` even if one partner had it all.
     """
-    n_shared = np.bincount(repeats.document, minlength=len(repeats.keys))
-    may_link = (n_shared > 0) & (n_shared * threshold.denominator >= repeats.sizes * threshold.numerator)
-    name = scramble(scramble(repeats.first_key.view(np.uint64)) + repeats.first_at.view(np.uint64))
-    frequency_class = np.log2(repeats.count).astype(np.int64)
+    keys, document = repeats.keys, repeats.document
+    sizes = np.maximum(repeats.sizes - 1, 0)
+    is_whole_set = repeats.at == sizes[document]
+    all_repeat = np.bincount(document, minlength=len(keys)) == repeats.sizes
+    twinned = np.flatnonzero(is_whole_set & all_repeat[document] & (repeats.first_at == repeats.at))
+    twin, n_equal = keys.copy(), np.ones(len(keys), np.int64)
+    twin[document[twinned]], n_equal[document[twinned]] = repeats.first_key[twinned], repeats.count[twinned]
+
+    is_shared = ~is_whole_set & (repeats.count > n_equal[document])
+    n_shared = np.bincount(document[is_shared], minlength=len(keys))
+    may_link = (twin == keys) & (n_shared > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
+    listed = np.flatnonzero(is_shared & may_link[document])
+    name = scramble(scramble(repeats.first_key[listed].view(np.uint64)) + repeats.first_at[listed].view(np.uint64))
+    frequency_class = np.log2(repeats.count[listed]).astype(np.int64)
     ranks = (frequency_class << RANK_HASH_BITS) | (name >> (64 - RANK_HASH_BITS)).view(np.int64)
-    ranks, offsets = ranks[may_link[repeats.document]], ragged.offsets_of(n_shared * may_link)
-    for document in np.flatnonzero(may_link):
-        ranks[offsets[document] : offsets[document + 1]].sort()
+    offsets = ragged.offsets_of(n_shared * may_link)
+    for linkable in np.flatnonzero(may_link):
+        ranks[offsets[linkable] : offsets[linkable + 1]].sort()
     shared = ragged.list_array(ranks, offsets, missing=pa.array(~may_link))
-    return pa.table({"key": repeats.keys, "n_shingles": repeats.sizes, "shared": shared})
+    return pa.table({"key": keys, "n_shingles": sizes, "twin": twin, "shared": shared})

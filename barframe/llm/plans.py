@@ -57,7 +57,7 @@ def with_group_totals(
     A group is salted by the rows' ``key``. Only one partial result per salt meets in a task, and the total
     goes back by the same salt. ``having`` selects groups, and ``how`` joins them to the rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("key"), F.lit(4 * shuffle_partitions(rows.sparkSession))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("key"), F.lit(shuffle_partitions(rows.sparkSession))))
     partial = salted.groupBy(*keys, "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
