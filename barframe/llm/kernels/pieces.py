@@ -2,9 +2,11 @@
 
 import bisect
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from barframe.llm.kernels import ragged
@@ -18,9 +20,10 @@ UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10
 
 _SCORE_UNIT = 1 << 20
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _SLICE_IDS = 1 << 20
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 16
+_MAX_CACHED_IDS = 4_000_000
 
 _EDIT = pa.struct([("at", pa.int32()), ("n_replaced", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
@@ -58,16 +61,15 @@ class PieceModel:
 
         scores = self._scores(np.array(list(pieces.values())))
         self._trie = PieceTrie(pieces, scores, fallback_ids, int(scores.min()) - UNKNOWN_PENALTY * _SCORE_UNIT)
-        self._cache = WordCache(self._segment_words, n_facts=2)
+        self._cache = WordCache(self._segment_words, _MAX_CACHED_IDS, n_facts=2)
 
-    def encode(self, texts: pa.Array, n_best: int) -> pa.Array:
-        """For each text the ``ids`` and ``score`` of its best segmentation, and the next best as ``alternatives``."""
-        return pa.concat_arrays([self._encode_slice(texts[rows], n_best) for rows in bounded_slices(texts, _SLICE_BYTES)])
+    def encode(self, texts: pa.Array, n_best: int) -> Iterator[pa.Array]:
+        """For some texts at a time the best ``ids``, their ``score``, the ``alternatives`` and the ``round_trip``."""
+        return (self._encode_slice(texts[rows], n_best) for rows in bounded_slices(texts, _SLICE_BYTES))
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The text of each list of ids. Null lists give empty texts."""
-        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([self._decode_slice(id_lists[rows], lengths[rows]) for rows in ragged.slices(lengths, _SLICE_IDS)])
+    def decode(self, id_lists: pa.Array) -> Iterator[pa.Array]:
+        """The texts of some lists of ids at a time. Null lists give empty texts."""
+        return (self._decode_slice(id_lists[rows]) for rows in ragged.slices(ragged.lengths_of(id_lists), _SLICE_IDS))
 
     def _scores(self, ordinary: np.ndarray) -> np.ndarray:
         given = np.array([self._model.get_score(number) for number in ordinary.tolist()])
@@ -111,10 +113,12 @@ class PieceModel:
 
         # Every path passes through all word boundaries. The n best paths therefore differ from the best one only in
         # the n - 1 words with the least regret, and the search need not walk through the others.
-        open_words = [_least(facts[start:stop, 1], n_best - 1) + start for start, stop in itertools.pairwise(first_words)]
+        word_ranges = itertools.pairwise(first_words)
+        open_words = [_least(facts[start:stop, 1], n_best - 1) + start for start, stop in word_ranges]
         chosen = np.concatenate(open_words)
         nodes = ragged.offsets_of(offsets[chosen + 1] - offsets[chosen])
-        lattice = Lattice(self._trie, data[ragged.ranges(offsets[chosen], np.diff(nodes))], nodes) if len(chosen) else None
+        open_bytes = data[ragged.ranges(offsets[chosen], np.diff(nodes))]
+        lattice = Lattice(self._trie, open_bytes, nodes) if len(chosen) else None
 
         text_offsets, alternatives, n_done = id_offsets[first_words], [], 0
         for words, score, text_start in zip(open_words, scores.tolist(), text_offsets.tolist()):
@@ -126,20 +130,23 @@ class PieceModel:
             others = (((score - loss) / _SCORE_UNIT, edits) for loss, edits in edited if edits)
             alternatives.append(list(itertools.islice(others, n_best - 1)))
             n_done += len(words)
+        id_lists = ragged.list_array(ids, text_offsets)
         columns = {
-            "ids": ragged.list_array(ids, text_offsets),
+            "ids": id_lists,
             "score": scores / _SCORE_UNIT,
             "alternatives": pa.array(alternatives, _ALTERNATIVES),
+            "round_trip": pc.equal(self._decode_slice(id_lists), texts.fill_null("")),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    def _decode_slice(self, id_lists: pa.Array, lengths: np.ndarray) -> pa.Array:
+    def _decode_slice(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < self.n_pieces), ids, self._unknown_id)
         data, piece_offsets = ragged.flat_bytes(self._spellings.take(ids))
         spelled, prefix = data.tobytes(), " " if self._adds_space else ""
-        bounds = itertools.pairwise(piece_offsets[ragged.offsets_of(lengths)].tolist())
-        return pa.array([spelled[start:end].decode(errors="replace").removeprefix(prefix) for start, end in bounds], pa.string())
+        bounds = itertools.pairwise(piece_offsets[ragged.offsets_of(ragged.lengths_of(id_lists))].tolist())
+        texts = [spelled[start:end].decode(errors="replace").removeprefix(prefix) for start, end in bounds]
+        return pa.array(texts, pa.string())
 
 
 def _least(regrets: np.ndarray, count: int) -> np.ndarray:

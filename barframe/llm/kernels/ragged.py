@@ -42,6 +42,11 @@ def first_places(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
 
 
+def lengths_of(lists: pa.Array) -> np.ndarray:
+    """The length of each list; null counts as empty."""
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values), mask=missing)
 

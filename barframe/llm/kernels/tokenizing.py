@@ -14,6 +14,8 @@ from barframe.llm.kernels.words import Words
 # Words beside every kind of white space, to find out whether a tokenizer takes notice of it.
 _PROBE = "  The cat's\n\ntail,  of the\tÉcole \r\n12 3.5 \x0b(x)\x0c- - 中 文 \N{COMBINING ACUTE ACCENT}a\n"
 
+MAX_CACHED_IDS = 12_000_000
+
 _TEXTS_PER_CALL = 256
 
 
@@ -29,7 +31,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         by_word = np.array_equal(self._encode_each([_PROBE]).ids, self._encode_each(_PROBE.split()).ids)
-        self._cache = WordCache(self._encode_words) if by_word and not any(map(str.isspace, added)) else None
+        by_word = by_word and not any(map(str.isspace, added))
+        self._cache = WordCache(self._encode_words, MAX_CACHED_IDS) if by_word else None
         splitter = self._tokenizer.pre_tokenizer
         self._detaches_stops = splitter and len(splitter.pre_tokenize_str("a, b.")) == 4 and not {*".,"} & {*added}
 

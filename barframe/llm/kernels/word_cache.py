@@ -9,9 +9,6 @@ import pandas as pd
 from barframe.llm.kernels import ragged
 from barframe.llm.kernels.words import hash_spans
 
-# A cache that has outgrown this many ids starts afresh, which holds it to about 150 MB.
-MAX_CACHED_IDS = 12_000_000
-
 
 class Encoded(NamedTuple):
     """The ``ids`` of a run of words, their number for each word, and a row of further ``facts`` for each."""
@@ -22,16 +19,18 @@ class Encoded(NamedTuple):
 
 
 class WordCache:
-    """Remembers, by a 64-bit hash of each word, what ``encode`` gave for it. That takes words as bytes and offsets."""
+    """Remembers, by a 64-bit hash of each word, what ``encode`` gave for it. That takes words as bytes and offsets.
+
+    Beyond ``max_ids`` ids, which take about 12 bytes each with their words, the cache starts afresh.
+    """
 
-    def __init__(self, encode: Callable[[np.ndarray, np.ndarray], Encoded], n_facts: int = 0) -> None:
-        self._encode = encode
-        self._n_facts = n_facts
+    def __init__(self, encode: Callable[[np.ndarray, np.ndarray], Encoded], max_ids: int, n_facts: int = 0) -> None:
+        self._encode, self._max_ids, self._n_facts = encode, max_ids, n_facts
         self._forget()
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Encoded:
         """The encoding of the words ``data[start:end]``."""
-        if len(self._known.ids) > MAX_CACHED_IDS:
+        if len(self._known.ids) > self._max_ids:
             self._forget()
         codes, distinct = pd.factorize(hash_spans(data, starts, ends))
         order = np.argsort(distinct)

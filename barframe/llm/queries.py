@@ -16,7 +16,7 @@ from barframe.llm.line_dedup import remove_repeated_runs
 from barframe.llm.mixing import mix_sources
 from barframe.llm.quality import BASE_COLUMNS, apply_quality_rules
 from barframe.llm.scoring import score_documents, train_window_model
-from barframe.llm.segmentation import decode_pieces, encode_pieces
+from barframe.llm.segmentation import encode_pieces
 from barframe.llm.sharding import write_shards
 from barframe.llm.substrings import remove_repeated_substrings
 from barframe.llm.token_files import read_token_files, write_token_files
@@ -95,11 +95,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best SentencePiece segmentations of each text, and whether the best decodes to that text again."""
-    model_file = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read_documents(spark, data_dir), model_file), model_file)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    n_pieces = F.size("ids").cast("long")
-    return decoded.select("doc_id", n_pieces.alias("n_pieces"), "ids", "score", "alternatives", round_trip.alias("round_trip"))
+    encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL), n_best=4)
+    n_pieces = F.size("ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "ids", "score", "alternatives", "round_trip")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

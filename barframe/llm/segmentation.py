@@ -5,6 +5,7 @@ the SentencePiece library. That library has no n-best search for a BPE model; he
 their rank, so the best segmentation need not be the one that its merges would make. All decode to the same text.
 """
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ from barframe.llm.plans import share
 from barframe.settings import require_positive
 
 _EDIT = "struct<at: int, n_replaced: int, ids: array<int>>"
-_ENCODING = f"ids array<int>, score double, alternatives array<struct<score: double, edits: array<{_EDIT}>>>"
+_ALTERNATIVE = f"struct<score: double, edits: array<{_EDIT}>>"
+_ENCODING = f"ids array<int>, score double, alternatives array<{_ALTERNATIVE}>, round_trip boolean"
 
 
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
@@ -27,7 +29,8 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
 
     - ``ids`` and ``score``: the best segmentation and its log-probability;
     - ``alternatives``: up to ``n_best - 1`` runners-up, best first. Each has its ``score`` and the few ``edits`` that
-      turn ``ids`` into it, which :func:`segmentation` applies.
+      turn ``ids`` into it, which :func:`segmentation` applies;
+    - ``round_trip``: whether decoding ``ids`` gives exactly the text.
 
     A character that the model lacks becomes byte pieces, or the unknown piece if there are none. A null or empty
     text has no ids, a score of 0 and no alternatives. Equal texts get equal results, also where scores tie.
@@ -36,10 +39,11 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
     model = share(docs.sparkSession, PieceModel(Path(model_file).read_bytes()))
 
     @F.arrow_udf(_ENCODING)
-    def encode(texts: pa.Array) -> pa.Array:
-        return model.value.encode(texts, n_best)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from model.value.encode(texts, n_best)
 
-    corpus, added = Corpus(docs, text="text"), ("ids", "score", "alternatives")
+    corpus, added = Corpus(docs, text="text"), ("ids", "score", "alternatives", "round_trip")
     encoded = corpus.rows.withColumn("encoding", encode("text"))
     return corpus.restore(encoded.withColumns({name: F.col("encoding")[name] for name in added}), *added)
 
@@ -53,8 +57,9 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "ids")
     model = share(encoded.sparkSession, PieceModel(Path(model_file).read_bytes()))
 
     @F.arrow_udf("string")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        return model.value.decode(id_lists)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            yield from model.value.decode(id_lists)
 
     corpus = Corpus(encoded, ids=ids_column)
     return corpus.restore(corpus.rows.withColumn("decoded", F.when(F.isnotnull("ids"), decode("ids"))), "decoded")

@@ -88,8 +88,9 @@ def test_any_text_makes_the_round_trip(piece_model):
     @settings(max_examples=200, deadline=None)
     @given(st.lists(st.text() | st.text(" \nthe▁"), min_size=1, max_size=4))
     def holds(texts):
-        ids = model.encode(pa.array(texts), 3).field("ids")
-        assert model.decode(ids).to_pylist() == texts
+        (encoded,) = model.encode(pa.array(texts), 3)
+        ids = encoded.field("ids")
+        assert next(model.decode(ids)).to_pylist() == texts and all(encoded.field("round_trip").to_pylist())
         assert [library.decode(own) if own else "" for own in ids.to_pylist()] == texts
 
     holds()
@@ -97,6 +98,6 @@ def test_any_text_makes_the_round_trip(piece_model):
 
 def test_countless_equal_paths_do_not_slow_the_search():
     model = PieceModel(unigram_model({"▁": -1.5, "a": -1.5, "aa": -3.0}))
-    (encoding,) = model.encode(pa.array(["a" * 3000 + " ? b"]), 5).to_pylist()
+    (encoding,) = next(model.encode(pa.array(["a" * 3000 + " ? b"]), 5)).to_pylist()
     assert [other["score"] for other in encoding["alternatives"]] == [encoding["score"]] * 4
-    assert encoding["ids"][-4:] == [1, 0, 1, 0]
+    assert encoding["ids"][-4:] == [1, 0, 1, 0] and not encoding["round_trip"]

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from barframe.llm import token_files
-from barframe.llm.kernels import simple8b, word_cache
+from barframe.llm.kernels import simple8b, tokenizing
 from barframe.llm.kernels.tokenizing import TextEncoder
 from barframe.llm.queries import tokenizer_file
 from barframe.llm.token_files import read_token_files, write_token_files
@@ -48,7 +48,7 @@ def test_stray_files_are_ignored_and_damage_is_noticed(spark, tmp_path, word_tok
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch, word_tokenizer):
-    monkeypatch.setattr(word_cache, "MAX_CACHED_IDS", 500)
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_IDS", 500)
     tokenizer = Tokenizer.from_file(word_tokenizer)
     encoder = TextEncoder(tokenizer.to_str(), 1)
     fragments = st.sampled_from([*"aBsΣİ1.,;!?'|<> \n\t\x1c\x85 ̸́", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"])
