@@ -1,13 +1,14 @@
 """Spans of words: reading them off the repeated k-mers, spelling them from their coordinates and cutting them out."""
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from barframe.llm.kernels import ragged
 from barframe.llm.kernels.census import Repeats
-from barframe.llm.kernels.words import Words, bounded_slices, window_hashes
+from barframe.llm.kernels.words import Words, bounded_slices, scramble, window_hashes
 
 STRETCH_SCHEMA = "key long, start long, source_key long, source_start long, n_edges long"
 REMAINDER_SCHEMA = "text string, n_words long, n_removed long"
@@ -20,13 +21,20 @@ def edge_hashes(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def copied_stretches(repeats: Repeats, max_edges: int) -> pa.Table:
-    """The later visits of repeated edges, run together while they follow the first visit edge by edge.
+    """The later visits of repeated edges, run together while they follow their source edge by edge.
 
+    The source is the edge's first visit, or its last one if the same document has been there before. A walk that
+    circles a loop many times thus follows itself, one lap behind, instead of starting anew with every lap.
     A stretch also ends at every multiple of ``max_edges`` in its source.
     """
     key = repeats.keys[repeats.document]
     later = (key != repeats.first_key) | (repeats.at != repeats.first_at)
     key, at, source_key, source_at = key[later], repeats.at[later], repeats.first_key[later], repeats.first_at[later]
+    edge_here = scramble(scramble(key.view(np.uint64)) + source_key.view(np.uint64)) + source_at.view(np.uint64)
+    order = np.argsort(edge_here, kind="stable")
+    laps = np.flatnonzero(np.diff(edge_here[order]) == 0)
+    source_key[order[laps + 1]], source_at[order[laps + 1]] = key[order[laps]], at[order[laps]]
+
     begins = source_at % max_edges == 0
     begins[:1] = True
     begins[1:] |= (np.diff(key) != 0) | (np.diff(at) != 1) | (np.diff(source_key) != 0) | (np.diff(source_at) != 1)
@@ -52,36 +60,34 @@ def span_digests(texts: pa.Array, spans: pa.Array) -> pa.Array:
         spelled = memoryview(data)
         bounds = zip(offsets[starts].tolist(), offsets[ends].tolist())
         digests += [hashlib.blake2b(spelled[start:end], digest_size=16).digest() for start, end in bounds]
-    return ragged.list_array(pa.array(digests, pa.binary()), ragged.offsets_of(_lengths(spans)))
+    return ragged.list_array(pa.array(digests, pa.binary()), ragged.offsets_of(ragged.lengths_of(spans)))
 
 
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without the words of its ``(start, n_words)`` and the white space after them, with both word counts."""
-    remainders = []
-    for rows in bounded_slices(texts, _SLICE_BYTES):
-        words = Words(texts[rows])
-        starts, ends = _word_ranges(words, spans[rows])
-        n_words = len(words.starts)
-        depth = np.cumsum(np.bincount(starts, minlength=n_words + 1) - np.bincount(ends, minlength=n_words + 1))
-        removed = depth[:-1] > 0
+def without_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Each text less the words of its ``(start, n_words)`` and the white space after them, with both word counts."""
+    for texts, spans in batches:
+        for rows in bounded_slices(texts, _SLICE_BYTES):
+            yield _remainders(Words(texts[rows]), spans[rows])
 
-        # The bytes fall into pieces: for each text the added space, its leading white space, and then its words.
-        text_starts, at = words.byte_offsets[:-1], np.repeat(words.offsets[:-1], 2)
-        cuts = np.insert(words.starts, at, np.column_stack([text_starts, text_starts + 1]).ravel())
-        stays = np.insert(~removed, at, np.tile([False, True], len(text_starts)))
-        piece_bytes = np.diff(cuts, append=len(words.data))
-        kept_offsets = ragged.offsets_of(piece_bytes * stays)[words.offsets + 2 * np.arange(len(words.offsets))]
-        kept = ragged.binary_array(words.data[np.repeat(stays, piece_bytes)], kept_offsets).cast(pa.string())
-        fields = {"text": kept, "n_words": words.counts, "n_removed": ragged.sums(removed, words.offsets)}
-        remainders.append(pa.record_batch(fields).to_struct_array())
-    return pa.concat_arrays(remainders)
 
+def _remainders(words: Words, spans: pa.Array) -> pa.Array:
+    starts, ends = _word_ranges(words, spans)
+    n_words = len(words.starts)
+    depth = np.cumsum(np.bincount(starts, minlength=n_words + 1) - np.bincount(ends, minlength=n_words + 1))
+    removed = depth[:-1] > 0
 
-def _lengths(spans: pa.Array) -> np.ndarray:
-    return spans.value_lengths().fill_null(0).to_numpy()
+    # The bytes fall into pieces: for each text the added space, its leading white space, and then its words.
+    text_starts, at = words.byte_offsets[:-1], np.repeat(words.offsets[:-1], 2)
+    cuts = np.insert(words.starts, at, np.column_stack([text_starts, text_starts + 1]).ravel())
+    stays = np.insert(~removed, at, np.tile([False, True], len(text_starts)))
+    piece_bytes = np.diff(cuts, append=len(words.data))
+    kept_offsets = ragged.offsets_of(piece_bytes * stays)[words.offsets + 2 * np.arange(len(words.offsets))]
+    kept = ragged.binary_array(words.data[np.repeat(stays, piece_bytes)], kept_offsets).cast(pa.string())
+    fields = {"text": kept, "n_words": words.counts, "n_removed": ragged.sums(removed, words.offsets)}
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _word_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     flat = spans.flatten()
-    starts = np.repeat(words.offsets[:-1], _lengths(spans)) + flat.field("start").to_numpy()
+    starts = np.repeat(words.offsets[:-1], ragged.lengths_of(spans)) + flat.field("start").to_numpy()
     return starts, starts + flat.field("n_words").to_numpy()

@@ -33,7 +33,8 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 50) -> DataFram
     Returns every input row, with ``text`` less the removed words and the white space after them, and:
 
     - ``n_words`` in the input, and ``n_removed``;
-    - ``spans``: the ``start`` and ``n_words`` of each removed path, with its ``source_id`` and ``source_start``.
+    - ``spans``: the ``start`` and ``n_words`` of each removed path, and as ``source_id`` and ``source_start``
+      where it occurs last before in the same document, or else first in the corpus.
 
     A null text stays null and has no words. A text of fewer than ``min_words`` stays whole, even in a repeated row;
     a longer copy loses all its words.

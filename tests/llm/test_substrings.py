@@ -37,11 +37,15 @@ def test_removed_words_match_brute_force(spark, monkeypatch, k):
 def test_stretches_compact_into_one_span_and_other_white_space_stays(spark, monkeypatch):
     monkeypatch.setattr(substrings, "STRETCH_EDGES", 4)
     passage = prose("passage", 60)
-    rows = numbered([f"p q r {passage} s", f" u\n\nv  {passage}\nw\t{passage} ", None])
+    rows = numbered([f"p q r {passage} s", f" u\n\nv  {passage}\nw\t{passage} ", None, "tick tock " * 500])
     result = remove_repeated_substrings(table(spark, rows), 20)
-    found = [{"start": start, "n_words": 60, "source_id": 1, "source_start": 3} for start in (2, 63)]
-    expected = [(1, rows[0][1], []), (8, " u\n\nv  w\t", found), (15, None, [])]
-    assert listed(result, "doc_id", "text", "spans") == as_multiset(expected)
+    spans_of = {row.doc_id: (row.text, list(map(tuple, row.spans))) for row in result.collect()}
+    assert spans_of == {
+        1: (rows[0][1], []),
+        8: (" u\n\nv  w\t", [(2, 60, 1, 3), (63, 60, 8, 2)]),
+        15: (None, []),
+        22: ("tick tock ", [(2, 998, 22, 0)]),
+    }
 
 
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
