@@ -60,7 +60,8 @@ def find_near_duplicates(
     links = linked.selectExpr("key AS a", "root AS b").union(twins.select("key", "twin")).where("a <> b").distinct()
     degrees = linked.groupBy("key").agg(F.sum("n_links").alias("degree"))
     counts = with_group_totals(twins.join(degrees, "key", "left"), ["twin"], shared_degree=(F.max, F.col("degree")))
-    counted = corpus.keyed.join(counts.selectExpr("key", "coalesce(shared_degree, 0) + copies - 1 AS n_links"), "key", "left")
+    n_links = counts.selectExpr("key", "coalesce(shared_degree, 0) + copies - 1 AS n_links")
+    counted = corpus.keyed.join(n_links, "key", "left")
     named = with_component_ids(counted.fillna(0, ["n_links"]), label_groups(links))
     return corpus.restore(named, "n_links", "component_id", "kept")
 
@@ -82,7 +83,7 @@ def _linked(vectors: DataFrame, originals: DataFrame, threshold: float, miss_cha
     def verify_tile(tile: pa.Table) -> pa.Table:
         return verify(tile, threshold)
 
-    coded = vectors.join(originals, "key").select("key", "copies", F.size("vector").alias("dimension"), encode("vector").alias("coded"))
+    coded = vectors.join(originals, "key").withColumns({"dimension": F.size("vector"), "coded": encode("vector")})
     tiles = _tiles(settle(coded.select("key", "copies", "dimension", "coded.*"), "codes"))
     undecided = spread(tiles, "tile").groupBy("tile").applyInArrow(screen_tile, SCREENED_SCHEMA)
     return spread(undecided.join(vectors, "key"), "tile").groupBy("tile").applyInArrow(verify_tile, LINKED_SCHEMA)
@@ -98,5 +99,5 @@ def _tiles(coded: DataFrame) -> DataFrame:
         sized.withColumn("block", F.pmod(F.xxhash64("band", "key"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumn("tile", F.xxhash64(*bucket, F.least("block", "other"), F.greatest("block", "other")))
-        .select("tile", "key", "copies", "dimension", "band", "block", "code")
+        .select("tile", "key", "copies", "dimension", "band", "block", "other", "code")
     )

@@ -10,7 +10,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row even where ``body`` uses it for each element of an array."""
+    """``body(value)``, with ``value`` computed once per row even where ``body`` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -45,7 +45,9 @@ class SimilarityJoin(NamedTuple):
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragment_bits: int = 1) -> SimilarityJoin:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragment_bits: int = 1
+) -> SimilarityJoin:
     """Connect the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     A shingle is ``shingle_words`` consecutive words with A to Z in lower case, and is known by a 64-bit hash. A text
@@ -192,7 +194,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: Fraction, fragment_bits: i
     with_a = salted_join(pairs, segments("a"), ["a"])
     with_both = salted_join(with_a, segments("b"), ["b", "fragment"], demand=pairs.select("b"))
     partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
-    summed = with_both.groupBy("a", "b", F.expr("size_a + size_b AS sizes")).agg(F.sum(partial_overlap).alias("overlap"))
+    both_sizes = F.expr("size_a + size_b AS sizes")
+    summed = with_both.groupBy("a", "b", both_sizes).agg(F.sum(partial_overlap).alias("overlap"))
     linked = summed.where(_reaches(F.col("overlap"), F.col("sizes"), least))
     return linked.selectExpr("a", "b", "overlap / (sizes - overlap) AS jaccard")
 

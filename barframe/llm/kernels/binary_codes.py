@@ -52,7 +52,8 @@ class Quantiser:
 
     def estimate(self, left: pa.Array, right: pa.Array, at_cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """The estimated cosine of every pair, and its standard deviation if the true one were ``at_cosine``."""
-        (left_vectors, left_noise), (right_vectors, right_noise) = self._reconstruct(left, 0), self._reconstruct(right, 1)
+        left_vectors, left_noise = self._reconstruct(left, 0)
+        right_vectors, right_noise = self._reconstruct(right, 1)
         variance = np.add.outer(left_noise, right_noise)
         variance *= 1 - at_cosine**2
         variance += np.outer((self._dimension - 1) * left_noise, right_noise)
@@ -98,9 +99,9 @@ def screen(tile: pa.Table, quantiser: Quantiser, threshold: float, deviations: f
     agrees in an earlier band is left to that band's tile, so no pair is met twice.
     """
     tile = tile.sort_by("key")
-    codes, block = tile["code"].combine_chunks(), tile["block"].to_numpy()
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    is_open = np.less.outer(left, right) | (block.min() != block.max())
+    codes, block, other = tile["code"].combine_chunks(), tile["block"].to_numpy(), tile["other"].to_numpy()
+    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+    is_open = np.less.outer(left, right) | (block[0] != other[0])
     for keys in quantiser.band_keys(codes, tile["band"][0].as_py()).T:
         is_open &= np.not_equal.outer(keys[left], keys[right])
     estimates, spread = quantiser.estimate(codes.take(left), codes.take(right), threshold)

@@ -31,7 +31,9 @@ class PieceTrie:
     spelled byte by byte with ``fallback_ids``, and scores ``fallback_score`` in all.
     """
 
-    def __init__(self, pieces: dict[bytes, int], scores: np.ndarray, fallback_ids: np.ndarray, fallback_score: int) -> None:
+    def __init__(
+        self, pieces: dict[bytes, int], scores: np.ndarray, fallback_ids: np.ndarray, fallback_score: int
+    ) -> None:
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)} | {b""})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         # The move to state s, as 256 times the state before plus the byte read, stands at place s - 1.
@@ -121,7 +123,8 @@ class Lattice:
                 continue
             for edge in range(into[node], into[node + 1]):
                 begin, extended = begins[edge], backward + scores[edge]
-                heapq.heappush(agenda, (best - forward[begin] - extended, begin, next(arrival), extended, (edge, suffix)))
+                loss = best - forward[begin] - extended
+                heapq.heappush(agenda, (loss, begin, next(arrival), extended, (edge, suffix)))
 
     @cached_property
     def _views(self) -> list[memoryview]:

@@ -85,7 +85,8 @@ class PieceModel:
         if self._only_adds_space:
             data, text_offsets = spaced_bytes(texts)
             is_empty = np.diff(text_offsets) == 1
-            data, text_offsets = np.delete(data, text_offsets[:-1][is_empty]), text_offsets - ragged.offsets_of(is_empty)
+            data = np.delete(data, text_offsets[:-1][is_empty])
+            text_offsets = text_offsets - ragged.offsets_of(is_empty)
         else:
             normal = [self._model.normalize(text or "").replace(SPACE_SIGN, " ") for text in texts.to_pylist()]
             data, text_offsets = ragged.flat_bytes(pa.array(normal, pa.string()))

@@ -65,7 +65,7 @@ class WindowNetwork:
         return parameters
 
     def log_probabilities(self, parameters: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log-probability of every token, given its neighbours in its own text. The texts have these ``lengths``."""
+        """The log-probability of every token given its neighbours within its text. The texts have these ``lengths``."""
         weights, (padded, places) = self._views(parameters), self._pad(tokens, lengths)
         scores = np.empty(len(tokens), np.float32)
         for start in range(0, len(tokens), _SCORING_BATCH):
@@ -91,7 +91,7 @@ class WindowNetwork:
             optimiser.step(gradient)
 
     def _views(self, parameters: np.ndarray) -> Weights:
-        return Weights(*(part.reshape(shape) for part, shape in zip(np.split(parameters, self._bounds[1:-1]), self._shapes)))
+        return Weights(*map(np.reshape, np.split(parameters, self._bounds[1:-1]), self._shapes))
 
     def _pad(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens with ``radius`` boundary marks around each text, and the place of each token among them."""
@@ -100,7 +100,9 @@ class WindowNetwork:
         padded[places] = tokens
         return padded, places
 
-    def _predict(self, weights: Weights, padded: np.ndarray, places: np.ndarray, gradients: Weights | None = None) -> np.ndarray:
+    def _predict(
+        self, weights: Weights, padded: np.ndarray, places: np.ndarray, gradients: Weights | None = None
+    ) -> np.ndarray:
         """The log-probabilities of the tokens at ``places``; their gradient is added to ``gradients``."""
         by_class = np.argsort(self._class_of[padded[places]], kind="stable")
         places = places[by_class]

@@ -1,4 +1,4 @@
-"""Encoding each distinct word once. Most words of a text have been seen before, which saves most of a tokenizer's work."""
+"""Encoding each distinct word once, which saves most of a tokenizer's work."""
 
 from collections.abc import Callable
 from typing import NamedTuple

@@ -20,6 +20,8 @@ from barframe.settings import require_positive
 # A weight for each source by name, or weights that are dealt out in turn to the sources in code point order.
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_ACCOUNT_COLUMNS = ("size", "source_size", "target", "copies", "taken")
+
 
 class Mix(NamedTuple):
     """Two views of one mix.
@@ -75,7 +77,7 @@ def mix_sources(
     )
     return Mix(
         stream=corpus.restore(corpus.keyed.join(served, "key").orderBy("position"), "epoch", "position"),
-        documents=corpus.restore(corpus.keyed.join(accounts, "key"), "size", "source_size", "target", "copies", "taken"),
+        documents=corpus.restore(corpus.keyed.join(accounts, "key"), *_ACCOUNT_COLUMNS),
     )
 
 

@@ -106,7 +106,10 @@ def _n_repeat_words(found: Column) -> Column:
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    numbered = F.transform(positions(F.size(found) - 2), lambda at: F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at)
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
+
+    numbered = F.transform(positions(F.size(found) - 2), as_number)
     suspects = _recurring(numbered, lambda number: F.shiftright(number, 32))
     starts = F.transform(suspects, lambda number: number.bitwiseAND(0x7FFFFFFF).cast("int"))
     repeated = _recurring(F.transform(starts, spelled), lambda suspect: suspect["words"])

@@ -102,7 +102,8 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of three or more lines that occur earlier, and where these came from."""
-    return remove_repeated_runs(read_documents(spark, data_dir)).select("doc_id", "text", "removed_lines", "copied_from")
+    shortened = remove_repeated_runs(read_documents(spark, data_dir), min_run=3)
+    return shortened.select("doc_id", "text", "removed_lines", "copied_from")
 
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def train_window_model(
     are averaged by the number of their examples (McDonald, Hall and Mann, 2010). Each document is thus read once,
     with ``mask_rate`` examples drawn for each of its words; a small corpus gains from a rate above 1.
 
-    Null and empty texts add nothing, and repeated rows count each time. Without any words, all tokens are equally likely.
+    Null and empty texts add nothing, and repeated rows count each time. Without words, all tokens are equally likely.
     """
     sizes = {"n_frequent_words": n_frequent_words, "radius": radius, "mask_rate": mask_rate, "n_syncs": n_syncs}
     for name, value in sizes.items():
@@ -158,7 +158,8 @@ def _average(copies: DataFrame) -> np.ndarray:
         weights = strips["weight"].to_numpy()
         values = ragged.flat_bytes(strips["values"])[0].view(np.float32).reshape(len(weights), -1)
         mean = (weights / weights.sum()).astype(np.float32) @ values
-        return pa.table({"strip": strips["strip"][:1], "task": strips["task"][:1], "weight": [weights.sum()], "values": [mean.tobytes()]})
+        merged = {"weight": [weights.sum()], "values": [mean.tobytes()]}
+        return pa.table({"strip": strips["strip"][:1], "task": strips["task"][:1]} | merged)
 
     partial_means = copies.groupBy("strip", F.col("task") % _TASK_GROUPS).applyInArrow(merge, _STRIP_SCHEMA)
     strips = partial_means.groupBy("strip").applyInArrow(merge, _STRIP_SCHEMA).toArrow().sort_by("strip")

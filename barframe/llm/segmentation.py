@@ -66,7 +66,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "ids")
 
 
 def segmentation(rank: Column | int) -> Column:
-    """In a result of :func:`encode_pieces`, the ids of the segmentation of this ``rank`` from 1; null if there is none."""
+    """In a result of :func:`encode_pieces`, the ids of the segmentation of this ``rank`` from 1, or else null."""
 
     def apply(ids: Column, edit: Column) -> Column:
         after = F.slice(ids, edit["at"] + edit["n_replaced"] + 1, F.size(ids))

@@ -69,14 +69,9 @@ def communication_matrix(blocks: DataFrame, n_shards: int, seed: int) -> DataFra
     """
     n_blocks = blocks.count()
     members, ends = F.col("members"), F.col("ends")
-    groups = blocks.agg(
-        F.sort_array(F.collect_list(F.struct("block", "count"))).alias("members"), F.sum("count").alias("total")
-    ).select(
-        members,
-        F.expr(f"transform(sequence(1, {n_shards}), s -> s * (total DIV {n_shards}) + least(s, total % {n_shards}))").alias(
-            "ends"
-        ),
-    )
+    shard_ends = f"transform(sequence(1, {n_shards}), s -> s * (total DIV {n_shards}) + least(s, total % {n_shards}))"
+    all_blocks = F.sort_array(F.collect_list(F.struct("block", "count"))).alias("members")
+    groups = blocks.agg(all_blocks, F.sum("count").alias("total")).select(members, F.expr(shard_ends).alias("ends"))
     for level in range(max(n_blocks - 1, 0).bit_length()):
         if level and level % _HALVINGS_PER_STAGE == 0:
             groups = spread(groups, members[0]["block"])
@@ -84,9 +79,10 @@ def communication_matrix(blocks: DataFrame, n_shards: int, seed: int) -> DataFra
         first, second = F.slice(members, 1, half), F.slice(members, half + 1, half)
         n_rows = F.aggregate(first, F.lit(0).cast("long"), lambda total, member: total + member["count"])
         entropy = F.xxhash64(F.lit(seed), F.lit(level), members[0]["block"])
+        undrawn = F.zip_with(ends, "drawn", lambda held, drawn: held - drawn)
         halves = F.array(
             F.struct(first.alias("members"), F.col("drawn").alias("ends")),
-            F.struct(second.alias("members"), F.zip_with(ends, "drawn", lambda held, drawn: held - drawn).alias("ends")),
+            F.struct(second.alias("members"), undrawn.alias("ends")),
         )
         groups = (
             groups.withColumn("drawn", _draw_from_shards(ends, n_rows, entropy))
@@ -142,7 +138,9 @@ def _deal(ranked: DataFrame, n_shards: int, n_parts: int, seed: int) -> DataFram
     """
     steps = [1 << bit for bit in reversed(range(n_shards.bit_length()))]
     bisected = F.aggregate(
-        F.lit(steps), F.lit(0), lambda at, step: F.when(F.get("ends", at + step - 1) <= F.col("rank"), at + step).otherwise(at)
+        F.lit(steps),
+        F.lit(0),
+        lambda at, step: F.when(F.get("ends", at + step - 1) <= F.col("rank"), at + step).otherwise(at),
     )
     uncounted = F.raise_error("the input's partitions changed between two reads; pass is_stored=False")
     return ranked.withColumns(

@@ -68,7 +68,8 @@ def _verified(stretches: DataFrame, keyed: DataFrame, k: int) -> DataFrame:
     copy, source = ["key", "start", "n_edges"], ["source_key", "source_start", "n_edges"]
     place = F.struct("start", (F.col("n_edges") + k - 1).alias("n_words"), "n_edges")
     wanted = stretches.select(copy).union(stretches.select(source)).distinct()
-    asked = keyed.select("key", "id", "text").join(wanted.groupBy("key").agg(F.collect_list(place).alias("place")), "key")
+    places = wanted.groupBy("key").agg(F.collect_list(place).alias("place"))
+    asked = keyed.select("key", "id", "text").join(places, "key")
     spelled = settle(
         asked.withColumn("digest", F.arrow_udf(spans.span_digests, "array<binary>")("text", "place"))
         .select("key", "id", F.inline(F.arrays_zip("place", "digest")))
@@ -91,7 +92,8 @@ def _compact(stretches: DataFrame) -> DataFrame:
     shifted = stretches.withColumn("shift", F.expr("source_start - start"))
     left_nodes = shifted.selectExpr(*walk, "start AS node", "true AS is_left", "source_id")
     entered_nodes = shifted.selectExpr(*walk, "start + n_edges AS node", "true AS is_entered")
-    branch_points = left_nodes.join(entered_nodes, [*walk, "node"], "full").where("is_left IS NULL OR is_entered IS NULL")
+    nodes = left_nodes.join(entered_nodes, [*walk, "node"], "full")
+    branch_points = nodes.where("is_left IS NULL OR is_entered IS NULL")
     next_node = F.lead("node").over(Window.partitionBy("key").orderBy("source_key", "shift", "node"))
     return (
         branch_points.withColumn("n_edges", next_node - F.col("node"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use inside or return, and names that need quoting.
-CLASHING_NAMES = ("key", "id", "_0", "_salt", "count", "group", "block", "rank", "weight", "lines", "a.b", "c`d", "KEPT")
+CLASHING_NAMES = "key id _0 _salt count group block rank weight lines a.b c`d KEPT".split()
 
 
 def words_of(text):
@@ -17,7 +17,8 @@ def words_of(text):
 
 def prose(seed, n_words, vocabulary=5000, line_words=12):
     draw = random.Random(seed)
-    words = [f"w{draw.randrange(vocabulary):x}".translate(str.maketrans("0123456789", "ghijklmnöü")) for _ in range(n_words)]
+    as_letters = str.maketrans("0123456789", "ghijklmnöü")
+    words = [f"w{draw.randrange(vocabulary):x}".translate(as_letters) for _ in range(n_words)]
     return "\n".join(" ".join(words[start : start + line_words]) for start in range(0, n_words, line_words))
 
 

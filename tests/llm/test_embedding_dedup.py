@@ -22,10 +22,11 @@ def brute_force(rows):
     units = unit_vectors(np.array([vector for _, vector in rows], np.float32).astype(float))
     linked = (units @ units.T >= 0.9) & ~np.eye(len(rows), dtype=bool)
     first = components(len(rows), lambda a, b: linked[a, b])
-    return as_multiset((row[0], int(linked[at].sum()), rows[first[at]][0], first[at] == at) for at, row in enumerate(rows))
+    n_links = linked.sum(axis=1).tolist()
+    return as_multiset((row[0], n_links[at], rows[first[at]][0], first[at] == at) for at, row in enumerate(rows))
 
 
-@pytest.mark.parametrize(("bucket_vectors", "block_vectors"), [(256, 40), (2, 1024)], ids=["split buckets", "many bits"])
+@pytest.mark.parametrize(("bucket_vectors", "block_vectors"), [(256, 40), (2, 1024)], ids=["tiles", "many bits"])
 def test_links_match_brute_force_around_the_threshold(spark, monkeypatch, bucket_vectors, block_vectors):
     monkeypatch.setattr(embedding_dedup, "BUCKET_VECTORS", bucket_vectors)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", block_vectors)

@@ -4,7 +4,18 @@ import pytest
 
 from barframe.llm import census, jaccard
 from barframe.llm.jaccard import jaccard_join
-from tests.llm.corpora import as_multiset, components, edited, in_order, listed, numbered, odd_rows, prose, table, words_of
+from tests.llm.corpora import (
+    as_multiset,
+    components,
+    edited,
+    in_order,
+    listed,
+    numbered,
+    odd_rows,
+    prose,
+    table,
+    words_of,
+)
 
 
 def shingles(text, width):
@@ -37,7 +48,8 @@ def test_components_match_brute_force(spark, monkeypatch, width, percent, fragme
     texts += [" ".join(tape[start : start + 100]) for start in [*range(0, 120, 7), *range(150, 300, 8)]]
     texts += [prose(seed, 10 + 3 * seed, vocabulary=2 + seed % 3) for seed in range(40)]
     rows = odd_rows() + [(1000 - at, text, "z") for at, text in enumerate(texts)]
-    assert outcome(jaccard_join(table(spark, rows), width, percent / 100, fragment_bits)) == brute_force(rows, width, percent)
+    joined = jaccard_join(table(spark, rows), width, percent / 100, fragment_bits)
+    assert outcome(joined) == brute_force(rows, width, percent)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):

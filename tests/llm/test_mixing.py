@@ -10,7 +10,8 @@ def reshared_targets(sizes, weights, budget, max_epochs):
     full = {}
     while open_sources := [source for source in sizes if source not in full]:
         level = (budget * sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in open_sources)
-        over = {source: max_epochs * sizes[source] for source in open_sources if level * weights[source] > max_epochs * sizes[source]}
+        supply = {source: max_epochs * sizes[source] for source in open_sources}
+        over = {source: words for source, words in supply.items() if level * weights[source] > words}
         if not over:
             return full | {source: level * weights[source] for source in open_sources}
         full |= over
@@ -56,4 +57,5 @@ def test_every_prefix_of_the_stream_holds_the_weights(spark):
 def test_a_budget_beyond_the_supply_takes_every_odd_row_with_words(spark):
     documents = mix_sources(table(spark, odd_rows()), [1], budget=5, max_epochs=2).documents
     expected = [(*row, 2 * len(words_of(row[1])), True) for row in odd_rows()]
-    assert listed(documents, "doc_id", "text", "source", "taken", documents.target == 2 * documents.source_size) == as_multiset(expected)
+    is_capped = documents.target == 2 * documents.source_size
+    assert listed(documents, "doc_id", "text", "source", "taken", is_capped) == as_multiset(expected)

@@ -24,13 +24,17 @@ def through_token_files(docs):
     return read_token_files(docs.sparkSession, path)
 
 
+def through_shards(docs):
+    return write_shards(docs.coalesce(1).sortWithinPartitions("doc_id"), scratch_path(docs.sparkSession, "shards"), 2)
+
+
 OPERATORS = {
     "mixing": lambda docs: mix_sources(docs, [1, 2], 1.5, 2).documents,
     "embedding dedup": lambda docs: find_near_duplicates(docs, id_column="doc_id"),
     "jaccard join": lambda docs: jaccard_join(docs).documents,
     "substring dedup": lambda docs: remove_repeated_substrings(docs, 20),
     "token files": through_token_files,
-    "sharding": lambda docs: write_shards(docs.coalesce(1).sortWithinPartitions("doc_id"), scratch_path(docs.sparkSession, "shards"), 2),
+    "sharding": through_shards,
     "quality rules": apply_quality_rules,
     "pieces": lambda docs: decode_pieces(encode_pieces(docs, tokenizer_file(PIECE_MODEL)), tokenizer_file(PIECE_MODEL)),
     "line dedup": remove_repeated_runs,
@@ -54,7 +58,8 @@ def test_empty_tables_and_clashing_names(spark, name):
     assert nothing.isEmpty() and types(nothing) == types(plain)
 
     extras = [extra for extra in CLASHING_NAMES if extra.lower() not in added]
-    crowded = docs.select("*", *(F.create_map(F.lit(1), F.lit(extra)).alias(extra) for extra in {*extras, *map(str.upper, added)}))
+    names = {*extras, *map(str.upper, added)}
+    crowded = docs.select("*", *(F.create_map(F.lit(1), F.lit(extra)).alias(extra) for extra in names))
     rows = operator(crowded).collect()
     assert as_multiset([row[column] for column in plain.columns] for row in rows) == as_multiset(plain.collect())
     if name != "token files":

@@ -37,9 +37,11 @@ def test_every_stages_decisions_take_effect(spark, tmp_path, piece_model):
 
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_further_columns_and_empty_tables(spark, name):
-    docs = table(spark, odd_rows()).select("*", *(F.lit(7).alias(extra) for extra in (*CLASHING_NAMES, "n_words", "epoch")))
+    extras = (F.lit(7).alias(extra) for extra in (*CLASHING_NAMES, "n_words", "epoch"))
+    docs = table(spark, odd_rows()).select("*", *extras)
     result = STAGES[name](spark, docs, "")
-    assert result.dtypes[: len(docs.columns)] == docs.dtypes and (result.columns == docs.columns or name == "sentencepiece")
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert result.columns == docs.columns or name == "sentencepiece"
     rows = result.collect()
     assert {value for row in rows for value in row[3 : len(docs.columns)]} == {7}
     if name == "source_mix":

@@ -42,7 +42,8 @@ def test_the_gradient_matches_finite_differences():
     texts = draw.integers(0, 30, 50), np.array([20, 30])
     gradient = network.gradient(parameters, *texts)
     for direction in draw.normal(0, 1e-4, (10, len(parameters))):
-        below, above = (network.log_probabilities(parameters + step, *texts).sum(dtype=float) for step in (-direction, direction))
+        moved = parameters - direction, parameters + direction
+        below, above = (network.log_probabilities(point, *texts).sum(dtype=float) for point in moved)
         assert (below - above) / 2 == pytest.approx(gradient @ direction, abs=2e-5)
 
 

@@ -45,11 +45,13 @@ def test_n_best_match_brute_force_and_the_library(spark, tmp_path, scores):
     (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
     library = SentencePieceProcessor(model_proto=unigram_model(scores))
     draw = random.Random(2)
-    texts = [" ".join("".join(draw.choices("abé", k=draw.randint(1, 4))) for _ in range(1 + at % 4)) for at in range(40)]
+    words = ["".join(draw.choices("abé", k=draw.randint(1, 4))) for _ in range(100)]
+    texts = [" ".join(draw.choices(words, k=1 + at % 4)) for at in range(40)]
     long_text = " ".join(texts)
     encoded = encode_pieces(table(spark, numbered([*texts, long_text])), str(tmp_path / "unigram.model"), n_best=6)
     all_scores = F.concat(F.array("score"), "alternatives.score")
-    for text, found, found_scores in encoded.select("text", F.array(*map(segmentation, range(1, 7))), all_scores).collect():
+    all_ids = F.array(*map(segmentation, range(1, 7)))
+    for text, found, found_scores in encoded.select("text", all_ids, all_scores).collect():
         found = [ids for ids in found if ids is not None]
         assert len(set(map(tuple, found))) == len(found) == len(found_scores)
         assert all(library.decode(ids) == text for ids in found)

@@ -20,7 +20,8 @@ def brute_force(rows, k):
 
 
 def outcome(result):
-    return as_multiset((*counts, words_of(text)) for *counts, text in listed(result, "doc_id", "n_words", "n_removed", "text"))
+    rows = listed(result, "doc_id", "n_words", "n_removed", "text")
+    return as_multiset((*counts, words_of(text)) for *counts, text in rows)
 
 
 @pytest.mark.parametrize("k", [1, 6, 20])

@@ -22,13 +22,14 @@ def test_files_give_back_the_tokenizers_ids_in_order(spark, tmp_path, monkeypatc
     path, tokenizer = str(tmp_path / "tokens é"), Tokenizer.from_file(tokenizer_file(name))
     write_token_files(table(spark, odd_rows()), path, tokenizer_file(name), end_id=1)
     stored = read_token_files(spark, path)
-    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text, _ in odd_rows()]
+    expected = [(row[0], [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 1]) for row in odd_rows()]
     assert listed(stored, "doc_id", "ids") == as_multiset(expected)
 
     rows, position = stored.orderBy("start").collect(), 0
     assert [row.doc_id for row in rows] == [row[0] for row in in_order(odd_rows())]
     for row in rows:
-        assert (row.start, row.n_tokens, row.ids_crc32) == (position, len(row.ids), zlib.crc32(np.array(row.ids, "<u4")))
+        checksum = zlib.crc32(np.array(row.ids, "<u4"))
+        assert (row.start, row.n_tokens, row.ids_crc32) == (position, len(row.ids), checksum)
         position += row.n_tokens
 
 
