@@ -33,6 +33,7 @@ def answer_requests(requests: DataFrame, watchlists: DataFrame, bars: DataFrame,
     outputs = JobOutputs(output, "answer_requests", [requests, watchlists, bars])
     accepted = _write_screened(outputs, requests, watchlists)["accepted_requests"]
     needed = outputs.write("bars", within_ranges(bars, answers.series_read(accepted, watchlists)).repartition("symbol"))
+    per_period = [range_return().alias("return_pct"), *mean_prices()]
     pages = outputs.write_all(
         overview=partial(answers.request_overview, accepted, needed),
         previews=partial(answers.request_previews, accepted, needed),
@@ -41,7 +42,7 @@ def answer_requests(requests: DataFrame, watchlists: DataFrame, bars: DataFrame,
         moving_averages=partial(answers.request_moving_average, accepted, needed),
         top_returns=partial(answers.request_top_returns, accepted, needed),
         candles=partial(answers.request_candles, accepted, needed),
-        periods=partial(answers.request_periods, accepted, needed, [range_return().alias("return_pct"), *mean_prices()]),
+        periods=partial(answers.request_periods, accepted, needed, per_period),
         best_symbols=partial(answers.request_best_entries, accepted, watchlists, needed),
         pair_correlations=partial(answers.request_pair_correlations, accepted, needed),
         measure_correlations=partial(answers.request_measure_matrices, accepted, needed),
@@ -75,7 +76,8 @@ def set_aside(requests: DataFrame, output: str, *checks: str) -> DataFrame:
 
 def _write_screened(outputs: JobOutputs, requests: DataFrame, watchlists: DataFrame) -> dict[str, DataFrame]:
     checked = answers.validate_requests(requests, watchlists)
-    return outputs.write_all(accepted_requests=checked.where("accepted"), refused_requests=checked.where("NOT accepted"))
+    accepted, refused = checked.where("accepted"), checked.where("NOT accepted")
+    return outputs.write_all(accepted_requests=accepted, refused_requests=refused)
 
 
 def _summary(accepted: DataFrame, pages: dict[str, DataFrame]) -> DataFrame:

@@ -139,7 +139,8 @@ def request_top_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def request_periods(requests: DataFrame, bars: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     """``aggregates`` for each request, ``period_kind`` and ``period_key``. A period uses only the bars in range."""
-    return _handed_out(requests, aggregate_periods(_series_bars(requests, bars), PERIODS, aggregates, keys=_EACH_SERIES))
+    periods = aggregate_periods(_series_bars(requests, bars), PERIODS, aggregates, keys=_EACH_SERIES)
+    return _handed_out(requests, periods)
 
 
 def request_measure_matrices(requests: DataFrame, bars: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def request_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUEST_CHART_SERIES_SQL = f"""
 SELECT request_id, bar_date, close_price, volume,
     close_price - lag(close_price) OVER (PARTITION BY request_id ORDER BY bar_date) AS daily_change,
-    close_price - first_value(close_price) OVER (PARTITION BY request_id, {sql.MONTH} ORDER BY bar_date) AS month_change,
+    close_price - first(close_price) OVER (PARTITION BY request_id, {sql.MONTH} ORDER BY bar_date) AS month_change,
     {sql.BAR_RETURN} AS return_pct, high_price - low_price AS price_range
 FROM {_REQUESTED_BARS}
 """

@@ -107,7 +107,7 @@ def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct:
     def update(batch: DataFrame, batch_id: int) -> None:
         first_day = F.lit(batch.agg(F.min("bar_date")).first()[0]).cast("date")
         in_force = references.where((F.col("until") >= first_day) & (F.col("until_year") >= F.year(first_day)))
-        days = batch.select(*BAR_KEY).distinct().join(in_force, "symbol").where("bar_date > since AND bar_date <= until")
+        days = batch.select(*BAR_KEY).distinct().join(in_force, "symbol").where("bar_date BETWEEN since + 1 AND until")
         moves = (
             salted_join(batch.distinct(), days.select(*BAR_KEY, "prev_close"), BAR_KEY, demand=batch.select(*BAR_KEY))
             .withColumn("change_pct", percent_change("prev_close", "close_price"))

@@ -87,7 +87,8 @@ def request(request_id: int, symbol: str = "AAA", **settings: object) -> tuple:
         "pair_symbol_a": "AAA",
         "pair_symbol_b": "BBB",
     }
-    return request_id, *({"requested_at": "2024-03-18", "watchlist_id": 1, "symbol": symbol} | defaults | settings).values()
+    origin = {"request_id": request_id, "requested_at": "2024-03-18", "watchlist_id": 1, "symbol": symbol}
+    return tuple((origin | defaults | settings).values())
 
 
 def weekdays(count: int, start: str = "2023-01-02") -> list[date]:

@@ -1,5 +1,7 @@
 """Comparisons of many symbols against brute force, with groups in one tile and in several."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -55,7 +57,7 @@ def test_small_blocks_change_no_result(spark, awkward):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
-def test_a_thousand_minimum_volumes_take_one_scan_of_the_bars(spark, configure, tmp_path, broadcast_limit):
+def test_a_thousand_minimum_volumes_take_one_scan_of_the_bars(spark, configure, capsys, tmp_path, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rng = np.random.default_rng(0)
     bars = [
@@ -70,7 +72,8 @@ def test_a_thousand_minimum_volumes_take_one_scan_of_the_bars(spark, configure,
     market = write_market(tmp_path, {"daily_bars": bars, "symbol_catalog": catalog, "analysis_requests": asked})
     with work_done(spark) as work:
         winners = rankings.best_symbol(spark, market)
-    assert not work and winners._jdf.queryExecution().executedPlan().toString().count("struct<symbol:string,bar_date") == 1
+    winners.explain()
+    assert not work and len(re.findall(r"FileScan parquet \[symbol#\d+,bar_date", capsys.readouterr().out)) == 1
     assert_same_rows(winners, run_sql(rankings.BEST_SYMBOL_SQL, market))
     assert {row.symbol for row in winners.collect()} == {"A", "B", "C", None}
 
@@ -80,7 +83,8 @@ def test_equal_lists_share_one_copy_of_their_histories(spark, tmp_path):
     bars = [bar for symbol in [*symbols, "UNLISTED"] for bar in closes(symbol, rng.uniform(8, 12, 2000))]
     lists = [(number, place, "Name", symbols[(number + place) % 4]) for number in range(10_000) for place in range(4)]
     market = write_market(tmp_path, {"daily_bars": bars, "watchlists": lists})
-    for operator, n_rows in ((watchlists.symbol_corr, 16), (watchlists.diversification, 1), (watchlists.spanning_tree, 3)):
+    rows_per_list = {watchlists.symbol_corr: 16, watchlists.diversification: 1, watchlists.spanning_tree: 3}
+    for operator, n_rows in rows_per_list.items():
         with work_done(spark) as work:
             result = operator(*bars_and_lists(spark, market)).toPandas()
         assert len(result) == 10_000 * len(result.drop(columns="watchlist_id").drop_duplicates()) == 10_000 * n_rows

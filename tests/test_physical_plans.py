@@ -71,16 +71,19 @@ def test_bars_joined_to_requests_are_never_shuffled(spark, sample, plan_of, answ
     assert "Exchange" not in after_the_join
 
 
-@pytest.mark.parametrize(("answer", "reduction"), [("statistics", "partial_count"), ("top_returns", "WindowGroupLimit")])
+@pytest.mark.parametrize(("answer", "reduction"), [("statistics", "partial_count"), ("top_returns", "GroupLimit")])
 def test_bars_joined_to_distinct_ranges_are_reduced_where_they_are_made(spark, sample, plan_of, answer, reduction):
     plan = plan_of(all_queries()[f"request_{answer}"](spark, sample))
     after_the_join = re.split(r"SortMergeJoin.*Inner.*bar_date", plan)[0]
     assert reduction in after_the_join.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("answer", [request_candles, request_moving_average, request_overview, request_pair_correlations])
+@pytest.mark.parametrize(
+    "answer", [request_candles, request_moving_average, request_overview, request_pair_correlations]
+)
 def test_one_request_shuffles_only_its_own_bars(spark, tmp_path, answer):
-    bars = [bar for symbol in ["AAA", "BBB", *map(str, range(50))] for bar in closes(symbol, range(900), date(2021, 1, 1))]
+    symbols = ["AAA", "BBB", *map(str, range(50))]
+    bars = [bar for symbol in symbols for bar in closes(symbol, range(900), date(2021, 1, 1))]
     asked = [request(1, start_date="2022-01-01", end_date="2022-04-11")]
     market = write_market(tmp_path, {"daily_bars": bars, "analysis_requests": asked})
     with work_done(spark) as work:

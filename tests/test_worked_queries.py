@@ -1,6 +1,6 @@
 """Whole queries on a few rows, with the edge cases of each worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -13,7 +13,7 @@ def answer(spark, tmp_path):
     """A query's rows in order, with dates and times as text and doubles cut to six decimals."""
 
     def plain(value):
-        return str(value) if isinstance(value, date | datetime) else round(value, 6) if isinstance(value, float) else value
+        return str(value) if isinstance(value, date) else round(value, 6) if isinstance(value, float) else value
 
     def run(name, **tables):
         result = all_queries()[name](spark, write_market(tmp_path, tables))
@@ -111,7 +111,8 @@ def test_a_leaders_earlier_rank_is_among_all_symbols_of_the_month_just_before(an
 def test_beta_is_against_the_median_return(answer):
     # The medians are 1 (of 0, 0, 2, 50), 2 and 3.
     returns = {"FLAT": (0, 0, 0), "HIGH": (2, 5, 8), "MID": (0, 2, 3), "ONCE": (50,)}
-    bars = [bar(name, date(2024, 1, day), 100, 100 + gain) for name in returns for day, gain in enumerate(returns[name], 1)]
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    bars = [bar(name, day, 100, 100 + gain) for name in returns for day, gain in zip(days, returns[name])]
     assert answer("market_beta", daily_bars=[*bars, bar("NEVER", "2024-01-02", 0, 5)]) == [
         ("FLAT", 3, 0, 0, None),
         ("HIGH", 3, 3, -1, 1),
@@ -146,7 +147,8 @@ def test_a_requests_moving_average_starts_with_its_range(answer):
 
 def pages_from_mid_month():
     """Request 1 starts after January's first bar, request 2 has no bars, and request 3 has a reversed range."""
-    prices = {"01-10": (1, 1), "01-15": (10, 12), "01-31": (0, 15), "02-01": (20, None), "02-02": (10, 9), "02-05": (1, 1)}
+    prices = {"01-10": (1, 1), "01-15": (10, 12), "01-31": (0, 15)}
+    prices |= {"02-01": (20, None), "02-02": (10, 9), "02-05": (1, 1)}
     return {
         "daily_bars": [bar("AAA", f"2023-{day}", *both) for day, both in prices.items()]
         + closes("BBB", [5, 24, 30, 7, 18], date(2023, 1, 11)),
@@ -170,7 +172,8 @@ def test_a_requests_changes_start_with_its_range(answer):
 
 def test_a_requests_yearly_mean_is_over_its_bars(answer):
     months = [("2023-01", 5, 13.5), ("2023-02", 15, 9)]
-    expected = [(1, kind, *month) for kind in ("monthly", "weekly") for month in months] + [(1, "yearly", "2023", 10, 12)]
+    expected = [(1, kind, *month) for kind in ("monthly", "weekly") for month in months]
+    expected.append((1, "yearly", "2023", 10, 12))
     assert answer("request_period_averages", **pages_from_mid_month()) == expected
 
 
@@ -201,8 +204,10 @@ def test_only_requests_that_read_a_changed_bar_are_stale(answer):
     def line(number, symbol, day, close):
         return number, 1, symbol, "2024-03-01", day, "10", "30", "5", close, "1e2"
 
-    lines = [line(1, "AAA", "2023-01-15", "99"), line(2, "AAA", "2023-01-15", " 12.0"), line(3, "AAA", "2023-02-02", "n/a")]
-    lines += [line(4, "BBB", "2023-01-20", "1"), line(5, "BBB", "2023-02-05", "1"), line(6, "CCC", "2021-06-01", "1")] * 2
+    # The newest line of the first date equals the stored bar. The last two lie outside what any request reads.
+    landed = [("AAA", "2023-01-15", "99"), ("AAA", "2023-01-15", " 12.0"), ("AAA", "2023-02-02", "n/a")]
+    landed += [("BBB", "2023-01-20", "1"), ("BBB", "2023-02-05", "1"), ("CCC", "2021-06-01", "1")]
+    lines = 2 * [line(number, *fields) for number, fields in enumerate(landed)]
     stale = answer("find_stale_requests", download_rows=lines, **pages_from_mid_month())
     assert stale == [(1, 2, 2, 1, "2023-01-20", "2023-02-02")]
 
