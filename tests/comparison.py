@@ -8,16 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from barframe.sources.tables import TABLE_SCHEMAS, table_path
-
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
-    """Run DuckDB SQL with a view for each table of a data folder."""
+    """Run DuckDB SQL with a view for each table of a data folder that it names."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
