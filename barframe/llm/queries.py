@@ -2,15 +2,18 @@
 
 The data folder holds ``documents.parquet`` and ``embeddings.parquet``. Files that a query writes go to a new folder
 under ``spark.checkpoint.dir``, and tokenizers come from the folder in the environment variable ``TOKENIZER_DIR``.
+Where plain SQL can state a result, the constant ``NAME_SQL`` does so in DuckDB's dialect, and the tests hold the query
+to it.
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.llm.embedding_dedup import find_near_duplicates
-from barframe.llm.expressions import words
+from barframe.llm.expressions import WORD, words
 from barframe.llm.jaccard import jaccard_join
 from barframe.llm.line_dedup import remove_repeated_runs
 from barframe.llm.mixing import mix_sources
@@ -31,6 +34,15 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 _ID_BYTES = 8
 
+_WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{WORD}')"
+
+# The smallest ``first`` that ``links (a, b)``, given in both directions, lead to from each ``a``.
+_COMPONENTS_SQL = """reached (a, first) AS (
+    SELECT a, b FROM links UNION SELECT links.a, first FROM links JOIN reached ON links.b = reached.a
+), components AS (
+    SELECT a, min(first) AS first FROM reached GROUP BY a
+)"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -52,12 +64,44 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(embeddings, threshold=0.9).select("vec_id", "n_links", "component_id", "kept")
 
 
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y
+    ON x.vec_id <> y.vec_id AND CASE WHEN len(x.v) = len(y.v) THEN list_cosine_similarity(x.v, y.v) >= 0.9 END
+), {_COMPONENTS_SQL}
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.a = vec_id) AS n_links,
+    coalesce(first, vec_id) AS component_id, component_id = vec_id AS kept
+FROM embeddings LEFT JOIN components ON a = vec_id
+"""
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.85 between four-word shingles."""
     joined = jaccard_join(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
     return joined.documents.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+JACCARD_COMPONENTS_SQL = f"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, {_WORDS_SQL} AS w
+    FROM (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents)
+), shingles AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM (
+        SELECT DISTINCT doc_id, unnest([w[i:i + 3] FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
+        FROM worded WHERE len(w) > 0
+    )
+), links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY a, b, x.n, y.n HAVING 100 * count(*) >= 85 * (x.n + y.n - count(*))
+), {_COMPONENTS_SQL}
+SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(first, doc_id) AS component_id, component_id = doc_id AS kept
+FROM documents LEFT JOIN (SELECT DISTINCT doc_id, n FROM shingles) USING (doc_id) LEFT JOIN components ON a = doc_id
+"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 20 or more that occur earlier, and a digest of the rest."""
     shortened = remove_repeated_substrings(read_documents(spark, data_dir), min_words=20)
@@ -65,6 +109,25 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place
+    FROM (SELECT doc_id, {_WORDS_SQL} AS w FROM documents)
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM words
+), repeats AS (
+    SELECT *, len(passage) = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_later
+    FROM windows
+), judged AS (
+    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS is_removed FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in the binary token stream, as read back from its files."""
     path = scratch_path(spark, "tokens")
@@ -93,6 +156,39 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *BASE_COLUMNS, "kept", "n_lines_removed")
 
 
+QUALITY_RULES_SQL = f"""
+WITH worded AS (
+    SELECT *, {_WORDS_SQL} AS w,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest([w[i:i + 2] FOR i IN range(1, len(w) - 1)]) AS three, unnest(range(1, len(w) - 1)) AS place
+    FROM worded
+), repeats AS (
+    SELECT doc_id, len(list_distinct(flatten(list(range(place, place + 3))))) AS n
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1) GROUP BY doc_id
+), normal AS (
+    SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '{WORD}') AS form
+    FROM (
+        SELECT doc_id, source, md5(text) AS content, unnest(lines) AS line,
+            count(DISTINCT [text]) OVER (PARTITION BY source) AS n_host_documents
+        FROM worded
+    )
+), removals AS (
+    SELECT doc_id, count(*) AS n_lines, sum(length(line) + 1) AS n_characters FROM (
+        FROM normal
+        QUALIFY count(DISTINCT content) OVER (PARTITION BY source, form) > greatest(3, n_host_documents / 100)
+    ) GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
+    len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    NOT base_failed AND 2 * coalesce(n_characters, 0) <= length(text) AS kept, coalesce(n_lines, 0) AS n_lines_removed
+FROM worded LEFT JOIN repeats USING (doc_id) LEFT JOIN removals USING (doc_id)
+"""
+
+
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best SentencePiece segmentations of each text, and whether the best decodes to that text again."""
     encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL), n_best=4)
