@@ -12,22 +12,24 @@ N_SHAPES = 2048
 
 COUNTS_SCHEMA = "word long, shape int, count long"
 
-# In a table of counts, this shape marks the rows that count the byte ``word`` instead of a word.
-BYTE_ROWS = -1
+# In a table of counts, this shape marks the rows whose ``word`` is two consecutive bytes instead of a word.
+PAIR_ROWS = -1
+N_PAIRS = 256 * 256
 
 
 def count_words(texts: pa.Array) -> pa.RecordBatch:
-    """How often each word and each byte occurs. A space is counted for the end of every word."""
+    """How often each word occurs, and each pair of bytes in the words with a space before and after each."""
     words = Words(texts)
     codes, distinct = pd.factorize(words.hashes())
-    shapes = _shapes(words, ragged.first_places(codes))
-    byte_counts = np.bincount(words.data, minlength=256)
-    byte_counts[0x09:0x0E], byte_counts[SPACE] = 0, len(codes)
+    examples, word_counts = ragged.first_places(codes), np.bincount(codes)
+    spelled, offsets = _byte_pairs(words, examples)
+    pair_counts = np.bincount(spelled, np.repeat(word_counts, np.diff(offsets))).astype(np.int64)
+    pairs = np.flatnonzero(pair_counts)
     return pa.record_batch(
         {
-            "word": np.append(distinct.view(np.int64), np.arange(256)),
-            "shape": np.append(shapes, np.full(256, BYTE_ROWS)).astype(np.int32),
-            "count": np.append(np.bincount(codes), byte_counts),
+            "word": np.append(distinct.view(np.int64), pairs),
+            "shape": np.append(_shapes(words, examples), np.full(len(pairs), PAIR_ROWS)).astype(np.int32),
+            "count": np.append(word_counts, pair_counts[pairs]),
         }
     )
 
@@ -35,13 +37,14 @@ def count_words(texts: pa.Array) -> pa.RecordBatch:
 class Vocabulary:
     """Numbers the ``frequent`` rows of a table of counts and all shapes, in the order of their falling ``counts``."""
 
-    def __init__(self, frequent: pa.Table, shape_counts: np.ndarray, byte_counts: np.ndarray) -> None:
+    def __init__(self, frequent: pa.Table, shape_counts: np.ndarray, pair_counts: np.ndarray) -> None:
         words, shapes, word_counts = (frequent[name].to_numpy() for name in ("word", "shape", "count"))
         counts = np.append(word_counts, shape_counts - np.bincount(shapes, word_counts, N_SHAPES))
         order = np.argsort(-counts, kind="stable")
         self.counts = counts[order]
         self._words, self._token_of = pd.Index(words), np.argsort(order)
-        self._byte_scores = np.log((byte_counts + 1) / (byte_counts + 1).sum()).astype(np.float32)
+        followers = pair_counts.reshape(256, 256) + 0.1
+        self._pair_scores = np.log(followers / followers.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
 
     def tokenize(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The token of each word, and which words are known by their shape only."""
@@ -51,10 +54,18 @@ class Vocabulary:
         return self._token_of[entries], rare
 
     def spelling_scores(self, words: Words, rare: np.ndarray) -> np.ndarray:
-        """The log-probability of spelling out each rare word, without which gibberish would look likely."""
-        sizes = words.ends[rare] - words.starts[rare]
-        per_byte = self._byte_scores[words.data[ragged.ranges(words.starts[rare], sizes)]]
-        return ragged.sums(per_byte, ragged.offsets_of(sizes)) + self._byte_scores[SPACE]
+        """The log-probability of spelling each rare word byte by byte, without which gibberish would look likely."""
+        pairs, offsets = _byte_pairs(words, rare)
+        return ragged.sums(self._pair_scores[pairs], offsets)
+
+
+def _byte_pairs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the chosen words, and a space at the end of each, with the byte before it; and their offsets."""
+    sizes = words.ends[chosen] - words.starts[chosen] + 1
+    offsets = ragged.offsets_of(sizes)
+    spelled = np.append(words.data[ragged.ranges(words.starts[chosen] - 1, sizes)], np.uint16(SPACE))
+    spelled[offsets] = SPACE
+    return 256 * spelled[:-1] + spelled[1:], offsets
 
 
 def _shapes(words: Words, chosen: np.ndarray) -> np.ndarray:

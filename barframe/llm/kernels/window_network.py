@@ -65,7 +65,7 @@ class WindowNetwork:
         return parameters
 
     def log_probabilities(self, parameters: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log-probability of every token given its neighbours within its text. The texts have these ``lengths``."""
+        """The log-probability of every token given its neighbours in its text. The texts have these ``lengths``."""
         weights, (padded, places) = self._views(parameters), self._pad(tokens, lengths)
         scores = np.empty(len(tokens), np.float32)
         for start in range(0, len(tokens), _SCORING_BATCH):

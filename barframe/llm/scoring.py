@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barframe.llm.corpus import Corpus
 from barframe.llm.kernels import ragged
-from barframe.llm.kernels.vocabulary import BYTE_ROWS, COUNTS_SCHEMA, N_SHAPES, Vocabulary, count_words
+from barframe.llm.kernels.vocabulary import COUNTS_SCHEMA, N_PAIRS, N_SHAPES, PAIR_ROWS, Vocabulary, count_words
 from barframe.llm.kernels.window_network import Adagrad, WindowNetwork
 from barframe.llm.kernels.words import Words, bounded_batches, bounded_slices
 from barframe.llm.plans import settle, share
@@ -76,8 +76,9 @@ def train_window_model(
 def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     """Return every input row with its ``n_words``, its ``log_likelihood`` and its ``pseudo_perplexity`` per word.
 
-    The higher the perplexity, the less a text is like those that the model was trained on. A text that is null or
-    has no words gets 0, 0 and null. A text's score does not depend on any other row.
+    The higher the perplexity, the less a text is like those that the model was trained on. Junk that was common
+    there scores low, so filter by both tails, or train on clean texts. A text that is null or has no words gets 0, 0
+    and null. A text's score does not depend on any other row.
     """
     shared = share(docs.sparkSession, tuple(model))
     slice_bytes = _SLICE_BYTES
@@ -113,10 +114,10 @@ def _count_vocabulary(texts: DataFrame, n_frequent_words: int) -> Vocabulary:
 
     partial_counts = texts.mapInArrow(count, COUNTS_SCHEMA)
     counts = settle(partial_counts.groupBy("word", "shape").agg(F.sum("count").alias("count")), "word-counts")
-    is_byte = F.col("shape") == BYTE_ROWS
-    frequent = counts.where(~is_byte).orderBy(F.desc("count"), "word").limit(n_frequent_words).toArrow()
-    cell = F.when(is_byte, N_SHAPES + F.col("word")).otherwise(F.col("shape"))
-    totals = np.zeros(N_SHAPES + 256, np.int64)
+    is_pair = F.col("shape") == PAIR_ROWS
+    frequent = counts.where(~is_pair).orderBy(F.desc("count"), "word").limit(n_frequent_words).toArrow()
+    cell = F.when(is_pair, N_SHAPES + F.col("word")).otherwise(F.col("shape"))
+    totals = np.zeros(N_SHAPES + N_PAIRS, np.int64)
     for number, total in counts.groupBy(cell).agg(F.sum("count")).collect():
         totals[number] = total
     return Vocabulary(frequent, totals[:N_SHAPES], totals[N_SHAPES:])

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from barframe.llm import queries
+from barframe.llm.scoring import score_documents, train_window_model
 from barframe.queries import sql_for
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import as_multiset, listed, words_of
@@ -62,8 +63,15 @@ def test_line_dedup(spark, sample, documents):
     assert listed(queries.line_dedup(spark, sample), "doc_id", "text", "removed_lines") == as_multiset(expected)
 
 
-def test_documents_labelled_as_good_have_the_lower_perplexity(spark, sample, documents):
-    perplexity = by_id(queries.pseudo_likelihood(spark, sample)).pseudo_perplexity
-    quality = read_pandas(sample, "labels").set_index("doc_id").quality
-    good, poor = (perplexity[quality.index[quality == label]].to_numpy() for label in (1, 0))
-    assert perplexity.index.equals(documents.index) and np.less.outer(good, poor).mean() > 0.7
+def test_pseudo_likelihood_scores_every_word(spark, sample, documents):
+    scored = by_id(queries.pseudo_likelihood(spark, sample))
+    assert scored.n_words.equals(documents.text.map(words_of).map(len)) and (scored.pseudo_perplexity > 1).all()
+
+
+def test_a_model_of_good_documents_prefers_other_good_ones_to_poor_ones(spark, sample):
+    docs, quality = queries.read_documents(spark, sample), read_pandas(sample, "labels").set_index("doc_id").quality
+    taught = quality.index[quality == 1][::2].tolist()
+    model = train_window_model(docs.where(docs.doc_id.isin(taught)))
+    perplexity, held_out = by_id(score_documents(docs, model)).pseudo_perplexity, quality.drop(taught)
+    good, poor = (perplexity[held_out.index[held_out == label]].to_numpy() for label in (1, 0))
+    assert np.less.outer(good, poor).mean() > 0.7
