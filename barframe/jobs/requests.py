@@ -32,7 +32,8 @@ def answer_requests(requests: DataFrame, watchlists: DataFrame, bars: DataFrame,
     """
     outputs = JobOutputs(output, "answer_requests", [requests, watchlists, bars])
     accepted = _write_screened(outputs, requests, watchlists)["accepted_requests"]
-    needed = outputs.write("bars", within_ranges(bars, answers.series_read(accepted, watchlists)).repartition("symbol"))
+    series = answers.series_read(accepted, watchlists)
+    needed = outputs.write("bars", lambda: within_ranges(bars, series).repartition("symbol"))
     per_period = [range_return().alias("return_pct"), *mean_prices()]
     pages = outputs.write_all(
         overview=partial(answers.request_overview, accepted, needed),
@@ -62,7 +63,7 @@ def correlation_report(requests: DataFrame, watchlists: DataFrame, bars: DataFra
     return JobOutputs(output, "correlation_report", [requests, watchlists, bars]).write_all(
         report=lambda: answers.request_comparisons(accepted, watchlists, bars),
         close_correlations=lambda: answers.requested_close_matrices(accepted, watchlists, bars),
-        measure_correlations=answers.requested_measure_matrices(accepted, bars),
+        measure_correlations=lambda: answers.requested_measure_matrices(accepted, bars),
         refused_requests=refused,
     )["report"]
 

@@ -35,10 +35,11 @@ def with_symbols(bars: DataFrame, symbols: DataFrame | Iterable[str]) -> DataFra
 def within_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     """The bars of the symbols in ``ranges``, from each one's earliest ``start_date`` up to its latest ``end_date``.
 
-    The overall bounds reach the scan. Where the symbols are few, the other bars are dropped before any shuffle.
+    The overall bounds are looked up at once, so that they reach the scan as constants. Where the symbols are few,
+    the other bars are dropped before any shuffle.
     """
     bounds = F.min("start_date").alias("first_day"), F.max("end_date").alias("end_day")
-    first_day, end_day = (ranges.agg(bound).scalar() for bound in bounds)
+    first_day, end_day = (F.lit(day and day.isoformat()).cast("date") for day in ranges.agg(*bounds).first())
     envelopes = ranges.groupBy(F.col("symbol").alias("wanted")).agg(*bounds)
     is_wanted = F.expr("symbol = wanted AND bar_date >= first_day AND bar_date < end_day")
     scanned = bars.where((F.col("bar_date") >= first_day) & (F.col("bar_date") < end_day))
