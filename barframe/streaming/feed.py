@@ -102,11 +102,11 @@ def price_alerts(job: LiveJob, feed: DataFrame, bars: DataFrame, min_change_pct:
         "prev_close double, change_pct double"
     )
     table = job.table("alerts", schema, key, rank_by=FEED_ORDER, era=BAR_ERA)
-    references = _reference_closes(bars)
+    closes_in_force = _closes_in_force(bars)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         first_day = F.lit(batch.agg(F.min("bar_date")).first()[0]).cast("date")
-        in_force = references.where((F.col("until") >= first_day) & (F.col("until_year") >= F.year(first_day)))
+        in_force = closes_in_force.where((F.col("until") >= first_day) & (F.col("until_year") >= F.year(first_day)))
         days = batch.select(*BAR_KEY).distinct().join(in_force, "symbol").where("bar_date BETWEEN since + 1 AND until")
         moves = (
             salted_join(batch.distinct(), days.select(*BAR_KEY, "prev_close"), BAR_KEY, demand=batch.select(*BAR_KEY))
@@ -126,7 +126,7 @@ def _once_each(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["feed_id"]).withColumn("instant", to_instant("bar_ts"))
 
 
-def _reference_closes(bars: DataFrame) -> DataFrame:
+def _closes_in_force(bars: DataFrame) -> DataFrame:
     """Each positive close as the ``prev_close`` of the days after ``since`` and up to ``until``.
 
     The table has a folder for each year of ``until``, so a batch of recent messages opens little but the last closes.
@@ -134,7 +134,7 @@ def _reference_closes(bars: DataFrame) -> DataFrame:
     until = F.coalesce(F.lead("bar_date").over(by_date()), F.lit(date.max))
     spans = bars.where("close_price > 0").withColumn("until", until)
     columns = ("symbol", "bar_date AS since", "until", "close_price AS prev_close", "year(until) AS until_year")
-    return materialize(spans.selectExpr(*columns), "reference-closes", ["until_year"])
+    return materialize(spans.selectExpr(*columns), "closes-in-force", ["until_year"])
 
 
 def _session_changes(spans: DataFrame, gap_minutes: int) -> DataFrame:
