@@ -27,7 +27,7 @@ from barframe.llm.plans import settle, with_group_totals
 from barframe.plans.salting import lookup_join, salted_join
 from barframe.settings import require_positive
 
-# With no more open pairs than this for each posting, comparing them all costs less than another round of leaders.
+# With no more open pairs than this for each posting, comparing them all costs less than another turn of leaders.
 _PAIRS_PER_POSTING = 8
 
 # Set sizes that differ by this factor are in different size classes.
@@ -79,7 +79,7 @@ def jaccard_join(
 def _connect(sets: DataFrame, least: Fraction, fragment_bits: int) -> tuple[DataFrame, DataFrame]:
     """The links ``(a, b, jaccard)`` and the groups that they form.
 
-    Equal sets are linked at once and go on as one. Then, in rounds, the documents of each prefix shingle are
+    Equal sets are linked at once and go on as one. Then, step by step, the documents of each prefix shingle are
     compared with one leader among them. When that no longer halves the pairs that are still open, all of
     those are compared, so no link between two components can remain unseen.
     """

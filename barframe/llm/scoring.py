@@ -78,7 +78,7 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
 
     The higher the perplexity, the less a text is like those that the model was trained on. Junk that was common
     there scores low, so filter by both tails, or train on clean texts. A text that is null or has no words gets 0, 0
-    and null. A text's score does not depend on any other row.
+    and null, and one of enormous words may get an infinite perplexity. A score does not depend on any other row.
     """
     shared = share(docs.sparkSession, tuple(model))
     slice_bytes = _SLICE_BYTES
