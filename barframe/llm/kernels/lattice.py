@@ -103,15 +103,16 @@ class Lattice:
         gives_id = on_path & (self._piece[best_edge] != NO_PIECE)
         return self._piece[best_edge[gives_id]], ragged.sums(gives_id, self._offsets), regrets
 
-    def paths(self, first_node: int, last_node: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-        """All paths between two word boundaries, best first: what each loses against the best, and its (begin, id).
+    def paths(self, first_node: int, last_node: int, count: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """The ``count`` best paths between two word boundaries: what each loses against the first, and its (begin, id).
 
         Among equal hypotheses the one nearest its goal is extended first, so ties never make the search spread out.
+        Each hypothesis leads to a path of just its value, so no more than ``count`` of them need be kept.
         """
         into, begins, pieces, scores, forward = self._views
         best, arrival = forward[last_node], itertools.count()
         agenda = [(0, last_node, next(arrival), 0, None)]
-        while agenda:
+        while agenda and count:
             loss, node, _, backward, suffix = heapq.heappop(agenda)
             if node == first_node:
                 path = []
@@ -120,11 +121,14 @@ class Lattice:
                     if pieces[edge] != NO_PIECE:
                         path.append((begins[edge], pieces[edge]))
                 yield loss, path
+                count -= 1
                 continue
             for edge in range(into[node], into[node + 1]):
                 begin, extended = begins[edge], backward + scores[edge]
                 loss = best - forward[begin] - extended
                 heapq.heappush(agenda, (loss, begin, next(arrival), extended, (edge, suffix)))
+            if len(agenda) > 16 * count:
+                agenda = heapq.nsmallest(count, agenda)
 
     @cached_property
     def _views(self) -> list[memoryview]:

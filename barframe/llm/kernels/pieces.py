@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from barframe.llm.kernels import ragged
 from barframe.llm.kernels.lattice import NO_CHOICE, NO_PIECE, Lattice, PieceTrie
 from barframe.llm.kernels.word_cache import Encoded, WordCache
-from barframe.llm.kernels.words import SPACE, bounded_slices, spaced_bytes
+from barframe.llm.kernels.words import bounded_slices, spaced_bytes
 
 # SentencePiece's sign for a space, its text for an unknown piece, and what such a piece scores below the worst other.
 SPACE_SIGN = "▁"
@@ -43,7 +43,8 @@ class PieceModel:
         self._adds_space = model.normalize("a").startswith(SPACE_SIGN)
         self._only_adds_space = model.normalize(probe) == f" {probe}".replace(" ", SPACE_SIGN)
 
-        fallback_ids = np.where((np.arange(256) & 0xC0) == 0x80, NO_PIECE, self._unknown_id).astype(np.int32)
+        starts_character = (np.arange(256) & 0xC0) != 0x80
+        fallback_ids = np.where(starts_character, self._unknown_id, NO_PIECE).astype(np.int32)
         pieces, spellings = {}, []
         for number in range(self.n_pieces):
             piece = model.id_to_piece(number)
@@ -57,7 +58,9 @@ class PieceModel:
                 if not model.is_unused(number):
                     pieces[spellings[-1]] = number
         self._spellings = pa.array(spellings, pa.binary())
-        self._keeps_words_apart = not any(b" " in piece.lstrip(b" ") for piece in pieces)
+        # A text can be cut between two bytes if the second starts a character and no piece holds the two.
+        self._separates = np.tile(starts_character, 256)
+        self._separates[[256 * a + b for piece in pieces for a, b in itertools.pairwise(piece)]] = False
 
         scores = self._scores(np.array(list(pieces.values())))
         self._trie = PieceTrie(pieces, scores, fallback_ids, int(scores.min()) - UNKNOWN_PENALTY * _SCORE_UNIT)
@@ -81,7 +84,10 @@ class PieceModel:
         return scores
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The normalised bytes, the offsets of the words in them with the spaces before, and each text's first word."""
+        """The normalised bytes, the offsets of the words in them, and each text's first word.
+
+        A word here is whatever lies between two places that no piece can span, so it is short even without spaces.
+        """
         if self._only_adds_space:
             data, text_offsets = spaced_bytes(texts)
             is_empty = np.diff(text_offsets) == 1
@@ -91,8 +97,7 @@ class PieceModel:
             normal = [self._model.normalize(text or "").replace(SPACE_SIGN, " ") for text in texts.to_pylist()]
             data, text_offsets = ragged.flat_bytes(pa.array(normal, pa.string()))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._keeps_words_apart:
-            is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+        is_cut[1:-1] = self._separates[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
         return data, offsets, np.searchsorted(offsets, text_offsets)
@@ -126,7 +131,7 @@ class PieceModel:
             bounds = nodes[n_done : n_done + len(words) + 1].tolist()
             id_ranges = zip(id_offsets[words].tolist(), id_offsets[words + 1].tolist())
             best = [(start - text_start, ids[start:stop].tolist()) for start, stop in id_ranges]
-            paths = lattice.paths(bounds[0], bounds[-1]) if best else ()
+            paths = lattice.paths(bounds[0], bounds[-1], n_best) if best else ()
             edited = ((loss, _edits(path, bounds, best)) for loss, path in paths)
             others = (((score - loss) / _SCORE_UNIT, edits) for loss, edits in edited if edits)
             alternatives.append(list(itertools.islice(others, n_best - 1)))
