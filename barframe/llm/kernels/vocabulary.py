@@ -1,4 +1,4 @@
-"""The tokens of the language model: frequent words as themselves, and other words by their shape and spelling."""
+"""The tokens of the language model: frequent words as themselves, and rare words in classes by their shape."""
 
 import numpy as np
 import pandas as pd
@@ -35,11 +35,21 @@ def count_words(texts: pa.Array) -> pa.RecordBatch:
 
 
 class Vocabulary:
-    """Numbers the ``frequent`` rows of a table of counts and all shapes, in the order of their falling ``counts``."""
+    """Numbers the ``frequent`` rows of a table of counts and all shapes, in the order of their falling ``counts``.
 
-    def __init__(self, frequent: pa.Table, shape_counts: np.ndarray, pair_counts: np.ndarray) -> None:
+    ``shape_counts`` and ``shape_sizes`` are each shape's occurrences and distinct words. The rare words of a shape
+    share its probability by their counts. Words never seen get one count for each of these, and one more, and share
+    them by their spelling (Witten and Bell, 1991).
+    """
+
+    def __init__(
+        self, frequent: pa.Table, shape_counts: np.ndarray, shape_sizes: np.ndarray, pair_counts: np.ndarray
+    ) -> None:
         words, shapes, word_counts = (frequent[name].to_numpy() for name in ("word", "shape", "count"))
-        counts = np.append(word_counts, shape_counts - np.bincount(shapes, word_counts, N_SHAPES))
+        rare_counts = shape_counts - np.bincount(shapes, word_counts, N_SHAPES)
+        unseen_counts = shape_sizes - np.bincount(shapes, minlength=N_SHAPES) + 1
+        self._log_unseen, self._log_totals = np.log(unseen_counts), np.log(rare_counts + unseen_counts)
+        counts = np.append(word_counts, rare_counts)
         order = np.argsort(-counts, kind="stable")
         self.counts = counts[order]
         self._words, self._token_of = pd.Index(words), np.argsort(order)
@@ -47,16 +57,28 @@ class Vocabulary:
         self._pair_scores = np.log(followers / followers.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
 
     def tokenize(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The token of each word, and which words are known by their shape only."""
+        """The token of each word, and which words are rare, so that their token is their shape."""
         entries = self._words.get_indexer(words.hashes().view(np.int64))
         rare = np.flatnonzero(entries < 0)
         entries[rare] = len(self._words) + _shapes(words, rare)
         return self._token_of[entries], rare
 
-    def spelling_scores(self, words: Words, rare: np.ndarray) -> np.ndarray:
-        """The log-probability of spelling each rare word byte by byte, without which gibberish would look likely."""
-        pairs, offsets = _byte_pairs(words, rare)
-        return ragged.sums(self._pair_scores[pairs], offsets)
+    def shares_of_shapes(self, words: Words, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each rare word, the logarithms of the count that it gets if it was never seen, and of its shape's total.
+
+        The first falls with the chance of spelling the word byte by byte, without which gibberish would look likely.
+        """
+        (pairs, offsets), shapes = _byte_pairs(words, rare), _shapes(words, rare)
+        return self._log_unseen[shapes] + ragged.sums(self._pair_scores[pairs], offsets), self._log_totals[shapes]
+
+
+def distinct_per_text(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct words among the chosen: the text, the hash, the first place and how often it is there."""
+    hashes = hash_spans(words.data, words.starts[chosen], words.ends[chosen]).view(np.int64)
+    texts = ragged.owners(words.counts)[chosen]
+    codes, _ = pd.factorize(texts * len(chosen) + pd.factorize(hashes)[0])
+    firsts = ragged.first_places(codes)
+    return texts[firsts], hashes[firsts], chosen[firsts], np.bincount(codes)
 
 
 def _byte_pairs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

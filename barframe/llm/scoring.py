@@ -2,6 +2,10 @@
 
 A network is trained on the corpus to predict a word from its neighbours on both sides. A document's score is the sum
 of the log-probabilities of all its words, each predicted in turn while only that word is hidden.
+
+The model is class-based (Brown et al., 1992). The network reads and predicts classes: a frequent word is a class by
+itself, and the rare words are classed by their shape. Within its class, a word is as likely as its own count says.
+The counts of all words lie in a table that grows with the corpus, and is joined to the texts but never collected.
 """
 
 import math
@@ -16,11 +20,20 @@ from pyspark.sql import functions as F
 
 from barframe.llm.corpus import Corpus
 from barframe.llm.kernels import ragged
-from barframe.llm.kernels.vocabulary import COUNTS_SCHEMA, N_PAIRS, N_SHAPES, PAIR_ROWS, Vocabulary, count_words
+from barframe.llm.kernels.vocabulary import (
+    COUNTS_SCHEMA,
+    N_PAIRS,
+    N_SHAPES,
+    PAIR_ROWS,
+    Vocabulary,
+    count_words,
+    distinct_per_text,
+)
 from barframe.llm.kernels.window_network import Adagrad, WindowNetwork
-from barframe.llm.kernels.words import Words, bounded_batches, bounded_slices
+from barframe.llm.kernels.words import Words, bounded_batches
 from barframe.llm.plans import settle, share
 from barframe.settings import require_positive
+from barframe.sinks.scratch import scratch_path
 
 _SLICE_BYTES = 6 << 20
 
@@ -29,13 +42,16 @@ _STRIP = 1 << 14
 _TASK_GROUPS = 64
 _STRIP_SCHEMA = "strip long, task long, weight long, values binary"
 
+_TERM_SCHEMA = "key long, word long, n_words long, log_likelihood double"
+
 
 class WindowModel(NamedTuple):
-    """A trained model. Its size depends on the settings alone, and it can be pickled to score other corpora later."""
+    """A trained model. It can be pickled to score other corpora later, while the table at ``counts_path`` is kept."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
+    counts_path: str
 
 
 def train_window_model(
@@ -51,7 +67,8 @@ def train_window_model(
 ) -> WindowModel:
     """Train a model on all documents.
 
-    The vocabulary comes from exact counts over the whole corpus. The documents are then dealt into ``n_syncs``
+    Every word of the corpus keeps its exact count, in a table under ``spark.checkpoint.dir``, and the
+    ``n_frequent_words`` most frequent are classes by themselves. The documents are then dealt into ``n_syncs``
     shares. For one share after the other, every task trains a copy of the network on its documents, and the copies
     are averaged by the number of their examples (McDonald, Hall and Mann, 2010). Each document is thus read once,
     with ``mask_rate`` examples drawn for each of its words; a small corpus gains from a rate above 1.
@@ -62,9 +79,10 @@ def train_window_model(
     for name, value in sizes.items():
         require_positive(name, value)
     texts = Corpus(docs, text="text").rows.select("text")
-    vocabulary = _count_vocabulary(texts, n_frequent_words)
+    counts_path = scratch_path(docs.sparkSession, "word-counts")
+    vocabulary = _count_vocabulary(texts, n_frequent_words, counts_path)
     network = WindowNetwork(vocabulary.counts, radius, embedding_size, hidden_size)
-    model = WindowModel(vocabulary, network, network.initial_parameters(seed))
+    model = WindowModel(vocabulary, network, network.initial_parameters(seed), counts_path)
     turn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(n_syncs))
     for sync in range(n_syncs):
         copies = _trained_copies(texts.where(turn == sync), model, mask_rate, learning_rate, (seed, sync))
@@ -80,54 +98,73 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     there scores low, so filter by both tails, or train on clean texts. A text that is null or has no words gets 0, 0
     and null, and one of enormous words may get an infinite perplexity. A score does not depend on any other row.
     """
-    shared = share(docs.sparkSession, tuple(model))
+    corpus = Corpus(docs, id="doc_id", text="text")
+    counts = docs.sparkSession.read.parquet(model.counts_path).where(F.col("shape") != PAIR_ROWS)
+    seen = counts.select(F.col("word").alias("seen_word"), F.log("count").cast("float").alias("log_count"))
+    # The terms without a word are dealt out by their key, or they would all meet in one task.
+    is_seen = (F.coalesce("word", "key") == F.col("seen_word")) & F.isnotnull("word")
+    term = F.coalesce(F.col("n_words") * F.col("log_count").cast("double"), "log_likelihood")
+    totals = (
+        _terms(corpus.keyed, model)
+        .join(seen, is_seen, "left")
+        .groupBy("key")
+        .agg(F.sum("n_words").alias("n_words"), F.sum(term).alias("log_likelihood"))
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    )
+    scored = corpus.keyed.join(settle(totals, "scores"), "key")
+    return corpus.restore(scored, "n_words", "log_likelihood", "pseudo_perplexity")
+
+
+def _terms(keyed: DataFrame, model: WindowModel) -> DataFrame:
+    """The terms that add up to each text's ``n_words`` and ``log_likelihood``.
+
+    Each distinct rare ``word`` of a text has one for its count, taken to be that of a word never seen. The term
+    without a word holds all the rest: the frequent words, the classes of the rare ones and these classes' totals.
+    """
+    shared = share(keyed.sparkSession, (model.vocabulary, model.network, model.parameters))
     slice_bytes = _SLICE_BYTES
 
-    @F.arrow_udf("n_words long, log_likelihood double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network, parameters = shared.value
-        scored = []
-        for rows in bounded_slices(texts, slice_bytes):
-            words = Words(texts[rows])
+        names = ["key", "word", "n_words", "log_likelihood"]
+        for batch in bounded_batches(batches, slice_bytes):
+            keys, words = batch["key"].to_numpy(), Words(batch["text"])
             tokens, rare = vocabulary.tokenize(words)
-            scores = network.log_probabilities(parameters, tokens, words.counts)
-            scores[rare] += vocabulary.spelling_scores(words, rare)
-            columns = {"n_words": words.counts, "log_likelihood": ragged.sums(scores, words.offsets)}
-            scored.append(pa.record_batch(columns).to_struct_array())
-        return pa.concat_arrays(scored)
-
-    corpus = Corpus(docs, text="text")
-    n_words, log_likelihood = F.col("score.n_words"), F.col("score.log_likelihood")
-    added = {
-        "n_words": n_words,
-        "log_likelihood": log_likelihood,
-        "pseudo_perplexity": F.exp(-F.try_divide(log_likelihood, n_words)),
-    }
-    return corpus.restore(corpus.rows.withColumn("score", score("text")).withColumns(added), *added)
-
-
-def _count_vocabulary(texts: DataFrame, n_frequent_words: int) -> Vocabulary:
+            texts, hashes, places, times = distinct_per_text(words, rare)
+            log_unseen, log_totals = vocabulary.shares_of_shapes(words, places)
+            of_classes = ragged.sums(network.log_probabilities(parameters, tokens, words.counts), words.offsets)
+            offsets = np.searchsorted(places, words.offsets)
+            n_frequent = words.counts - ragged.sums(times, offsets)
+            rest = of_classes - ragged.sums(times * log_totals.astype(np.float32), offsets)
+            yield pa.record_batch([keys, pa.nulls(len(keys), pa.int64()), n_frequent, rest], names)
+            yield pa.record_batch([keys[texts], hashes, times, times * log_unseen.astype(np.float32)], names)
+
+    return keyed.select("key", "text").mapInArrow(score, _TERM_SCHEMA)
+
+
+def _count_vocabulary(texts: DataFrame, n_frequent_words: int, counts_path: str) -> Vocabulary:
     slice_bytes = _SLICE_BYTES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (count_words(batch["text"]) for batch in bounded_batches(batches, slice_bytes))
 
     partial_counts = texts.mapInArrow(count, COUNTS_SCHEMA)
-    counts = settle(partial_counts.groupBy("word", "shape").agg(F.sum("count").alias("count")), "word-counts")
+    partial_counts.groupBy("word", "shape").agg(F.sum("count").alias("count")).write.parquet(counts_path)
+    counts = texts.sparkSession.read.parquet(counts_path)
     is_pair = F.col("shape") == PAIR_ROWS
     frequent = counts.where(~is_pair).orderBy(F.desc("count"), "word").limit(n_frequent_words).toArrow()
     cell = F.when(is_pair, N_SHAPES + F.col("word")).otherwise(F.col("shape"))
-    totals = np.zeros(N_SHAPES + N_PAIRS, np.int64)
-    for number, total in counts.groupBy(cell).agg(F.sum("count")).collect():
-        totals[number] = total
-    return Vocabulary(frequent, totals[:N_SHAPES], totals[N_SHAPES:])
+    totals, sizes = np.zeros((2, N_SHAPES + N_PAIRS), np.int64)
+    for number, total, size in counts.groupBy(cell).agg(F.sum("count"), F.count("*")).collect():
+        totals[number], sizes[number] = total, size
+    return Vocabulary(frequent, totals[:N_SHAPES], sizes[:N_SHAPES], totals[N_SHAPES:])
 
 
 def _trained_copies(
     texts: DataFrame, model: WindowModel, mask_rate: float, learning_rate: float, seeds: tuple[int, int]
 ) -> DataFrame:
     """The parameters of each task after training on its texts, in strips, with its number of examples as ``weight``."""
-    shared = share(texts.sparkSession, tuple(model))
+    shared = share(texts.sparkSession, (model.vocabulary, model.network, model.parameters))
     slice_bytes, strip_size = _SLICE_BYTES, _STRIP
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

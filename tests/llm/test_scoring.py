@@ -1,10 +1,13 @@
 import math
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barframe.llm.kernels.window_network import WindowNetwork
+from barframe.llm.kernels.words import Words
 from barframe.llm.scoring import score_documents, train_window_model
 from tests.llm.corpora import as_multiset, listed, numbered, odd_rows, table, words_of
 
@@ -63,6 +66,31 @@ def test_held_out_text_scores_far_better_than_scrambled_text_or_gibberish(spark)
     assert scored.min()["scrambled"] > 40 and scored.min()["gibberish"] > scored.max()["scrambled"]
 
 
+def test_every_rare_word_is_as_likely_as_its_own_count_says(spark):
+    # Made-up words. The rare ones have the same shape and the same pairs of bytes, so only their counts differ.
+    counts = {"abacadaing": 4, "acabadaing": 2, "adacabaing": 1, "abadacaing": 0}
+    common = " ".join(f"common{number}" for number in range(7000))
+    corpus = table(spark, numbered(5 * [common] + [f"{word} " * count for word, count in counts.items()]))
+    model = pickle.loads(pickle.dumps(train_window_model(corpus, n_syncs=1)))
+    scores = dict(listed(score_documents(table(spark, numbered(counts)), model), "text", "log_likelihood"))
+    four_times, twice, once, never = (scores[word] for word in counts)
+    assert (four_times - once, twice - once) == pytest.approx((math.log(4), math.log(2)), abs=1e-4)
+    assert -math.inf < never < once
+
+
+def test_a_shape_is_shared_between_its_rare_words_and_those_never_seen(spark):
+    corpus = table(spark, numbered(["the " * 9 + "sing sing sing ring"]))
+    model = train_window_model(corpus, n_frequent_words=1, n_syncs=1)
+    # The shape has four occurrences of two words, which leaves three counts of seven to the words never seen.
+    shares = {"the the": 1, "sing the ring sing": 3 * 1 * 3 / 7**3, "ring": 1 / 7}
+    scores = dict(listed(score_documents(table(spark, numbered(shares)), model), "text", "log_likelihood"))
+    for text, share in shares.items():
+        words = Words(pa.array([text]))
+        tokens, _ = model.vocabulary.tokenize(words)
+        of_classes = model.network.log_probabilities(model.parameters, tokens, words.counts)
+        assert scores[text] == pytest.approx(of_classes.sum() + math.log(share), abs=1e-4)
+
+
 def test_odd_rows_are_scored_each_by_itself(spark):
     docs = table(spark, odd_rows())
     model = train_window_model(docs, n_syncs=2)
