@@ -1,20 +1,24 @@
 """Line deduplication by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Every window of ``min_run`` line hashes selects its minimum as a fingerprint. Two places that share a run of that
-many lines select the same line of it, so looking at fingerprints alone misses no run.
+many lines select the same line of it, so looking at fingerprints alone misses no run. A shorter run counts if
+it has many words or is a whole text, so long lines and the lines of short texts are fingerprints too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.llm.corpus import Corpus
-from barframe.llm.expressions import WHITE_SPACE, has_word, let, lines, positions, without_lines
+from barframe.llm.expressions import WHITE_SPACE, WORD, has_word, let, lines, positions, without_lines
 from barframe.llm.plans import settle, with_group_totals
 from barframe.settings import require_positive
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete every run of ``min_run`` or more lines that also starts earlier, in that document or an earlier one.
+def remove_repeated_runs(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every run of lines that also starts earlier, in that document or an earlier one.
+
+    A run has at least ``min_run`` lines or at least ``min_words`` words, so a single paragraph can be one. A text
+    with less than either is deleted if an earlier text consists of the same lines.
 
     Lines are compared by a 64-bit hash, without the white space at their ends. Lines without a word neither count
     for a run nor break it, and go only if they lie inside one. Runs are judged on the input, not on what is left.
@@ -24,16 +28,16 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     - ``removed_lines``: the numbers of the deleted lines, from 0;
     - ``copied_from``: the ids of the documents in which the deleted runs first occur.
 
-    A null text stays null. A text with fewer lines than ``min_run`` stays whole, even in a repeated row; a longer
-    copy becomes empty.
+    A null text stays null. A copy of an earlier text loses all its words, also in a repeated row.
     """
     require_positive("min_run", min_run)
+    require_positive("min_words", min_words)
     corpus = Corpus(docs, id="doc_id", text="text")
-    selected = let(_hashed_lines(F.col("text")), lambda hashed: _winnow(hashed, min_run))
+    selected = let(_hashed_lines(F.col("text")), lambda hashed: _fingerprints(hashed, min_run, min_words))
     fingerprints = settle(corpus.keyed.select("key", "id", F.inline(selected)), "fingerprints")
     matched = with_group_totals(fingerprints, ["fingerprint"], F.col("n_places") > 1, n_places=(F.sum, F.lit(1)))
     removals = (
-        _later_runs(_extend(matched, min_run))
+        _later_runs(_extend(matched, min_run, min_words))
         .select("key", F.col("first.id").alias("source"), F.explode(F.sequence("from_line", "to_line")).alias("number"))
         .groupBy("key")
         .agg(F.collect_set("number").alias("numbers"), F.collect_set("source").alias("sources"))
@@ -49,17 +53,24 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The ``hash`` and ``number`` of each line with a word."""
+    """The ``n_words``, ``hash`` and ``number`` of each line with a word."""
 
     def describe(line: Column, number: Column) -> Column:
         line_hash = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
-        return F.when(has_word(line), F.struct(line_hash.alias("hash"), number.alias("number")))
+        fields = F.regexp_count(line, F.lit(WORD)).alias("n_words"), line_hash.alias("hash"), number.alias("number")
+        return F.when(has_word(line), F.struct(*fields))
 
     return F.filter(F.transform(lines(text), describe), F.isnotnull)
 
 
-def _winnow(hashed: Column, width: int) -> Column:
-    """Each line that is the first minimum of some window: its ``fingerprint`` and the lines ``around`` it."""
+def _fingerprints(hashed: Column, width: int, min_words: int) -> Column:
+    """The ``fingerprint`` of each selected line, and the lines ``around`` it.
+
+    A line is selected if it is the first minimum of some window, or could be the longest of a run with fewer lines.
+    """
+
+    def may_lead_short_run(at: Column) -> Column:
+        return (hashed[at]["n_words"].cast("long") * (width - 1) >= min_words) | (F.size(hashed) < width)
 
     def minimum(start: Column) -> Column:
         window = F.slice(hashed, start + 1, width)["hash"]
@@ -70,16 +81,27 @@ def _winnow(hashed: Column, width: int) -> Column:
         around = F.slice(hashed, start + 1, at + width - start)
         return F.struct(hashed[at]["hash"].alias("fingerprint"), around.alias("around"))
 
-    return F.transform(F.array_distinct(F.transform(positions(F.size(hashed) - (width - 1)), minimum)), describe)
+    minima = F.transform(positions(F.size(hashed) - (width - 1)), minimum)
+    return F.transform(F.array_union(minima, F.filter(positions(F.size(hashed)), may_lead_short_run)), describe)
+
+
+def _extend(matched: DataFrame, width: int, min_words: int) -> DataFrame:
+    """Grow each matched fingerprint backwards and forwards into every ``run`` that it stands for.
+
+    These are the runs of ``width`` lines of which it is the minimum, and the shorter ones of which it is the longest.
+    """
+    around, window = F.col("around"), F.col("window")
 
+    def windows(size: Column) -> Column:
+        return F.transform(positions(F.size(around) - (size - 1)), lambda start: F.slice(around, start + 1, size))
 
-def _extend(matched: DataFrame, width: int) -> DataFrame:
-    """Grow each matched fingerprint backwards and forwards into every ``run`` of which it is the minimum."""
-    around = F.col("around")
-    windows = F.transform(positions(F.size(around) - (width - 1)), lambda start: F.slice(around, start + 1, width))
+    is_full = F.size(window) == width
+    is_wordy = F.aggregate(window["n_words"], F.lit(0), lambda total, n_words: total + n_words) >= min_words
+    is_whole_text = F.size(window) == F.size(around)
+    lead = F.when(is_full, F.array_min(window["hash"])).otherwise(F.array_max(window)["hash"])
     return (
-        matched.withColumn("window", F.explode(windows))
-        .where(F.array_min("window.hash") == F.col("fingerprint"))
+        matched.withColumn("window", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(width)), windows))))
+        .where((is_full | is_wordy | is_whole_text) & (lead == F.col("fingerprint")))
         .select(
             "key",
             "id",

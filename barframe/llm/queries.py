@@ -197,8 +197,8 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occur earlier, and where these came from."""
-    shortened = remove_repeated_runs(read_documents(spark, data_dir), min_run=3)
+    """Each text without the runs of three lines, 50 words or a whole text that occur earlier, and their sources."""
+    shortened = remove_repeated_runs(read_documents(spark, data_dir), min_run=3, min_words=50)
     return shortened.select("doc_id", "text", "removed_lines", "copied_from")
 
 

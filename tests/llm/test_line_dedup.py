@@ -1,19 +1,23 @@
+import itertools
 import random
 
 import pytest
 
 from barframe.llm.line_dedup import remove_repeated_runs
-from tests.llm.corpora import as_multiset, in_order, listed, numbered, odd_rows, table, words_of
+from tests.llm.corpora import as_multiset, in_order, listed, numbered, odd_rows, prose, table, words_of
 
 
-def brute_force(rows, min_run):
+def brute_force(rows, min_run, min_words=50):
     seen = set()
     for doc_id, text, _ in in_order(rows):
         lines, removed = (text or "").split("\n"), set()
         worded = [number for number, line in enumerate(lines) if words_of(line)]
-        for start in range(len(worded) - min_run + 1):
-            numbers = worded[start : start + min_run]
+        for start, size in itertools.product(range(len(worded)), range(1, min_run + 1)):
+            numbers = worded[start : start + size]
             run = tuple(lines[number].strip(" \t\x0b\x0c\r") for number in numbers)
+            counts = size in (min_run, len(worded)) or len(words_of(" ".join(run))) >= min_words
+            if len(run) < size or not counts:
+                continue
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -36,3 +40,28 @@ def test_a_match_extends_both_ways_and_names_its_source(spark):
     assert listed(remove_repeated_runs(table(spark, rows)), "doc_id", "text", "copied_from") == as_multiset(
         [(1, rows[0][1], []), (8, rows[1][1], []), (15, "own\nend", [8]), (22, rows[3][1], [])]
     )
+
+
+@pytest.mark.parametrize("min_run", [2, 3, 5])
+def test_every_later_run_of_few_lines_and_many_words_is_found(spark, min_run):
+    draw = random.Random(min_run)
+    stock = [prose(at, size, line_words=99) for at, size in enumerate((0, 1, 2, 12, 13, 24, 25, 25, 26, 49, 50))]
+    rows = numbered(["\n".join(draw.choices(stock, k=draw.randrange(9))) for _ in range(150)])
+    result = remove_repeated_runs(table(spark, rows), min_run)
+    assert listed(result, "doc_id", "text", "removed_lines") == as_multiset(brute_force(rows, min_run))
+
+
+def test_a_copy_of_one_or_two_lines_is_emptied(spark):
+    paragraph = prose("paragraph", 432, line_words=432)
+    rows = numbered([paragraph, paragraph, "brief\nnote", "brief\nnote", "note", "note"])
+    assert listed(remove_repeated_runs(table(spark, rows)), "doc_id", "text", "copied_from") == as_multiset(
+        [(1, paragraph, []), (8, "", [1]), (15, "brief\nnote", []), (22, "", [15]), (29, "note", []), (36, "", [29])]
+    )
+
+
+def test_a_shared_paragraph_goes_once_it_has_enough_words(spark):
+    long, short, pair = prose(1, 50, line_words=50), prose(2, 49, line_words=49), prose(3, 50, line_words=25)
+    rows = numbered([f"a\n{long}\nb\n{short}\nc\n{pair}", f"d\n{pair}\ne\n{short}\nf\n{long}\ng"])
+    assert listed(remove_repeated_runs(table(spark, rows)), "doc_id", "text", "copied_from") == as_multiset(
+        [(1, rows[0][1], []), (8, f"d\ne\n{short}\nf\ng", [1])]
+    )
