@@ -60,7 +60,7 @@ def train_window_model(
     radius: int = 2,
     embedding_size: int = 16,
     hidden_size: int = 32,
-    mask_rate: float = 0.15,
+    mask_rate: float = 1.0,
     n_syncs: int = 4,
     learning_rate: float = 0.1,
     seed: int = 0,
@@ -71,7 +71,8 @@ def train_window_model(
     ``n_frequent_words`` most frequent are classes by themselves. The documents are then dealt into ``n_syncs``
     shares. For one share after the other, every task trains a copy of the network on its documents, and the copies
     are averaged by the number of their examples (McDonald, Hall and Mann, 2010). Each document is thus read once,
-    with ``mask_rate`` examples drawn for each of its words; a small corpus gains from a rate above 1.
+    with ``mask_rate`` examples for each of its words. At 1, every word is a target exactly once; a small corpus gains
+    from a higher rate.
 
     Null and empty texts add nothing, and repeated rows count each time. Without words, all tokens are equally likely.
     """

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barframe.llm import scoring
 from barframe.llm.kernels.window_network import WindowNetwork
 from barframe.llm.kernels.words import Words
 from barframe.llm.scoring import score_documents, train_window_model
@@ -50,9 +51,22 @@ def test_the_gradient_matches_finite_differences():
         assert (below - above) / 2 == pytest.approx(gradient @ direction, abs=2e-5)
 
 
-def test_held_out_text_scores_far_better_than_scrambled_text_or_gibberish(spark):
+def test_every_word_is_a_training_target(spark, monkeypatch):
+    average, n_examples = scoring._average, []
+
+    def counted_average(copies):
+        n_examples.extend(row.weight for row in copies.where("strip = 0").collect())
+        return average(copies)
+
+    monkeypatch.setattr(scoring, "_average", counted_average)
+    train_window_model(table(spark, numbered([" ".join(chain_words(seed)) for seed in range(20)])), n_syncs=2)
+    assert sum(n_examples) == 20 * 120
+
+
+@pytest.mark.parametrize("settings", [{}, {"mask_rate": 2}], ids=["default", "twice"])
+def test_held_out_text_scores_far_better_than_scrambled_text_or_gibberish(spark, settings):
     corpus = table(spark, numbered([" ".join(chain_words(seed)) for seed in range(600)]))
-    model = train_window_model(corpus, mask_rate=2)
+    model = train_window_model(corpus, **settings)
     held_out = [chain_words(seed) for seed in range(1000, 1020)]
     kinds = {
         "fluent": held_out,
