@@ -23,12 +23,14 @@ def apply_quality_rules(
     max_documents: int = 3,
     max_share: float = 0.01,
     min_remainder: float = 0.5,
+    always_above: int = 10,
 ) -> DataFrame:
     """Strip each host's boilerplate lines from its documents, and judge what is left.
 
     A line is boilerplate if more than ``max_documents`` of its host's documents hold it, and also more than
-    ``max_share`` of them. Lines are compared without regard to case, the value of numbers and the amount of white
-    space. Documents with equal texts count as one, so that being copied does not turn a text into boilerplate.
+    ``max_share`` of them. The share spares no line that more than ``always_above`` hold, however large the host.
+    Lines are compared without regard to case, the value of numbers and the amount of white space. Documents with
+    equal texts count as one, so that being copied does not turn a text into boilerplate.
     A document is depleted if less than ``min_remainder`` of its characters remain.
 
     Returns every input row, with ``text`` cleaned, and these columns:
@@ -51,7 +53,7 @@ def apply_quality_rules(
         "lines",
     )
     occurrences = hashed.select("key", "host", "content", F.inline("lines"))
-    boilerplate = settle(_frequent_lines(hashed, occurrences, max_documents, max_share), "boilerplate")
+    boilerplate = settle(_frequent_lines(hashed, occurrences, max_documents, max_share, always_above), "boilerplate")
     removals = (
         salted_join(occurrences.drop("content"), boilerplate, ["host", "line"])
         .groupBy("key")
@@ -138,13 +140,15 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(F.transform(lines(text), describe), F.isnotnull)
 
 
-def _frequent_lines(documents: DataFrame, occurrences: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(
+    documents: DataFrame, occurrences: DataFrame, max_documents: int, max_share: float, always_above: int
+) -> DataFrame:
     """Each ``(host, line)`` above both limits. Distinct counts shuffle by their values too, which splits hot keys."""
     hosts = documents.groupBy("host").agg(F.count_distinct("content").alias("n_host_documents"))
     counted = occurrences.groupBy("host", "line").agg(F.count_distinct("content").alias("n_documents"))
     recurring = settle(counted.where(F.col("n_documents") > max_documents), "recurring-lines")
     return (
         salted_join(recurring, hosts, ["host"])
-        .where(F.col("n_documents") > max_share * F.col("n_host_documents"))
+        .where(F.col("n_documents") > F.least(max_share * F.col("n_host_documents"), F.lit(always_above)))
         .select("host", "line")
     )

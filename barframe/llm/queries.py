@@ -177,7 +177,7 @@ WITH worded AS (
 ), removals AS (
     SELECT doc_id, count(*) AS n_lines, sum(length(line) + 1) AS n_characters FROM (
         FROM normal
-        QUALIFY count(DISTINCT content) OVER (PARTITION BY source, form) > greatest(3, n_host_documents / 100)
+        QUALIFY count(DISTINCT content) OVER (PARTITION BY source, form) > greatest(3, least(n_host_documents / 100, 10))
     ) GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,

@@ -41,3 +41,9 @@ def test_a_line_must_exceed_its_share_of_a_large_host(spark):
     texts = [prose(at, 60) + "\nin five" * (at < 5) + "\nin six" * (at < 6) for at in range(50)]
     result = apply_quality_rules(table(spark, numbered(texts)), max_share=0.1)
     assert listed(result, "text") == as_multiset([text.replace("\nin six", "")] for text in texts)
+
+
+def test_a_line_in_many_documents_goes_however_large_the_host(spark):
+    texts = [prose(at, 8) + "\nin ten" * (at < 10) + "\nin eleven" * (at < 11) for at in range(2000)]
+    result = apply_quality_rules(table(spark, numbered(texts)))
+    assert listed(result, "text") == as_multiset([text.replace("\nin eleven", "")] for text in texts)
