@@ -45,6 +45,17 @@ def test_block_correlations_are_exact_on_badly_scaled_series(left, right, slab_c
         assert (counts[row, column], actual) == (len(x), pytest.approx(expected, abs=1e-10, nan_ok=True))
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(SERIES, min_size=1, max_size=4), st.lists(SERIES, min_size=1, max_size=4), st.sampled_from([8, 1000]))
+def test_single_cells_equal_those_of_the_whole_matrix(left, right, slab_cells):
+    rows, columns = np.indices((len(left), len(right))).reshape(2, -1)[:, ::-2]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pairwise, "_SLAB_CELLS", slab_cells)
+        found = pairwise.correlate_cells(packed(left), packed(right), rows, columns, min_shared=2)
+    for cells, matrix in zip(found, pairwise.correlate(packed(left), packed(right), min_shared=2)):
+        assert cells == pytest.approx(matrix[rows, columns], abs=1e-10, nan_ok=True)
+
+
 def test_small_blocks_change_no_result(spark, awkward):
     bars, lists = bars_and_lists(spark, awkward)
     for result, statement in (
@@ -183,6 +194,30 @@ def test_approximate_pairs_of_a_crowd_and_its_fringe_come_once_each(spark, monke
     assert found.where("symbol_a = 'COUPLE0'").count() == 1
 
 
+def twins(n_symbols, n_days):
+    """Made-up returns, of which every two neighbouring series are strongly correlated."""
+    rng = np.random.default_rng(0)
+    moves = rng.normal(size=(n_days, n_symbols // 2)).repeat(2, axis=1) + 0.3 * rng.normal(size=(n_days, n_symbols))
+    return pd.DataFrame(moves, weekdays(n_days), [f"S{number:03d}" for number in range(n_symbols)])
+
+
+def test_more_bands_do_not_shuffle_more(spark):
+    returns, shuffled = twins(60, 300), {}
+    bars = frame(spark, "daily_bars", bars_with_returns(returns))
+    for band_bits in (4, 12):
+        with work_done(spark) as work:
+            assert_nearly_all_strong_pairs(similarity.approx_correlated_pairs(bars, band_bits=band_bits), returns)
+        shuffled[band_bits] = work["bytes_shuffled"]
+    assert shuffled[12] <= 1.1 * shuffled[4] < 50 * returns.size
+
+
+def test_panels_and_blocks_change_no_candidate(spark, large_sample, monkeypatch):
+    series = peers.packed_returns(read_bars(spark, large_sample)).where("size(values) >= 60")
+    expected = sorted(similarity.candidate_pairs(series, peers.STRONG_CORRELATION).collect())
+    monkeypatch.setattr(similarity, "BLOCK_SIZE", 13)
+    assert sorted(similarity.candidate_pairs(series, peers.STRONG_CORRELATION).collect()) == expected
+
+
 def assert_least_variance(covariance, weights, variance):
     """The variance is convex, so no mix lies below its tangent plane at the given one."""
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-12)
