@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A pass needs about 250 bytes per bar, ten times what the bar takes in one of Spark's batches.
+_BARS_AT_ONCE = 2**17
+
 
 class MarkovModel(NamedTuple):
     """Per state: the chances of the next state, and each feature's mean and variance.
@@ -26,7 +29,7 @@ def expected_sums(batches: Iterator[pa.RecordBatch], model: MarkovModel) -> Iter
     In order: the log likelihood, the expected moves between states, and per state and feature the
     expected number of values, their sum and their sum of squares.
     """
-    for batch in batches:
+    for batch in _in_parts(batches):
         powers, lengths = _unpack(batch["features"])
         chances, moves, log_likelihood = _smooth(powers, lengths, model)
         sums = np.concatenate([[log_likelihood], moves.ravel(), *((power @ chances).T.ravel() for power in powers)])
@@ -35,13 +38,25 @@ def expected_sums(batches: Iterator[pa.RecordBatch], model: MarkovModel) -> Iter
 
 def state_chances(batches: Iterator[pa.RecordBatch], model: MarkovModel) -> Iterator[pa.RecordBatch]:
     """Replace each series' ``features`` by the ``chances`` of the second state, given the whole series."""
-    for batch in batches:
+    for batch in _in_parts(batches):
         powers, lengths = _unpack(batch["features"])
         chances = _smooth(powers, lengths, model)[0][:, 1]
         lists = pa.ListArray.from_arrays(np.insert(np.cumsum(lengths), 0, 0), chances)
         yield batch.drop_columns("features").append_column("chances", lists)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole series, a bounded number of bars at a time.
+
+    A part takes as many steps as its longest series has bars, so series of similar length go together.
+    """
+    for batch in batches:
+        lengths = np.asarray(pc.list_value_length(batch["features"]))
+        order = np.argsort(lengths, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // _BARS_AT_ONCE)) + 1):
+            yield batch.take(rows)
+
+
 def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each feature of each bar to the powers 0, 1 and 2, all 0 where it is missing; and the series' lengths."""
     values = np.stack([field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(lists).flatten()])

@@ -1,14 +1,18 @@
 """The models on held-out data, on planted truths, and on data too poor to learn from."""
 
+import tracemalloc
 from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barframe.jobs import learning
+from barframe.kernels import markov
 from barframe.models import clustering, factor, sectors
+from barframe.models.regimes import FEATURES
 from barframe.sources.tables import read_bars, read_tables
 from tests.comparison import assert_same_rows
 from tests.markets import bars_with_returns, closes, frame, read_pandas, return_matrix, weekdays
@@ -168,6 +172,37 @@ def test_planted_regimes_are_found_for_quiet_and_lively_symbols_alike(spark, tmp
     assert set(found.regime[found.symbol == "STILL"]) == {"calm"}
 
 
+def feature_batch(lengths):
+    """Made-up features for series of the given lengths."""
+    values = np.random.default_rng(0).normal(size=(len(FEATURES), sum(lengths)))
+    features = pa.ListArray.from_arrays(np.cumsum([0, *lengths]), pa.StructArray.from_arrays(values, FEATURES))
+    return pa.record_batch({"symbol": [f"S{number:04d}" for number in range(len(lengths))], "features": features})
+
+
+TWO_STATES = markov.MarkovModel(np.array([[0.9, 0.1], [0.2, 0.8]]), np.eye(2, 3), np.ones((2, 3)), np.ones(3))
+
+
+@pytest.mark.parametrize("kernel", [markov.expected_sums, markov.state_chances])
+def test_a_large_batch_of_series_needs_little_working_memory(kernel):
+    batch = feature_batch([200, 500, 800] * 700)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, kernel(iter([batch]), TWO_STATES))) > 0
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_smaller_parts_change_no_regime_sums_or_chances(monkeypatch):
+    batch, sums, chances = feature_batch([30, 1, 250, 7, 99, 30, 2]), [], []
+    for bars_at_once in (10_000, 40):
+        monkeypatch.setattr(markov, "_BARS_AT_ONCE", bars_at_once)
+        sums.append(sum(part["value"].to_numpy() for part in markov.expected_sums(iter([batch]), TWO_STATES)))
+        labelled = pa.Table.from_batches(markov.state_chances(iter([batch]), TWO_STATES)).sort_by("symbol")
+        chances.append(np.concatenate(labelled["chances"].to_numpy()))
+    assert sums[1] == pytest.approx(sums[0], rel=1e-12) and chances[1] == pytest.approx(chances[0], rel=1e-12)
+
+
 def test_planted_anomalies_are_found_and_named(spark, tmp_path):
     rng, days = np.random.default_rng(0), weekdays(200)
     series = {name: random_walk(name, [0.015] * 200, rng) for name in "CLOSE BAR SPLIT KNOWN CRASH FINE".split()}
