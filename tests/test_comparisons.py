@@ -218,6 +218,26 @@ def test_panels_and_blocks_change_no_candidate(spark, large_sample, monkeypatch)
     assert sorted(similarity.candidate_pairs(series, peers.STRONG_CORRELATION).collect()) == expected
 
 
+def shuffle_growth(spark, operator):
+    """How many times the bytes an operator shuffles for a market of four times the symbols."""
+    shuffled = []
+    for n_symbols in (64, 256):
+        bars = frame(spark, "daily_bars", bars_with_returns(twins(n_symbols, 200)))
+        with work_done(spark) as work:
+            assert len({row.symbol for row in operator(bars, block_size=4).collect()}) == n_symbols
+        shuffled.append(work["bytes_shuffled"])
+    return shuffled[1] / shuffled[0]
+
+
+def test_the_shuffles_of_peers_grow_as_the_market_does(spark):
+    assert shuffle_growth(spark, peers.top_correlated_peers) < 4.5
+
+
+def test_peers_are_merged_over_the_blocks_of_a_panel(spark, large_sample):
+    found = peers.top_correlated_peers(read_bars(spark, large_sample), block_size=9)
+    assert_same_rows(found, run_sql(correlations.TOP_CORRELATED_PEERS_SQL, large_sample))
+
+
 def assert_least_variance(covariance, weights, variance):
     """The variance is convex, so no mix lies below its tangent plane at the given one."""
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-12)
