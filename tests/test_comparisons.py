@@ -238,6 +238,18 @@ def test_peers_are_merged_over_the_blocks_of_a_panel(spark, large_sample):
     assert_same_rows(found, run_sql(correlations.TOP_CORRELATED_PEERS_SQL, large_sample))
 
 
+def test_the_shuffles_of_clusters_grow_as_the_market_does(spark):
+    assert shuffle_growth(spark, peers.correlation_clusters) < 4.5
+
+
+def test_links_are_merged_over_the_blocks_of_a_panel(spark, large_sample):
+    returns = return_matrix(read_pandas(large_sample))
+    trees = kruskal(correlated_pairs(returns, 0.5))[1]
+    expected = [(symbol, min(tree), len(tree)) for symbol in returns for tree in [trees.get(symbol, {symbol})]]
+    clusters = peers.correlation_clusters(read_bars(spark, large_sample), 0.5, block_size=9)
+    assert sorted(map(tuple, clusters.collect())) == sorted(expected)
+
+
 def assert_least_variance(covariance, weights, variance):
     """The variance is convex, so no mix lies below its tangent plane at the given one."""
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-12)
