correlation_report: stop shuffling the same rows again

Symptom: The report shuffled about 16 times the bytes of its input tables.
Evidence: On 28 MB of input it wrote 463 MB of shuffle and read 480 MB. Matrix cells crossed three exchanges to get their labels (92 MB), bars crossed one to be cut to the ranges and another to be joined (106 MB), and each pair's whole history crossed two for every range (65 MB).
Fix: Half of each symmetric matrix goes once to where its labels are. Where the requested symbols are too many to broadcast, only the 4,096 most requested are cut before the join, which drops the rest. A pair gets only the chunks of its range, and is summed where it is joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1398 -> 1383 s, shuffle 4.05 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 4231 -> 3990 s, shuffle 29.63 -> 19.39 GB, spill 0.31 -> 0.45 GB, read 4.58 -> 4.58 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1344 -> 1318 s, shuffle 3.93 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.stats import clamp, pearson, pearson_over
 from barframe.operators.selection import with_symbols
-from barframe.plans.chunks import to_chunks, value_at, with_slots
+from barframe.plans.chunks import CHUNK_SLOTS, to_chunks, value_at, with_slots
 from barframe.plans.partitions import spread
 from barframe.plans.salting import salted_join
 from barframe.schemas import MEASURES
@@ -63,24 +63,38 @@ def pair_corr(bars: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:
     return aligned.agg(F.count("*").alias("shared_dates"), pearson("close_a", "close_b").alias("correlation"))
 
 
-def align_pairs(bars: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each row of ``pairs`` with the closes ``value_a`` and ``value_b``, on each date on which both have a bar."""
-    aligned = align_slots(bars, pairs, F.unix_date("bar_date"), "close_price")
+def align_pairs(bars: DataFrame, pairs: DataFrame, bounds: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``pairs`` with the closes ``value_a`` and ``value_b``, on each date on which both have a bar.
+
+    ``bounds`` names two columns of ``pairs``: a row's first date, and the date before which it ends.
+    """
+    aligned = align_slots(bars, pairs, F.unix_date("bar_date"), "close_price", [F.unix_date(day) for day in bounds])
     return aligned.selectExpr(*pairs.columns, "date_from_unix_date(slot) AS bar_date", "value_a", "value_b")
 
 
-def align_slots(series: DataFrame, pairs: DataFrame, slot: Column, value: str) -> DataFrame:
+def align_slots(
+    series: DataFrame, pairs: DataFrame, slot: Column, value: str, bounds: Sequence[Column] = ()
+) -> DataFrame:
     """Each row of ``pairs`` with ``value_a`` and ``value_b``, at each whole ``slot`` that both symbols have.
 
     Only the symbols that occur in a pair are packed. Either of the two may be a popular one, so both joins
-    are salted. The result is partitioned by pair.
+    are salted. Without ``bounds`` the result is partitioned by pair.
+
+    ``bounds`` are a row's first slot and the slot before which it ends. Chunks outside them are not copied to it.
+    One pair may come with any number of bounds, so these rows stay where they are joined.
     """
     chunks = to_chunks(with_symbols(series, pairs.select(F.explode(F.array(*PAIR)).alias("symbol"))), slot, value)
     first, second = (chunks.toDF(f"symbol_{side}", "chunk", f"present_{side}", f"values_{side}") for side in "ab")
     with_first = salted_join(pairs, first, ["symbol_a"])
-    both = spread(salted_join(with_first, second, ["symbol_b", "chunk"], demand=pairs.select("symbol_b")), *PAIR)
+    both = salted_join(with_first, second, ["symbol_b", "chunk"], demand=pairs.select("symbol_b"))
+    if bounds:
+        start, end = bounds
+        overlapping = both.where((F.col("chunk") + CHUNK_SLOTS > start) & (F.col("chunk") < end))
+        shared = with_slots(overlapping, "present_a & present_b").where(F.col("slot").between(start, end - 1))
+    else:
+        shared = with_slots(spread(both, *PAIR), "present_a & present_b")
     values = (value_at(f"present_{side}", f"values_{side}") + f" AS value_{side}" for side in "ab")
-    return with_slots(both, "present_a & present_b").selectExpr(*pairs.columns, "slot", *values)
+    return shared.selectExpr(*pairs.columns, "slot", *values)
 
 
 def correlate_aligned(aligned: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:

@@ -212,8 +212,9 @@ def request_best_entries(requests: DataFrame, watchlists: DataFrame, bars: DataF
     asked = _passing(requests, "bad_period").selectExpr("request_id", "watchlist_id", *RANGE, "min_volume", _BY_YEAR)
     entries = materialize(salted_join(asked.select(contest).distinct(), watchlists, ["watchlist_id"]), "entries")
     scores = (
-        _with_bars(entries.select(question).distinct(), _with_period_starts(bars))
+        _with_bars(entries.select(question).distinct(), bars)
         .where("volume >= min_volume")
+        .transform(_with_period_starts)
         .groupBy(*question, SALT, F.expr(_PERIOD_START))
         .agg(range_return().alias("return_pct"))
         .groupBy(*question, SALT)
@@ -229,7 +230,7 @@ def request_pair_correlations(requests: DataFrame, bars: DataFrame) -> DataFrame
     question = [*PAIR, *RANGE]
     pairs = materialize(requested_pairs(requests, *RANGE), "pairs")
     needed = within_ranges(bars, pairs.withColumn("symbol", F.explode(F.array(*PAIR))))
-    found = correlate_aligned(align_pairs(needed, pairs).where(_IN_RANGE), question, "shared_dates")
+    found = correlate_aligned(align_pairs(needed, pairs, RANGE), question, "shared_dates")
     return salted_join(_with_pairs(requests).select("request_id", *question), found, question, "left").selectExpr(
         "request_id", "coalesce(shared_dates, 0) AS shared_dates", "correlation AS pair_corr"
     )
@@ -278,7 +279,7 @@ def _requested_bars(requests: DataFrame, bars: DataFrame, *settings: str) -> Dat
 
 
 def _series_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    return _join_in_range(requests.select(*_SERIES).distinct(), within_ranges(bars, requests))
+    return _join_in_range(requests.select(*_SERIES).distinct(), within_ranges(bars, requests, exact=False))
 
 
 def _handed_out(requests: DataFrame, per_series: DataFrame) -> DataFrame:
@@ -288,7 +289,7 @@ def _handed_out(requests: DataFrame, per_series: DataFrame) -> DataFrame:
 
 def _with_bars(asked: DataFrame, bars: DataFrame) -> DataFrame:
     """Each row of ``asked`` with its symbol's bars in its range."""
-    return _join_in_range(asked, within_ranges(bars, asked))
+    return _join_in_range(asked, within_ranges(bars, asked, exact=False))
 
 
 def _join_in_range(asked: DataFrame, bars: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barframe.plans.partitions import fits_broadcast
+from barframe.plans.salting import MAX_SALTED_KEYS
 from barframe.plans.top import top_per_key
 from barframe.schemas import BAR_KEY, MEASURES
 from barframe.settings import DEFAULT_END, DEFAULT_START, require_date_range, require_not_negative
@@ -32,18 +34,26 @@ def with_symbols(bars: DataFrame, symbols: DataFrame | Iterable[str]) -> DataFra
     return bars.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
 
 
-def within_ranges(bars: DataFrame, ranges: DataFrame) -> DataFrame:
+def within_ranges(bars: DataFrame, ranges: DataFrame, exact: bool = True) -> DataFrame:
     """The bars of the symbols in ``ranges``, from each one's earliest ``start_date`` up to its latest ``end_date``.
 
     The overall bounds are looked up at once, so that they reach the scan as constants. Where the symbols are few,
     the other bars are dropped before any shuffle.
+
+    Where they are many, the cut is itself a shuffle of the bars. A caller that goes on to join the bars to the ranges
+    saves it with ``exact=False``: then only the most requested symbols, which a salted join copies, are cut.
     """
     bounds = F.min("start_date").alias("first_day"), F.max("end_date").alias("end_day")
     first_day, end_day = (F.lit(day and day.isoformat()).cast("date") for day in ranges.agg(*bounds).first())
-    envelopes = ranges.groupBy(F.col("symbol").alias("wanted")).agg(*bounds)
+    by_symbol = ranges.groupBy(F.col("symbol").alias("wanted"))
+    envelopes = by_symbol.agg(*bounds)
     is_wanted = F.expr("symbol = wanted AND bar_date >= first_day AND bar_date < end_day")
     scanned = bars.where((F.col("bar_date") >= first_day) & (F.col("bar_date") < end_day))
-    return scanned.join(envelopes, is_wanted, "left_semi")
+    if exact or fits_broadcast(envelopes):
+        return scanned.join(envelopes, is_wanted, "left_semi")
+    popular = by_symbol.agg(*bounds, F.count("*").alias("n_ranges")).orderBy(F.desc("n_ranges"), "wanted")
+    is_outside = F.expr("symbol = wanted AND (bar_date < first_day OR bar_date >= end_day)")
+    return scanned.join(F.broadcast(popular.limit(MAX_SALTED_KEYS)), is_outside, "left_anti")
 
 
 def select_series(bars: DataFrame, *columns: str) -> DataFrame:

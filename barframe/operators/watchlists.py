@@ -8,7 +8,7 @@ for each distinct set of them, and then handed to all lists with that set.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.windows import by_date, entire
@@ -112,7 +112,8 @@ def close_matrices_in_ranges(asked: DataFrame, watchlists: DataFrame, bars: Data
     and the ``name`` of their first entry, by which the matrix is laid out and labelled.
     """
     question = ["set_id", *RANGE]
-    sets = _member_sets(watchlists.join(asked.select("watchlist_id").distinct(), "watchlist_id", "left_semi"))
+    entries = watchlists.join(asked.select("watchlist_id").distinct(), "watchlist_id", "left_semi")
+    sets = _member_sets(entries, BLOCK_SIZE)
     with_sets = materialize(lookup_join(asked, sets.lists.drop("n_symbols"), ["watchlist_id"]), "asked-sets")
     members = materialize(salted_join(with_sets.select(question).distinct(), sets.members, ["set_id"]), "members")
     # With the number of bars up to each calendar day at hand, cutting out a range takes two lookups.
@@ -129,13 +130,22 @@ def close_matrices_in_ranges(asked: DataFrame, watchlists: DataFrame, bars: Data
     in_range = salted_join(members, histories, ["symbol"], "left").selectExpr(
         *members.columns, f"slice(values, {skipped} + 1, greatest({reached} - {skipped}, 0)) AS values"
     )
-    matrices = map_tiles(in_range, question, tile_results.matrix, tile_results.MATRIX_SCHEMA)
-    cells = salted_join(with_sets, matrices, question)
-    labels = watchlists.groupBy("watchlist_id", "symbol").agg(F.min("ordinal"), F.min_by("display_name", "ordinal"))
-    sides = [[f"{name}_{side}" for name in ("symbol", "ordinal", "name")] for side in "ab"]
-    for side in sides:
-        cells = cells.join(labels.toDF("watchlist_id", *side), ["watchlist_id", side[0]])
-    return cells.select(*asked.columns, *sides[0], *sides[1], "n_pairs", "correlation")
+    # Cells far outnumber entries. So half of each symmetric matrix is shuffled, once, to where its labels are.
+    halves = (
+        map_tiles(in_range, [*question, "_blocks"], tile_results.matrix, tile_results.MATRIX_SCHEMA)
+        .where("symbol_a <= symbol_b")
+        .withColumns({"block_a": _label_block("symbol_a"), "block_b": _label_block("symbol_b")})
+    )
+    labelled = salted_join(with_sets, _paired_labels(entries), ["watchlist_id"])
+    cells = salted_join(labelled, halves, [*question, "block_a", "block_b"], demand=with_sets.select(question))
+    ends = (f"labels_{side}[array_position(symbols_{side}, symbol_{side}) - 1] AS {side}" for side in "ab")
+    both_ways = "IF(symbol_a = symbol_b, array(struct(a, b)), array(struct(a, b), struct(b AS a, a AS b)))"
+    labels = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("symbol", "ordinal", "name")]
+    return (
+        cells.selectExpr("*", *ends)
+        .selectExpr(*asked.columns, f"inline({both_ways})", "n_pairs", "correlation")
+        .selectExpr(*asked.columns, *labels, "n_pairs", "correlation")
+    )
 
 
 def close_histories(bars: DataFrame) -> DataFrame:
@@ -210,6 +220,24 @@ def _member_sets(watchlists: DataFrame, block_size: int = BLOCK_SIZE) -> _Member
     return _MemberSets(lists, with_blocks(of_sets, F.expr(f"ceil(n_symbols / {block_size})")).drop("n_symbols"))
 
 
+def _paired_labels(watchlists: DataFrame) -> DataFrame:
+    """A row per list and two of its blocks, with the symbols of each and the labels of their first entries."""
+    labels = (
+        watchlists.groupBy("watchlist_id", "symbol")
+        .agg(F.min("ordinal").alias("ordinal"), F.min_by("display_name", "ordinal").alias("name"))
+        .withColumn("_blocks", F.ceil(F.count("*").over(Window.partitionBy("watchlist_id")) / BLOCK_SIZE))
+        .groupBy("watchlist_id", _label_block("symbol").alias("block"))
+        .agg(F.expr("collect_list(struct(symbol, ordinal, name)) AS labels"))
+        .withColumn("symbols", F.col("labels.symbol"))
+    )
+    first, second = (labels.toDF("watchlist_id", f"block_{side}", f"labels_{side}", f"symbols_{side}") for side in "ab")
+    return first.join(second, "watchlist_id")
+
+
+def _label_block(symbol: str) -> Column:
+    return F.expr(f"pmod(xxhash64({symbol}), _blocks)")
+
+
 def _for_each_list(sets: _MemberSets, per_set: DataFrame) -> DataFrame:
     return salted_join(sets.lists.drop("n_symbols"), per_set, ["set_id"]).drop("set_id")
 

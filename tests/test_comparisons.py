@@ -1,6 +1,9 @@
 """Comparisons of many symbols against brute force, with groups in one tile and in several."""
 
 import re
+from collections import Counter
+from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -67,6 +70,25 @@ def test_small_blocks_change_no_result(spark, awkward):
         assert_same_rows(result, run_sql(statement, awkward))
 
 
+def test_cells_get_their_own_lists_labels_despite_blocks_repeats_and_nulls(spark, monkeypatch):
+    monkeypatch.setattr(watchlists, "BLOCK_SIZE", 2)
+    first = [(1, place, name, symbol) for place, (name, symbol) in enumerate(zip(["a", None, "c", "", "e"], "ABCDE"))]
+    backwards = [(2, 9 - place, symbol, symbol) for _, place, _, symbol in first]
+    lists = first + backwards + [first[0], (1, 7, "again", "C"), (3, 0, "no symbol", None), (None, 0, "no list", "A")]
+    asked = [request(number, watchlist_id=number) for number in (1, 2, 2, 3, 4, None)] + [request(5, end_date=None)]
+    cells = watchlists.close_matrices_in_ranges(
+        frame(spark, "analysis_requests", asked).select("watchlist_id", *watchlists.RANGE),
+        frame(spark, "watchlists", lists),
+        frame(spark, "daily_bars", [bar for name in "AD" for bar in closes(name, [1, None, 3], date(2021, 1, 1))]),
+    )
+    expected = Counter(
+        (a[0], a[3], *a[1:3], b[3], *b[1:3], *((2, 1.0) if {a[3], b[3]} <= {"A", "D"} else (0, None)))
+        for entries in (first, backwards, backwards)
+        for a, b in product(entries, repeat=2)
+    )
+    assert Counter(map(tuple, cells.drop(*watchlists.RANGE).collect())) == expected
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
 def test_a_thousand_minimum_volumes_take_one_scan_of_the_bars(spark, configure, capsys, tmp_path, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

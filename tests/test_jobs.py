@@ -191,6 +191,12 @@ def test_correlation_report_writes_the_matrices_of_usable_ranges(spark, awkward,
     assert_same_rows(stored(spark, tmp_path, "measure_correlations"), correlation.column_corr(in_range, question))
 
 
+def test_correlation_report_is_the_same_if_no_table_can_be_broadcast(spark, configure, awkward, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = read_tables(spark, awkward, "analysis_requests", "watchlists", "daily_bars")
+    assert_same_rows(requests.correlation_report(*tables, tmp_path), run_sql(CORRELATION_REPORT_SQL, awkward))
+
+
 def test_command_line_runs_a_job_with_settings(spark, awkward, tmp_path):
     main(f"job time-series-report --data {awkward} --output {tmp_path} --timeframe weekly --end 2023-02-01".split())
     assert pd.read_parquet(tmp_path / "series").bar_date.max() == date(2023, 1, 31)

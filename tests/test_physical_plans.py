@@ -1,7 +1,7 @@
 """What Spark will run: few shuffles, pushed-down filters, and nothing that pairs all rows or loops in Python."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,10 +9,13 @@ from barframe.operators.correlation import column_corr
 from barframe.operators.indicators import chart_series
 from barframe.operators.periods import period_returns
 from barframe.operators.requests import (
+    request_best_entries,
     request_candles,
     request_moving_average,
     request_overview,
     request_pair_correlations,
+    requested_close_matrices,
+    requested_measure_matrices,
 )
 from barframe.operators.selection import with_symbols
 from barframe.queries import all_queries
@@ -91,6 +94,45 @@ def test_one_request_shuffles_only_its_own_bars(spark, tmp_path, answer):
     assert 0 < work["rows_shuffled"] < 2.5 * 100
 
 
+def test_bars_are_shuffled_once_when_the_requested_symbols_cannot_be_broadcast(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = {
+        "analysis_requests": [request(1)],
+        "watchlists": [(1, 1, "A", "AAA")],
+        "daily_bars": closes("AAA", [11] * 1000, date(2021, 1, 1)),
+    }
+    asked, lists, bars = read_tables(spark, write_market(tmp_path, tables), *tables)
+    with work_done(spark) as work:
+        assert request_best_entries(asked, lists, bars).collect() == [(1, "A", "AAA", pytest.approx(10))]
+        assert {row.n_pairs for row in requested_measure_matrices(asked, bars).collect()} == {1000}
+    assert work["rows_shuffled"] < 2 * 1100
+
+
+def test_a_pair_is_copied_only_within_each_range(spark, tmp_path):
+    start = date(2010, 1, 1)
+    days = [start + timedelta(100 * number) for number in range(41)]
+    tables = {
+        "analysis_requests": [request(index, start_date=days[index], end_date=days[index + 1]) for index in range(40)],
+        "daily_bars": closes("AAA", range(4000), start) + closes("BBB", range(4000, 0, -1), start),
+    }
+    with work_done(spark) as work:
+        found = request_pair_correlations(*read_tables(spark, write_market(tmp_path, tables), *tables)).collect()
+    assert sorted(found) == [(index, 100, pytest.approx(-1)) for index in range(40)]
+    assert work["rows_shuffled"] < 1000
+
+
+def test_close_matrices_shuffle_fewer_rows_than_they_have_cells(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = {
+        "analysis_requests": [request(1)],
+        "watchlists": [(1, number, f"Name {number}", f"S{number}") for number in range(100)],
+        "daily_bars": closes("S1", range(10), date(2021, 1, 1)),
+    }
+    with work_done(spark) as work:
+        cells = requested_close_matrices(*read_tables(spark, write_market(tmp_path, tables), *tables)).collect()
+    assert work["rows_shuffled"] < len(cells) == 100 * 100
+
+
 def test_both_date_bounds_of_the_requests_reach_the_scan(spark, sample, plan_of):
     plan = plan_of(request_moving_average(*read_tables(spark, sample, "analysis_requests", "daily_bars")))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bar_date,.*LessThan\(bar_date,", plan)
