stream_bar_indicators: work out a batch's lookups once

Symptom: Replaying 2.4 million bars read 49.3 million rows.
Evidence: Every lookup recomputed the batch's date span per symbol and its count of stored neighbours. A batch was scanned up to 13 times and the stored table four times, in 108 stages with 328 MB of shuffle.
Fix: These two summaries, a row per symbol each, are cached for the length of a batch. Neighbours are counted only if the table has rows beyond the dates already read, and the stored rows are shuffled by symbol once for both their latest version and their rank.
Effect: at 1 GB of input CPU 1050 -> 819 s, shuffle 2.25 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 0.89 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2948 -> 2056 s, shuffle 11.21 -> 5.86 GB, spill 2.84 -> 1.25 GB, read 18.90 -> 3.44 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1209 -> 852 s, shuffle 2.23 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 0.88 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 710 -> 403 MB.

@@ -93,12 +93,19 @@ class KeyedTable:
             self.compact()
 
     def read(
-        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+        by_first_key: bool = False,
     ) -> DataFrame:
         """The table now, or as it was before a given commit.
 
         ``matching`` holds values of the first key, and only their buckets are read. ``where`` is passed down to the
         files, so it must hold for the current version of a row if it holds for any, as a condition on keys does.
+
+        ``by_first_key`` shuffles the changes by that key alone, which a grouping by it can then share. It suits
+        tables in which one value of that key has a bounded number of rows.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -114,7 +121,14 @@ class KeyedTable:
         stored, changed = wanted(self._scan(partitions.values())), wanted(changed)
         if not changes:
             return self._live(stored)
-        return self._live(self._combine(stored, changed) if partitions else self._winners(changed))
+        if partitions:
+            return self._live(self._combine(stored, changed))
+        return self._live(self._winners(changed.repartition(self._keys[0]) if by_first_key else changed))
+
+    def may_hold(self, where: Column, before: int | None = None) -> bool:
+        """Whether any version of a row meets ``where``. It stops at the first one, and shuffles nothing."""
+        partitions, changes = self._needed(before)
+        return not self._scan([*partitions.values(), *changes]).where(where).isEmpty()
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows that one upsert added or replaced."""

@@ -1,5 +1,8 @@
 """Indicators and rankings over a stream of daily bars, which arrive once each but in any date order."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +36,11 @@ def bar_indicators(job: LiveJob, bars: DataFrame, window_size: int = DEFAULT_WIN
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.selectExpr(*BAR_KEY, "close_price", "0 AS days_outside")
-        neighbours = _stored_neighbours(table, batch_id, arrived, reach).select(arrived.columns)
-        reworked = close_indicators(neighbours.unionByName(arrived), window_size)
-        table.upsert(reworked.where("days_outside >= 0"), batch_id)
+        with _stored_neighbours(table, batch_id, arrived, reach) as neighbours:
+            reworked = close_indicators(neighbours.select(arrived.columns).unionByName(arrived), window_size)
+            table.upsert(reworked.where("days_outside >= 0"), batch_id)
 
-    job.on_each_batch("indicators", bars, update)
+    job.on_each_batch("indicators", bars.select(*BAR_KEY, "close_price"), update)
     return table
 
 
@@ -89,23 +92,31 @@ def best_symbols(job: LiveJob, bars: DataFrame, watchlists: DataFrame, min_volum
     return winners
 
 
-def _stored_neighbours(table: KeyedTable, batch_id: int, arrived: DataFrame, reach: int) -> DataFrame:
+@contextmanager
+def _stored_neighbours(table: KeyedTable, batch_id: int, arrived: DataFrame, reach: int) -> Iterator[DataFrame]:
     """The stored bars among each symbol's arrived ones and ``reach`` to either side, with their ``days_outside``.
 
     Only the dates around the batch are read. Just the symbols with too few bars there are looked up beyond them.
+    The summaries that steer these lookups have a row per symbol of the batch, and are cached within the block.
     """
-    spans = arrived.groupBy("symbol").agg(F.min("bar_date").alias("oldest"), F.max("bar_date").alias("newest"))
-    oldest, newest = (F.lit(day).cast("date") for day in arrived.agg(F.min("bar_date"), F.max("bar_date")).first())
-    day, margin = F.col("bar_date"), reach * _DAYS_PER_BAR
-    near = found = table.read(batch_id, spans, day.between(oldest - margin, newest + margin))
-    for side, beyond in (("bar_date < oldest", day < oldest - margin), ("bar_date > newest", day > newest + margin)):
-        served = near.join(spans, "symbol").where(side).groupBy("symbol").count().where(F.col("count") >= reach)
-        found = found.unionByName(table.read(batch_id, spans.join(served, "symbol", "left_anti"), beyond))
-    # All bars inside the span are at distance 0 and share rank 1, so they are all kept.
-    nearest_first = Window.partitionBy("symbol", F.sign("days_outside")).orderBy(F.abs("days_outside"))
-    return (
-        found.join(spans, "symbol")
-        .withColumn("days_outside", F.expr("datediff(bar_date, least(greatest(bar_date, oldest), newest))"))
-        .withColumn("nearness", F.rank().over(nearest_first))
-        .where(f"nearness <= {reach}")
-    )
+    ends = F.min("bar_date").alias("oldest"), F.max("bar_date").alias("newest")
+    with ExitStack() as caches:
+        spans = caches.enter_context(cached(arrived.groupBy("symbol").agg(*ends)))
+        oldest, newest = (F.lit(day).cast("date") for day in spans.agg(F.min("oldest"), F.max("newest")).first())
+        day, margin = F.col("bar_date"), reach * _DAYS_PER_BAR
+        earlier, later = day < oldest - margin, day > newest + margin
+        near = found = table.read(batch_id, spans, day.between(oldest - margin, newest + margin), by_first_key=True)
+        if table.may_hold(earlier | later, batch_id):
+            sides = F.expr("count_if(bar_date < oldest) AS n_earlier"), F.expr("count_if(bar_date > newest) AS n_later")
+            counts = caches.enter_context(cached(near.join(spans, "symbol").groupBy("symbol").agg(*sides)))
+            for count, beyond in (("n_earlier", earlier), ("n_later", later)):
+                served = counts.where(F.col(count) >= reach)
+                found = found.unionByName(table.read(batch_id, spans.join(served, "symbol", "left_anti"), beyond))
+        # All bars inside the span are at distance 0 and share rank 1, so they are all kept.
+        nearest_first = Window.partitionBy("symbol", F.sign("days_outside")).orderBy(F.abs("days_outside"))
+        yield (
+            found.join(spans, "symbol")
+            .withColumn("days_outside", F.expr("datediff(bar_date, least(greatest(bar_date, oldest), newest))"))
+            .withColumn("nearness", F.rank().over(nearest_first))
+            .where(f"nearness <= {reach}")
+        )

@@ -128,6 +128,37 @@ def test_one_new_bar_reads_a_small_part_of_the_indicators(spark, tmp_path, is_co
     assert [row[2:] for row in table.read_commit(1).collect()] == [(31, 21, 21, 11)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_wide_back_fill_reads_the_stored_indicators_once(spark, configure, tmp_path, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    bars = [bar for symbol in ("AAA", "BBB") for bar in closes(symbol, [day * day % 17 for day in range(1000)])]
+    landing = Landing(spark, tmp_path, "daily_bars", daily.bar_indicators)
+    landing.land(bars[0::2]).catch_up()
+    with work_done(spark) as work:
+        table = landing.land(bars[1::2]).catch_up()
+    # The 1,000 new bars are read twice: for their spans of dates, and for their closes.
+    assert 0 < work["rows_read"] < 3100
+    market = write_market(tmp_path / "market", {"daily_bars": bars})
+    assert_same_rows(table.read().drop("close_price"), run_sql(streams.STREAM_BAR_INDICATORS_SQL, market))
+
+
+def test_indicators_bridge_long_gaps_despite_nulls_repeats_and_empty_batches(spark, tmp_path):
+    bars = closes("AAA", [1, 2, 6, None, 11], date(2015, 1, 1), step=400)
+    repeated, nameless, undated = closes("BBB", [5]) * 2, closes(None, [7]), [("CCC", None, 10, 12, 8, 9, 100)]
+    landing = Landing(spark, tmp_path, "daily_bars", daily.bar_indicators)
+    table = landing.land(bars[:2] + bars[3:] + undated).land([]).land([bars[2], *repeated, *nameless]).catch_up()
+    assert [(row.symbol, *row[2:]) for row in table.read().orderBy("symbol", "bar_date").collect()] == [
+        (None, 7, None, 0, 7),
+        ("AAA", 1, None, 0, 1),
+        ("AAA", 2, 1, 0, 1.5),
+        ("AAA", 6, 4, 0, 3),
+        ("AAA", None, None, None, 3),
+        ("AAA", 11, None, 0, 5),
+        ("BBB", 5, None, 0, 5),
+        ("CCC", 9, None, 0, 9),
+    ]
+
+
 def test_alerts_read_the_daily_bars_once_for_all_batches(spark, tmp_path):
     bars = read_table(spark, write_market(tmp_path / "market", {"daily_bars": long_histories()}), "daily_bars")
     landing = Landing(spark, tmp_path, "intraday_bars", feed.price_alerts, bars)
