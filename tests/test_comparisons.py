@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barframe.kernels import pairwise
+from barframe.kernels import pairwise, panel_results
 from barframe.kernels.packed import PackedSeries
 from barframe.kernels.simplex import minimize_variance
 from barframe.operators import peers, portfolio, similarity, watchlists
@@ -255,6 +255,45 @@ def test_the_shuffles_of_peers_grow_as_the_market_does(spark):
     assert shuffle_growth(spark, peers.top_correlated_peers) < 4.5
 
 
+def test_peers_shuffle_a_series_six_times_where_partitions_are_few(spark):
+    returns = twins(60, 1000)
+    bars = frame(spark, "daily_bars", bars_with_returns(returns))
+    with work_done(spark) as work:
+        assert len(peers.top_correlated_peers(bars, count=1, block_size=4).collect()) == 60
+    # A series is packed once, and each of its copies yields one finalist.
+    assert work["rows_shuffled"] < 60 * (1 + 2 * 6) + 60
+
+
+def test_a_tile_reads_its_second_panel_one_block_at_a_time():
+    arrived = []
+
+    def second_panel():
+        for block in "xyz":
+            arrived.append(block)
+            yield block
+
+    def kernel(block, other):
+        return {"met": np.array([f"{block}{other}{len(arrived)}"])}
+
+    (found,) = panel_results.merged_tiles(list("ab"), second_panel(), kernel, dict)
+    assert list(found["met"]) == ["ax1", "bx1", "ay2", "by2", "az3", "bz3"]
+
+
+@pytest.mark.parametrize("block_size", [1, 1024])
+def test_peers_skip_undefined_pairs_and_break_ties_in_any_batches(spark, configure, block_size):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    moves = [10 + day * day % 7 for day in range(70)]
+    series = {name: moves for name in "ABCD"} | {"FLAT": [11] * 70, "NULL": [None] * 70, "SHORT": moves[:59]}
+    series["GAPS"] = [None] * 10 + [20 - move for move in moves[10:]]
+    bars = frame(spark, "daily_bars", [bar for name, values in series.items() for bar in closes(name, values)])
+    expected = {"A": "BC", "B": "AC", "C": "AB", "D": "AB", "GAPS": "AB"}
+    assert sorted(peers.top_correlated_peers(bars, count=2, block_size=block_size).collect()) == [
+        (symbol, rank, peer, *((60, pytest.approx(-1)) if symbol == "GAPS" else (70, pytest.approx(1))))
+        for symbol, best in expected.items()
+        for rank, peer in enumerate(best, 1)
+    ]
+
+
 def test_peers_are_merged_over_the_blocks_of_a_panel(spark, large_sample):
     found = peers.top_correlated_peers(read_bars(spark, large_sample), block_size=9)
     assert_same_rows(found, run_sql(correlations.TOP_CORRELATED_PEERS_SQL, large_sample))
